@@ -1,6 +1,7 @@
 """Cleaning and tokenising text."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column
@@ -30,9 +31,12 @@ def code_label(code: Column | str) -> Column:
     return F.array_join(F.transform(pieces, lambda piece: F.initcap(piece)), "")
 
 
-def translate_value(value: Column, translations: Mapping[Any, Any]) -> Column:
+def translate_value(value: Column | str, translations: Mapping[Any, Any]) -> Column:
     """What a short fixed list gives for the value, null if it isn't listed."""
-    return F.coalesce(*(F.when(value == known, result) for known, result in translations.items()))
+    if not translations:
+        return F.lit(None)
+    table = F.map_from_arrays(F.lit(list(translations)), F.lit(list(translations.values())))
+    return F.try_element_at(table, value)
 
 
 def term_text(text: Column | str) -> Column:
@@ -45,6 +49,28 @@ def terms(text: Column | str) -> Column:
     return F.array_remove(F.split(term_text(text), f"[{_SPACE}]+"), "")
 
 
+def tally(items: Column | str) -> Column:
+    """An array's distinct items with their counts, as ascending structs of ``item`` and ``count``.
+
+    It sorts the array and measures the runs, within the row, so counting needs no shuffle.
+    """
+
+    def runs(ordered: Column) -> Column:
+        last_of_run = F.transform(ordered, lambda item, at: F.when(~item.eqNullSafe(F.get(ordered, at + 1)), at))
+        return _once(F.array_compact(last_of_run), lambda ends: F.transform(ends, partial(run, ordered, ends)))
+
+    def run(ordered: Column, ends: Column, end: Column, number: Column) -> Column:
+        length = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+        return F.struct(F.get(ordered, end).alias("item"), length.cast("bigint").alias("count"))
+
+    return _once(F.sort_array(items), runs)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once; inside a lambda it would be computed per element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def normalized_email(email: Column | str) -> Column:
     """The address with its domain in lower case, or null unless it is well-formed.
 

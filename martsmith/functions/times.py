@@ -26,9 +26,9 @@ def parse_time(text: Column | str) -> Column:
     return dashed.try_cast("timestamp_ntz")
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: Column | str) -> Column:
     """Read exactly 'YYYY-MM-DD'; null unless that is a real date."""
-    return F.when(_is_exactly(text, _DASHED_DATE), text.try_cast("date"))
+    return F.when(_is_exactly(text, _DASHED_DATE), as_column(text).try_cast("date"))
 
 
 def date_key(time: Column | str) -> Column:

@@ -146,7 +146,7 @@ def _without_unknown(dimension: Dimension, members: DataFrame) -> DataFrame:
     """The Unknown member absorbs a source member that has the same natural key."""
     if not dimension.unknown:
         return members
-    unknown = F.struct(*(F.lit(dimension.unknown[name]) for name in dimension.key))
+    unknown = F.struct(*(F.lit(dimension.unknown[name]).cast(dimension.columns[name]) for name in dimension.key))
     return members.where(F.struct(*dimension.key) != unknown)
 
 

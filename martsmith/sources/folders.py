@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,12 +41,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts lineage in a way that outlives any executor, and gives the planner the true size of the rows.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list[Any]]:
+    """``materialize`` the rows, and evaluate SQL aggregates over them during the same write."""
+    observation = Observation()
+    names = [f"measure_{place}" for place in range(len(aggregates))]
+    measures = (F.expr(aggregate).alias(name) for aggregate, name in zip(aggregates, names))
+    stored = materialize(rows.observe(observation, *measures))
+    measured = observation.get
+    return stored, [measured[name] for name in names]

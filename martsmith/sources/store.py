@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martsmith.operators.dedupe import last_per_key
 from martsmith.sources.folders import finished_subfolders, scratch_folder
@@ -93,19 +92,18 @@ class Store:
         """Append the rows whose key isn't stored yet, and return them. ``rows`` has each key once."""
         return self.append(table, self.absent(table, rows))
 
-    def upsert(self, table: Table, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
-        """Insert or overwrite ``rows`` by key, and remove ``deleted_keys``. Each key occurs once in all."""
+    def upsert(self, table: Table, rows: DataFrame, delete_if: str = "false") -> None:
+        """Insert or overwrite ``rows`` by key, which is non-null and occurs once.
+
+        A row that meets the SQL condition ``delete_if`` removes its key instead.
+        """
         live = self._live_commits(table.name)
         if not live:
-            self._write(table, table.conform(rows), FULL)
+            self._write(table, table.conform(rows.where(f"({delete_if}) IS NOT TRUE")), FULL)
             return
         if sum(_kind(commit) == UPSERT for commit in live) >= self.max_upserts:
             self._write(table, self.read(table), FULL)
-        changes = table.conform(rows).withColumn("_deleted", F.lit(False))
-        if deleted_keys is not None:
-            removals = deleted_keys.select(*table.key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(table, changes, UPSERT)
+        self._write(table, table.conform(rows, f"({delete_if}) IS TRUE AS _deleted"), UPSERT)
 
     def new_export_folder(self, name: str) -> str:
         """Where to write the next edition of an export. Once written, it supersedes the earlier ones."""

@@ -23,10 +23,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the declared columns, in their order and types."""
+    def conform(self, rows: DataFrame, *extras: str) -> DataFrame:
+        """The declared columns in their order and types, followed by any extra SQL expressions."""
         casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
-        return rows.selectExpr(*casts)
+        return rows.selectExpr(*casts, *extras)
 
     def of(self, spark: SparkSession, records: Sequence[Mapping[str, Any]] = ()) -> DataFrame:
         """A few literal rows of this table; columns that a record leaves out are null."""
