@@ -59,7 +59,7 @@ class Store:
         if settled == live:
             return rows
         upserts = self._scan(table, live[len(settled) :], _deleted="boolean", commit="string")
-        newest = last_per_key(upserts, table.key, "commit").where("NOT _deleted")
+        newest = last_per_key(upserts, table.key, "commit").where("_deleted IS NOT TRUE")
         untouched = rows.join(upserts.select(*table.key), list(table.key), "left_anti")
         return untouched.select(*table.columns).union(newest.select(*table.columns))
 

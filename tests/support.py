@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results with plain SQL."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -77,3 +78,28 @@ def final_plan(frame):
     """The physical plan as it was executed."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def frame(spark, schema, rows):
+    """A small DataFrame from tuples, built through Arrow so that no Python worker is needed to read it."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def evaluate(spark, kind, expression, values):
+    """The results of an expression over the column ``value``, in the order of the values."""
+    return [row[0] for row in frame(spark, f"value {kind}", [(value,) for value in values]).select(expression).collect()]
+
+
+@contextmanager
+def settings(spark, changes):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
