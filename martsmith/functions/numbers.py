@@ -28,9 +28,15 @@ def parse_flag(text: Column | str) -> Column:
     return F.coalesce(F.regexp_like(text, F.lit(_NONZERO_INTEGER)), F.lit(False))
 
 
-def cents(amount: Column | str) -> Column:
+def amount(number: Column | str) -> Column:
+    """The number if money can hold it, else null. This is far cheaper to filter on than ``cents``."""
+    number = as_column(number)
+    return F.when(F.abs(number) < 1e16, number)
+
+
+def cents(value: Column | str) -> Column:
     """The amount as money, with halves rounded away from zero; null if it isn't finite or doesn't fit."""
-    return as_column(amount).try_cast(MONEY)
+    return as_column(value).try_cast(MONEY)
 
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str, decimals: int = 2) -> Column:
@@ -61,6 +67,6 @@ def band(number: Column, low: float, high: float, labels: tuple[str, str, str])
     return F.when(number < low, below).when(number <= high, within).when(number > high, above).otherwise("Unknown")
 
 
-def money_sum(amount: Column | str) -> Column:
+def money_sum(value: Column | str) -> Column:
     """Aggregate: the exact sum of an amount, as money."""
-    return F.sum(as_column(amount)).cast(MONEY)
+    return F.sum(as_column(value)).cast(MONEY)

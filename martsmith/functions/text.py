@@ -41,7 +41,8 @@ def translate_value(value: Column | str, translations: Mapping[Any, Any]) -> Col
 
 def term_text(text: Column | str) -> Column:
     """The text in lower case with only its terms and white space left. Deletions leave no gap."""
-    return F.regexp_replace(F.lower(text), f"[^{_TERM}{_SPACE}]+", "")
+    # The lookahead changes no result. It spares the commonest characters the slower Unicode tests.
+    return F.regexp_replace(F.lower(text), f"(?![a-z ])[^{_TERM}{_SPACE}]+", "")
 
 
 def terms(text: Column | str) -> Column:

@@ -120,7 +120,10 @@ def _single_scan_findings(tables: Tables, checks: Sequence[Check]) -> Iterator[D
 
 
 def _unmatched_values(tables: Tables, checks: Sequence[Check]) -> Iterator[DataFrame]:
-    """All references of one value type share a join, on values that are counted beforehand."""
+    """Referring and referred values are stacked and counted in one aggregation per value type.
+
+    With no join, a value may be hot on either side.
+    """
     by_type: dict[str, list[Reference]] = defaultdict(list)
     for check in checks:
         if isinstance(check, Reference):
@@ -128,24 +131,25 @@ def _unmatched_values(tables: Tables, checks: Sequence[Check]) -> Iterator[DataF
             by_type["bigint" if isinstance(kind, IntegralType) else kind.simpleString()].append(check)
     for kind, references in by_type.items():
         targets = list(dict.fromkeys((check.target_table, check.target_column) for check in references))
-        known = union_all(
-            tables(table).selectExpr(f"{target_no} AS target_no", f"CAST({column} AS {kind}) AS value")
-            for target_no, (table, column) in enumerate(targets)
-        )
-        used = union_all(
-            tables(check.table).selectExpr(
-                f"{check_no} AS check_no",
-                f"{targets.index((check.target_table, check.target_column))} AS target_no",
-                f"CAST({check.column} AS {kind}) AS value",
+        columns = [(*target, target_no, "NULL") for target_no, target in enumerate(targets)] + [
+            (check.table, check.column, targets.index((check.target_table, check.target_column)), check_no)
+            for check_no, check in enumerate(references)
+        ]
+        values = union_all(
+            tables(table).selectExpr(
+                f"CAST({column} AS {kind}) AS value", f"{target_no} AS target_no", f"{check_no} AS check_no"
             )
+            for table, column, target_no, check_no in columns
+        )
+        uses = ", ".join(
+            f"struct({', '.join(_labels(check))}, count_if(check_no = {check_no}) AS violations)"
             for check_no, check in enumerate(references)
         )
-        labels = ", ".join(f"struct({', '.join(_labels(check))})" for check in references)
         yield (
-            used.where("value IS NOT NULL")
-            .groupBy("check_no", "target_no", "value")
-            .agg(F.expr("count(*) AS violations"))
-            .join(known, ["target_no", "value"], "left_anti")
-            .selectExpr(f"array({labels})[check_no] AS labels", "violations")
-            .selectExpr("labels.*", "0L AS rows_checked", "violations", "1L AS offending_values")
+            values.where("value IS NOT NULL")
+            .groupBy("target_no", "value")
+            .agg(F.expr("any(check_no IS NULL) AS in_target"), F.expr(f"array({uses}) AS uses"))
+            .where("NOT in_target")
+            .selectExpr("inline(uses)", "0L AS rows_checked", "1L AS offending_values")
+            .where("violations > 0")
         )

@@ -6,10 +6,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 
-def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Spread a scan that is too small to occupy every core; a larger one is left unshuffled."""
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan of a few small files out to all cores; a larger one is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() <= cores else scan
+    is_small = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores) if is_small else scan
 
 
 def ship_with_tasks(module: ModuleType) -> None:

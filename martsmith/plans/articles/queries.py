@@ -17,7 +17,7 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_top_similar(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Every article's most similar other articles, exactly, with the articles read from CSV."""
-    files = as_csv_folder(spread(_articles(spark, data_dir), "doc_id").toDF("id", "content"))
+    files = as_csv_folder(spread(_articles(spark, data_dir)).toDF("id", "content"))
     return neighbours.top_similar(read_articles(spark, files), count)
 
 
@@ -64,5 +64,5 @@ def text_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How similar each review's title is to its message."""
     texts = ("review_comment_title", "review_comment_message")
     reviews = Landing(spark, data_dir).read(REVIEWS).select(*REVIEWS.key, *texts)
-    commented = spread(reviews.where(" AND ".join(f"{name} IS NOT NULL" for name in texts)), *REVIEWS.key)
+    commented = spread(reviews.where(" AND ".join(f"{name} IS NOT NULL" for name in texts)))
     return terms.with_pair_similarity(commented, *texts).drop(*texts).dropDuplicates(list(REVIEWS.key))

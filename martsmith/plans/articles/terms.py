@@ -11,13 +11,15 @@ from martsmith.operators.tasks import spread
 
 def term_counts(articles: DataFrame) -> DataFrame:
     """Each article's sparse vector: one row per ``doc_id`` and ``term``, with its ``term_count``."""
-    counted = spread(articles, "doc_id").select("doc_id", F.inline(tally(terms("text"))))
+    counted = spread(articles).select("doc_id", F.inline(tally(terms("text"))))
     return counted.toDF("doc_id", "term", "term_count")
 
 
 def _occurrences(articles: DataFrame) -> DataFrame:
-    words = spread(articles, "doc_id").select(F.explode(terms("text")).alias("term"))
-    return words.groupBy("term").agg(F.expr("count(*) AS occurrences"))
+    """Raw words are counted first, so the costly Unicode cleaning runs once per distinct word."""
+    words = spread(articles).selectExpr("explode(split(text, ' ')) AS word").groupBy("word").count()
+    cleaned = words.select(F.explode(terms("word")).alias("term"), "count")
+    return cleaned.groupBy("term").agg(F.expr("sum(count) AS occurrences"))
 
 
 def vocabulary(articles: DataFrame) -> DataFrame:
@@ -36,11 +38,15 @@ def with_pair_similarity(pairs: DataFrame, left: str, right: str) -> DataFrame:
     The dot product follows from three squared lengths, as 2ab = |a + b|^2 - |a|^2 - |b|^2, which takes
     a sort where matching the two vectors term by term would take quadratic time.
     """
-    split = pairs.withColumns({"_left": F.coalesce(terms(left), F.array()), "_right": F.coalesce(terms(right), F.array())})
+    split = pairs.withColumns(
+        {"_left": F.coalesce(terms(left), F.array()), "_right": F.coalesce(terms(right), F.array())}
+    )
     counted = split.withColumns(
         {"_left": tally("_left"), "_right": tally("_right"), "_both": tally(F.concat("_left", "_right"))}
     )
-    squares = (f"aggregate({name}.count, 0D, (total, n) -> total + n * n) AS {name}" for name in ("_left", "_right", "_both"))
+    squares = (
+        f"aggregate({name}.count, 0D, (total, n) -> total + n * n) AS {name}" for name in ("_left", "_right", "_both")
+    )
     return counted.selectExpr(*pairs.columns, "size(_both) AS vocabulary_size", *squares).selectExpr(
         *pairs.columns,
         "vocabulary_size",

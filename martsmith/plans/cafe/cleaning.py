@@ -55,7 +55,9 @@ _ARITHMETIC = {
 def typed(raw: DataFrame) -> DataFrame:
     """The all-text rows with numbers and date read, and null for placeholders and unreadable values."""
     parsed = {name: parse_number(name) for name in _ARITHMETIC}
-    return raw.replace(list(PLACEHOLDERS), None).withColumns({**parsed, "transaction_date": parse_date("transaction_date")})
+    return raw.replace(list(PLACEHOLDERS), None).withColumns(
+        {**parsed, "transaction_date": parse_date("transaction_date")}
+    )
 
 
 def clean(raw: DataFrame, menu: Mapping[str, float] = MENU) -> DataFrame:

@@ -57,7 +57,9 @@ def validate_cards(cards: DataFrame) -> DataFrame:
             "book_id": F.substring(F.sha1("product_url"), 1, BOOK_ID_DIGITS),
             "price": parse_number(F.regexp_substr(F.translate("price_text", ",", ""), F.lit(r"[0-9]+(?:\.[0-9]+)?"))),
             "rating": translate_value("rating_text", RATINGS),
-            "availability": F.coalesce(*(F.when(availability.contains(state), state) for state in STOCK_STATES), availability),
+            "availability": F.coalesce(
+                *(F.when(availability.contains(state), state) for state in STOCK_STATES), availability
+            ),
             "scraped_at": F.col("fetched_at"),
         }
     )

@@ -41,7 +41,7 @@ def parse_pages(captures: DataFrame) -> DataFrame:
     def content(urls: pa.Array, pages: pa.Array) -> pa.Array:
         return pa.array([markup.read_page(url.as_py(), html.as_py()) for url, html in zip(urls, pages)], _CONTENT)
 
-    fetched = spread(captures.where("html IS NOT NULL"), *CAPTURES.key)
+    fetched = spread(captures.where("html IS NOT NULL"))
     parsed = fetched.select(*CAPTURES.key, "fetched_at", "is_home", content("url", "html").alias("content"))
     return parsed.dropDuplicates(list(CAPTURES.key)).selectExpr("* EXCEPT (content)", "content.*")
 

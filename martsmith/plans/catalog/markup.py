@@ -1,8 +1,9 @@
 """Reading one captured page: its category links, its product cards and its next-page link."""
 
 import re
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from bisect import bisect_left
+from collections import defaultdict
+from html import unescape
 
 # Where a shop page keeps things, as CSS descendant selectors of tags and classes.
 CATEGORY_LINK = "div.side_categories ul li ul li a"
@@ -20,86 +21,85 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 # Scheme, authority, path, query and fragment of a URL, each with its delimiter (RFC 3986, appendix B).
 _URL_PARTS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
 
+# A piece of text and the markup that ends it. As in a browser, markup that is never closed runs to the end
+# of the page, so nothing is scanned twice. This is several times faster than ``html.parser``.
+_TOKEN = re.compile(
+    r"""(?P<text> (?: [^<]++ | <(?![a-z/!?]) )*+ )
+        (?: <(?P<code> script|style ) (?=[\s/>]) .*? (?: </(?P=code)(?=[\s/>])[^>]*+>? | \Z )
+          | <(?P<slash> /? ) (?P<tag> [a-z][^\s/>]*+ )
+             (?P<attributes> (?: [^>=]++ | =\s*+(?: "[^"]*+"? | '[^']*+'? | [^\s>]*+ ) )*+ ) >?
+          | <!-- (?: -?> | .*? (?: --!?> | \Z ) )
+          | <[^>]*+>?
+          | \Z )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""", re.ASCII)
 
-@dataclass(slots=True)
-class Element:
-    """An element, with the spans of the page's elements and text pieces that lie inside it."""
+_WHOLE_PAGE = -1
 
-    tag: str
-    attributes: dict[str, str | None]
-    first_inner: int
-    first_piece: int
-    end_inner: int | None = None
-    end_piece: int | None = None
 
-    def get(self, attribute: str) -> str:
-        return self.attributes.get(attribute) or ""
+class Page:
+    """A page's elements, each known by the place of its start tag among the page's tokens.
 
-
-_NOTHING = Element("", {}, 0, 0, 0, 0)
-_EVERYTHING = Element("", {}, 0, 0)
-
-
-class Page(HTMLParser):
-    """A page as flat lists in page order, which no depth of nesting can overflow."""
+    An end tag closes the innermost open element of its name and all inside it; a stray one closes
+    nothing. The methods take ``None`` for an element that is missing.
+    """
 
     def __init__(self, html: str):
-        super().__init__()
-        self._elements: list[Element] = []
-        self._open: list[Element] = []
-        self._pieces: list[str] = []
-        self._in_text = False
-        self.feed(html)
-        self.close()
-
-    def select(self, selector: str, within: Element = _EVERYTHING) -> list[Element]:
+        self._tokens = _TOKEN.findall(html)
+        self._starts: dict[str, list[int]] = defaultdict(list)
+        self._ends: dict[int, int] = {}
+        self._attributes: dict[str, dict[str, str]] = {}
+        open_elements: list[tuple[str, int]] = []
+        open_counts: dict[str, int] = defaultdict(int)
+        for place, (_, _, slash, tag, _) in enumerate(self._tokens):
+            tag = tag.lower()
+            if slash:
+                closed = None
+                while open_counts[tag] and closed != tag:
+                    closed, element = open_elements.pop()
+                    open_counts[closed] -= 1
+                    self._ends[element] = place
+            elif tag in _VOID_TAGS:
+                self._starts[tag].append(place)
+                self._ends[place] = place
+            elif tag:
+                self._starts[tag].append(place)
+                open_elements.append((tag, place))
+                open_counts[tag] += 1
+
+    def select(self, selector: str, within: int = _WHOLE_PAGE) -> list[int]:
+        """The matching elements in page order."""
         found = [within]
         for step in selector.split():
             tag, *classes = step.split(".")
-            scopes, found, searched = found, [], 0
+            starts, scopes, found, searched = self._starts[tag], found, [], 0
             for scope in scopes:
-                tagged = (inner for inner in self._elements[max(searched, scope.first_inner) : scope.end_inner] if inner.tag == tag)
-                found += (inner for inner in tagged if all(name in inner.get("class").split() for name in classes))
-                searched = max(searched, len(self._elements) if scope.end_inner is None else scope.end_inner)
+                if scope + 1 >= searched:
+                    searched = self._end(scope)
+                    found += starts[bisect_left(starts, scope + 1) : bisect_left(starts, searched)]
+            for name in classes:
+                found = [element for element in found if name in self.attribute(element, "class").split()]
         return found
 
-    def first(self, selector: str, within: Element = _EVERYTHING) -> Element:
-        """The first match, or an element without tag, attributes or text."""
-        return next(iter(self.select(selector, within)), _NOTHING)
-
-    def text(self, element: Element, separator: str = "") -> str:
-        return separator.join(filter(None, map(str.strip, self._pieces[element.first_piece : element.end_piece])))
-
-    def handle_starttag(self, tag, attrs):
-        self._in_text = False
-        self._elements.append(Element(tag, dict(reversed(attrs)), len(self._elements) + 1, len(self._pieces)))
-        self._open.append(self._elements[-1])
-        if tag in _VOID_TAGS:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag):
-        """Close the innermost open element with this tag and all inside it; a stray end tag closes nothing."""
-        self._in_text = False
-        for depth in reversed(range(len(self._open))):
-            if self._open[depth].tag == tag:
-                for element in self._open[depth:]:
-                    element.end_inner, element.end_piece = len(self._elements), len(self._pieces)
-                del self._open[depth:]
-                return
-
-    def handle_data(self, data):
-        if self._in_text:
-            self._pieces[-1] += data
-        elif not (self._open and self._open[-1].tag in ("script", "style")):
-            self._pieces.append(data)
-            self._in_text = True
-
-    def handle_comment(self, data):
-        self._in_text = False
-
-    def parse_marked_section(self, start, report=True):
-        """Browsers read '<![...>' as a comment, where the base class can raise."""
-        return self.parse_bogus_comment(start, report)
+    def first(self, selector: str, within: int = _WHOLE_PAGE) -> int | None:
+        return next(iter(self.select(selector, within)), None)
+
+    def attribute(self, element: int | None, name: str) -> str:
+        """The attribute's first value, '' if it has none."""
+        written = "" if element is None else self._tokens[element][-1]
+        if written not in self._attributes:
+            pairs = reversed(_ATTRIBUTE.findall(written))
+            self._attributes[written] = {key.lower(): unescape("".join(value)) for key, *value in pairs}
+        return self._attributes[written].get(name, "")
+
+    def text(self, element: int | None, separator: str = "") -> str:
+        """The element's stripped, non-empty pieces of text, joined."""
+        inside = [] if element is None else self._tokens[element + 1 : self._end(element) + 1]
+        return separator.join(filter(None, [unescape(token[0]).strip() for token in inside]))
+
+    def _end(self, element: int) -> int:
+        return self._ends.get(element, len(self._tokens))
 
 
 def resolve_url(base: str, link: str) -> str:
@@ -128,26 +128,26 @@ def read_page(url: str, html: str | None) -> dict:
     """The page's ``links``, ``cards`` and ``next_url``. A part that a card lacks is ''."""
     page = Page(html or "")
     links = [
-        {"category": " ".join(page.text(link).split()), "category_url": resolve_url(url, link.get("href"))}
+        {"category": " ".join(page.text(link).split()), "category_url": resolve_url(url, href)}
         for link in page.select(CATEGORY_LINK)
-        if link.get("href")
+        if (href := page.attribute(link, "href"))
     ]
     headed = ((card, page.first(CARD_LINK, card)) for card in page.select(CARD))
     onward = page.first(NEXT_LINK)
     return {
         "links": links,
-        "cards": [_read_card(url, page, card, link) for card, link in headed if link.tag],
-        "next_url": resolve_url(url, onward.get("href")) if onward.tag else None,
+        "cards": [_read_card(url, page, card, link) for card, link in headed if link is not None],
+        "next_url": None if onward is None else resolve_url(url, page.attribute(onward, "href")),
     }
 
 
-def _read_card(url: str, page: Page, card: Element, link: Element) -> dict:
-    image = page.first(CARD_IMAGE, card).get("src")
+def _read_card(url: str, page: Page, card: int, link: int) -> dict:
+    image = page.attribute(page.first(CARD_IMAGE, card), "src")
     return {
-        "title": link.get("title") or page.text(link),
+        "title": page.attribute(link, "title") or page.text(link),
         "price_text": page.text(page.first(CARD_PRICE, card)),
-        "rating_text": "".join(page.first(CARD_RATING, card).get("class").split()[1:2]),
+        "rating_text": "".join(page.attribute(page.first(CARD_RATING, card), "class").split()[1:2]),
         "availability": page.text(page.first(CARD_AVAILABILITY, card), " "),
-        "product_url": resolve_url(url, link.get("href")),
+        "product_url": resolve_url(url, page.attribute(link, "href")),
         "image_url": image and resolve_url(url, image),
     }

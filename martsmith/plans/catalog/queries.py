@@ -73,7 +73,9 @@ def catalog_books_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(books.BOOKS)
 
 
-def catalog_list_page(spark: SparkSession, data_dir: str, requests: Sequence[PageRequest] = LISTING_REQUESTS) -> DataFrame:
+def catalog_list_page(
+    spark: SparkSession, data_dir: str, requests: Sequence[PageRequest] = LISTING_REQUESTS
+) -> DataFrame:
     """One page of the catalogue per request, with the total number of books that match its filters."""
     catalogue = materialize(_books(spark, data_dir))
     return union_all(

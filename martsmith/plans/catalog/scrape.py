@@ -51,7 +51,9 @@ def scrape(captures: DataFrame, store: Store, max_pages: int = 0) -> DataFrame:
     books as they are. ``max_pages`` caps the pages per category, and 0 means no cap.
     """
     cards = checked_cards(captures, max_pages)
-    crawls, _ = run_together(store.spark, partial(_cards_met, captures, cards), partial(keep_invalid_cards, store, cards))
+    crawls, _ = run_together(
+        store.spark, partial(_cards_met, captures, cards), partial(keep_invalid_cards, store, cards)
+    )
     runs = [crawl | _merge_crawl(store, cards, crawl["crawl_date"]) for crawl in crawls]
     return store.append(SCRAPE_RUNS, SCRAPE_RUNS.of(store.spark, runs).coalesce(1))
 

@@ -18,7 +18,10 @@ def _key(fact: Table, column: str, dimension: Dimension) -> Reference:
 
 
 KEY_CHECKS = (
-    *(Unique(table.name, "duplicate_key", table.key) for table in (*schema.FACTS, schema.DIM_CUSTOMER, schema.DIM_SELLER)),
+    *(
+        Unique(table.name, "duplicate_key", table.key)
+        for table in (*schema.FACTS, schema.DIM_CUSTOMER, schema.DIM_SELLER)
+    ),
     Unique("dim_product", "multiple_current", ("product_id",), among="is_current"),
     Rule("dim_product", "invalid_date_range", "effective_to_date <= effective_from_date"),
     Rule("dim_product", "current_with_end", "is_current AND effective_to_date IS NOT NULL"),

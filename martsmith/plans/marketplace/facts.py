@@ -7,11 +7,12 @@ warehouse, and gives each row its ``source_time``. The second swaps the identifi
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.functions.numbers import parse_number
+from martsmith.functions.numbers import cents, parse_number
 from martsmith.functions.times import date_key, parse_time, time_literal
 from martsmith.operators.dimensions import UNKNOWN_KEY, Dimension, with_key
 from martsmith.operators.joins import lookup, lookup_as_of
@@ -19,6 +20,7 @@ from martsmith.operators.quarantine import incomplete_rows
 from martsmith.plans.marketplace import schema
 from martsmith.plans.marketplace.dimensions import with_location_key
 from martsmith.plans.marketplace.source import MILESTONES, ORDER_ITEMS, PAYMENTS, REVIEWS, Source
+from martsmith.sources.folders import write_measuring
 from martsmith.sources.store import Store
 from martsmith.sources.table import Table
 from martsmith.sources.watermarks import INITIAL_WATERMARK
@@ -56,7 +58,8 @@ def sales_of(items: DataFrame, seller_zips: DataFrame, orders: DataFrame) -> Dat
         "destination_zip",
         *ITEM_AMOUNTS,
     )
-    return ordered.dropDuplicates(list(ORDER_ITEMS.key)).withColumn("purchase_date_key", date_key("source_time"))
+    measures = {"purchase_date_key": date_key("source_time"), **{name: cents(name) for name in ITEM_AMOUNTS}}
+    return ordered.dropDuplicates(list(ORDER_ITEMS.key)).withColumns(measures)
 
 
 def sales(source: Source, orders: DataFrame) -> DataFrame:
@@ -93,9 +96,9 @@ def payments(source: Source, orders: DataFrame) -> DataFrame:
         f"coalesce(payment_type, '{schema.UNKNOWN_CODE}') AS payment_type_code",
         "if(payment_installments = 0, 1, payment_installments) AS payment_installments",
         "payment_value",
-        "payment_value <= 0 AS is_zero_value",
     )
-    return paid.dropDuplicates(list(PAYMENTS.key))
+    rounded = paid.dropDuplicates(list(PAYMENTS.key)).withColumn("payment_value", cents("payment_value"))
+    return rounded.selectExpr("*", "payment_value <= 0 AS is_zero_value")
 
 
 def reviews(source: Source, orders: DataFrame) -> DataFrame:
@@ -219,7 +222,8 @@ FACT_LOADS: dict[Table, FactLoad] = {
 }
 
 
-def append_fact(store: Store, fact: Table, rows: DataFrame) -> DataFrame:
-    """Store those of the first step's rows whose key is new, with their dimension keys, and return them."""
-    keyed = FACT_LOADS[fact].with_keys(store.absent(fact, rows), store)
-    return store.append(fact, keyed.withColumn("source_year", F.year("source_time")))
+def append_fact(store: Store, fact: Table, rows: DataFrame) -> tuple[int, datetime | None]:
+    """Store the first step's rows whose key is new, with dimension keys; return their number and latest time."""
+    keyed = FACT_LOADS[fact].with_keys(store.absent(fact, rows), store).withColumn("source_year", F.year("source_time"))
+    _, [inserted, latest] = write_measuring(partial(store.append, fact), keyed, "count(*)", "max(source_time)")
+    return inserted, latest

@@ -13,7 +13,7 @@ from martsmith.plans.marketplace.dimensions import LOADERS, incomplete_addresses
 from martsmith.plans.marketplace.facts import FACT_LOADS, append_fact, beyond
 from martsmith.plans.marketplace.source import Source
 from martsmith.session import run_together
-from martsmith.sources.folders import materialize
+from martsmith.sources.folders import materialize, materialize_measuring
 from martsmith.sources.store import Store
 from martsmith.sources.table import Table
 from martsmith.sources.watermarks import Watermarks
@@ -106,16 +106,14 @@ def _load_candidates(
     on_rows_stored: Callable[[Table], None] | None,
 ) -> int:
     if store.exists(fact):
-        candidates = materialize(candidates)
-        inserted = append_fact(store, fact, candidates)
+        # Candidates that a stopped run has already stored count towards the watermark too.
+        candidates, [watermark] = materialize_measuring(candidates, "max(source_time)")
+        rows_inserted = append_fact(store, fact, candidates)[0] if watermark else 0
     else:
         # An empty fact takes every candidate, so the largest load of all is computed and written once.
-        candidates = inserted = append_fact(store, fact, candidates)
+        rows_inserted, watermark = append_fact(store, fact, candidates)
     if on_rows_stored:
         on_rows_stored(fact)
-
-    tally = candidates.selectExpr("source_time", "false AS inserted").union(inserted.selectExpr("NULL", "true"))
-    watermark, rows_inserted = tally.selectExpr("max(source_time)", "count_if(inserted)").first()
     watermarks.record_success(fact, watermark, rows_inserted)
     log.info("%s: %d rows inserted, watermark %s", fact.name, rows_inserted, watermarks.get(fact))
     return rows_inserted

@@ -87,7 +87,9 @@ def warehouse_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_watermarks(row_counts(store, schema.DIMENSIONS + schema.FACTS), store)
 
 
-def warehouse_incremental_load(spark: SparkSession, data_dir: str, earlier: Sequence[date] = EARLIER_LOADS) -> DataFrame:
+def warehouse_incremental_load(
+    spark: SparkSession, data_dir: str, earlier: Sequence[date] = EARLIER_LOADS
+) -> DataFrame:
     """Load one warehouse on each earlier day and then now; show what every run added to every fact."""
     store, inserted, states = Store.scratch(spark), [], []
     for run_no, day in enumerate((*earlier, None), start=1):
@@ -98,7 +100,9 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, earlier: Sequ
     return _RUN_LOG.of(spark, inserted).join(union_all(states), ["run_no", "table_name"])
 
 
-def warehouse_restart_after_stop(spark: SparkSession, data_dir: str, stop_at: Table = schema.FACT_PAYMENTS) -> DataFrame:
+def warehouse_restart_after_stop(
+    spark: SparkSession, data_dir: str, stop_at: Table = schema.FACT_PAYMENTS
+) -> DataFrame:
     """A recovery drill: stop a run between one fact's rows and its watermark, restart it, and check the facts."""
 
     def stop(fact: Table) -> None:

@@ -36,7 +36,8 @@ def merge_order_states(store: Store, states: DataFrame) -> None:
         *(f"nvl2({milestone}_time, received_at, NULL) AS {milestone}_time_as_of" for milestone in MILESTONES),
     )
     if store.exists(ORDER_STATUS):
-        known = known.unionByName(store.read(ORDER_STATUS).join(states.select("order_id").distinct(), "order_id", "left_semi"))
+        mentioned = states.select("order_id").distinct()
+        known = known.unionByName(store.read(ORDER_STATUS).join(mentioned, "order_id", "left_semi"))
     newest = known.groupBy("order_id").agg(
         *(F.expr(f"max_by({name}, {name}_as_of) AS {name}") for name in _TRACKED),
         *(F.expr(f"max({name}_as_of) AS {name}_as_of") for name in _TRACKED),

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.functions.numbers import cents
+from martsmith.functions.numbers import amount
 from martsmith.functions.times import parse_time, time_literal
 from martsmith.operators.dedupe import last_per_key
 from martsmith.operators.joins import lookup
@@ -156,8 +156,8 @@ def typed_order_states(orders: DataFrame) -> DataFrame:
 
 
 def typed_items(items: DataFrame) -> DataFrame:
-    """Raw item rows with their amounts in cents."""
-    return items.withColumns({"price": cents("price"), "freight_value": cents("freight_value")})
+    """Raw item rows with null for an amount that is no sum of money, such as NaN."""
+    return items.withColumns({"price": amount("price"), "freight_value": amount("freight_value")})
 
 
 @dataclass(frozen=True)
@@ -177,7 +177,7 @@ class Source:
         return typed_items(self.raw(ORDER_ITEMS))
 
     def payments(self) -> DataFrame:
-        return self.raw(PAYMENTS).withColumn("payment_value", cents("payment_value"))
+        return self.raw(PAYMENTS).withColumn("payment_value", amount("payment_value"))
 
     def order_states(self) -> DataFrame:
         return typed_order_states(self.raw(ORDERS))

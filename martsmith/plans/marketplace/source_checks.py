@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.functions.numbers import money_sum
+from martsmith.functions.numbers import cents, money_sum
 from martsmith.operators.joins import fetch_by_key, union_all
 from martsmith.operators.quality import Reference, required, run_checks
 from martsmith.plans.marketplace.source import (
@@ -98,5 +98,5 @@ def sales_reconciliation(source: Source) -> DataFrame:
     return (
         counted.unionByName(zeros)
         .groupBy("outcome")
-        .agg(F.expr("sum(copies) AS row_count"), money_sum("price * copies").alias("price_total"))
+        .agg(F.expr("sum(copies) AS row_count"), money_sum(cents("price") * F.col("copies")).alias("price_total"))
     )

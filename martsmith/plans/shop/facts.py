@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.functions.numbers import cents, rounded_ratio
+from martsmith.functions.numbers import cents
 from martsmith.functions.times import date_key
 from martsmith.operators.dedupe import first_per_key
 from martsmith.operators.joins import lookup
@@ -18,10 +18,20 @@ _LOCAL_AMOUNTS = {
 }
 
 
+def _quotient(dividend: str, divisor: str) -> Column:
+    """In cents, null for division by zero.
+
+    At these types Spark divides to 13 decimals or more. A divisor of ten digits can't bring a quotient
+    that close to half a cent without hitting it, so the rounding is that of the exact quotient.
+    """
+    return cents(f"try_divide(try_cast({dividend} AS decimal(25,4)), {divisor})")
+
+
 def rated_orders(source: ShopSource) -> DataFrame:
     """Each order with its date key and its currency's rate, in local units per base unit."""
-    orders = source.read(ORDERS).withColumnRenamed("status", "order_status").withColumn("date_key", date_key("order_date"))
-    return lookup(orders, source.read(CURRENCIES).select("currency_id", "exchange_rate_to_base"), "currency_id")
+    orders = source.read(ORDERS).withColumnRenamed("status", "order_status")
+    rates = source.read(CURRENCIES).select("currency_id", "exchange_rate_to_base")
+    return lookup(orders, rates, "currency_id").withColumn("date_key", date_key("order_date"))
 
 
 def with_payment_method(source: ShopSource, orders: DataFrame) -> DataFrame:
@@ -42,11 +52,11 @@ def sales(source: ShopSource, orders: DataFrame) -> DataFrame:
     local = lookup(items, orders, "order_id", "inner").withColumns(
         {f"{amount}_local": cents(formula) for amount, formula in _LOCAL_AMOUNTS.items()}
     )
-    tax_share = rounded_ratio("sales_amount_local * tax_amount", "subtotal")
+    tax_share = _quotient("sales_amount_local * tax_amount", "subtotal")
     return local.withColumns(
         {
             "allocated_tax_amount_local": F.when(F.col("subtotal") > 0, tax_share).otherwise(cents("0")),
-            **{f"{amount}_base": rounded_ratio(f"{amount}_local", "exchange_rate_to_base") for amount in _LOCAL_AMOUNTS},
+            **{f"{amount}_base": _quotient(f"{amount}_local", "exchange_rate_to_base") for amount in _LOCAL_AMOUNTS},
         }
     )
 

@@ -57,7 +57,9 @@ def shop_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shop_dim_date(spark: SparkSession, data_dir: str, holidays: Collection[date] = dimensions.FIXED_HOLIDAYS) -> DataFrame:
+def shop_dim_date(
+    spark: SparkSession, data_dir: str, holidays: Collection[date] = dimensions.FIXED_HOLIDAYS
+) -> DataFrame:
     """The stored calendar, with its Friday and Saturday weekend and holidays, and the orders of each day."""
     store = Store.scratch(spark)
     refresh.load_dates(store, holidays)

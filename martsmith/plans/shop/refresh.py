@@ -28,7 +28,9 @@ def refresh_warehouse(
     source: ShopSource, store: Store, load_time: datetime, holidays: Collection[date] = dimensions.FIXED_HOLIDAYS
 ) -> None:
     """Replace every table but an already filled calendar, and register the views. Any failure is raised."""
-    run_together(store.spark, partial(load_dates, store, holidays), partial(replace_dimensions, source, store, load_time))
+    run_together(
+        store.spark, partial(load_dates, store, holidays), partial(replace_dimensions, source, store, load_time)
+    )
     run_together(
         store.spark,
         partial(replace_sales, source, store),

@@ -40,7 +40,8 @@ def source_order_profit(source: ShopSource) -> DataFrame:
             money_sum("quantity * (unit_sale_price - unit_purchase_price)").alias("net_profit"),
         )
     )
-    return source.read(ORDERS).where(f"status != '{CANCELLED}'").select("order_id", "order_date").join(totals, "order_id")
+    orders = source.read(ORDERS).where(f"status != '{CANCELLED}'")
+    return orders.select("order_id", "order_date").join(totals, "order_id")
 
 
 def low_stock_alerts(stock: DataFrame) -> DataFrame:

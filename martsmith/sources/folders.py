@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +22,11 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -52,11 +58,16 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list[Any]]:
-    """``materialize`` the rows, and evaluate SQL aggregates over them during the same write."""
+def write_measuring(
+    write: Callable[[DataFrame], DataFrame], rows: DataFrame, *aggregates: str
+) -> tuple[DataFrame, list[Any]]:
+    """``write(rows)``, and the results of SQL aggregates over the rows, evaluated during that same write."""
     observation = Observation()
     names = [f"measure_{place}" for place in range(len(aggregates))]
-    measures = (F.expr(aggregate).alias(name) for aggregate, name in zip(aggregates, names))
-    stored = materialize(rows.observe(observation, *measures))
+    stored = write(rows.observe(observation, *(F.expr(sql).alias(name) for sql, name in zip(aggregates, names))))
     measured = observation.get
     return stored, [measured[name] for name in names]
+
+
+def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list[Any]]:
+    return write_measuring(materialize, rows, *aggregates)

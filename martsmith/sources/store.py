@@ -13,11 +13,13 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.operators.dedupe import last_per_key
-from martsmith.sources.folders import finished_subfolders, scratch_folder
+from martsmith.sources.folders import finished_subfolders, folder_bytes, scratch_folder
 from martsmith.sources.table import Table
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 
+_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _number(commit: str) -> int:
     return int(commit.removeprefix("commit=").split("-")[0])
@@ -31,12 +33,14 @@ def _kind(commit: str) -> str:
 class Store:
     """The tables under one root folder.
 
-    An upsert writes only the rows it is given; readers lay them over the older rows. After
-    ``max_upserts`` of them, the next one first folds them into a new full copy.
+    An upsert rewrites a table of less than ``rewrite_below_bytes``. For a larger one it writes only the
+    rows that it is given, and readers lay them over the older rows; after ``max_upserts`` of those, the
+    next one first folds them into a new full copy.
     """
 
     spark: SparkSession
     root: str
+    rewrite_below_bytes: int = 8 << 20
     max_upserts: int = 16
 
     @classmethod
@@ -98,12 +102,16 @@ class Store:
         A row that meets the SQL condition ``delete_if`` removes its key instead.
         """
         live = self._live_commits(table.name)
+        changes = table.conform(rows, f"({delete_if}) IS TRUE AS _deleted")
         if not live:
-            self._write(table, table.conform(rows.where(f"({delete_if}) IS NOT TRUE")), FULL)
-            return
-        if sum(_kind(commit) == UPSERT for commit in live) >= self.max_upserts:
-            self._write(table, self.read(table), FULL)
-        self._write(table, table.conform(rows, f"({delete_if}) IS TRUE AS _deleted"), UPSERT)
+            self._write(table, changes.where("NOT _deleted").drop("_deleted"), FULL)
+        elif self._bytes(table, live) < self.rewrite_below_bytes:
+            both = changes.selectExpr("*", "true AS _newer").union(self.read(table).selectExpr("*", "false", "false"))
+            self._write(table, table.conform(last_per_key(both, table.key, "_newer").where("NOT _deleted")), FULL)
+        else:
+            if sum(_kind(commit) == UPSERT for commit in live) >= self.max_upserts:
+                self._write(table, self.read(table), FULL)
+            self._write(table, changes, UPSERT)
 
     def new_export_folder(self, name: str) -> str:
         """Where to write the next edition of an export. Once written, it supersedes the earlier ones."""
@@ -129,13 +137,16 @@ class Store:
         last_full = max((place for place, commit in enumerate(commits) if _kind(commit) == FULL), default=0)
         return commits[last_full:]
 
+    def _bytes(self, table: Table, commits: list[str]) -> int:
+        return sum(folder_bytes(self.spark, f"{self.root}/{table.name}/{commit}") for commit in commits)
+
     def _next_commit(self, name: str, kind: str) -> str:
         number = max(map(_number, self._commits(name)), default=0) + 1
         return f"commit={number:09d}-{kind}-{uuid.uuid4().hex[:8]}"
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> str:
         commit = self._next_commit(table.name, kind)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.options(**table.write_options, **_MARK_FINISHED)
         writer.parquet(f"{self.root}/{table.name}/{commit}", partitionBy=list(table.partition_by) or None)
         return commit
 

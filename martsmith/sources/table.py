@@ -1,7 +1,7 @@
 """Table declarations, and the landing folder that source tables are read from."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ class Table:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:

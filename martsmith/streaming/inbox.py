@@ -34,7 +34,9 @@ class Inbox:
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").trigger(**trigger).start()
 
-    def apply_batches(self, table: Table, store: Store, name: str, apply: Callable[[DataFrame], None]) -> StreamingQuery:
+    def apply_batches(
+        self, table: Table, store: Store, name: str, apply: Callable[[DataFrame], None]
+    ) -> StreamingQuery:
         """Start a stream that hands each batch to ``apply``, which a restart may call again with the same batch."""
         writer = self.rows(store.spark, table).writeStream.foreachBatch(lambda batch, _: apply(batch))
         return self.start(writer, store, name)

@@ -9,7 +9,11 @@ from martsmith.sources.store import Store
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -17,7 +21,8 @@ def spark():
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "store"))
+    """A store that treats its tables as large ones; the scratch stores of the queries cover small ones."""
+    return Store(spark, str(tmp_path / "store"), rewrite_below_bytes=0)
 
 
 @pytest.fixture(scope="session")

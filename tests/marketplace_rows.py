@@ -69,7 +69,13 @@ ROWS = {
 
 LEADS = [
     {"mql_id": "m1", "lead_stage": "qualified", "first_contact_date": date(2017, 5, 1), "received_at": EARLY},
-    {"mql_id": "m2", "lead_stage": "qualified", "first_contact_date": date(2018, 2, 1), "origin": "ad", "received_at": MIDDLE},
+    {
+        "mql_id": "m2",
+        "lead_stage": "qualified",
+        "first_contact_date": date(2018, 2, 1),
+        "origin": "ad",
+        "received_at": MIDDLE,
+    },
     {"mql_id": "m3", "lead_stage": "qualified", "first_contact_date": date(1900, 1, 1), "received_at": EARLY},
     {"mql_id": "m2", "lead_stage": "closed", "seller_id": "nobody", "won_date": "soon", "received_at": LATE},
     {"mql_id": "m4", "lead_stage": "closed", "seller_id": "s1", "lead_type": "online", "received_at": MIDDLE},

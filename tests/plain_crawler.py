@@ -43,7 +43,9 @@ def _tidy(text):
 class PlainCrawler:
     def __init__(self, captures):
         self.captures = {(capture["crawl_date"], capture["url"]): capture for capture in captures}
-        self.trees = {key: _Tree(c["html"]).path[0] for key, c in sorted(self.captures.items()) if c["html"] is not None}
+        self.trees = {
+            key: _Tree(c["html"]).path[0] for key, c in sorted(self.captures.items()) if c["html"] is not None
+        }
 
     def links(self):
         for (day, url), tree in self.trees.items():
@@ -86,8 +88,9 @@ class PlainCrawler:
                 book = None
                 if title and product and category and amounts and stars in ratings:
                     stock = next((state for state in ("In stock", "Out of stock") if state in stock), stock)
-                    book_id, fetched_at = hashlib.sha1(product.encode()).digest()[:8].hex(), self.captures[day, url]["fetched_at"]
-                    book = (product, book_id, title, float(amounts[0]), ratings.index(stars) + 1, stock, category, picture, fetched_at)
+                    book_id = hashlib.sha1(product.encode()).digest()[:8].hex()
+                    typed = (float(amounts[0]), ratings.index(stars) + 1, stock)
+                    book = (product, book_id, title, *typed, category, picture, self.captures[day, url]["fetched_at"])
                 yield (day, url, card_no), book
 
     def run(self):
@@ -99,5 +102,7 @@ class PlainCrawler:
             new = len(books.keys() - stored.keys())
             stored |= books
             cleaned += [(day, *book) for book in books.values()]
-            runs.append((day, len(todays), todays.count(None), len(books), len(books), new, len(books) - new, len(stored)))
+            runs.append(
+                (day, len(todays), todays.count(None), len(books), len(books), new, len(books) - new, len(stored))
+            )
         return cleaned, runs, list(stored.values())

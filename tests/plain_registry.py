@@ -22,7 +22,9 @@ def _address(email):
 def _changed(record, change):
     fields = OWN_FIELDS[change["entity"]]
     if change["op"] == "patch":
-        return record | {name: change[name] for name in fields if name in change["set_fields"] and not name.endswith("_id")}
+        return record | {
+            name: change[name] for name in fields if name in change["set_fields"] and not name.endswith("_id")
+        }
     sent = change | {"is_active": True} | ({} if "status" in change["set_fields"] else {"status": "enrolled"})
     return {name: sent[name] for name in fields}
 
@@ -65,8 +67,9 @@ def replay(changes, constraints=False):
     """Each change's outcome, and the surviving records."""
     records, outcomes = {}, []
     for seq, change in sorted({change["seq"]: change for change in changes}.items()):
-        if change["entity"] in OWN_FIELDS and change["op"] in ("insert", "patch", "delete") and change["record_id"] is not None:
-            outcomes.append((seq, change["entity"], change["op"], change["record_id"], _apply(records, change, constraints)))
+        entity, op, record_id = change["entity"], change["op"], change["record_id"]
+        if entity in OWN_FIELDS and op in ("insert", "patch", "delete") and record_id is not None:
+            outcomes.append((seq, entity, op, record_id, _apply(records, change, constraints)))
     return outcomes, [(*key, *map(record.get, [*FIELDS, "last_seq"])) for key, record in records.items()]
 
 
@@ -84,7 +87,10 @@ def random_feed(size, ids, seed):
             "op": chance.choice(["insert", "insert", "insert", "patch", "patch", "delete", "delete", "add_grades"]),
             "record_id": pick(*range(ids)),
             "set_fields": chance.sample(sorted(FIELDS), chance.randrange(6)),
-            **{name: pick("", f"text {place}") for name in ("student_name", "title", "description", "instructor", "status")},
+            **{
+                name: pick("", f"text {place}")
+                for name in ("student_name", "title", "description", "instructor", "status")
+            },
             "email": pick("no address", *(f"s{number}@{host}.example" for number in range(ids) for host in ("x", "X"))),
             "is_active": pick(True, False),
             "student_id": pick(*range(ids)),

@@ -89,7 +89,9 @@ def frame(spark, schema, rows):
 
 def evaluate(spark, kind, expression, values):
     """The results of an expression over the column ``value``, in the order of the values."""
-    return [row[0] for row in frame(spark, f"value {kind}", [(value,) for value in values]).select(expression).collect()]
+    return [
+        row[0] for row in frame(spark, f"value {kind}", [(value,) for value in values]).select(expression).collect()
+    ]
 
 
 @contextmanager

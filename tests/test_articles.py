@@ -72,9 +72,10 @@ def articles(spark, texts):
     return frame(spark, DOCUMENTS.ddl, texts.items())
 
 
+@pytest.mark.parametrize("longest", [4001, 70_001])
 @pytest.mark.parametrize("row_count", [1, 900, 1500])
-def test_the_kernel_agrees_with_a_plain_matrix_product(row_count):
-    corpus = random_texts(1500, seed=4)
+def test_the_kernel_agrees_with_a_plain_matrix_product(row_count, longest):
+    corpus = ["aa " * longest, *random_texts(1498, seed=4), "aa " * longest + "ab " * 333]
     counts = [bag(text) for text in corpus]
     vocabulary = sorted(set().union(*counts))
     vectors = np.array([[count[term] for term in vocabulary] for count in counts], dtype=float)
@@ -83,14 +84,14 @@ def test_the_kernel_agrees_with_a_plain_matrix_product(row_count):
     compared = ~np.eye(1500, dtype=bool) if is_row.all() else is_row[:, None] != is_row
     expected = np.where(compared, vectors @ vectors.T, -1)
 
-    found = np.full((1500, 1500), -1.0)
-    for low, high, cosines in kernel.pairs_from(ids, pa.array(corpus), row_count, least=0.0):
+    tile, found = kernel.Tile(ids, pa.array(corpus), row_count), np.full((1500, 1500), -1.0)
+    for low, high, cosines in kernel.strong_pairs(tile, least=0.0):
         assert (found[low, high] == -1).all()
         found[low, high] = found[high, low] = cosines
     np.testing.assert_allclose(found, expected, atol=1e-12)
 
     best = np.argsort(-expected.round(9), axis=1, kind="stable")[:, :3]
-    [(owners, partners, _)] = kernel.neighbours_from(ids, pa.array(corpus), row_count, count=3)
+    [(owners, partners, _)] = kernel.best_partners(tile, count=3)
     assert list(zip(owners, partners)) == [(one, other) for one in ids for other in best[one] if compared[one, other]]
 
 
@@ -113,13 +114,15 @@ def test_one_article_gets_its_rows_of_the_full_result(articles, texts, bags):
     assert neighbours.similar_to(articles, 9999).collect() == []
 
 
-def test_the_stored_matrix_gives_every_pair(spark, store, articles, bags):
+def test_the_stored_matrix_gives_whole_rows(spark, store, articles, texts, bags):
     matrix.store_matrix(frame(spark, DOCUMENTS.ddl, [(9999, "replaced"), (9998, "replaced too")]), store)
     matrix.store_matrix(articles, store, block_texts=30)
     cells = {(a, b): cosine(bags[a], bags[b]) for a in bags for b in bags}
-    asked = frame(spark, "doc_id_a bigint, doc_id_b bigint", [*cells, (9999, 9998)])
-    expected = [(*pair, similarity) for pair, similarity in cells.items()]
-    assert_same_rows(matrix.look_up_pairs(store, asked).collect(), [*expected, (9999, 9998, None)])
+    last_with_text = {text: doc_id for doc_id, text in sorted(texts.items())}
+    for asked in map(last_with_text.get, [None, "two for tea", "the same old story", random_texts(50, seed=1)[-1]]):
+        assert_same_rows(matrix.matrix_row(store, asked).collect(), [(other, cells[asked, other]) for other in bags])
+    with pytest.raises(KeyError):
+        matrix.matrix_row(store, 9999)
 
     others = {a: [cells[a, b] for b in bags if b != a] for a in bags}
     summaries = [(a, cells[a, a], sum(value > 0 for value in row), sum(row), max(row)) for a, row in others.items()]

@@ -20,7 +20,9 @@ def listing(stored):
     by_title = sorted(stored, key=lambda book: (book[2], book[0]))
     newest_first = sorted(by_title, key=lambda book: book[8], reverse=True)
     for request_no, request in enumerate(queries.LISTING_REQUESTS, start=1):
-        matches = [b for b in newest_first if request.category in (None, "", b[6]) and b[4] >= (request.min_rating or 1)]
+        matches = [
+            b for b in newest_first if request.category in (None, "", b[6]) and b[4] >= (request.min_rating or 1)
+        ]
         for place, book in list(enumerate(matches, start=1))[(request.page - 1) * request.size :][: request.size]:
             yield request_no, place, len(matches), *book
 
@@ -102,7 +104,8 @@ def test_cards_are_read_from_untidy_markup():
         <!-- <article class="product_pod"><h3><a>comment</a></h3></article> --><![bogus]></span>
         <script>'<article class="product_pod"><h3><a>script</a></h3></article>'</script>
         <article class="product_pod"><a href="x">no heading</a></article>
-        <ARTICLE CLASS='new product_pod'><img alt><img src=second.jpg><H3><b><A HREF=../b title=''> Fish <i>&amp;</i> 1 < 2
+        <ARTICLE CLASS='new product_pod'><img alt><img src=second.jpg>
+        <H3><b><A HREF=../b title=''> Fish <i>&amp;</i> 1 < 2
         </A></b></H3><p class="star-rating"/><p class="availability instock"> In<br>stock <!-- x --> now</p></ARTICLE>
         <article class="product_pod"><h3><a title="Unclosed">
     """

@@ -32,7 +32,13 @@ def test_cents_round_halves_away_from_zero(spark):
 
 
 def test_ratios_are_rounded_once(spark):
-    cases = {(1, 8): "0.13", (-1, 8): "-0.13", (1, -8): "-0.13", (1_249_999_999, 10_000_000_000): "0.12", (801, 200): "4.01"}
+    cases = {
+        (1, 8): "0.13",
+        (-1, 8): "-0.13",
+        (1, -8): "-0.13",
+        (1_249_999_999, 10_000_000_000): "0.12",
+        (801, 200): "4.01",
+    }
     rows = frame(spark, "a bigint, b bigint", [*cases, (1, 0), (None, 1)])
     ratios = [row[0] for row in rows.select(numbers.rounded_ratio("a", "b")).collect()]
     assert ratios == [*map(Decimal, cases.values()), None, None]
@@ -94,6 +100,16 @@ def test_tally_counts_items(spark):
 
 def test_emails(spark):
     # These addresses are made up for the test.
-    malformed = ["a@b", "a@@b.example", "@b.example", "a b@c.example", "a@b..example", "a@.example", "a@b.example\n", "", None]
+    malformed = [
+        "a@b",
+        "a@@b.example",
+        "@b.example",
+        "a b@c.example",
+        "a@b..example",
+        "a@.example",
+        "a@b.example\n",
+        "",
+        None,
+    ]
     expected = {"Ana@School.EXAMPLE": "Ana@school.example", "a.b@c.d.example": "a.b@c.d.example"}
     check(spark, "string", text.normalized_email("value"), expected | dict.fromkeys(malformed))

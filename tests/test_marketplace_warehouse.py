@@ -107,7 +107,11 @@ def test_a_review_counts_once_per_item(warehouse):
 
 @pytest.mark.parametrize(
     "query",
-    [report_queries.sales_load_reconciliation, report_queries.late_orders_skipped, report_queries.product_parcel_measures],
+    [
+        report_queries.sales_load_reconciliation,
+        report_queries.late_orders_skipped,
+        report_queries.product_parcel_measures,
+    ],
 )
 def test_source_queries_on_odd_rows(spark, folder, query):
     assert_matches_sql(query(spark, folder), query.__name__, folder)

@@ -52,7 +52,9 @@ def test_as_of_lookup_includes_both_ends(spark):
         "id int, effective_from_date date, effective_to_date date, version int",
         [(1, date(2020, 1, 2), date(2020, 1, 3), 1), (1, date(2020, 1, 4), None, 2)],
     )
-    days = frame(spark, "id int, day date", [(1, date(2020, 1, day)) for day in range(1, 6)] + [(None, date(2020, 1, 6))])
+    days = frame(
+        spark, "id int, day date", [(1, date(2020, 1, day)) for day in range(1, 6)] + [(None, date(2020, 1, 6))]
+    )
     found = rows_of(lookup_as_of(days, versions, "id", "day"), "day", "version")
     assert [version for _, version in found] == [None, 1, 1, 2, 2, None]
 
@@ -82,10 +84,14 @@ def test_shallow_and_deep_pages_agree(spark, max_top):
 
 
 def test_insert_members_treats_null_as_a_value(spark, store):
-    pairs = Dimension("pairs", {"pair_key": "bigint", "a": "string", "b": "string"}, ("a", "b"), unknown={"a": "?", "b": "?"})
+    pairs = Dimension(
+        "pairs", {"pair_key": "bigint", "a": "string", "b": "string"}, ("a", "b"), unknown={"a": "?", "b": "?"}
+    )
     insert_members(store, pairs, frame(spark, "a string, b string", [(None, None), ("x", None), ("?", "?")]))
     first = rows_of(store.read(pairs))
-    insert_members(store, pairs, frame(spark, "a string, b string", [(None, None), (None, "x"), ("", None), ("?", "?")]))
+    insert_members(
+        store, pairs, frame(spark, "a string, b string", [(None, None), (None, "x"), ("", None), ("?", "?")])
+    )
     second = rows_of(store.read(pairs))
     assert first[0] == (-1, "?", "?") and second[:3] == first
     assert {row[1:] for row in second[3:]} == {(None, "x"), ("", None)} and len(second) == 5
@@ -118,7 +124,9 @@ def test_snapshots_give_the_same_history_however_they_are_split(spark, store):
     def merge(last_day):
         rows = [(id, day(at), size) for id, seen in sizes.items() for at, size in seen.items() if at <= last_day]
         merge_snapshots(store, parts, frame(spark, "id string, snapshot_date date, size double", rows), day(1))
-        return rows_of(store.read(parts), "id", "effective_from_date", "effective_to_date", "size", "is_current", "part_key")
+        return rows_of(
+            store.read(parts), "id", "effective_from_date", "effective_to_date", "size", "is_current", "part_key"
+        )
 
     early, final = merge(11), merge(20)
     assert [row[:5] for row in final] == [
@@ -184,7 +192,9 @@ def links():
     """A long chain, a ring with a tail, a self-loop, and a random tangle."""
     tangle = random.Random(3)
     chain = {node: node + 1 for node in range(70)}
-    return chain | {100: 101, 101: 102, 102: 103, 103: 101, 110: 110} | {n: tangle.randrange(200, 260) for n in range(200, 250)}
+    return chain | {100: 101, 101: 102, 102: 103, 103: 101, 110: 110} | {
+        n: tangle.randrange(200, 260) for n in range(200, 250)
+    }
 
 
 @pytest.mark.parametrize("max_nodes", [0, 1, 5])
@@ -193,7 +203,9 @@ def test_follow_links_matches_a_plain_walk(spark, links, max_nodes):
     walks = follow_links(
         frame(spark, "start bigint", zip(starts)), frame(spark, "node bigint, next bigint", links.items()), max_nodes
     )
-    expected = {(start, step, node) for start in starts for step, node in enumerate(_walk(links, start)[0][: max_nodes or None])}
+    expected = {
+        (start, step, node) for start in starts for step, node in enumerate(_walk(links, start)[0][: max_nodes or None])
+    }
     assert rows_of(walks, "start", "step", "node") == sorted(expected)
 
 

@@ -10,7 +10,12 @@ BATCH_INSERTS = [queries.student_batch_insert, queries.course_batch_insert, quer
 
 
 @pytest.mark.parametrize(
-    "query", [*BATCH_INSERTS, queries.registry_apply_changes, queries.registry_change_outcomes, queries.enrollment_details]
+    "query", [
+        *BATCH_INSERTS,
+        queries.registry_apply_changes,
+        queries.registry_change_outcomes,
+        queries.enrollment_details,
+    ]
 )
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), query.__name__, data_dir)
@@ -59,7 +64,12 @@ def test_a_second_batch_continues_the_ids_and_respects_stored_addresses(spark, s
     # These people and addresses are made up for the test.
     first = insert((1, None, "a@x.example"), (2, "Ana", "a@X.example"), (3, "Bo", "a@x.example"), (4, "Cy", "c@x"))
     second = insert((5, "Di", "a@x.EXAMPLE"), (6, "Ed", "A@x.example"))
-    assert first == [(1, "missing_field", None), (2, "inserted", 1), (3, "duplicate_email", None), (4, "bad_email", None)]
+    assert first == [
+        (1, "missing_field", None),
+        (2, "inserted", 1),
+        (3, "duplicate_email", None),
+        (4, "bad_email", None),
+    ]
     assert second == [(5, "duplicate_email", None), (6, "inserted", 2)]
     assert rows_of(store.read(STUDENT.table)) == [(1, "Ana", "a@x.example", True, 2), (2, "Ed", "A@x.example", True, 6)]
     assert rows_of(store.read(batch_insert.REFUSED_INSERTS), "seq") == [(1,), (3,), (4,), (5,)]

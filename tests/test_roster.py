@@ -27,14 +27,18 @@ def test_query_matches_its_sql(spark, data_dir, query):
 
 
 def test_json_gives_every_student_back(spark, data_dir):
-    assert_matches_sql(queries.student_json_round_trip(spark, data_dir).drop("json_text"), "student_json_records", data_dir)
+    assert_matches_sql(
+        queries.student_json_round_trip(spark, data_dir).drop("json_text"), "student_json_records", data_dir
+    )
 
 
 def test_json_tells_null_from_empty(spark):
     lines = [(1, 1, None, None), (2, 2, "", []), (3, 3, ' "Zé" \\\n', [None, "", "8,5"])]
     decoded = rows_of(roster.from_json_records(roster.to_json_records(frame(spark, LINES, lines))))
     assert [(student_id, name, cells) for student_id, _, name, cells in decoded] == [line[1:] for line in lines]
-    assert [json.loads(row[1]) for row in decoded] == [dict(zip(("student_id", "name", "grades"), line[1:])) for line in lines]
+    assert [json.loads(row[1]) for row in decoded] == [
+        dict(zip(("student_id", "name", "grades"), line[1:])) for line in lines
+    ]
 
 
 def test_class_report_on_untidy_files(store, tmp_path):
@@ -42,7 +46,9 @@ def test_class_report_on_untidy_files(store, tmp_path):
     files = tmp_path / "roster"
     files.mkdir()
     header = "student_id,name,grade1,grade2,grade3\n"
-    (files / "a.csv").write_text(header + '7,"Lee, ""Jo""",89.9,absent,90.1\nx,No id,50,,\n3,Ann,NaN,101,-1\n7,Twice,1,,\n')
+    (files / "a.csv").write_text(
+        header + '7,"Lee, ""Jo""",89.9,absent,90.1\nx,No id,50,,\n3,Ann,NaN,101,-1\n7,Twice,1,,\n'
+    )
     (files / "b.csv").write_text(header + "2,Bo, 90 \n9,Cy,82,82.5,\n1,Di,0,,\n")
 
     [summary] = analytics.report_on_class(str(files), store).collect()
@@ -64,7 +70,13 @@ def test_class_report_without_students(store, tmp_path):
 
 def test_grades_are_appended_in_order_and_once(spark, store):
     students = roster.students(frame(spark, LINES, [(10, 1, "Ana", ["50"]), (11, 2, "Bo", None)]))
-    reports = [(5, 1, ["1"]), (30, 1, ["70", None, "70"]), (20, 1, ["101", "60"]), (20, 1, ["101", "60"]), (40, 2, None)]
+    reports = [
+        (5, 1, ["1"]),
+        (30, 1, ["70", None, "70"]),
+        (20, 1, ["101", "60"]),
+        (20, 1, ["101", "60"]),
+        (40, 2, None),
+    ]
     changes = [
         {"seq": seq, "entity": "student", "op": "add_grades", "record_id": student_id, "grades": cells}
         for seq, student_id, cells in reports

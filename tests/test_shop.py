@@ -79,11 +79,18 @@ def test_amounts_round_half_away_from_zero_and_guard_their_divisors(warehouse):
 
 def test_the_first_payment_decides_the_method(warehouse):
     sales = warehouse.read(schema.FACT_SALES).join(warehouse.read(schema.DIM_PAYMENT_METHOD), "payment_method_key")
-    assert rows_of(sales, "order_id", "method_name") == [(1, "card"), (2, "Unknown / No Payment"), (3, "Unknown / No Payment")]
+    assert rows_of(sales, "order_id", "method_name") == [
+        (1, "card"),
+        (2, "Unknown / No Payment"),
+        (3, "Unknown / No Payment"),
+    ]
 
 
 @pytest.mark.parametrize(
-    ("view", "name"), [("vw_rpt_sales_profit", "shop_order_profit"), ("vw_rpt_low_stock_alerts", "shop_low_stock_alerts")]
+    ("view", "name"), [
+        ("vw_rpt_sales_profit", "shop_order_profit"),
+        ("vw_rpt_low_stock_alerts", "shop_low_stock_alerts"),
+    ]
 )
 def test_report_views_are_open_to_sql(spark, warehouse, folder, view, name):
     assert_matches_sql(spark.sql(f"SELECT * FROM {view}"), name, folder)

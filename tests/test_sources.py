@@ -32,9 +32,9 @@ def test_insert_absent_keeps_stored_rows(spark, store):
     assert rows_of(store.read(NOTES)) == [(1, "first"), (2, "new")]
 
 
-@pytest.mark.parametrize("max_upserts", [1, 16])
-def test_upserts_overwrite_delete_and_revive(spark, tmp_path, max_upserts):
-    store = Store(spark, str(tmp_path), max_upserts)
+@pytest.mark.parametrize(("rewrite_below_bytes", "max_upserts"), [(0, 1), (0, 16), (1 << 20, 16)])
+def test_upserts_overwrite_delete_and_revive(spark, tmp_path, rewrite_below_bytes, max_upserts):
+    store = Store(spark, str(tmp_path), rewrite_below_bytes, max_upserts)
     store.upsert(NOTES, notes(spark, (1, "a"), (2, "b"), (3, "c"), (9, "gone")), delete_if="note = 'gone'")
     store.upsert(NOTES, notes(spark, (1, None), (2, "gone"), (3, "gone"), (4, "d")), delete_if="note = 'gone'")
     store.upsert(NOTES, notes(spark, (2, "back")))
@@ -78,7 +78,18 @@ def test_a_failure_keeps_the_watermark_and_a_success_clears_it(store):
 
 
 def test_csv_keeps_awkward_text(spark):
-    cells = ['say "hi", twice', " padded ", "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", '"', "#hash", "é😀", None]
+    cells = [
+        'say "hi", twice',
+        " padded ",
+        "two\nlines",
+        "cr\r\nlf",
+        "lone\rcr",
+        "back\\slash\\",
+        '"',
+        "#hash",
+        "é😀",
+        None,
+    ]
     rows = frame(spark, "note string, id string", [(cell, str(place)) for place, cell in enumerate(cells)])
     assert rows_of(read_csv(spark, as_csv_folder(rows))) == rows_of(rows)
 

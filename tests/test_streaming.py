@@ -55,7 +55,8 @@ class CrashingStore(Store):
 def test_a_crash_within_a_batch_neither_loses_nor_doubles_revenue(spark, source, inbox, store, after_writing):
     def deliver_and_run(condition, target):
         source.raw(ORDER_ITEMS).where(condition).write.parquet(inbox.folder, mode="append")
-        marketplace.stream_daily_revenue(inbox, target, source.seller_zips(), source.customer_orders()).awaitTermination()
+        stream = marketplace.stream_daily_revenue(inbox, target, source.seller_zips(), source.customer_orders())
+        stream.awaitTermination()
 
     with pytest.raises(StreamingQueryException, match="power cut"):
         deliver_and_run("order_id IN ('o1', 'o2')", CrashingStore(spark, store.root, after_writing=after_writing))
