@@ -13,6 +13,9 @@ uses (table_name, column_name, value, known) AS (
     UNION ALL SELECT 'mkt_leads', 'mql_id', mql_id, mql_id IN (SELECT mql_id FROM mkt_leads WHERE lead_stage = 'qualified')
     FROM closed
 )
-SELECT table_name, column_name, count(*) AS rows_checked, count(*) - count(value) AS null_rows,
+SELECT table_name, column_name, count(uses.table_name) AS rows_checked, rows_checked - count(value) AS null_rows,
        count(value) FILTER (NOT known) AS orphan_rows, count(DISTINCT value) FILTER (NOT known) AS orphan_keys
-FROM uses GROUP BY ALL
+FROM (VALUES ('mkt_order_items', 'order_id'), ('mkt_payments', 'order_id'), ('mkt_reviews', 'order_id'),
+             ('mkt_order_items', 'product_id'), ('mkt_order_items', 'seller_id'), ('mkt_leads', 'seller_id'),
+             ('mkt_orders', 'customer_id'), ('mkt_leads', 'mql_id')) checked (table_name, column_name)
+LEFT JOIN uses USING (table_name, column_name) GROUP BY 1, 2

@@ -223,7 +223,9 @@ def test_paths_from_root_match_a_plain_walk(spark, links):
 
 def test_sliced_scans_equal_plain_windows(spark):
     rows = spark.range(3000).selectExpr(
-        "if(id % 3 = 0, 0, id % 100) AS k", "id * id AS at", "if(id % 7 < 2 AND id NOT BETWEEN 900 AND 2000, id, NULL) AS v"
+        "if(id % 3 = 0, 0, id % 100) AS k",
+        "id * id AS at",
+        "if(id % 7 < 2 AND id NOT BETWEEN 900 AND 2000, id, NULL) AS v",
     )
     assert hot_key_cuts(rows, ["k"], "at", max_rows=2000) == []
     cuts = hot_key_cuts(rows, ["k"], "at", max_rows=100)
