@@ -5,11 +5,14 @@ from types import ModuleType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+_BYTES_PER_TASK = 128 << 20
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few small files out to all cores; a larger one is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    is_small = size < cores * _BYTES_PER_TASK and len(scan.inputFiles()) < cores
     return scan.repartition(cores) if is_small else scan
 
 

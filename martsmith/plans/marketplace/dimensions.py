@@ -7,6 +7,7 @@ from martsmith.functions.numbers import band, finite, parse_flag, parse_number
 from martsmith.functions.text import code_label, strip, translate_value
 from martsmith.operators.dedupe import first_per_key, last_per_key
 from martsmith.operators.dimensions import (
+    UNKNOWN_KEY,
     calendar_days,
     insert_members,
     merge_snapshots,
@@ -134,9 +135,16 @@ def product_snapshots(source: Source) -> DataFrame:
 
 
 def load_dates(source: Source, store: Store) -> None:
-    if not store.exists(schema.DIM_DATE):
-        days = schema.DIM_DATE.conform(dates(store.spark)).union(schema.DIM_DATE.unknown_member(store.spark))
-        store.replace(schema.DIM_DATE, days)
+    """Fill the calendar if it is empty, and add the Unknown member if it is absent."""
+    has_days = has_unknown = False
+    if store.exists(schema.DIM_DATE):
+        is_unknown = f"date_key = {UNKNOWN_KEY}"
+        stored = store.read(schema.DIM_DATE).coalesce(1)
+        has_days, has_unknown = stored.selectExpr(f"any(NOT {is_unknown})", f"any({is_unknown})").first()
+    missing = [] if has_days else [schema.DIM_DATE.conform(dates(store.spark))]
+    missing += [] if has_unknown else [schema.DIM_DATE.unknown_member(store.spark)]
+    if missing:
+        store.append(schema.DIM_DATE, union_all(missing))
 
 
 def load_payment_types(source: Source, store: Store) -> None:

@@ -68,9 +68,9 @@ class Store:
         return untouched.select(*table.columns).union(newest.select(*table.columns))
 
     def read_appended(self, table: Table, after_version: int) -> DataFrame:
-        """The rows that an append-only table has gained since it had the given version."""
-        newer = [commit for commit in self._commits(table.name) if _number(commit) > after_version]
-        return self._scan(table, newer)
+        """The rows appended since the table had the given version."""
+        appends = [commit for commit in self._commits(table.name) if _kind(commit) == APPEND]
+        return self._scan(table, [commit for commit in appends if _number(commit) > after_version])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -110,9 +110,13 @@ class Store:
             self._write(table, table.conform(last_per_key(both, table.key, "_newer").where("NOT _deleted")), FULL)
         else:
             if sum(_kind(commit) == UPSERT for commit in live) >= self.max_upserts:
-                self._write(table, self.read(table), FULL)
+                self.compact(table)
             self._write(table, changes, UPSERT)
 
+    def compact(self, table: Table) -> None:
+        """Fold the table's appends and upserts into one new copy with the same rows."""
+        self._write(table, self.read(table), FULL)
+
     def new_export_folder(self, name: str) -> str:
         """Where to write the next edition of an export. Once written, it supersedes the earlier ones."""
         return f"{self.root}/{name}/{self._next_commit(name, FULL)}"

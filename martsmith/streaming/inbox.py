@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from martsmith.sources.folders import scratch_folder
+from martsmith.sources.folders import scratch_folder, scratch_scope
 from martsmith.sources.store import Store
 from martsmith.sources.table import Table
 
@@ -38,8 +38,12 @@ class Inbox:
         self, table: Table, store: Store, name: str, apply: Callable[[DataFrame], None]
     ) -> StreamingQuery:
         """Start a stream that hands each batch to ``apply``, which a restart may call again with the same batch."""
-        writer = self.rows(store.spark, table).writeStream.foreachBatch(lambda batch, _: apply(batch))
-        return self.start(writer, store, name)
+
+        def apply_and_tidy_up(batch: DataFrame, _: int) -> None:
+            with scratch_scope(store.spark):
+                apply(batch)
+
+        return self.start(self.rows(store.spark, table).writeStream.foreachBatch(apply_and_tidy_up), store, name)
 
 
 def deliver_in_parts(rows: DataFrame, arrival: Column, parts: int) -> Iterator[Inbox]:

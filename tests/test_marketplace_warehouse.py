@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.quarantine import QUARANTINE
 from martsmith.plans.marketplace import audit, load_queries, report_queries, schema
-from martsmith.plans.marketplace.load import LoadError, load_warehouse
+from martsmith.plans.marketplace.load import LoadError, load_dimensions, load_warehouse
 from martsmith.plans.marketplace.marts import SourceMarts, WarehouseMarts
 from martsmith.plans.marketplace.reports import delivery, leads, payments, reviews, sales
 from martsmith.plans.marketplace.source import SOURCE_TABLES, Source
@@ -144,6 +144,12 @@ def test_a_stopped_run_keeps_its_watermark_and_can_be_restarted(source, store):
     assert len(stopped[0]) == 3
 
 
+def test_a_filled_calendar_only_gains_its_unknown_member(spark, source, store):
+    store.replace(schema.DIM_DATE, schema.DIM_DATE.of(spark, [{"date_key": 20170101}]))
+    load_dimensions(source, store, [schema.DIM_DATE])
+    assert rows_of(store.read(schema.DIM_DATE), "date_key") == [(-1,), (20170101,)]
+
+
 def test_the_audit_finds_planted_defects(warehouse, store):
     payment = warehouse.read(schema.FACT_PAYMENTS).where("order_id = 'o1' AND payment_sequential = 1")
     store.replace(schema.DIM_PAYMENT_TYPE, warehouse.read(schema.DIM_PAYMENT_TYPE))

@@ -1,12 +1,13 @@
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from martsmith.session import run_together
 from martsmith.sources.csv_files import as_csv_folder, read_csv
-from martsmith.sources.folders import materialize_measuring, scratch_folder
+from martsmith.sources.folders import materialize_measuring, scratch_folder, scratch_scope
 from martsmith.sources.store import Store
 from martsmith.sources.table import Table
 from martsmith.sources.watermarks import CONTROL, INITIAL_WATERMARK, Watermarks
@@ -100,6 +101,13 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared)
 
 
+def test_a_scope_removes_only_the_folders_made_in_it(spark):
+    outside = scratch_folder(spark, "test")
+    with scratch_scope(spark):
+        inside = run_together(spark, *[lambda: scratch_folder(spark, "test")] * 2)
+    assert [Path(urlsplit(folder).path).exists() for folder in (outside, *inside)] == [True, False, False]
+
+
 def test_measures_are_taken_even_from_no_rows(spark):
     nothing = spark.range(10).groupBy("id").count().where("count > 1").join(spark.range(10), "id")
     assert materialize_measuring(nothing, "count(*)", "max(id)")[1] == [0, None]

@@ -12,7 +12,7 @@ from martsmith.sources.table import Landing
 from martsmith.streaming import marketplace, queries
 from martsmith.streaming.inbox import Inbox
 from tests.marketplace_rows import write_marketplace
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, final_plan, rows_of
 
 
 @pytest.mark.parametrize(
@@ -67,6 +67,14 @@ def test_a_crash_within_a_batch_neither_loses_nor_doubles_revenue(spark, source,
     ]
 
 
+def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(source, inbox, store):
+    plans = []
+    source.raw(ORDERS).write.parquet(inbox.folder)
+    stream = inbox.apply_batches(ORDERS, store, "plans", lambda batch: plans.append(final_plan(batch.distinct())))
+    stream.awaitTermination()
+    assert [plan.startswith("AdaptiveSparkPlan") for plan in plans] == [True]
+
+
 def test_an_older_state_read_later_only_fills_gaps(source, inbox, store):
     for condition in ("received_at >= '2018-01-01'", "received_at < '2018-01-01'"):
         source.raw(ORDERS).where(condition).write.parquet(inbox.folder, mode="append")
