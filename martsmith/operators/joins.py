@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martsmith.operators.tasks import estimated_bytes
+
 
 def lookup(
     rows: DataFrame, target: DataFrame, on: str | Sequence[str], how: str = "left", where: str = "true"
@@ -40,6 +42,18 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str) -> Dat
     return lookup(rows, versions, on, where=in_force)
 
 
+def narrowed_to(batch: DataFrame, target: DataFrame, on: str) -> DataFrame:
+    """The target without rows that a lookup from the batch can't need, if dropping them is cheap.
+
+    An outer lookup shuffles a large target however small the batch is. Where the batch's keys can be
+    broadcast and the target can't, this drops the other rows during the target's scan instead.
+    """
+    keys = batch.select(on)
+    broadcast_limit = batch.sparkSession._jconf.autoBroadcastJoinThreshold()
+    pays_off = estimated_bytes(target) > broadcast_limit >= estimated_bytes(keys)
+    return target.join(keys, on, "left_semi") if pays_off else target
+
+
 def fetch_by_key(wanted: DataFrame, records: DataFrame, on: str, found: str = "found") -> DataFrame:
     """Answer a batch of point lookups: each row of ``wanted``, its record, and whether there is one."""
     matched = lookup(wanted, records.withColumn(found, F.lit(True)), on)

@@ -1,4 +1,4 @@
-"""Getting compute-heavy work onto all executors."""
+"""Sizing work, and getting compute-heavy work onto all executors."""
 
 from types import ModuleType
 
@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 _BYTES_PER_TASK = 128 << 20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which for a stored table comes from its file sizes. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few small files out to all cores; a larger one is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    is_small = size < cores * _BYTES_PER_TASK and len(scan.inputFiles()) < cores
+    is_small = estimated_bytes(scan) < cores * _BYTES_PER_TASK and len(scan.inputFiles()) < cores
     return scan.repartition(cores) if is_small else scan
 
 

@@ -47,5 +47,5 @@ def clean_till_export(path: str, store: Store) -> str:
         {"column_name": name, "data_type": kind, **totals, "remaining_nulls": figures[name]}
         for name, kind in cleaned.dtypes
     ]
-    store.replace(CLEANING_REPORT, CLEANING_REPORT.of(store.spark, report).coalesce(1))
+    store.replace(CLEANING_REPORT, CLEANING_REPORT.of(store.spark, report))
     return folder

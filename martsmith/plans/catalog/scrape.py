@@ -55,7 +55,7 @@ def scrape(captures: DataFrame, store: Store, max_pages: int = 0) -> DataFrame:
         store.spark, partial(_cards_met, captures, cards), partial(keep_invalid_cards, store, cards)
     )
     runs = [crawl | _merge_crawl(store, cards, crawl["crawl_date"]) for crawl in crawls]
-    return store.append(SCRAPE_RUNS, SCRAPE_RUNS.of(store.spark, runs).coalesce(1))
+    return store.append(SCRAPE_RUNS, SCRAPE_RUNS.of(store.spark, runs))
 
 
 def _cards_met(captures: DataFrame, cards: DataFrame) -> list[dict]:

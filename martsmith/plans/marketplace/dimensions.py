@@ -83,9 +83,9 @@ def zip_representatives(locations: DataFrame) -> DataFrame:
     return first_per_key(locations, ["zip_code_prefix"], "city", "state")
 
 
-def with_location_key(rows: DataFrame, store: Store, role: str) -> DataFrame:
+def with_location_key(rows: DataFrame, locations: DataFrame, role: str) -> DataFrame:
     """Look ``<role>_zip`` up in the stored locations and add ``<role>_location_key``."""
-    keys = zip_representatives(store.read(schema.DIM_LOCATION)).selectExpr(
+    keys = zip_representatives(locations).selectExpr(
         f"zip_code_prefix AS {role}_zip", f"location_key AS {role}_location_key"
     )
     return with_key(rows, keys, f"{role}_zip", f"{role}_location_key")
@@ -139,7 +139,7 @@ def load_dates(source: Source, store: Store) -> None:
     has_days = has_unknown = False
     if store.exists(schema.DIM_DATE):
         is_unknown = f"date_key = {UNKNOWN_KEY}"
-        stored = store.read(schema.DIM_DATE).coalesce(1)
+        stored = store.read(schema.DIM_DATE)
         has_days, has_unknown = stored.selectExpr(f"any(NOT {is_unknown})", f"any({is_unknown})").first()
     missing = [] if has_days else [schema.DIM_DATE.conform(dates(store.spark))]
     missing += [] if has_unknown else [schema.DIM_DATE.unknown_member(store.spark)]
@@ -162,12 +162,12 @@ def load_review_comments(source: Source, store: Store) -> None:
 
 
 def load_customers(source: Source, store: Store) -> None:
-    placed = with_location_key(customers(source), store, "current").drop("current_zip")
+    placed = with_location_key(customers(source), store.read(schema.DIM_LOCATION), "current").drop("current_zip")
     overwrite_members(store, schema.DIM_CUSTOMER, placed)
 
 
 def load_sellers(source: Source, store: Store) -> None:
-    placed = with_location_key(sellers(source), store, "current").drop("current_zip")
+    placed = with_location_key(sellers(source), store.read(schema.DIM_LOCATION), "current").drop("current_zip")
     overwrite_members(store, schema.DIM_SELLER, placed)
 
 

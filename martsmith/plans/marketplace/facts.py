@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.numbers import cents, parse_number
 from martsmith.functions.times import date_key, parse_time, time_literal
 from martsmith.operators.dimensions import UNKNOWN_KEY, Dimension, with_key
-from martsmith.operators.joins import lookup, lookup_as_of
+from martsmith.operators.joins import lookup, lookup_as_of, narrowed_to
 from martsmith.operators.quarantine import incomplete_rows
 from martsmith.plans.marketplace import schema
 from martsmith.plans.marketplace.dimensions import with_location_key
@@ -34,6 +34,8 @@ PAYMENT_AMOUNTS = ("payment_installments", "payment_value")
 # Reviews are matched to their comment by this digest, so that long texts aren't shuffled with the fact.
 _COMMENT_DIGEST = "unhex(sha2(to_json(struct(review_comment_title, review_comment_message)), 256))"
 
+Members = Callable[[Dimension], DataFrame]
+
 
 def beyond(rows: DataFrame, watermark: datetime = INITIAL_WATERMARK, time: str = "source_time") -> DataFrame:
     """The rows whose time is readable and strictly after the watermark."""
@@ -46,8 +48,8 @@ def _filled(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 def sales_of(items: DataFrame, seller_zips: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per priced item of a known seller and one of the given customer orders."""
-    sold = lookup(_filled(items, ITEM_AMOUNTS), seller_zips, "seller_id", "inner")
-    ordered = lookup(sold, orders, "order_id", "inner").selectExpr(
+    ordered = lookup(_filled(items, ITEM_AMOUNTS), orders, "order_id", "inner")
+    sold = lookup(ordered, seller_zips, "seller_id", "inner").selectExpr(
         *ORDER_ITEMS.key,
         "purchase_time AS source_time",
         "customer_id AS order_customer_id",
@@ -59,7 +61,7 @@ def sales_of(items: DataFrame, seller_zips: DataFrame, orders: DataFrame) -> Dat
         *ITEM_AMOUNTS,
     )
     measures = {"purchase_date_key": date_key("source_time"), **{name: cents(name) for name in ITEM_AMOUNTS}}
-    return ordered.dropDuplicates(list(ORDER_ITEMS.key)).withColumns(measures)
+    return sold.dropDuplicates(list(ORDER_ITEMS.key)).withColumns(measures)
 
 
 def sales(source: Source, orders: DataFrame) -> DataFrame:
@@ -140,38 +142,50 @@ def incomplete_items(items: DataFrame) -> DataFrame:
     return incomplete_rows(ORDER_ITEMS, items, ITEM_AMOUNTS)
 
 
-def _with_keys(rows: DataFrame, store: Store, *dimensions: Dimension) -> DataFrame:
+def _with_keys(rows: DataFrame, members: Members, *dimensions: Dimension) -> DataFrame:
     for dimension in dimensions:
-        rows = with_key(rows, store.read(dimension), dimension.key[0], dimension.surrogate_key)
+        rows = with_key(rows, members(dimension), _matched_on(dimension), dimension.surrogate_key)
     return rows
 
 
-def sales_keys(rows: DataFrame, store: Store) -> DataFrame:
+def sales_keys(rows: DataFrame, members: Members) -> DataFrame:
     versions = (
-        store.read(schema.DIM_PRODUCT)
+        members(schema.DIM_PRODUCT)
         .where(f"product_key != {UNKNOWN_KEY}")
         .select("product_id", "effective_from_date", "effective_to_date", "product_key")
     )
     rows = lookup_as_of(rows, versions, "product_id", "to_date(source_time)").fillna({"product_key": UNKNOWN_KEY})
-    rows = _with_keys(rows, store, schema.DIM_SELLER, schema.DIM_CUSTOMER)
-    return with_location_key(with_location_key(rows, store, "origin"), store, "destination")
+    for role in ("origin", "destination"):
+        rows = with_location_key(rows, members(schema.DIM_LOCATION), role)
+    return _with_keys(rows, members, schema.DIM_SELLER, schema.DIM_CUSTOMER)
+
+
+def fulfillment_keys(rows: DataFrame, members: Members) -> DataFrame:
+    placed = with_location_key(rows, members(schema.DIM_LOCATION), "destination")
+    return _with_keys(placed, members, schema.DIM_CUSTOMER)
+
+
+def payment_keys(rows: DataFrame, members: Members) -> DataFrame:
+    return _with_keys(rows, members, schema.DIM_PAYMENT_TYPE, schema.DIM_CUSTOMER)
 
 
-def fulfillment_keys(rows: DataFrame, store: Store) -> DataFrame:
-    return with_location_key(_with_keys(rows, store, schema.DIM_CUSTOMER), store, "destination")
+def review_keys(rows: DataFrame, members: Members) -> DataFrame:
+    return _with_keys(rows, members, schema.DIM_REVIEW_COMMENT, schema.DIM_CUSTOMER)
 
 
-def payment_keys(rows: DataFrame, store: Store) -> DataFrame:
-    return _with_keys(rows, store, schema.DIM_PAYMENT_TYPE, schema.DIM_CUSTOMER)
+def lead_keys(rows: DataFrame, members: Members) -> DataFrame:
+    return _with_keys(rows, members, schema.DIM_LEAD, schema.DIM_SELLER)
 
 
-def review_keys(rows: DataFrame, store: Store) -> DataFrame:
-    comments = store.read(schema.DIM_REVIEW_COMMENT).selectExpr("*", f"{_COMMENT_DIGEST} AS comment_digest")
-    return _with_keys(with_key(rows, comments, "comment_digest", "review_comment_key"), store, schema.DIM_CUSTOMER)
+def _matched_on(dimension: Dimension) -> str:
+    return "comment_digest" if dimension is schema.DIM_REVIEW_COMMENT else dimension.key[0]
 
 
-def lead_keys(rows: DataFrame, store: Store) -> DataFrame:
-    return _with_keys(rows, store, schema.DIM_LEAD, schema.DIM_SELLER)
+def _members_for(batch: DataFrame, store: Store, dimension: Dimension) -> DataFrame:
+    members, on = store.read(dimension), _matched_on(dimension)
+    if dimension is schema.DIM_REVIEW_COMMENT:
+        members = members.withColumn(on, F.expr(_COMMENT_DIGEST))
+    return narrowed_to(batch, members, on) if on in batch.columns else members
 
 
 @dataclass(frozen=True)
@@ -179,7 +193,7 @@ class FactLoad:
     """A fact's two steps, the dimensions it points to, and the source rows it has to set aside."""
 
     rows: Callable[[Source, DataFrame], DataFrame]
-    with_keys: Callable[[DataFrame, Store], DataFrame]
+    with_keys: Callable[[DataFrame, Members], DataFrame]
     dimensions: tuple[Dimension, ...]
     follows_purchase_time: bool
     rejects: Callable[[Source], DataFrame] | None = None
@@ -224,6 +238,7 @@ FACT_LOADS: dict[Table, FactLoad] = {
 
 def append_fact(store: Store, fact: Table, rows: DataFrame) -> tuple[int, datetime | None]:
     """Store the first step's rows whose key is new, with dimension keys; return their number and latest time."""
-    keyed = FACT_LOADS[fact].with_keys(store.absent(fact, rows), store).withColumn("source_year", F.year("source_time"))
+    keyed = FACT_LOADS[fact].with_keys(store.absent(fact, rows), partial(_members_for, rows, store))
+    keyed = keyed.withColumn("source_year", F.year("source_time"))
     _, [inserted, latest] = write_measuring(partial(store.append, fact), keyed, "count(*)", "max(source_time)")
     return inserted, latest

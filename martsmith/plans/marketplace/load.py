@@ -86,8 +86,8 @@ def _orders_by_fact(source: Source, watermarks: Watermarks, facts: Collection[Ta
     """The orders that each fact is joined to.
 
     The facts that follow the purchase time share one stored set of the orders beyond their watermarks.
-    After the first load that set is small and Spark knows it, so items and payments are narrowed to the
-    new orders as they are scanned, before any shuffle.
+    Items and payments meet that set before repeats are dropped or keys looked up, so only the rows of
+    new orders go through those steps. Storing it also tells Spark when it is small enough to broadcast.
     """
     orders = source.customer_orders()
     by_purchase = [fact for fact in facts if FACT_LOADS[fact].follows_purchase_time]

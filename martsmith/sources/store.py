@@ -83,8 +83,8 @@ class Store:
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key isn't stored yet.
 
-        The stored keys are first narrowed to the keys of ``rows``, so a small batch is checked against a
-        large table with one scan of its key columns and without shuffling them.
+        The stored keys are first narrowed to the keys of ``rows``, so a batch that is small enough to
+        broadcast is checked with one scan of the table's key columns and without shuffling them.
         """
         if not self.exists(table):
             return rows

@@ -32,7 +32,7 @@ class Table:
     def of(self, spark: SparkSession, records: Sequence[Mapping[str, Any]] = ()) -> DataFrame:
         """A few literal rows of this table; columns that a record leaves out are null."""
         schema = StructType.fromDDL(self.ddl)
-        return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+        return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema).coalesce(1)
 
 
 class TableReader(Protocol):

@@ -57,5 +57,5 @@ class Watermarks:
         }
         with self._lock:
             entries = {**self._entries, table.name: entry}
-            self._store.replace(CONTROL, CONTROL.of(self._store.spark, list(entries.values())).coalesce(1))
+            self._store.replace(CONTROL, CONTROL.of(self._store.spark, list(entries.values())))
             self._entries = entries

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from martsmith.plain_sql import statement
 from martsmith.plans.articles import kernel, matrix, neighbours, queries, terms
 from martsmith.plans.articles.source import DOCUMENTS, read_articles
+from martsmith.plans.articles.tiles import Corpus
 from martsmith.sources.table import Landing
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
 
@@ -135,6 +137,15 @@ def test_tiny_corpora(spark, search):
     assert rows_of(search(frame(spark, DOCUMENTS.ddl, [(1, None), (2, "!")]))) == [(1, 1, 2, 0.0), (2, 1, 1, 0.0)]
 
 
+@pytest.mark.parametrize("only_block", [0, 1])
+def test_an_empty_block_doesnt_repeat_pairs(spark, only_block):
+    corpus = Corpus(frame(spark, "doc_id bigint, terms string", [(doc_id, "a b") for doc_id in range(12)]), blocks=2)
+    texts = corpus.texts.where(f"{corpus.block_of('doc_id')} = {only_block}")
+    pairs = corpus.compare_all(texts, partial(kernel.strong_pairs, least=0.9))
+    expected = combinations([doc_id for doc_id, _ in rows_of(texts)], 2)
+    assert rows_of(pairs, "doc_id", "similar_doc_id") == list(expected)
+
+
 def test_approximate_neighbours_are_near_best_true_and_repeatable(spark, data_dir):
     documents = Landing(spark, data_dir).read(DOCUMENTS)
     counts = {doc_id: bag(text) for doc_id, text in documents.collect()}

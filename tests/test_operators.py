@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martsmith.operators.chains import follow_links, paths_from_root
 from martsmith.operators.dedupe import first_per_key, last_per_key
 from martsmith.operators.dimensions import Dimension, insert_members, merge_snapshots, overwrite_members
-from martsmith.operators.joins import lookup, lookup_as_of
+from martsmith.operators.joins import lookup, lookup_as_of, narrowed_to
 from martsmith.operators.numbering import number_rows, unique_number
 from martsmith.operators.paging import page_of
 from martsmith.operators.quality import Expected, Reference, Rule, Unique, duplicate_keys, required, run_checks
@@ -41,6 +41,13 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark):
         assert rows_of(totals, "k", "sum(n)") == [(0, 80_000)]
 
 
+def test_only_a_small_batch_narrows_only_a_large_target(spark):
+    small, large = spark.range(3), spark.range(2_000_000)
+    assert rows_of(narrowed_to(small, large, "id")) == [(0,), (1,), (2,)]
+    assert "Exchange hashpartitioning" not in final_plan(narrowed_to(small, large, "id"))
+    assert narrowed_to(large, large, "id") is large and narrowed_to(small, small, "id") is small
+
+
 def test_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError):
         lookup(frame(spark, "k int", []), frame(spark, "k bigint", []), "k")

@@ -12,7 +12,7 @@ from martsmith.sources.table import Landing
 from martsmith.streaming import marketplace, queries
 from martsmith.streaming.inbox import Inbox
 from tests.marketplace_rows import write_marketplace
-from tests.support import assert_matches_sql, final_plan, rows_of
+from tests.support import assert_matches_sql, final_plan, rows_of, settings
 
 
 @pytest.mark.parametrize(
@@ -29,6 +29,12 @@ def test_a_drained_stream_equals_the_batch_result(spark, data_dir, query, name):
     assert_matches_sql(query(spark, data_dir), name, data_dir)
 
 
+def test_sales_are_the_same_when_dimensions_are_too_large_to_broadcast(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert_matches_sql(queries.fact_sales_stream(spark, folder, parts=2), "fact_sales_load", folder)
+
+
 @pytest.fixture
 def source(spark, tmp_path):
     return Source(Landing(spark, write_marketplace(tmp_path / "source")))
