@@ -25,10 +25,15 @@ class _Tree(HTMLParser):
             self.path.pop()
 
     def handle_data(self, data):
-        SubElement(self.path[-1], "piece").text = data.strip()
+        if self.path[-1].tag != "script":
+            SubElement(self.path[-1], "piece").text = data.strip()
 
 
-def _with_classes(root, tag, *classes):
+def parse_tree(html):
+    return _Tree(html).path[0]
+
+
+def with_classes(root, tag, *classes):
     return [element for element in root.iter(tag) if set(classes) <= set(element.get("class", "").split())]
 
 
@@ -44,27 +49,27 @@ class PlainCrawler:
     def __init__(self, captures):
         self.captures = {(capture["crawl_date"], capture["url"]): capture for capture in captures}
         self.trees = {
-            key: _Tree(c["html"]).path[0] for key, c in sorted(self.captures.items()) if c["html"] is not None
+            key: parse_tree(c["html"]) for key, c in sorted(self.captures.items()) if c["html"] is not None
         }
 
     def links(self):
         for (day, url), tree in self.trees.items():
-            menus = _with_classes(tree, "div", "side_categories") if self.captures[day, url]["is_home"] else []
+            menus = with_classes(tree, "div", "side_categories") if self.captures[day, url]["is_home"] else []
             anchors = [a for menu in menus for a in menu.findall(".//ul//li//ul//li//a") if a.get("href")]
             for link_no, anchor in enumerate(dict.fromkeys(anchors), start=1):
                 yield day, url, link_no, _tidy("".join(anchor.itertext())), urljoin(url, anchor.get("href"))
 
     def cards(self, day, url):
-        pods = [pod for pod in _with_classes(self.trees[day, url], "article", "product_pod") if pod.findall(".//h3//a")]
+        pods = [pod for pod in with_classes(self.trees[day, url], "article", "product_pod") if pod.findall(".//h3//a")]
         for card_no, pod in enumerate(pods, start=1):
             anchor, picture = pod.find(".//h3//a"), _first(pod.iter("img")).get("src")
-            stars = _first(_with_classes(pod, "p", "star-rating")).get("class", "").split()
+            stars = _first(with_classes(pod, "p", "star-rating")).get("class", "").split()
             yield (
                 card_no,
                 anchor.get("title") or "".join(anchor.itertext()),
-                "".join(_first(_with_classes(pod, "p", "price_color")).itertext()),
+                "".join(_first(with_classes(pod, "p", "price_color")).itertext()),
                 stars[1] if len(stars) > 1 else "",
-                " ".join(_first(_with_classes(pod, "p", "instock", "availability")).itertext()),
+                " ".join(_first(with_classes(pod, "p", "instock", "availability")).itertext()),
                 urljoin(url, anchor.get("href", "")),
                 urljoin(url, picture) if picture else "",
             )
@@ -75,7 +80,7 @@ class PlainCrawler:
             while (day, url) in self.trees and url not in chain:
                 chain.append(url)
                 yield day, home, link_no, len(chain), category, url
-                onward = [a for item in _with_classes(self.trees[day, url], "li", "next") for a in item.iter("a")]
+                onward = [a for item in with_classes(self.trees[day, url], "li", "next") for a in item.iter("a")]
                 url = urljoin(url, onward[0].get("href", "")) if onward else None
 
     def met_cards(self):

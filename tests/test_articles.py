@@ -11,7 +11,7 @@ import pytest
 from martsmith.plain_sql import statement
 from martsmith.plans.articles import kernel, matrix, neighbours, queries, terms
 from martsmith.plans.articles.source import DOCUMENTS, read_articles
-from martsmith.plans.articles.tiles import Corpus
+from martsmith.plans.articles.tiles import Tiling
 from martsmith.sources.table import Landing
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
 
@@ -139,9 +139,9 @@ def test_tiny_corpora(spark, search):
 
 @pytest.mark.parametrize("only_block", [0, 1])
 def test_an_empty_block_doesnt_repeat_pairs(spark, only_block):
-    corpus = Corpus(frame(spark, "doc_id bigint, terms string", [(doc_id, "a b") for doc_id in range(12)]), blocks=2)
-    texts = corpus.texts.where(f"{corpus.block_of('doc_id')} = {only_block}")
-    pairs = corpus.compare_all(texts, partial(kernel.strong_pairs, least=0.9))
+    tiling, copies = Tiling(blocks=2), frame(spark, DOCUMENTS.ddl, [(doc_id, "a b") for doc_id in range(12)])
+    texts = copies.where(f"{tiling.block_of('doc_id')} = {only_block}")
+    pairs = tiling.compare_all(texts, partial(kernel.strong_pairs, least=0.9))
     expected = combinations([doc_id for doc_id, _ in rows_of(texts)], 2)
     assert rows_of(pairs, "doc_id", "similar_doc_id") == list(expected)
 

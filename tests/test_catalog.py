@@ -3,11 +3,13 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from martsmith.plans.catalog import books, markup, queries, scrape
 from martsmith.plans.catalog.books import BOOKS, PageRequest
 from martsmith.plans.catalog.crawl import CAPTURES
-from tests.plain_crawler import PlainCrawler
+from tests.plain_crawler import PlainCrawler, parse_tree, with_classes
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -171,3 +173,26 @@ def test_the_page_cap_ends_every_chain(spark, store):
 def test_impossible_page_requests_are_refused(bad):
     with pytest.raises(ValueError):
         PageRequest(**bad)
+
+
+_TEXTS = st.sampled_from(["", " ", "a b", "&amp;", "&#233;&nbsp;", "1 > 0", "\n", "<!-- <b>c</b> -->", "<script>x<b>"])
+_ATTRIBUTES = st.sampled_from(["", " x", " class=b", " CLASS = 'a b'", ' class="a" title="1 > 0"', " title='\"&lt;' "])
+_FRAGMENTS = st.recursive(
+    _TEXTS.map(lambda text: text + "</script >" if text.startswith("<script") else text),
+    lambda inner: st.builds(
+        lambda tag, attributes, parts: f"<{tag}{attributes}>{''.join(parts)}</{tag.upper()}>",
+        st.sampled_from(["div", "span"]),
+        _ATTRIBUTES,
+        st.lists(inner, max_size=4),
+    ),
+)
+
+
+@settings(database=None, deadline=None, derandomize=True, max_examples=300)
+@given(_FRAGMENTS)
+def test_selection_agrees_with_a_document_tree(html):
+    page, tree = markup.Page(html), parse_tree(html)
+    inside = {span for div in with_classes(tree, "div", "a") for span in with_classes(div, "span", "b")}
+    for selector, elements in (("div", tree.iter("div")), ("div.a span.b", filter(inside.__contains__, tree.iter()))):
+        found = [(page.attribute(element, "title"), page.text(element, "|")) for element in page.select(selector)]
+        assert found == [(element.get("title", ""), "|".join(element.itertext())) for element in elements]
