@@ -112,7 +112,8 @@ def reviews(source: Source, orders: DataFrame) -> DataFrame:
         parse_time("review_answer_timestamp").alias("answer_time"),
         F.expr(f"{_COMMENT_DIGEST} AS comment_digest"),
     )
-    once = scored.dropDuplicates(list(REVIEWS.key))
+    # Copies agree in their time too. Naming it lets a watermark filter apply before the shuffle.
+    once = scored.dropDuplicates([*REVIEWS.key, "source_time"])
     return lookup(once, orders.select("order_id", "customer_unique_id"), "order_id", "inner").withColumns(
         {"review_creation_date_key": date_key("source_time"), "review_answer_date_key": date_key("answer_time")}
     )

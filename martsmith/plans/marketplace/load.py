@@ -13,9 +13,9 @@ from martsmith.plans.marketplace.dimensions import LOADERS, incomplete_addresses
 from martsmith.plans.marketplace.facts import FACT_LOADS, append_fact, beyond
 from martsmith.plans.marketplace.source import Source
 from martsmith.session import run_together
-from martsmith.sources.folders import materialize, materialize_measuring
+from martsmith.sources.folders import materialize, materialize_measuring, scratch_scope
 from martsmith.sources.store import Store
-from martsmith.sources.table import Table
+from martsmith.sources.table import Pinned, Table
 from martsmith.sources.watermarks import Watermarks
 
 log = logging.getLogger(__name__)
@@ -40,24 +40,25 @@ def load_warehouse(
     that arrive with a time at or before the watermark are never loaded; ``order_history.late_orders``
     lists them. ``on_rows_stored`` is told of each fact between its rows and its watermark.
     """
-    watermarks = Watermarks(store)
+    source, watermarks = Source(Pinned(source.tables), source.received_before), Watermarks(store)
     dimensions = {dimension for fact in facts for dimension in FACT_LOADS[fact].dimensions}
-    orders_for, *_ = run_together(
-        store.spark,
-        partial(_orders_by_fact, source, watermarks, facts),
-        partial(load_dimensions, source, store, dimensions),
-        partial(set_aside_incomplete, source, store, facts),
-    )
-
-    def load_fact(fact: Table) -> int:
+
+    def load_fact(fact: Table, orders: DataFrame) -> int:
         try:
-            candidates = beyond(FACT_LOADS[fact].rows(source, orders_for[fact]), watermarks.get(fact))
+            candidates = beyond(FACT_LOADS[fact].rows(source, orders), watermarks.get(fact))
             return _load_candidates(store, watermarks, fact, candidates, on_rows_stored)
         except Exception as error:
             watermarks.record_failure(fact)
             raise LoadError(f"Loading {fact.name} failed: {error}") from error
 
-    inserted = run_together(store.spark, *(partial(load_fact, fact) for fact in facts))
+    with scratch_scope(store.spark):
+        orders_for, *_ = run_together(
+            store.spark,
+            partial(_orders_by_fact, source, watermarks, facts),
+            partial(load_dimensions, source, store, dimensions),
+            partial(set_aside_incomplete, source, store, facts),
+        )
+        inserted = run_together(store.spark, *(partial(load_fact, fact, orders_for[fact]) for fact in facts))
     return {fact.name: count for fact, count in zip(facts, inserted)}
 
 

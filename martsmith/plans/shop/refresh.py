@@ -14,6 +14,7 @@ from martsmith.plans.shop.reports import dimension_view, register_views
 from martsmith.plans.shop.source import BRANCHES, CURRENCIES, PAYMENT_METHODS, PRODUCTS, ShopSource
 from martsmith.session import run_together
 from martsmith.sources.store import Store
+from martsmith.sources.table import Pinned
 
 _MEMBERS = {
     schema.DIM_CURRENCY: lambda source: source.read(CURRENCIES),
@@ -27,7 +28,11 @@ _MEMBERS = {
 def refresh_warehouse(
     source: ShopSource, store: Store, load_time: datetime, holidays: Collection[date] = dimensions.FIXED_HOLIDAYS
 ) -> None:
-    """Replace every table but an already filled calendar, and register the views. Any failure is raised."""
+    """Replace every table but an already filled calendar, and register the views. Any failure is raised.
+
+    Tables are replaced one by one, so facts fit their dimensions again only once a refresh has succeeded.
+    """
+    source = ShopSource(Pinned(source.tables))
     run_together(
         store.spark, partial(load_dates, store, holidays), partial(replace_dimensions, source, store, load_time)
     )

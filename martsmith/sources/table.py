@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from threading import Lock
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -52,3 +53,19 @@ class Landing:
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
+
+
+class Pinned:
+    """Shows each table as it was when first read, so that all steps of a job agree while new files land."""
+
+    def __init__(self, tables: TableReader):
+        self.spark = tables.spark
+        self._tables = tables
+        self._lock = Lock()
+        self._first_reads: dict[str, DataFrame] = {}
+
+    def read(self, table: Table) -> DataFrame:
+        with self._lock:
+            if table.name not in self._first_reads:
+                self._first_reads[table.name] = self._tables.read(table)
+            return self._first_reads[table.name]

@@ -9,7 +9,7 @@ from martsmith.session import run_together
 from martsmith.sources.csv_files import as_csv_folder, read_csv
 from martsmith.sources.folders import materialize_measuring, scratch_folder, scratch_scope
 from martsmith.sources.store import Store
-from martsmith.sources.table import Table
+from martsmith.sources.table import Pinned, Table
 from martsmith.sources.watermarks import CONTROL, INITIAL_WATERMARK, Watermarks
 from tests.support import frame, rows_of
 
@@ -51,6 +51,13 @@ def test_a_read_keeps_its_version_and_nothing_is_deleted(spark, store):
     assert [Path(folder).is_dir() for folder in store.superseded_folders(NOTES.name)] == [True]
 
 
+def test_pinned_tables_ignore_later_writes(spark, store):
+    pinned = Pinned(store)
+    for row in ((1, "before"), (2, "during")):
+        store.append(NOTES, notes(spark, row))
+        assert rows_of(pinned.read(NOTES)) == [(1, "before")]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     store.replace(NOTES, notes(spark, (1, "kept")))
     failing = spark.range(8, numPartitions=4).selectExpr("id", "if(id = 7, raise_error('disk full'), 'x') AS note")
