@@ -46,6 +46,7 @@ def term_text(text: Column | str) -> Column:
 
 
 def has_terms(text: Column | str) -> Column:
+    """Whether ``terms`` would find any; false for null text."""
     return F.coalesce(F.regexp_like(text, F.lit(f"[{_TERM}]")), F.lit(False))
 
 

@@ -38,6 +38,7 @@ def date_key(time: Column | str) -> Column:
 
 
 def month_name(day: Column | str) -> Column:
+    """The month's full English name."""
     return F.date_format(day, "MMMM")
 
 

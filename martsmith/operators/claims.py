@@ -1,55 +1,81 @@
 """Enforcing constraints across records, such as unique values and references, on a change feed.
 
-Constraints are stated through resources, which are plain strings. Besides the columns of a feed (see
-``change_feed``), every change has
-
-* ``claims``: the resources that its record holds once it is applied, or null if it leaves them alone;
-* ``needs``: structs of a ``resource`` and whether another record must have it ``held`` or must not;
-* ``refusal``: its outcome if one of its needs isn't met.
+Constraints are stated through resources, which are plain strings: a record holds some, and a change may
+need others to be held, or to be free, at its moment.
 
 Whether a change is refused depends on which earlier changes were, across all records. Instead of
-replaying the feed in one task, every pass takes the previous pass's refusals as given and judges all
-changes anew, in parallel. A change depends only on earlier ones, so each pass settles at least the
-earliest misjudged change, and a pass that changes no verdict has exactly the result of a replay. The
-number of passes is the length of the longest chain of verdicts that overturn one another.
+replaying the feed in one task, every pass takes the previous pass's refusals as given and decides all
+changes anew, in parallel. A change depends only on earlier ones, so each pass corrects at least the
+earliest wrong verdict, and a pass that overturns none has exactly the result of a replay. The number of
+passes is the length of the longest chain of verdicts that overturn one another.
 """
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.change_feed import with_outcomes
-from martsmith.operators.scans import MAX_ROWS_PER_KEY, History, hot_key_cuts
-from martsmith.sources.folders import materialize_measuring
+from martsmith.operators.scans import History, hot_key_cuts
+from martsmith.sources.folders import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
+_TERMS = "struct<claims array<string>, needs array<struct<resource string, held boolean>>, refusal string>"
+
+
+@dataclass(frozen=True)
+class Constraint:
+    """The terms for the changes that meet the SQL condition ``when``. Resources are SQL expressions.
+
+    Such a change gets the outcome ``refusal`` unless other records hold all of ``needs_held`` and none of
+    ``needs_free``. Once it is applied, its record holds exactly ``claims``.
+    """
+
+    when: str
+    claims: Sequence[str] = ()
+    needs_held: Sequence[str] = ()
+    needs_free: Sequence[str] = ()
+    refusal: str = ""
+
+    def as_case(self) -> str:
+        """One branch of the SQL ``CASE`` that gives a change its terms."""
+        needs = [f"struct({resource}, true)" for resource in self.needs_held]
+        needs += [f"struct({resource}, false)" for resource in self.needs_free]
+        terms = f"struct(array({', '.join(self.claims)}), array({', '.join(needs)}), '{self.refusal}')"
+        return f"WHEN {self.when} THEN CAST({terms} AS {_TERMS})"
+
 
-def enforce_needs(changes: DataFrame, key: Sequence[str], max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
-    """The feed with its ``refusal`` as the ``flaw`` of each change whose needs aren't met at its moment.
+def enforce(
+    changes: DataFrame, key: Sequence[str], constraints: Sequence[Constraint], max_rows_per_key: int | None = None
+) -> DataFrame:
+    """A feed without repeats (see ``change_feed``), with each refusal as the ``flaw`` of its change.
 
-    ``changes`` is read in every pass, so it should be a stored table. It must hold no repeats.
+    A change falls under the first constraint that it meets. Every insert and delete must meet one; a patch
+    that meets none leaves its record's claims alone.
     """
-    movers = changes.where("flaw IS NULL AND claims IS NOT NULL").select(*key, "seq", "op", "claims", "needs")
+    terms = f"CASE {' '.join(constraint.as_case() for constraint in constraints)} END AS terms"
+    stated = materialize(changes.selectExpr("*", terms))
+    movers = stated.where("flaw IS NULL AND terms IS NOT NULL").select(*key, "seq", "op", "terms.claims", "terms.needs")
     touched = f"concat(array(to_json(struct({', '.join(key)}))), claims, needs.resource)"
     cuts = hot_key_cuts(movers.selectExpr("seq", f"explode({touched}) AS name"), ["name"], "seq", max_rows_per_key)
 
     assumed = movers.selectExpr("*", "string(NULL) AS flaw")
     for pass_no in count(1):
-        verdicts = _judge(assumed, History(key, "seq", cuts), History(["resource"], "seq", cuts))
+        verdicts = _verdicts(assumed, History(key, "seq", cuts), History(["resource"], "seq", cuts))
         verdicts, [overturned] = materialize_measuring(verdicts, "count_if(overturned)")
         log.info("Pass %d overturned %d verdicts", pass_no, overturned)
         refused = verdicts.where("refused").select("seq", "refused")
         if not overturned:
-            flaw = F.expr("if(refused, refusal, flaw)")
-            return changes.join(refused, "seq", "left").withColumn("flaw", flaw).drop("refused")
+            flaw = F.expr("if(refused, terms.refusal, flaw)")
+            return stated.join(refused, "seq", "left").withColumn("flaw", flaw).select(*changes.columns)
         assumed = movers.join(refused.selectExpr("seq", "'refused' AS flaw"), "seq", "left")
 
 
-def _judge(changes: DataFrame, records: History, resources: History) -> DataFrame:
+def _verdicts(changes: DataFrame, records: History, resources: History) -> DataFrame:
     """``seq``, ``refused`` and ``overturned`` for the changes that are refused now or were assumed to be."""
     replayed = with_outcomes(changes, records)
     replayed = records.last_before(replayed, "if(outcome = 'applied', claims, NULL)", "held_before")

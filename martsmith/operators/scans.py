@@ -14,18 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.joins import lookup
-from martsmith.sources.folders import materialize
+from martsmith.sources.folders import materialize, materialize_measuring
 
-MAX_ROWS_PER_KEY = 500_000
+# A task gets through this many rows faster than slicing them would take.
+_NEVER_HOT_ROWS = 100_000
 _MAX_SLICES = 4096
 
 
-def hot_key_cuts(rows: DataFrame, key: Sequence[str], order: str, max_rows: int = MAX_ROWS_PER_KEY) -> list[float]:
-    """Values of the numeric ``order`` that slice the rows of oversized keys evenly; none if no key is."""
-    hot = rows.groupBy(*key).count().where(F.col("count") > max_rows)
-    hot_rows = hot.selectExpr("sum(count)").first()[0]
-    if not hot_rows:
+def hot_key_cuts(rows: DataFrame, key: Sequence[str], order: str, max_rows: int | None = None) -> list[float]:
+    """Values of the numeric ``order`` that slice the rows of hot keys evenly; none if no key is hot.
+
+    A key is hot with over ``max_rows`` rows, by default the share of one shuffle partition.
+    """
+    sizes = rows.groupBy(*key).count()
+    total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    max_rows = max_rows or max(_NEVER_HOT_ROWS, total // partitions)
+    if largest <= max_rows:
         return []
+    hot, [hot_rows] = materialize_measuring(sizes.where(F.col("count") > max_rows), "sum(count)")
     slices = min(math.ceil(hot_rows / max_rows), _MAX_SLICES)
     quantiles = [place / slices for place in range(1, slices)]
     return sorted(set(lookup(rows, hot, key, "left_semi").approxQuantile(order, quantiles, 0.1 / slices)))

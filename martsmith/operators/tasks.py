@@ -5,7 +5,7 @@ from types import ModuleType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-_BYTES_PER_TASK = 128 << 20
+_LEAST_BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 64 << 10, 128 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -14,10 +14,11 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files out to all cores; a larger one is left unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(scan) < cores * _BYTES_PER_TASK and len(scan.inputFiles()) < cores
-    return scan.repartition(cores) if is_small else scan
+    """Deal a scan of a few small files out to more cores. A tiny or a large one is left unshuffled."""
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    has_idle_cores = size < cores * _MOST_BYTES_PER_TASK and len(scan.inputFiles()) < tasks
+    return scan.repartition(tasks) if has_idle_cores else scan
 
 
 def ship_with_tasks(module: ModuleType) -> None:

@@ -17,7 +17,7 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_top_similar(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Every article's most similar other articles, exactly, with the articles read from CSV."""
-    files = as_csv_folder(spread(_articles(spark, data_dir)).toDF("id", "content"))
+    files = as_csv_folder(_articles(spark, data_dir).toDF("id", "content"))
     return neighbours.top_similar(read_articles(spark, files), count)
 
 

@@ -28,6 +28,7 @@ def vocabulary(articles: DataFrame) -> DataFrame:
 
 
 def most_common_terms(articles: DataFrame, top: int) -> DataFrame:
+    """The ``top`` terms by occurrences, ranked from 1. Ties go to the smaller term."""
     leaders = page_of(_occurrences(articles), [F.desc("occurrences"), "term"], 0, top, "rank_no")
     return leaders.selectExpr("int(rank_no) AS rank_no", "term", "occurrences")
 

@@ -114,4 +114,5 @@ def find_books(books: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def count_by(books: DataFrame, column: str) -> DataFrame:
+    """The ``book_count`` per value of a column."""
     return books.groupBy(column).agg(F.expr("count(*) AS book_count"))

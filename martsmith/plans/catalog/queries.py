@@ -27,7 +27,8 @@ def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _books(spark: SparkSession, data_dir: str) -> DataFrame:
-    return books.latest_books(scrape.checked_cards(_captures(spark, data_dir)))
+    cards = crawl.visited_cards(crawl.index_pages(_captures(spark, data_dir)))
+    return books.latest_books(books.validate_cards(cards))
 
 
 def catalog_scrape_run(spark: SparkSession, data_dir: str, max_pages: int = 0) -> DataFrame:

@@ -41,6 +41,7 @@ def checked_cards(captures: DataFrame, max_pages: int = 0) -> DataFrame:
 
 
 def keep_invalid_cards(store: Store, cards: DataFrame) -> None:
+    """Store the cards that have an error, each once however often its crawl is run."""
     store.insert_absent(INVALID_CARDS, cards.where("error IS NOT NULL"))
 
 

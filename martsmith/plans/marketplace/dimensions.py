@@ -61,6 +61,7 @@ def dates(spark: SparkSession) -> DataFrame:
 
 
 def payment_types(source: Source) -> DataFrame:
+    """Each payment type code with a readable label."""
     codes = source.raw(PAYMENTS).selectExpr("payment_type AS payment_type_code").dropna().distinct()
     return codes.withColumn("payment_type_desc", code_label("payment_type_code"))
 
@@ -75,6 +76,7 @@ def addresses(source: Source) -> DataFrame:
 
 
 def incomplete_addresses(source: Source) -> DataFrame:
+    """The customers and sellers whose address lacks a part, as quarantine rows."""
     return union_all(incomplete_rows(table, source.raw(table), columns) for table, columns in _ADDRESSES.items())
 
 
@@ -108,6 +110,7 @@ def sellers(source: Source) -> DataFrame:
 
 
 def leads(source: Source) -> DataFrame:
+    """One row per qualified lead with its deal's attributes. Declared sizes appear as bands."""
     described = source.leads().withColumns(
         {
             "has_company": parse_flag("has_company"),
@@ -148,34 +151,41 @@ def load_dates(source: Source, store: Store) -> None:
 
 
 def load_payment_types(source: Source, store: Store) -> None:
+    """Add new payment types and refresh the labels."""
     overwrite_members(store, schema.DIM_PAYMENT_TYPE, payment_types(source))
 
 
 def load_locations(source: Source, store: Store) -> None:
+    """Add the addresses that are new after cleaning."""
     insert_members(store, schema.DIM_LOCATION, addresses(source).distinct())
 
 
 def load_review_comments(source: Source, store: Store) -> None:
+    """Add the new pairs of title and message. Null is a value here, and differs from ''."""
     comments = source.raw(REVIEWS).select(*schema.DIM_REVIEW_COMMENT.key).distinct()
     has_comment = F.expr("(review_comment_title != '' OR review_comment_message != '') IS TRUE")
     insert_members(store, schema.DIM_REVIEW_COMMENT, comments.withColumn("has_comment", has_comment))
 
 
 def load_customers(source: Source, store: Store) -> None:
+    """Add new persons and move known ones. Locations must be loaded first."""
     placed = with_location_key(customers(source), store.read(schema.DIM_LOCATION), "current").drop("current_zip")
     overwrite_members(store, schema.DIM_CUSTOMER, placed)
 
 
 def load_sellers(source: Source, store: Store) -> None:
+    """Add new sellers and overwrite known ones. Locations must be loaded first."""
     placed = with_location_key(sellers(source), store.read(schema.DIM_LOCATION), "current").drop("current_zip")
     overwrite_members(store, schema.DIM_SELLER, placed)
 
 
 def load_leads(source: Source, store: Store) -> None:
+    """Add new leads and overwrite those whose deal has changed."""
     overwrite_members(store, schema.DIM_LEAD, leads(source))
 
 
 def load_products(source: Source, store: Store) -> None:
+    """Extend the product history by the snapshots that it lacks."""
     merge_snapshots(store, schema.DIM_PRODUCT, product_snapshots(source).distinct(), schema.FIRST_DAY)
 
 

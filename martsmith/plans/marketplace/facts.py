@@ -65,6 +65,7 @@ def sales_of(items: DataFrame, seller_zips: DataFrame, orders: DataFrame) -> Dat
 
 
 def sales(source: Source, orders: DataFrame) -> DataFrame:
+    """``sales_of`` the source's items."""
     return sales_of(source.items(), source.seller_zips(), orders)
 
 
@@ -86,6 +87,7 @@ def fulfillment_of(orders: DataFrame) -> DataFrame:
 
 
 def fulfillment(source: Source, orders: DataFrame) -> DataFrame:
+    """``fulfillment_of`` the given orders, with the signature that all facts share."""
     return fulfillment_of(orders)
 
 
@@ -140,6 +142,7 @@ def leads(source: Source, orders: DataFrame | None = None) -> DataFrame:
 
 
 def incomplete_items(items: DataFrame) -> DataFrame:
+    """The typed items that lack price or freight, as quarantine rows."""
     return incomplete_rows(ORDER_ITEMS, items, ITEM_AMOUNTS)
 
 
@@ -150,6 +153,7 @@ def _with_keys(rows: DataFrame, members: Members, *dimensions: Dimension) -> Dat
 
 
 def sales_keys(rows: DataFrame, members: Members) -> DataFrame:
+    """A sale points to the product version of its purchase day, and to where it came from and went."""
     versions = (
         members(schema.DIM_PRODUCT)
         .where(f"product_key != {UNKNOWN_KEY}")
@@ -162,19 +166,23 @@ def sales_keys(rows: DataFrame, members: Members) -> DataFrame:
 
 
 def fulfillment_keys(rows: DataFrame, members: Members) -> DataFrame:
+    """An order points to its customer and its destination."""
     placed = with_location_key(rows, members(schema.DIM_LOCATION), "destination")
     return _with_keys(placed, members, schema.DIM_CUSTOMER)
 
 
 def payment_keys(rows: DataFrame, members: Members) -> DataFrame:
+    """A payment points to its type and its customer."""
     return _with_keys(rows, members, schema.DIM_PAYMENT_TYPE, schema.DIM_CUSTOMER)
 
 
 def review_keys(rows: DataFrame, members: Members) -> DataFrame:
+    """A review points to its texts and its customer."""
     return _with_keys(rows, members, schema.DIM_REVIEW_COMMENT, schema.DIM_CUSTOMER)
 
 
 def lead_keys(rows: DataFrame, members: Members) -> DataFrame:
+    """A lead points to its attributes and its seller, who is Unknown if open or missing."""
     return _with_keys(rows, members, schema.DIM_LEAD, schema.DIM_SELLER)
 
 

@@ -18,6 +18,8 @@ from martsmith.sources.store import Store
 
 @dataclass(frozen=True)
 class WarehouseMarts:
+    """The stored facts, with attributes looked up through their dimension keys."""
+
     store: Store
 
     def sales(self) -> DataFrame:
@@ -41,15 +43,19 @@ class WarehouseMarts:
         return self.with_place(self.store.read(schema.DIM_CUSTOMER), "current")
 
     def with_customer(self, rows: DataFrame) -> DataFrame:
+        """Add ``customer_unique_id``."""
         return self._attach(rows, schema.DIM_CUSTOMER, "customer_unique_id")
 
     def with_seller(self, rows: DataFrame) -> DataFrame:
+        """Add ``seller_id``."""
         return self._attach(rows, schema.DIM_SELLER, "seller_id")
 
     def with_payment_type(self, rows: DataFrame) -> DataFrame:
+        """Add ``payment_type_code``."""
         return self._attach(rows, schema.DIM_PAYMENT_TYPE, "payment_type_code")
 
     def with_comment(self, rows: DataFrame) -> DataFrame:
+        """Add a review's title, its message and ``has_comment``."""
         return self._attach(rows, schema.DIM_REVIEW_COMMENT, *schema.DIM_REVIEW_COMMENT.key, "has_comment")
 
     def with_product(self, sales: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from martsmith.plans.marketplace.reports.periods import by_month
 
 
 def deliveries(marts: Marts) -> DataFrame:
+    """The delivered orders."""
     return marts.fulfillment().where("is_delivered")
 
 
@@ -22,6 +23,7 @@ def _avg_delivery_days() -> Column:
 
 
 def monthly_delivery_performance(marts: Marts) -> DataFrame:
+    """The on-time rate, mean delay and mean delivery time per month of purchase. Early days are negative."""
     return by_month(
         deliveries(marts),
         F.expr("count(*) AS delivered_orders"),
@@ -32,6 +34,7 @@ def monthly_delivery_performance(marts: Marts) -> DataFrame:
 
 
 def delivery_by_state(marts: Marts, top: int = 10) -> DataFrame:
+    """The on-time rate and mean delivery time in the states with the most delivered orders."""
     return (
         marts.with_place(deliveries(marts), "destination")
         .groupBy(F.expr("destination_state AS state"))

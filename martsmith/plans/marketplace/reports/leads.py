@@ -9,6 +9,7 @@ from martsmith.plans.marketplace.marts import Marts
 
 
 def lead_conversion_by_origin(marts: Marts) -> DataFrame:
+    """Per marketing origin, the leads, the share that closed, and the mean days that took."""
     return (
         marts.leads()
         .groupBy("origin")
@@ -36,6 +37,7 @@ def revenue_by_lead_origin(marts: Marts) -> DataFrame:
 
 
 def sales_cycle_by_segment(marts: Marts) -> DataFrame:
+    """Per business segment of closed leads, the mean days to close and the mean declared revenue."""
     return (
         marts.leads()
         .where("is_closed AND business_segment IS NOT NULL")

@@ -8,6 +8,7 @@ from martsmith.plans.marketplace.marts import Marts
 
 
 def payment_type_usage(marts: Marts) -> DataFrame:
+    """Payments, orders, amount and instalments per type. An order paid in two ways counts under both."""
     return (
         marts.with_payment_type(marts.payments())
         .groupBy("payment_type_code")
@@ -22,6 +23,7 @@ def payment_type_usage(marts: Marts) -> DataFrame:
 
 
 def installment_distribution(marts: Marts, payment_type: str) -> DataFrame:
+    """One type's payments and their value per number of instalments."""
     return (
         marts.with_payment_type(marts.payments())
         .where(F.col("payment_type_code") == payment_type)

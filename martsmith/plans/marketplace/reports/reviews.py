@@ -19,6 +19,7 @@ def _reviews_with_delay(marts: Marts) -> DataFrame:
 
 
 def monthly_review_scores(marts: Marts) -> DataFrame:
+    """Per month of writing, the mean score and the percentage of scores of 4 or more."""
     return by_month(
         marts.reviews(),
         F.expr("count(*) AS review_count"),

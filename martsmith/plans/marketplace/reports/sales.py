@@ -12,6 +12,7 @@ _SKETCH_BITS = 14
 
 
 def monthly_revenue(marts: Marts) -> DataFrame:
+    """Revenue, distinct orders and items per month of purchase."""
     return by_month(
         marts.sales(),
         money_sum("price").alias("total_revenue"),
@@ -37,6 +38,7 @@ def monthly_distinct_estimates(marts: Marts) -> DataFrame:
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
+    """Revenue and items per day of the calendar that has sales."""
     by_day = in_calendar(sales).groupBy(F.expr("to_date(source_time) AS full_date"))
     return by_day.agg(money_sum("price").alias("daily_revenue"), F.expr("count(*) AS items_sold"))
 
@@ -64,6 +66,7 @@ def customer_values(marts: Marts) -> DataFrame:
 
 
 def top_customers_by_value(marts: Marts, top: int = 10) -> DataFrame:
+    """The customers with the highest lifetime value. Ties go to the smaller id."""
     return customer_values(marts).orderBy(F.desc("lifetime_value"), "customer_unique_id").limit(top)
 
 
@@ -80,6 +83,7 @@ def top_customers_by_city(marts: Marts, top: int = 10) -> DataFrame:
 
 
 def customer_frequency_segments(marts: Marts) -> DataFrame:
+    """Customers and their value by how many orders they placed: one, two to five, or more."""
     orders = F.col("order_count")
     segment = F.when(orders == 1, "One-time").when(orders <= 5, "Repeat (2-5)").otherwise("Loyal (6+)")
     return (
@@ -116,6 +120,7 @@ def top_categories_by_revenue(marts: Marts, top: int = 10) -> DataFrame:
 
 
 def top_products_by_revenue(marts: Marts, top: int = 10) -> DataFrame:
+    """The products with the most revenue. A product sold under two categories competes once for each."""
     return (
         marts.with_product(marts.sales())
         .groupBy("product_id", "category")
@@ -126,5 +131,6 @@ def top_products_by_revenue(marts: Marts, top: int = 10) -> DataFrame:
 
 
 def category_revenue_at_sale_time(marts: Marts, category: str) -> DataFrame:
+    """Monthly revenue of the sales whose product was in the category on the day of purchase."""
     sales = marts.with_product(marts.sales()).where(F.col("category") == category)
     return by_month(sales, F.lit(category).alias("category_at_sale_time"), money_sum("price").alias("revenue"))

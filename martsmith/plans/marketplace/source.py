@@ -168,6 +168,7 @@ class Source:
     received_before: date | None = None
 
     def raw(self, table: Table) -> DataFrame:
+        """A table's visible rows as delivered, repeats included."""
         rows, arrival = self.tables.read(table), arrival_column(table)
         if self.received_before is None or arrival is None:
             return rows
@@ -197,6 +198,7 @@ class Source:
         return self.raw(SELLERS).selectExpr("seller_id", "seller_zip_code_prefix AS origin_zip")
 
     def closed_leads(self) -> DataFrame:
+        """The closed rows of the leads, whether or not they have a qualified row."""
         return self.raw(LEADS).where("lead_stage = 'closed'").drop("lead_stage", *_QUALIFIED_COLUMNS)
 
     def leads(self) -> DataFrame:

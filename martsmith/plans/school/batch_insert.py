@@ -54,12 +54,12 @@ def _inserts(requests: DataFrame, entity: Entity) -> DataFrame:
 
 def _insert(store: Store, entity: Entity, batch: DataFrame, refusal: Column) -> DataFrame:
     outcome = F.coalesce("flaw", refusal, F.lit("inserted")).alias("outcome")
-    judged = materialize(batch.select("seq", outcome, *entity.fields))
-    refused = judged.where("outcome != 'inserted'")
+    decided = materialize(batch.select("seq", outcome, *entity.fields))
+    refused = decided.where("outcome != 'inserted'")
 
     def store_accepted() -> DataFrame:
         next_id = greatest_number(store.read(entity.table), "record_id") + 1
-        numbered = number_rows(judged.where("outcome = 'inserted'"), ["seq"], "record_id", next_id)
+        numbered = number_rows(decided.where("outcome = 'inserted'"), ["seq"], "record_id", next_id)
         return store.append(entity.table, numbered.withColumnRenamed("seq", "last_seq"))
 
     def store_refused() -> None:

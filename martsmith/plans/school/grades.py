@@ -31,5 +31,6 @@ def average(grades: str) -> Column:
 
 
 def letter(mean: Column | str) -> Column:
+    """The letter that an average earns."""
     mean = as_column(mean)
     return F.coalesce(*(F.when(mean >= least, name) for name, least in LETTERS.items()))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.text import normalized_email
 from martsmith.operators.change_feed import OPS, final_records, with_outcomes
-from martsmith.operators.claims import enforce_needs
+from martsmith.operators.claims import Constraint, enforce
 from martsmith.operators.joins import fetch_by_key, lookup, union_all
-from martsmith.operators.scans import MAX_ROWS_PER_KEY, History, hot_key_cuts
+from martsmith.operators.scans import History, hot_key_cuts
 from martsmith.plans.school.schema import COURSE, ENROLLMENT, ENTITIES, FIELDS, REQUEST, STUDENT, Entity
 from martsmith.session import run_together
 from martsmith.sources.folders import materialize
@@ -21,6 +21,25 @@ RECORD_KEY = ("entity", "record_id")
 CHANGE_LOG = Table("change_log", {**REQUEST, "set_fields": "array<string>", **FIELDS, "flaw": "string"}, key=("seq",))
 REJECTED_CHANGES = Table("rejected_changes", {**REQUEST, "outcome": "string"}, key=("seq",))
 
+_SENDS_EMAIL = "entity = 'student' AND (op = 'insert' OR op = 'patch' AND array_contains(set_fields, 'email'))"
+_ITSELF, _ADDRESS = "entity || ':' || record_id", "'email:' || email"
+_REFERENCES = ("'student:' || student_id", "'course:' || course_id")
+
+# A student or course holds its own identity, and a student also an address. An enrollment holds a pin on
+# its student and on its course.
+CONSTRAINTS = (
+    Constraint("entity = 'enrollment' AND op = 'delete'"),
+    Constraint("op = 'delete'", needs_free=[f"'pin:' || {_ITSELF}"], refusal="still_referenced"),
+    Constraint(_SENDS_EMAIL, claims=[_ITSELF, _ADDRESS], needs_free=[_ADDRESS], refusal="duplicate_email"),
+    Constraint("entity = 'course' AND op = 'insert'", claims=[_ITSELF]),
+    Constraint(
+        "entity = 'enrollment' AND op = 'insert'",
+        claims=[f"'pin:' || {record}" for record in _REFERENCES],
+        needs_held=_REFERENCES,
+        refusal="unknown_reference",
+    ),
+)
+
 
 def with_entity_rules(changes: DataFrame) -> DataFrame:
     """Fill in what inserts start with, and give the ``flaw`` 'missing_field' to whatever nulls a required field."""
@@ -46,7 +65,7 @@ def record_changes(changes: DataFrame) -> DataFrame:
     return CHANGE_LOG.conform(with_entity_rules(changes.where(ours & F.isnotnull("record_id"))))
 
 
-def outcomes(history: DataFrame, max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
+def outcomes(history: DataFrame, max_rows_per_key: int | None = None) -> DataFrame:
     """What became of each change, given the whole history of its record without repeats."""
     records = History(RECORD_KEY, "seq", hot_key_cuts(history, RECORD_KEY, "seq", max_rows_per_key))
     return with_outcomes(history.select(*REQUEST, "flaw"), records).drop("flaw")
@@ -76,17 +95,18 @@ def apply_changes(store: Store, changes: DataFrame) -> None:
     run_together(store.spark, update_tables, update_rejections)
 
 
-def replay_with_constraints(store: Store, changes: DataFrame, max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
+def replay_with_constraints(store: Store, changes: DataFrame, max_rows_per_key: int | None = None) -> DataFrame:
     """Rebuild the three tables from the whole feed as a database with constraints would; return the outcomes.
 
     E-mail addresses must be well-formed and unique among present students, an enrollment needs its
     student and its course, and neither of those can be deleted while an enrollment names them.
     """
-    stated = materialize(_with_constraints(record_changes(changes).dropDuplicates(["seq"])))
-    judged = enforce_needs(stated, RECORD_KEY, max_rows_per_key)
-    records = materialize(surviving_records(judged))
+    addressed = record_changes(changes).dropDuplicates(["seq"]).withColumn("email", normalized_email("email"))
+    flaw = F.expr(f"coalesce(flaw, CASE WHEN {_SENDS_EMAIL} AND email IS NULL THEN 'bad_email' END)")
+    decided = enforce(addressed.withColumn("flaw", flaw), RECORD_KEY, CONSTRAINTS, max_rows_per_key)
+    records = materialize(surviving_records(decided))
     run_together(store.spark, *(partial(store.replace, entity.table, _of(records, entity)) for entity in ENTITIES))
-    return outcomes(judged, max_rows_per_key)
+    return outcomes(decided, max_rows_per_key)
 
 
 def surviving_records(history: DataFrame) -> DataFrame:
@@ -121,41 +141,3 @@ def enrollment_details(records: DataFrame) -> DataFrame:
 
 def _of(records: DataFrame, entity: Entity) -> DataFrame:
     return records.where(f"entity = '{entity.name}'")
-
-
-def _with_constraints(changes: DataFrame) -> DataFrame:
-    """State the constraints as ``claims``, ``needs`` and ``refusal``.
-
-    A student or course holds its own identity, and a student also an address. An enrollment holds a pin
-    on its student and its course.
-    """
-    itself, address = "concat(entity, ':', record_id)", "concat('email:', address)"
-    student, course = "concat('student:', student_id)", "concat('course:', course_id)"
-    sends_email = "entity = 'student' AND (op = 'insert' OR op = 'patch' AND array_contains(set_fields, 'email'))"
-
-    def pin(identity: str) -> str:
-        return f"concat('pin:', {identity})"
-
-    def rule(when: str, claims: list[str], needs: list[str], held: bool, refusal: str) -> str:
-        wanted = ", ".join(f"struct({resource}, {held})" for resource in needs)
-        kind = "struct<claims array<string>, needs array<struct<resource string, held boolean>>, refusal string>"
-        return f"WHEN {when} THEN CAST(struct(array({', '.join(claims)}), array({wanted}), '{refusal}') AS {kind})"
-
-    rules = (
-        rule("entity = 'enrollment' AND op = 'delete'", [], [], False, ""),
-        rule("op = 'delete'", [], [pin(itself)], False, "still_referenced"),
-        rule(sends_email, [itself, address], [address], False, "duplicate_email"),
-        rule("entity = 'course' AND op = 'insert'", [itself], [], False, ""),
-        rule("op = 'insert'", [pin(student), pin(course)], [student, course], True, "unknown_reference"),
-    )
-    return (
-        changes.withColumn("address", normalized_email("email"))
-        .withColumns(
-            {
-                "flaw": F.expr(f"coalesce(flaw, CASE WHEN {sends_email} AND address IS NULL THEN 'bad_email' END)"),
-                "email": F.col("address"),
-                "rule": F.expr(f"CASE {' '.join(rules)} END"),
-            }
-        )
-        .selectExpr("* EXCEPT (address, rule)", "rule.*")
-    )

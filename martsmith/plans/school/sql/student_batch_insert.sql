@@ -5,10 +5,10 @@ WITH checked AS (
                   OR NOT regexp_full_match(email, '[^@]+@[^@.]+(\.[^@.]+)+') THEN 'bad_email' END AS flaw
     FROM school_changes WHERE entity = 'student' AND op = 'insert'
 ),
-judged AS (
+decided AS (
     SELECT *, flaw IS NULL AND row_number() OVER (PARTITION BY flaw, address ORDER BY seq) = 1 AS accepted FROM checked
 )
 SELECT seq, coalesce(flaw, if(accepted, 'inserted', 'duplicate_email')) AS outcome,
        if(accepted, row_number() OVER (PARTITION BY accepted ORDER BY seq), NULL) AS new_student_id,
        if(accepted, address, NULL) AS stored_email, if(accepted, true, NULL) AS is_active
-FROM judged
+FROM decided

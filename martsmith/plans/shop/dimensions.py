@@ -23,6 +23,7 @@ FIXED_HOLIDAYS = tuple(
 
 
 def dates(spark: SparkSession, holidays: Collection[date] = FIXED_HOLIDAYS) -> DataFrame:
+    """The shop's calendar with its weekend and the given holidays."""
     day_name = F.date_format("full_date", "EEEE")
     return calendar_days(spark, schema.FIRST_DAY, schema.LAST_DAY).withColumns(
         {
@@ -34,6 +35,7 @@ def dates(spark: SparkSession, holidays: Collection[date] = FIXED_HOLIDAYS) -> D
 
 
 def customers(source: ShopSource) -> DataFrame:
+    """Each user with the code of their preferred currency."""
     currencies = source.read(CURRENCIES).selectExpr(
         "currency_id AS preferred_currency_id", "currency_code AS preferred_currency_code"
     )

@@ -45,6 +45,7 @@ def refresh_warehouse(
 
 
 def load_dates(store: Store, holidays: Collection[date] = dimensions.FIXED_HOLIDAYS) -> None:
+    """Write the calendar unless it is stored already."""
     if not store.exists(schema.DIM_DATE):
         store.replace(schema.DIM_DATE, dimensions.dates(store.spark, holidays))
 

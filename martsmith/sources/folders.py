@@ -27,6 +27,7 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
     file_system, path = _locate(spark, folder)
     return file_system.getContentSummary(path).getLength()
 
@@ -93,4 +94,5 @@ def write_measuring(
 
 
 def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list[Any]]:
+    """``materialize`` the rows and evaluate SQL aggregates over them in the same job."""
     return write_measuring(materialize, rows, *aggregates)

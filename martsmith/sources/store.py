@@ -49,6 +49,7 @@ class Store:
         return cls(spark, scratch_folder(spark, "store"))
 
     def exists(self, table: Table) -> bool:
+        """Whether a write to the table has ever finished, even one without rows."""
         return bool(self._commits(table.name))
 
     def version(self, table: Table) -> int:

@@ -33,6 +33,7 @@ class Watermarks:
         self._entries = {row.table_name: row.asDict() for row in store.read(CONTROL).collect()}
 
     def get(self, table: Table) -> datetime:
+        """The latest source time that the table has loaded."""
         return self._entries.get(table.name, {}).get("watermark", INITIAL_WATERMARK)
 
     def record_success(self, table: Table, watermark: datetime | None, rows_inserted: int) -> None:

@@ -25,6 +25,7 @@ class Inbox:
     max_files_per_batch: int = 10_000
 
     def rows(self, spark: SparkSession, table: Table) -> DataFrame:
+        """The arriving rows, with the table's declared schema."""
         reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", self.max_files_per_batch)
         # Spark would otherwise skip a file that was made over a week before the newest one it has seen.
         return reader.option("maxFileAge", "36500d").parquet(self.folder)
