@@ -1,0 +1,60 @@
+"""Leaving out the tiles that can't hold a strong pair, without losing any such pair.
+
+Two unit vectors can be close only if they lean towards every term about equally: the angle between them
+is at least the difference of their angles to that term's axis. So the articles are sorted into blocks by
+their heaviest term and its weight. A block whose articles all lead with one term is anchored on it, and
+needs to meet only the articles that give that term enough weight. What this saves depends on the corpus:
+it separates languages and kinds of text, but not articles that lead with the same stop word.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martsmith.functions.text import tally, terms
+from martsmith.operators.joins import lookup
+from martsmith.operators.numbering import number_rows
+from martsmith.plans.articles.tiles import BLOCK_BYTES, BLOCK_TEXTS
+from martsmith.sources.folders import materialize_measuring
+
+# Keeps the bound on the safe side of floating-point error and of the rounding of similarities.
+_SLACK = 1e-6
+
+
+def routes(articles: DataFrame, blocks: int, threshold: float) -> DataFrame:
+    """Per ``doc_id``, its ``own`` block and the ``others``, that one included, where a partner may be."""
+    # A long text takes several slots in the sorted order, which keeps blocks even in bytes as well.
+    slots = F.expr(f"1 + coalesce(octet_length(text), 0) div {BLOCK_BYTES // BLOCK_TEXTS} AS slots")
+    vectors = articles.select("doc_id", slots, tally(F.coalesce(terms("text"), F.array())).alias("counts")).selectExpr(
+        "*", "sqrt(aggregate(counts.count, 0D, (total, n) -> total + n * n)) AS norm"
+    )
+    vectors, [all_slots] = materialize_measuring(vectors, "coalesce(sum(slots), 1)")
+
+    leads = vectors.selectExpr(
+        "*", "array_max(transform(counts, c -> struct(c.count AS count, c.item AS term))) AS lead"
+    )
+    lined_up = leads.selectExpr(
+        "doc_id",
+        "coalesce(lead.term, '') AS term",
+        "coalesce(try_divide(lead.count, norm), 0D) AS weight",
+        "explode(sequence(1L, slots)) AS slot",
+    )
+    placed = (
+        number_rows(lined_up, ["term", "weight", "doc_id", "slot"], "place", start=0)
+        .where("slot = 1")
+        .selectExpr("*", f"place * {blocks} div {all_slots} AS own")
+    )
+
+    # A block without a usable anchor gets the empty term, which is added to every article below.
+    reach = math.acos(max(0.0, min(threshold, 1.0) - _SLACK))
+    least = f"cos(acos(min(weight)) + {reach}D)"
+    anchors = placed.groupBy(F.expr("own AS other")).agg(
+        F.expr(f"if(min(term) = max(term) AND {least} > 0, min(term), '') AS term"), F.expr(f"{least} AS least")
+    )
+    weighted = "transform(counts, c -> struct(c.item AS term, c.count / norm AS weight))"
+    weights = vectors.selectExpr("doc_id", f"inline(array_append({weighted}, struct('' AS term, 1D AS weight)))")
+    reached = lookup(weights, anchors, "term", "inner", "weight >= least")
+    # An article's list has each block at most once.
+    others = reached.groupBy("doc_id").agg(F.expr("collect_list(other) AS others"))
+    return placed.select("doc_id", "own").join(others, "doc_id")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from martsmith.plain_sql import statement
-from martsmith.plans.articles import kernel, matrix, neighbours, queries, terms
+from martsmith.plans.articles import kernel, matrix, neighbours, pruning, queries, terms
 from martsmith.plans.articles.source import DOCUMENTS, read_articles
 from martsmith.plans.articles.tiles import Tiling
 from martsmith.sources.table import Landing
@@ -103,11 +103,35 @@ def test_top_similar_is_exact(articles, bags, count, block_texts):
     assert_same_rows(neighbours.top_similar(articles, count, block_texts).collect(), expected)
 
 
-@pytest.mark.parametrize("threshold", [0.0, 0.5, 1.0])
-def test_similar_pairs_misses_none(articles, bags, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "block_texts"), [(0.0, 30), (0.5, 30), (1.0, 30), (0.0, 12), (0.7, 10), (1.0, 10)]
+)
+def test_similar_pairs_misses_none(articles, bags, threshold, block_texts):
     pairs = [(a, b, cosine(bags[a], bags[b])) for a, b in combinations(bags, 2)]
     expected = [pair for pair in pairs if round(pair[2], 9) >= threshold]
-    assert_same_rows(neighbours.similar_pairs(articles, threshold, block_texts=30).collect(), expected)
+    assert_same_rows(
+        neighbours.similar_pairs(articles, threshold, block_texts, prune_from_blocks=4).collect(), expected
+    )
+
+
+# The mixed text puts only 0.8 of its length on 'le'. That anchors its block at 0.7, but no longer at 0.5.
+@pytest.mark.parametrize(
+    ("threshold", "expected"),
+    [
+        (0.7, {(0, (0,)): 10, (1, (1,)): 9, (1, (0, 1)): 1, (2, (2,)): 10}),
+        (0.5, {(0, (0, 1)): 10, (1, (1,)): 9, (1, (0, 1)): 1, (2, (1, 2)): 10}),
+    ],
+)
+def test_pruning_keeps_unrelated_kinds_of_text_apart(spark, threshold, expected):
+    kinds = ["the the the cat", "der der der hund", "le le le chat"]
+    corpus = [(doc_id, kinds[doc_id % 3]) for doc_id in range(29)] + [(29, "le le le le der der der")]
+    routed = pruning.routes(frame(spark, DOCUMENTS.ddl, corpus), 3, threshold).collect()
+    assert Counter((row.own, tuple(sorted(row.others))) for row in routed) == expected
+
+
+def test_pruning_loses_no_pair_of_the_full_corpus(spark, data_dir):
+    pairs = neighbours.similar_pairs(Landing(spark, data_dir).read(DOCUMENTS), block_texts=100, prune_from_blocks=2)
+    assert_matches_sql(pairs, "article_similar_pairs", data_dir)
 
 
 def test_one_article_gets_its_rows_of_the_full_result(articles, texts, bags):
