@@ -15,6 +15,7 @@ from martsmith.operators.dimensions import (
     with_key,
 )
 from martsmith.operators.joins import union_all
+from martsmith.operators.numbering import greatest_number, number_rows
 from martsmith.operators.quarantine import incomplete_rows
 from martsmith.plans.marketplace import schema
 from martsmith.plans.marketplace.source import (
@@ -189,6 +190,14 @@ def load_products(source: Source, store: Store) -> None:
     merge_snapshots(store, schema.DIM_PRODUCT, product_snapshots(source).distinct(), schema.FIRST_DAY)
 
 
+def assign_customer_keys(source: Source, store: Store, load_no: int) -> None:
+    """Give the persons who have no number yet the next ones, in the order of their ids."""
+    stored = store.read(schema.CUSTOMER_KEYS)
+    new = customers(source).select("customer_unique_id").join(stored, "customer_unique_id", "left_anti")
+    numbered = number_rows(new, ["customer_unique_id"], "customer_key", greatest_number(stored, "customer_key") + 1)
+    store.append(schema.CUSTOMER_KEYS, numbered.withColumn("load_no", F.lit(load_no)))
+
+
 LOADERS = {
     schema.DIM_DATE: load_dates,
     schema.DIM_PAYMENT_TYPE: load_payment_types,

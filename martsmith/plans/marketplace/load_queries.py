@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from martsmith.functions.times import UNKNOWN_DATE_KEY, date_key, time_literal
 from martsmith.operators.dimensions import Dimension
 from martsmith.operators.joins import union_all
-from martsmith.operators.numbering import greatest_number, number_rows
 from martsmith.operators.profile import row_counts
 from martsmith.operators.quality import Unique
 from martsmith.operators.quarantine import QUARANTINE, quarantine
 from martsmith.plans.marketplace import audit, dimensions, order_history, schema
 from martsmith.plans.marketplace.load import LoadError, load_dimensions, load_warehouse, set_aside_incomplete
 from martsmith.plans.marketplace.marts import WarehouseMarts
-from martsmith.plans.marketplace.source import CUSTOMERS, Source
+from martsmith.plans.marketplace.source import Source
 from martsmith.session import run_together
 from martsmith.sources.store import Store
 from martsmith.sources.table import Landing, Table
@@ -32,11 +31,6 @@ log = logging.getLogger(__name__)
 # The days on which earlier loads are taken to have run. Each saw the rows received before its day.
 EARLIER_LOADS = (date(2018, 1, 1), date(2018, 7, 1))
 
-CUSTOMER_KEYS = Table(
-    "customer_keys",
-    {"customer_unique_id": "string", "customer_key": "bigint", "load_no": "int"},
-    key=("customer_unique_id",),
-)
 _RUN_LOG = Table("run_log", {"run_no": "int", "table_name": "string", "rows_inserted": "bigint"})
 
 
@@ -214,12 +208,8 @@ def customer_key_assignment(spark: SparkSession, data_dir: str, earlier: Sequenc
     """Gapless customer numbers over successive loads: each continues where the stored ones end."""
     store = Store.scratch(spark)
     for load_no, day in enumerate((*earlier, None), start=1):
-        persons = _source(spark, data_dir, day).raw(CUSTOMERS).select("customer_unique_id").distinct()
-        stored = store.read(CUSTOMER_KEYS)
-        new = persons.join(stored, "customer_unique_id", "left_anti")
-        numbered = number_rows(new, CUSTOMER_KEYS.key, "customer_key", greatest_number(stored, "customer_key") + 1)
-        store.append(CUSTOMER_KEYS, numbered.withColumn("load_no", F.lit(load_no)))
-    return store.read(CUSTOMER_KEYS)
+        dimensions.assign_customer_keys(_source(spark, data_dir, day), store, load_no)
+    return store.read(schema.CUSTOMER_KEYS)
 
 
 def stored_sales(store: Store) -> DataFrame:

@@ -118,6 +118,13 @@ DIM_PRODUCT = Dimension(
     },
 )
 
+# Gapless customer numbers, for consumers that need them. The dimension's own keys may have gaps.
+CUSTOMER_KEYS = Table(
+    "customer_keys",
+    {"customer_unique_id": "string", "customer_key": "bigint", "load_no": "int"},
+    key=("customer_unique_id",),
+)
+
 
 def _fact(name: str, key: dict[str, str], columns: dict[str, str]) -> Table:
     timing = {"source_time": "timestamp_ntz", "source_year": "int"}

@@ -11,6 +11,7 @@ from martsmith.operators.quarantine import QUARANTINE
 from martsmith.plans.marketplace import audit, load_queries, report_queries, schema
 from martsmith.plans.marketplace.load import LoadError, load_dimensions, load_warehouse
 from martsmith.plans.marketplace.marts import SourceMarts, WarehouseMarts
+from martsmith.plans.marketplace.order_history import ORDER_STATUS, merge_order_states
 from martsmith.plans.marketplace.reports import delivery, leads, payments, reviews, sales
 from martsmith.plans.marketplace.source import SOURCE_TABLES, Source
 from martsmith.sources.store import Store
@@ -150,6 +151,14 @@ def test_a_filled_calendar_only_gains_its_unknown_member(spark, source, store):
     assert rows_of(store.read(schema.DIM_DATE), "date_key") == [(-1,), (20170101,)]
 
 
+def test_merging_order_states_again_changes_nothing(source, store):
+    states = source.order_states()
+    merge_order_states(store, states)
+    merged = rows_of(store.read(ORDER_STATUS))
+    merge_order_states(store, states.where("received_at >= '2018-01-01'"))
+    assert rows_of(store.read(ORDER_STATUS)) == merged
+
+
 def test_the_audit_finds_planted_defects(warehouse, store):
     payment = warehouse.read(schema.FACT_PAYMENTS).where("order_id = 'o1' AND payment_sequential = 1")
     store.replace(schema.DIM_PAYMENT_TYPE, warehouse.read(schema.DIM_PAYMENT_TYPE))
