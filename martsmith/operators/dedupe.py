@@ -1,26 +1,20 @@
 """Choosing one row per key.
 
-These are aggregations rather than windows: every task reduces a key to one row before the shuffle, so a
-hot key costs no more than any other, and columns that the caller never uses are pruned from the scan.
+Spark plans the first row of a window as a group limit: every task cuts each key down to one row before
+the shuffle, so a hot key costs no more than any other. Columns that the caller never uses are pruned.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
-    """Per key, the row that is smallest by the non-null ``order`` columns. Ties must be copies."""
-    return _pick(rows, key, order, "min_by")
+    """Per key, the first row by the SQL sort expressions in ``order``. Ties must be copies."""
+    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
-    """Per key, the row that is greatest by the non-null ``order`` columns. Ties must be copies."""
-    return _pick(rows, key, order, "max_by")
-
-
-def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], aggregate: str) -> DataFrame:
-    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    picks = [F.expr(f"{aggregate}(`{name}`, {rank}) AS `{name}`") for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*picks)
+    """Per key, the row that is greatest by the ``order`` columns. Ties must be copies."""
+    return first_per_key(rows, key, *(f"{name} DESC" for name in order))

@@ -75,7 +75,7 @@ def crawl_books(validated: DataFrame) -> DataFrame:
 
 def latest_books(validated: DataFrame) -> DataFrame:
     """What the store holds after all the crawls: per product, its book from the latest crawl that has one."""
-    order = ("-unix_date(crawl_date)", "first_visit", "card_no")
+    order = ("crawl_date DESC", "first_visit", "card_no")
     return first_per_key(validated.where("error IS NULL"), BOOKS.key, *order).select(*BOOKS.columns)
 
 

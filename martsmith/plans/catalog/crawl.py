@@ -99,4 +99,5 @@ def visited_cards(pages: DataFrame, max_pages: int = 0) -> DataFrame:
             F.expr("count(*) AS times_met"),
         )
     )
-    return cards(pages.join(per_page, "page_id"), "category", "fetched_at", "first_visit", "times_met")
+    # Pages compress so well that they can look small enough to broadcast, and be unpacked in a single task.
+    return cards(pages.join(per_page.hint("merge"), "page_id"), "category", "fetched_at", "first_visit", "times_met")

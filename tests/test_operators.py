@@ -32,6 +32,12 @@ def test_the_chosen_row_keeps_its_nulls(spark):
     assert rows_of(first_per_key(rows, ["k"], "at")) == [(None, 5, "x"), (1, 1, "old")]
 
 
+def test_rows_are_chosen_before_the_shuffle_too(spark):
+    rows = spark.range(1000, numPartitions=4).selectExpr("id % 2 AS k", "id AS at")
+    _, before_the_shuffle = final_plan(last_per_key(rows, ["k"], "at").where("at > 5")).split("Exchange")
+    assert "WindowGroupLimit" in before_the_shuffle
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations(spark):
     rows = spark.range(120_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS payload")
     target = spark.range(240_000).groupBy(F.expr("id div 2 AS k")).agg(F.expr("count(*) AS n"))
