@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A write option: leave the marker of a finished write even on a cluster that has turned it off.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders made in the current scope")
 
 

@@ -13,13 +13,11 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.operators.dedupe import last_per_key
-from martsmith.sources.folders import finished_subfolders, folder_bytes, scratch_folder
+from martsmith.sources.folders import MARK_FINISHED, finished_subfolders, folder_bytes, scratch_folder
 from martsmith.sources.table import Table
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 
-_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 def _number(commit: str) -> int:
     return int(commit.removeprefix("commit=").split("-")[0])
@@ -151,7 +149,7 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> str:
         commit = self._next_commit(table.name, kind)
-        writer = rows.write.options(**table.write_options, **_MARK_FINISHED)
+        writer = rows.write.options(**table.write_options, **MARK_FINISHED)
         writer.parquet(f"{self.root}/{table.name}/{commit}", partitionBy=list(table.partition_by) or None)
         return commit
 

@@ -1,12 +1,13 @@
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from martsmith.session import run_together
-from martsmith.sources.csv_files import as_csv_folder, read_csv
+from martsmith.sources.csv_files import as_csv_folder, read_csv, write_csv
 from martsmith.sources.folders import materialize_measuring, scratch_folder, scratch_scope
 from martsmith.sources.store import Store
 from martsmith.sources.table import Pinned, Table
@@ -102,6 +103,19 @@ def test_csv_keeps_awkward_text(spark):
     assert rows_of(read_csv(spark, as_csv_folder(rows))) == rows_of(rows)
 
 
+def test_a_new_export_supersedes_the_last(spark, store):
+    first = write_csv(notes(spark, (1, "old")), store.new_export_folder("notes"))
+    write_csv(notes(spark, (2, "new")), store.new_export_folder("notes"))
+    assert rows_of(read_csv(spark, store.export_folder("notes"))) == [("2", "new")]
+    assert store.superseded_folders("notes") == [first]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -81,6 +81,21 @@ def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(source, inbox
     assert [plan.startswith("AdaptiveSparkPlan") for plan in plans] == [True]
 
 
+def test_a_polling_stream_takes_files_as_they_land(source, inbox, store):
+    orders = source.raw(ORDERS)
+    orders.where("order_id = 'o1'").write.parquet(inbox.folder)
+    stream = marketplace.stream_order_status(Inbox(inbox.folder, poll_every="100 milliseconds"), store)
+    try:
+        stream.processAllAvailable()
+        orders.where("order_id = 'o2'").write.parquet(inbox.folder, mode="append")
+        # The first wait may end on a poll that listed the inbox just before the file landed.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_of(fulfillment_status(store), "order_id") == [("o1",), ("o2",)]
+
+
 def test_an_older_state_read_later_only_fills_gaps(source, inbox, store):
     for condition in ("received_at >= '2018-01-01'", "received_at < '2018-01-01'"):
         source.raw(ORDERS).where(condition).write.parquet(inbox.folder, mode="append")
