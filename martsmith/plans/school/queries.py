@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martsmith.plans.school import analytics, batch_insert, registry, roster
 from martsmith.plans.school.schema import CHANGES, REQUEST
 from martsmith.sources.csv_files import as_csv_folder, read_csv
+from martsmith.sources.folders import materialize
 from martsmith.sources.store import Store
 from martsmith.sources.table import Landing
 
@@ -108,7 +109,8 @@ def registry_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every change, whether it was applied, missed its record or was refused."""
-    return registry.outcomes(registry.record_changes(_changes(spark, data_dir)).select(*REQUEST, "flaw").distinct())
+    history = registry.record_changes(_changes(spark, data_dir)).select(*REQUEST, "flaw").distinct()
+    return registry.outcomes(materialize(history))
 
 
 def registry_replay_with_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
