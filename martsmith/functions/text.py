@@ -72,6 +72,11 @@ def tally(items: Column | str) -> Column:
     return _once(F.sort_array(items), runs)
 
 
+def squared_length(counts: Column | str) -> Column:
+    """The sum of the squared counts of a ``tally``."""
+    return F.aggregate(counts, F.lit(0.0), lambda total, entry: total + entry["count"] * entry["count"])
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once; inside a lambda it would be computed per element."""
     return F.transform(F.array(value), use)[0]

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.functions.text import tally, terms
+from martsmith.functions.text import squared_length, tally, terms
 from martsmith.operators.joins import lookup
 from martsmith.operators.numbering import number_rows
 from martsmith.plans.articles.tiles import BLOCK_BYTES, BLOCK_TEXTS
@@ -26,9 +26,8 @@ def routes(articles: DataFrame, blocks: int, threshold: float) -> DataFrame:
     """Per ``doc_id``, its ``own`` block and the ``others``, that one included, where a partner may be."""
     # A long text takes several slots in the sorted order, which keeps blocks even in bytes as well.
     slots = F.expr(f"1 + coalesce(octet_length(text), 0) div {BLOCK_BYTES // BLOCK_TEXTS} AS slots")
-    vectors = articles.select("doc_id", slots, tally(F.coalesce(terms("text"), F.array())).alias("counts")).selectExpr(
-        "*", "sqrt(aggregate(counts.count, 0D, (total, n) -> total + n * n)) AS norm"
-    )
+    vectors = articles.select("doc_id", slots, tally(F.coalesce(terms("text"), F.array())).alias("counts"))
+    vectors = vectors.withColumn("norm", F.sqrt(squared_length("counts")))
     vectors, [all_slots] = materialize_measuring(vectors, "coalesce(sum(slots), 1)")
 
     leads = vectors.selectExpr(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.functions.text import tally, terms
+from martsmith.functions.text import squared_length, tally, terms
 from martsmith.operators.numbering import number_rows
 from martsmith.operators.paging import page_of
 from martsmith.operators.tasks import spread
@@ -39,17 +39,10 @@ def with_pair_similarity(pairs: DataFrame, left: str, right: str) -> DataFrame:
     The dot product follows from three squared lengths, as 2ab = |a + b|^2 - |a|^2 - |b|^2, which takes
     a sort where matching the two vectors term by term would take quadratic time.
     """
-    split = pairs.withColumns(
-        {"_left": F.coalesce(terms(left), F.array()), "_right": F.coalesce(terms(right), F.array())}
-    )
-    counted = split.withColumns(
-        {"_left": tally("_left"), "_right": tally("_right"), "_both": tally(F.concat("_left", "_right"))}
-    )
-    squares = (
-        f"aggregate({name}.count, 0D, (total, n) -> total + n * n) AS {name}" for name in ("_left", "_right", "_both")
-    )
-    return counted.selectExpr(*pairs.columns, "size(_both) AS vocabulary_size", *squares).selectExpr(
-        *pairs.columns,
-        "vocabulary_size",
-        "coalesce(try_divide((_both - _left - _right) / 2, sqrt(_left * _right)), 0D) AS similarity",
-    )
+    sides = {"_a": left, "_b": right}
+    split = pairs.withColumns({side: F.coalesce(terms(text), F.array()) for side, text in sides.items()})
+    counted = split.withColumns({"_a": tally("_a"), "_b": tally("_b"), "_both": tally(F.concat("_a", "_b"))})
+    squares = (squared_length(vector).alias(vector) for vector in ("_a", "_b", "_both"))
+    measured = counted.select(*pairs.columns, F.size("_both").alias("vocabulary_size"), *squares)
+    cosine = "coalesce(try_divide((_both - _a - _b) / 2, sqrt(_a * _b)), 0D)"
+    return measured.selectExpr(*pairs.columns, "vocabulary_size", f"{cosine} AS similarity")
