@@ -1,0 +1,27 @@
+"""Running a job of several stored steps in little disk space."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from martsmith.sources.folders import scratch_folder, scratch_scope
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def distill(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``job`` as a scratch table, and remove the scratch tables that it made on the way.
+
+    Every step of such a job ends in a table on shared storage, so nothing needs its shuffle files afterwards.
+    Spark is told to free them at once, rather than at some later garbage collection.
+    """
+    path = f"{scratch_folder(spark, 'result')}/rows"
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            result = job()
+            result.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(result.schema).parquet(path)
