@@ -62,6 +62,7 @@ def per_text(
             for texts in slices(batch, pc.binary_length(batch), slice_bytes):
                 fields = kernel(texts.fill_null(""))
                 yield pa.record_batch({name: fields[name] for name in result.names}).to_struct_array().cast(result)
+        pa.default_memory_pool().release_unused()
 
     # The kernel is repeatable. The mark only stops the optimizer from running it once more for a filter.
     return over_texts.asNondeterministic()(text.cast("string"))

@@ -1,13 +1,12 @@
 """Encoding texts as SentencePiece ids, and decoding them again.
 
-The model file is read once, so executors needn't see it. Each task rebuilds it as a tokenizer of the
+The model file, which executors needn't see, is read once and rebuilt as a tokenizer of the
 ``tokenizers`` library. Words repeat, so a task encodes each distinct word of a large batch only once, on
 several threads, and checks it against the ``sentencepiece`` library. Nothing is shuffled.
 """
 
 import os
 from collections.abc import Iterator
-from functools import cached_property
 from typing import Any
 
 import numpy as np
@@ -16,10 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from martsmith.llm.batches import binary_array, list_array, offsets_of, per_text, slices, text_bytes, with_fields
-from martsmith.llm.piece_model import CONTROL, MARKER, build_tokenizer, parse_model, pieces_stay_in_words, surfaces
+from martsmith.llm.piece_model import (
+    CONTROL,
+    MARKER,
+    PieceModel,
+    build_tokenizer,
+    parse_model,
+    pieces_stay_in_words,
+    surfaces,
+)
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
@@ -51,32 +57,29 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data[~is_cut[:-1]], offsets).view(pa.large_string()), cuts_before + np.arange(len(bounds))
 
 
-class PieceCodec:
-    """Encodes and decodes arrays with one model. Only the model file travels; tasks rebuild the rest."""
+def _decoding_table(model: PieceModel) -> tuple[pa.Array, np.ndarray]:
+    """Every id's bytes, followed by every id's bytes at the start of a text; and which ids end that start."""
+    inside, strips = surfaces(model), model.adds_marker or model.squeezes_spaces
+    first = [part[1:] if strips and piece.text[0] == MARKER else part for part, piece in zip(inside, model.pieces)]
+    shows = [kind != CONTROL and not (model.squeezes_spaces and text == MARKER) for text, _, kind in model.pieces]
+    return pa.array(inside + first, pa.binary()), np.array(shows)
 
-    def __init__(self, model_file: bytes, threads: int = 1):
-        self._model_file, self._threads = model_file, threads
-        self._model = model = parse_model(model_file)
-        spaces_survive = model.squeezes_spaces or not model.character_map
-        self._by_word = model.adds_marker and spaces_survive and pieces_stay_in_words(model)
 
-    def __reduce__(self):
-        return PieceCodec, (self._model_file, self._threads)
+class PieceCodec:
+    """Encodes and decodes arrays with one model.
 
-    @cached_property
-    def _encoders(self) -> tuple[Tokenizer, SentencePieceProcessor]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
-        os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))
-        return build_tokenizer(self._model), SentencePieceProcessor(model_proto=self._model_file)
+    The tokenizers, a few megabytes whatever the data, are broadcast. A worker process then loads them once for
+    all its tasks, which matters because the library never gives back all the memory of one that it has used.
+    """
 
-    @cached_property
-    def _decoder(self) -> tuple[pa.Array, np.ndarray]:
-        """Every id's bytes, followed by every id's bytes at the start of a text; and which ids end that start."""
-        model, inside = self._model, surfaces(self._model)
-        strips = model.adds_marker or model.squeezes_spaces
-        first = [part[1:] if strips and piece.text[0] == MARKER else part for part, piece in zip(inside, model.pieces)]
-        shows = [kind != CONTROL and not (model.squeezes_spaces and text == MARKER) for text, _, kind in model.pieces]
-        return pa.array(inside + first, pa.binary()), np.array(shows)
+    def __init__(self, spark: SparkSession, model_file: bytes, threads: int = 1):
+        model = parse_model(model_file)
+        original = SentencePieceProcessor(model_proto=model_file)
+        self._encoders = spark.sparkContext.broadcast((build_tokenizer(model), original))
+        self._threads, self._unknown_id = threads, model.unknown_id
+        spaces_survive = model.squeezes_spaces or not model.character_map
+        self._by_word = model.adds_marker and spaces_survive and pieces_stay_in_words(model)
+        self._decoder = _decoding_table(model)
 
     def encode(self, texts: pa.Array) -> dict[str, Any]:
         """The columns that ``encode_pieces`` adds, for non-null texts."""
@@ -94,7 +97,9 @@ class PieceCodec:
         }
 
     def _encode_checked(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        tokenizer, original = self._encoders
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
+        os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))
+        tokenizer, original = self._encoders.value
         ids, differs = [], []
         for start in range(0, len(texts), _WORDS_AT_ONCE):
             some = texts[start : start + _WORDS_AT_ONCE].to_pylist()
@@ -108,7 +113,7 @@ class PieceCodec:
         table, shows = self._decoder
         for lists in slices(token_ids, pc.list_value_length(token_ids), _IDS_AT_ONCE):
             ids = lists.flatten().fill_null(-1).to_numpy()
-            ids = np.where((ids >= 0) & (ids < len(shows)), ids, self._model.unknown_id)
+            ids = np.where((ids >= 0) & (ids < len(shows)), ids, self._unknown_id)
             bounds = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
             shown_before = offsets_of(shows[ids])
             ids[shown_before[:-1] == np.repeat(shown_before[bounds[:-1]], np.diff(bounds))] += len(shows)
@@ -128,7 +133,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, text: str = "t
     Every row is encoded alone and whole, however long. A null or empty text has no ids and passes both checks.
     ``threads`` is per task; ``spark.task.cpus`` reserves cores for them.
     """
-    codec = PieceCodec(read_model(docs.sparkSession, model_path), threads)
+    codec = PieceCodec(docs.sparkSession, read_model(docs.sparkSession, model_path), threads)
     return with_fields(docs, per_text(codec.encode, _ENCODED, F.col(text), _TEXT_BYTES_AT_ONCE))
 
 
@@ -140,7 +145,7 @@ def decode_pieces(
     A null list gives null. Control ids give nothing, null ids and those outside the vocabulary decode as the
     unknown piece, and bytes that aren't UTF-8 become U+FFFD.
     """
-    codec = PieceCodec(read_model(rows.sparkSession, model_path))
+    codec = PieceCodec(rows.sparkSession, read_model(rows.sparkSession, model_path))
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -52,7 +52,7 @@ def both(request, spark):
         "no marker": unigram_model(True, field(3, False) + field(4, False)),
         "nfkc": unigram_model(True, nfkc + field(3, True) + field(4, True) + field(5, True)),
     }[request.param]
-    return PieceCodec(model_file), SentencePieceProcessor(model_proto=model_file)
+    return PieceCodec(spark, model_file), SentencePieceProcessor(model_proto=model_file)
 
 
 @settings(max_examples=200, deadline=None, derandomize=True)
@@ -67,8 +67,8 @@ def test_ids_and_decoded_texts_equal_those_of_the_original_library_on_whole_text
 
 
 def test_a_disagreement_is_flagged_on_the_texts_that_hold_the_word(spark):
-    codec = PieceCodec(read_model(spark))
-    codec._encoders[0].add_tokens(["zebra"])
+    codec = PieceCodec(spark, read_model(spark))
+    codec._encoders.value[0].add_tokens(["zebra"])
     assert list(codec.encode(pa.array(["a horse", "a zebra too", ""]))["parity"]) == [True, False, True]
 
 
