@@ -25,19 +25,16 @@ from pyspark.sql import functions as F
 
 from martsmith.llm.components import connected_components
 from martsmith.llm.shingles import shingle_set
-from martsmith.llm.steps import distill
+from martsmith.llm.steps import broadcast_if_few, distill
 from martsmith.llm.tiles import LINK_SUMMARY, Tile, link_summary, map_tiles, shared_counts
 from martsmith.operators.dedupe import first_per_key
 from martsmith.operators.joins import lookup
-from martsmith.sources.folders import materialize, materialize_measuring
+from martsmith.sources.folders import materialize
 
 # The cost model, in units of one joined posting: verifying one shingle, and the chance that a dissimilar
 # candidate survives the demand for one more match.
 _COST_PER_VERIFIED_SHINGLE, _SURVIVAL_PER_MATCH = 0.1, 0.25
 
-# Up to this many pairs of integers pick their texts out during the scan. Beyond it, the texts are shuffled.
-_MAX_BROADCAST_KEYS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Jaccard:
@@ -157,9 +154,8 @@ def _index(texts: DataFrame, jaccard: Jaccard) -> tuple[DataFrame, DataFrame, Da
     """Store the members, the sets that may have a partner, and their postings."""
     sketches = materialize(_sketches(texts, jaccard))
     members = materialize(_members(sketches))
-    hopeful, [count] = materialize_measuring(_hopeful(members, sketches, jaccard), "count(*)")
-    keys = F.broadcast(hopeful) if count <= _MAX_BROADCAST_KEYS else hopeful
-    wanted = lookup(texts, keys, ["node", "text_hash"], "left_semi")
+    hopeful = materialize(_hopeful(members, sketches, jaccard))
+    wanted = lookup(texts, broadcast_if_few(hopeful), ["node", "text_hash"], "left_semi")
     shingles = shingle_set(F.col("text"), jaccard.shingle_words)["shingles"]
     whole = materialize(first_per_key(wanted, ["node"], "text_hash").select("node", shingles.alias("shingles")))
     sets = materialize(_adaptive_prefixes(whole, jaccard))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.llm.steps import distill
+from martsmith.llm.steps import broadcast_if_few, distill
 from martsmith.llm.words import WHITE_SPACE, word_count
 from martsmith.operators.joins import lookup
 from martsmith.sources.folders import materialize
@@ -101,7 +101,8 @@ def delete_repeated_runs(
         positions = materialize(_winnow(docs.select(*key, _hashed_lines(F.col(text)).alias("lines")), length))
         return _later_windows(materialize(_extend_matches(positions, length)))
 
-    marked = lookup(docs.select(F.struct("*").alias("row"), *key), distill(docs.sparkSession, repeats), _DOCUMENT)
+    cuts = broadcast_if_few(distill(docs.sparkSession, repeats), "sum(size(repeats) + 1)")
+    marked = lookup(docs.select(F.struct("*").alias("row"), *key), cuts, _DOCUMENT)
     deleted = F.expr("array_distinct(flatten(transform(repeats, w -> sequence(w.first, w.last)))) AS deleted")
     whole = F.col("row")[text]
     split = marked.select("row", deleted, F.when(F.isnotnull("repeats"), F.split(whole, _LINE_BREAK)).alias("lines"))

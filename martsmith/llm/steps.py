@@ -1,12 +1,14 @@
-"""Running a job of several stored steps in little disk space."""
+"""Running a job of several stored steps with little disk space and shuffling."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martsmith.sources.folders import scratch_folder, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_BROADCAST_ENTRIES = 1_000_000
 
 
 def distill(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
@@ -25,3 +27,13 @@ def distill(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(result.schema).parquet(path)
+
+
+def broadcast_if_few(stored: DataFrame, entries: str = "count(*)") -> DataFrame:
+    """Mark a stored table for broadcast if it holds at most a million small, fixed-width entries.
+
+    ``entries`` is the SQL aggregate that counts them. Texts then meet the table during their scan; beyond the
+    bound, they are shuffled to it.
+    """
+    count = stored.selectExpr(entries).first()[0] or 0
+    return F.broadcast(stored) if count <= _MAX_BROADCAST_ENTRIES else stored
