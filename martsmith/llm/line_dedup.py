@@ -109,4 +109,5 @@ def delete_repeated_runs(
     rest = F.expr(r"array_join(transform(array_except(sequence(0, size(lines) - 1), deleted), n -> lines[n]), '\n')")
     row = F.col("row").withField(text, F.when(F.isnull("deleted"), whole).otherwise(rest))
     row = row.withField("n_lines_deleted", F.expr("bigint(coalesce(array_size(deleted), 0))"))
-    return split.select(row.alias("row")).select("row.*")
+    # A caller's filter would be pushed below a plain projection, and every text would be cut several times.
+    return split.select(F.inline(F.array(row)))
