@@ -29,10 +29,24 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files under a folder."""
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Leave the marker of a finished write in a folder, as one atomic step."""
+    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
+    file_system.create(marker).close()
+
+
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a write has just put into a folder another extension."""
+    file_system, pattern = _locate(spark, f"{folder}/*{old}")
+    for path in (file.getPath() for file in file_system.globStatus(pattern)):
+        file_system.rename(path, _locate(spark, f"{folder}/{path.getName().removesuffix(old)}{new}")[1])
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made."""
     file_system, path = _locate(spark, folder)
-    return file_system.getContentSummary(path).getLength()
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -69,9 +83,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, path = _locate(spark, folder)
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+            remove_folder(spark, folder)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -7,16 +7,18 @@ time.
 """
 
 import uuid
-from dataclasses import dataclass
-from itertools import takewhile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martsmith.operators.dedupe import last_per_key
-from martsmith.sources.folders import MARK_FINISHED, finished_subfolders, folder_bytes, scratch_folder
+from martsmith.operators.joins import lookup
+from martsmith.sources.folders import MARK_FINISHED, finished_subfolders, mark_finished, scratch_folder
 from martsmith.sources.table import Table
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
+_EDITION = "edition"
 
 
 def _number(commit: str) -> int:
@@ -31,21 +33,27 @@ def _kind(commit: str) -> str:
 class Store:
     """The tables under one root folder.
 
-    An upsert rewrites a table of less than ``rewrite_below_bytes``. For a larger one it writes only the
-    rows that it is given, and readers lay them over the older rows; after ``max_upserts`` of those, the
-    next one first folds them into a new full copy.
+    An upsert writes only the rows that it is given, and readers lay them over the older rows; after
+    ``max_upserts`` of those, the next one first folds them into a new full copy.
     """
 
     spark: SparkSession
     root: str
-    rewrite_below_bytes: int = 8 << 20
     max_upserts: int = 16
+    draft: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
         """An empty store on shared storage that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "store"))
 
+    @contextmanager
+    def edition(self) -> Iterator["Store"]:
+        """A view of the store whose writes count for others all at once when the block ends, or never if it fails."""
+        token = f"{_EDITION}{uuid.uuid4().hex}"
+        yield replace(self, draft=token)
+        mark_finished(self.spark, f"{self.root}/_editions/{token}")
+
     def exists(self, table: Table) -> bool:
         """Whether a write to the table has ever finished, even one without rows."""
         return bool(self._commits(table.name))
@@ -57,14 +65,12 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
         live = self._live_commits(table.name)
-        settled = list(takewhile(lambda commit: _kind(commit) != UPSERT, live))
-        rows = self._scan(table, settled)
-        if settled == live:
-            return rows
-        upserts = self._scan(table, live[len(settled) :], _deleted="boolean", commit="string")
-        newest = last_per_key(upserts, table.key, "commit").where("_deleted IS NOT TRUE")
-        untouched = rows.join(upserts.select(*table.key), list(table.key), "left_anti")
-        return untouched.select(*table.columns).union(newest.select(*table.columns))
+        upserts = [commit for commit in live if _kind(commit) == UPSERT]
+        if not upserts:
+            return self._scan(table, live)
+        rows = self._scan(table, live, _deleted="boolean", commit="string").where("_deleted IS NOT TRUE")
+        overwritten = self._scan(table, upserts, commit="string").selectExpr(*table.key, "commit AS _overwritten_in")
+        return lookup(rows, overwritten, table.key, "left_anti", "commit < _overwritten_in").select(*table.columns)
 
     def read_appended(self, table: Table, after_version: int) -> DataFrame:
         """The rows appended since the table had the given version."""
@@ -76,7 +82,7 @@ class Store:
         return self._scan(table, [self._write(table, table.conform(rows), FULL)])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return them as stored."""
+        """Add ``rows`` to the table, even beside rows of the same key, and return them as stored."""
         return self._scan(table, [self._write(table, table.conform(rows), APPEND)])
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -104,9 +110,6 @@ class Store:
         changes = table.conform(rows, f"({delete_if}) IS TRUE AS _deleted")
         if not live:
             self._write(table, changes.where("NOT _deleted").drop("_deleted"), FULL)
-        elif self._bytes(table, live) < self.rewrite_below_bytes:
-            both = changes.selectExpr("*", "true AS _newer").union(self.read(table).selectExpr("*", "false", "false"))
-            self._write(table, table.conform(last_per_key(both, table.key, "_newer").where("NOT _deleted")), FULL)
         else:
             if sum(_kind(commit) == UPSERT for commit in live) >= self.max_upserts:
                 self.compact(table)
@@ -133,19 +136,19 @@ class Store:
         return [f"{self.root}/{name}/{commit}" for commit in self._commits(name) if commit not in live]
 
     def _commits(self, name: str) -> list[str]:
-        return finished_subfolders(self.spark, f"{self.root}/{name}")
+        tokens = {commit: commit.split("-")[2] for commit in finished_subfolders(self.spark, f"{self.root}/{name}")}
+        hidden = {token for token in tokens.values() if token.startswith(_EDITION) and token != self.draft}
+        hidden.difference_update(hidden and finished_subfolders(self.spark, f"{self.root}/_editions"))
+        return [commit for commit, token in tokens.items() if token not in hidden]
 
     def _live_commits(self, name: str) -> list[str]:
         commits = self._commits(name)
         last_full = max((place for place, commit in enumerate(commits) if _kind(commit) == FULL), default=0)
         return commits[last_full:]
 
-    def _bytes(self, table: Table, commits: list[str]) -> int:
-        return sum(folder_bytes(self.spark, f"{self.root}/{table.name}/{commit}") for commit in commits)
-
     def _next_commit(self, name: str, kind: str) -> str:
         number = max(map(_number, self._commits(name)), default=0) + 1
-        return f"commit={number:09d}-{kind}-{uuid.uuid4().hex[:8]}"
+        return f"commit={number:09d}-{kind}-{self.draft or uuid.uuid4().hex[:8]}"
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> str:
         commit = self._next_commit(table.name, kind)

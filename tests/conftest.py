@@ -21,12 +21,13 @@ def spark():
 
 @pytest.fixture
 def store(spark, tmp_path):
-    """A store that treats its tables as large ones; the scratch stores of the queries cover small ones."""
-    return Store(spark, str(tmp_path / "store"), rewrite_below_bytes=0)
+    return Store(spark, str(tmp_path / "store"))
 
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
