@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.plans.cafe.cleaning import CLEAN_SALES, clean
-from martsmith.sources.csv_files import read_csv, write_csv
+from martsmith.sources.csv_files import export_csv, read_csv
 from martsmith.sources.store import Store
 from martsmith.sources.table import Table
 
@@ -38,8 +38,7 @@ def clean_till_export(path: str, store: Store) -> str:
     read, kept = Observation(), Observation()
     cleaned = clean(read_till_export(store.spark, path).observe(read, F.expr("count(*) AS rows_read")))
     null_counts = (F.count_if(F.isnull(name)).alias(name) for name in cleaned.columns)
-    folder = store.new_export_folder(CLEAN_SALES.name)
-    write_csv(cleaned.observe(kept, F.expr("count(*) AS rows_kept"), *null_counts), folder)
+    folder = export_csv(cleaned.observe(kept, F.expr("count(*) AS rows_kept"), *null_counts), store, CLEAN_SALES.name)
 
     figures = read.get | kept.get
     totals = {name: figures[name] for name in ("rows_read", "rows_kept")}

@@ -11,9 +11,10 @@ from martsmith.operators.joins import lookup
 from martsmith.operators.numbering import number_rows
 from martsmith.plans.school import grades
 from martsmith.session import run_together
-from martsmith.sources.csv_files import read_csv, write_csv
+from martsmith.sources.csv_files import export_csv
 from martsmith.sources.store import Store
 from martsmith.sources.table import Table
+from martsmith.sources.wide_csv import read_wide_csv, write_wide_csv
 
 ROSTER = Table(
     "roster",
@@ -49,16 +50,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     An id that isn't an integer reads as null. Files without a ``line_no`` column are numbered by file
     name and then by place in the file.
     """
-    cells = read_csv(spark, path)
-    grade_columns = [f"`{name}`" for name in cells.columns if name.startswith("grade")]
-    if "line_no" not in cells.columns:
-        placed = cells.selectExpr("*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _line")
-        cells = number_rows(placed, ["_file", "_line"], "line_no")
-    return cells.selectExpr(
-        "bigint(line_no) AS line_no",
-        "try_cast(student_id AS bigint) AS student_id",
-        "name AS student_name",
-        f"CAST(array({', '.join(grade_columns)}) AS array<string>) AS cells",
+    headings, rows = read_wide_csv(spark, path)
+    cells = {name: F.get("cells", place) for place, name in enumerate(headings) if not name.startswith("grade")}
+    others = [place for place, name in enumerate(headings) if not name.startswith("grade")]
+    numbered = rows if "line_no" in cells else number_rows(rows, ["place"], "line_no")
+    return numbered.select(
+        cells.get("line_no", F.col("line_no")).cast("bigint").alias("line_no"),
+        cells["student_id"].try_cast("bigint").alias("student_id"),
+        cells["name"].alias("student_name"),
+        F.filter("cells", lambda _, place: ~place.isin(others)).alias("cells"),
     )
 
 
@@ -93,17 +93,10 @@ def load_roster(path: str, store: Store) -> DataFrame:
     return stored
 
 
-def one_column_per_grade(rows: DataFrame, grade_list: str) -> DataFrame:
-    """Spread a list over ``grade1`` to ``gradeN``, as many columns as the longest list needs."""
-    width = rows.selectExpr(f"coalesce(max(array_size({grade_list})), 0)").first()[0]
-    cells = (f"get({grade_list}, {place}) AS grade{place + 1}" for place in range(width))
-    return rows.selectExpr(f"* EXCEPT ({grade_list})", *cells).withColumnRenamed("student_name", "name")
-
-
 def export_roster(roster: DataFrame, store: Store) -> str:
     """Save the roster as CSV in place of the store's earlier export, and return its folder."""
-    wide = one_column_per_grade(roster.select("student_id", "student_name", "grades"), "grades")
-    return write_csv(wide, store.new_export_folder(ROSTER_EXPORT))
+    rows = roster.selectExpr("student_id", "student_name AS name", "grades AS grade")
+    return export_csv(rows, store, ROSTER_EXPORT, write_wide_csv)
 
 
 def to_json_records(lines: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from martsmith.session import run_together
-from martsmith.sources.csv_files import as_csv_folder, read_csv, write_csv
+from martsmith.sources.csv_files import as_csv_folder, export_csv, read_csv, write_csv
 from martsmith.sources.folders import materialize_measuring, scratch_folder, scratch_scope
 from martsmith.sources.store import Store
 from martsmith.sources.table import Pinned, Table
 from martsmith.sources.watermarks import CONTROL, INITIAL_WATERMARK, Watermarks
-from tests.support import frame, rows_of
+from martsmith.sources.wide_csv import read_wide_csv
+from tests.support import frame, rows_of, settings
 
 NOTES = Table("notes", {"id": "int", "note": "string"}, key=("id",))
 
@@ -34,9 +36,29 @@ def test_insert_absent_keeps_stored_rows(spark, store):
     assert rows_of(store.read(NOTES)) == [(1, "first"), (2, "new")]
 
 
-@pytest.mark.parametrize(("rewrite_below_bytes", "max_upserts"), [(0, 1), (0, 16), (1 << 20, 16)])
-def test_upserts_overwrite_delete_and_revive(spark, tmp_path, rewrite_below_bytes, max_upserts):
-    store = Store(spark, str(tmp_path), rewrite_below_bytes, max_upserts)
+def test_an_append_always_adds_and_an_upsert_replaces_all_earlier_rows_of_its_key(spark, store):
+    store.upsert(NOTES, notes(spark, (1, "a")))
+    store.upsert(NOTES, notes(spark, (2, "b")))
+    store.append(NOTES, notes(spark, (1, "c"), (2, "d")))
+    assert rows_of(store.read(NOTES)) == [(1, "a"), (1, "c"), (2, "b"), (2, "d")]
+    store.upsert(NOTES, notes(spark, (1, "e")))
+    assert rows_of(store.read(NOTES)) == [(1, "e"), (2, "b"), (2, "d")]
+
+
+def test_an_edition_counts_as_a_whole_or_not_at_all(spark, store):
+    store.replace(NOTES, notes(spark, (1, "old")))
+    with pytest.raises(OSError), store.edition() as draft:
+        draft.replace(NOTES, notes(spark, (1, "abandoned")))
+        raise OSError("power cut")
+    with store.edition() as draft:
+        draft.append(NOTES, notes(spark, (2, "new")))
+        assert (len(rows_of(draft.read(NOTES))), rows_of(store.read(NOTES))) == (2, [(1, "old")])
+    assert rows_of(store.read(NOTES)) == [(1, "old"), (2, "new")]
+
+
+@pytest.mark.parametrize("max_upserts", [1, 16])
+def test_upserts_overwrite_delete_and_revive(spark, tmp_path, max_upserts):
+    store = Store(spark, str(tmp_path), max_upserts)
     store.upsert(NOTES, notes(spark, (1, "a"), (2, "b"), (3, "c"), (9, "gone")), delete_if="note = 'gone'")
     store.upsert(NOTES, notes(spark, (1, None), (2, "gone"), (3, "gone"), (4, "d")), delete_if="note = 'gone'")
     store.upsert(NOTES, notes(spark, (2, "back")))
@@ -110,6 +132,31 @@ def test_a_new_export_supersedes_the_last(spark, store):
     assert store.superseded_folders("notes") == [first]
 
 
+def test_an_export_removes_only_the_editions_of_this_run(spark, store):
+    earlier_run = write_csv(notes(spark), store.new_export_folder("notes"))
+    for note in ("old", "new"):
+        export_csv(notes(spark, (1, note)), store, "notes")
+    assert rows_of(read_csv(spark, f"{store.root}/notes"), "id", "note") == [("1", "new")]
+    assert store.superseded_folders("notes") == [earlier_run]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_csv_file_is_read_by_many_tasks_with_the_same_result(spark, tmp_path, line_end):
+    cells = ["plain", "", '""', '"two\nlines"', '5" stray', '"a,""\n"",b"', '"\n\n"', '"cr\r\nlf"', " é😀 ", '","']
+    lines = ["id,note,more", *(f"{n},{cells[n % 10]},{cells[n // 10 % 10]}" for n in range(400)), "", "400,short"]
+    lines.insert(200, '-1,"{}",longer than a split'.format("x,y\n" * 1000))
+    (tmp_path / "notes.csv").write_bytes(line_end.join(lines).encode())
+    whole = read_csv(spark, str(tmp_path)).collect()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1900"}):
+        assert Counter(read_csv(spark, str(tmp_path)).collect()) == Counter(whole) and len(whole) == 402
+        split = sorted(read_wide_csv(spark, str(tmp_path))[1].collect())
+        assert [(*row.cells, None, None)[:3] for row in split] == whole
+        assert len({row.place.split for row in split}) > 3
+        (tmp_path / "other.csv").write_text("note,id,more\n1,2,3\n")
+        with pytest.raises(Exception, match="header"):
+            read_csv(spark, str(tmp_path)).collect()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
