@@ -7,7 +7,8 @@ Whether a change is refused depends on which earlier changes were, across all re
 replaying the feed in one task, every pass takes the previous pass's refusals as given and decides all
 changes anew, in parallel. A change depends only on earlier ones, so each pass corrects at least the
 earliest wrong verdict, and a pass that overturns none has exactly the result of a replay. The number of
-passes is the length of the longest chain of verdicts that overturn one another.
+passes is the length of the longest chain of verdicts that overturn one another. After the first, a pass
+shuffles only the changes that the overturned verdicts bear on, and those needed to decide them.
 """
 
 import logging
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.change_feed import with_outcomes
+from martsmith.operators.joins import lookup
 from martsmith.operators.scans import History, hot_key_cuts
 from martsmith.sources.folders import materialize, materialize_measuring
 
@@ -63,16 +65,41 @@ def enforce(
     touched = f"concat(array(to_json(struct({', '.join(key)}))), claims, needs.resource)"
     cuts = hot_key_cuts(movers.selectExpr("seq", f"explode({touched}) AS name"), ["name"], "seq", max_rows_per_key)
 
-    assumed = movers.selectExpr("*", "string(NULL) AS flaw")
+    assumed, doubtful, standing = movers.selectExpr("*", "string(NULL) AS flaw"), None, None
     for pass_no in count(1):
         verdicts = _verdicts(assumed, History(key, "seq", cuts), History(["resource"], "seq", cuts))
+        if doubtful is not None:
+            verdicts = verdicts.join(doubtful, "seq", "left_semi").union(standing.join(doubtful, "seq", "left_anti"))
         verdicts, [overturned] = materialize_measuring(verdicts, "count_if(overturned)")
         log.info("Pass %d overturned %d verdicts", pass_no, overturned)
-        refused = verdicts.where("refused").select("seq", "refused")
+        standing = verdicts.where("refused").withColumn("overturned", F.lit(False))
         if not overturned:
             flaw = F.expr("if(refused, terms.refusal, flaw)")
-            return stated.join(refused, "seq", "left").withColumn("flaw", flaw).select(*changes.columns)
-        assumed = movers.join(refused.selectExpr("seq", "'refused' AS flaw"), "seq", "left")
+            return stated.join(standing, "seq", "left").withColumn("flaw", flaw).select(*changes.columns)
+        doubtful, needed = _affected(movers, key, materialize(verdicts.where("overturned")))
+        refusals = standing.join(needed, "seq", "left_semi").selectExpr("seq", "'refused' AS flaw")
+        assumed = needed.join(refusals, "seq", "left")
+
+
+def _affected(movers: DataFrame, key: Sequence[str], overturned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``seq`` of the changes whose verdict may now differ, and all changes that those verdicts rest on.
+
+    Each step stores its few results, so that Spark can broadcast them and the next step is only a scan.
+    """
+
+    def among(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
+        return lookup(rows, wanted.select(*on).distinct(), on, "left_semi")
+
+    def by(resources: str, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("resource", F.explode(resources))
+
+    def sharing(resources: str, changes: DataFrame, theirs: str) -> DataFrame:
+        others = among(by(resources, movers), by(theirs, changes), "resource")
+        return materialize(changes.union(others.drop("resource")))
+
+    replayed = materialize(among(movers, materialize(among(movers, overturned, "seq")), *key))
+    doubtful = sharing("needs.resource", replayed, "claims")
+    return doubtful.select("seq"), materialize(among(movers, sharing("claims", doubtful, "needs.resource"), *key))
 
 
 def _verdicts(changes: DataFrame, records: History, resources: History) -> DataFrame:

@@ -85,6 +85,7 @@ def append_grades(roster: DataFrame, changes: DataFrame, store: Store) -> DataFr
     """The roster's grade lists with the valid reported grades appended; invalid ones go to the store.
 
     A student's list is one value of the result, so it is gathered in one task, as bare numbers only.
+    ``ledger`` keeps a row per grade instead, and has no such limit.
     """
     reported = reported_grades(roster, changes)
     store.replace(REFUSED_GRADES, reported.where("grade IS NULL"))

@@ -2,16 +2,21 @@
 
 Each function takes change requests and uses the inserts of its entity, whatever ``record_id`` they carry.
 It returns one row per request with its ``outcome``, and the ``record_id`` that it was given if inserted.
+Accepted requests join the registry's change log, so later patches and deletes find their records. A request
+that is sent again gets its first answer and adds nothing, and no id is ever given out twice.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.text import normalized_email
+from martsmith.operators.dedupe import first_per_key
 from martsmith.operators.joins import fetch_by_key, lookup
 from martsmith.operators.numbering import greatest_number, number_rows
-from martsmith.plans.school.registry import with_entity_rules
-from martsmith.plans.school.schema import COURSE, ENROLLMENT, STUDENT, Entity
+from martsmith.plans.school.registry import CHANGE_LOG, apply_changes, with_entity_rules
+from martsmith.plans.school.schema import COURSE, ENROLLMENT, FIELDS, STUDENT, Entity
 from martsmith.session import run_together
 from martsmith.sources.folders import materialize
 from martsmith.sources.store import Store
@@ -53,19 +58,26 @@ def _inserts(requests: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _insert(store: Store, entity: Entity, batch: DataFrame, refusal: Column) -> DataFrame:
-    outcome = F.coalesce("flaw", refusal, F.lit("inserted")).alias("outcome")
-    decided = materialize(batch.select("seq", outcome, *entity.fields))
-    refused = decided.where("outcome != 'inserted'")
-
-    def store_accepted() -> DataFrame:
-        next_id = greatest_number(store.read(entity.table), "record_id") + 1
-        numbered = number_rows(decided.where("outcome = 'inserted'"), ["seq"], "record_id", next_id)
-        return store.append(entity.table, numbered.withColumnRenamed("seq", "last_seq"))
-
-    def store_refused() -> None:
-        record = f"to_json(struct({', '.join(entity.fields)})) AS record"
-        store.insert_absent(REFUSED_INSERTS, refused.selectExpr("seq", f"'{entity.name}' AS entity", "outcome", record))
-
-    inserted, _ = run_together(store.spark, store_accepted, store_refused)
-    accepted = inserted.selectExpr("last_seq AS seq", "'inserted' AS outcome", "record_id", *entity.fields)
-    return accepted.unionByName(refused, allowMissingColumns=True)
+    logged = store.read(CHANGE_LOG).where(f"entity = '{entity.name}' AND op = 'insert' AND flaw IS NULL")
+    answered = logged.selectExpr("seq", "'inserted' AS answer", "record_id").union(
+        store.read(REFUSED_INSERTS).selectExpr("seq", "outcome", "NULL")
+    )
+    retried = first_per_key(answered.join(batch, "seq", "left_semi"), ["seq"], "record_id DESC")
+    outcome = F.coalesce("answer", "flaw", refusal, F.lit("inserted")).alias("outcome")
+    decided = materialize(batch.join(retried, "seq", "left").select("seq", outcome, "record_id", *entity.fields))
+
+    needs_id = F.expr("outcome = 'inserted' AND record_id IS NULL")
+    used_ids = logged.select("record_id").union(store.read(entity.table).select("record_id"))
+    new = decided.where(needs_id).drop("record_id")
+    numbered = number_rows(new, ["seq"], "record_id", greatest_number(used_ids, "record_id") + 1)
+    results = materialize(decided.where(~needs_id).unionByName(numbered))
+
+    request = {"entity": F.lit(entity.name), "op": F.lit("insert"), "set_fields": F.lit(list(entity.fields))}
+    requests = results.withColumns(request | {name: F.lit(None) for name in FIELDS if name not in entity.fields})
+    refused = requests.where("outcome != 'inserted'").withColumn("record", F.to_json(F.struct(*entity.fields)))
+    run_together(
+        store.spark,
+        partial(apply_changes, store, requests.where("outcome = 'inserted'")),
+        partial(store.insert_absent, REFUSED_INSERTS, refused),
+    )
+    return results

@@ -4,12 +4,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martsmith.plans.school import analytics, batch_insert, registry, roster
+from martsmith.plans.school import analytics, batch_insert, ledger, registry, roster
 from martsmith.plans.school.schema import CHANGES, REQUEST
-from martsmith.sources.csv_files import as_csv_folder, read_csv
+from martsmith.sources.csv_files import as_csv_folder
 from martsmith.sources.folders import materialize
 from martsmith.sources.store import Store
 from martsmith.sources.table import Landing
+from martsmith.sources.wide_csv import read_wide_csv, write_wide_csv
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def _students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _roster_files(spark: SparkSession, data_dir: str) -> str:
-    return as_csv_folder(roster.one_column_per_grade(_lines(spark, data_dir), "cells"))
+    return as_csv_folder(_lines(spark, data_dir).toDF("line_no", "student_id", "name", "grade"), write_wide_csv)
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +46,14 @@ def roster_skipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_export_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the roster as CSV with one column per grade, and read back what the files hold."""
-    cells = read_csv(spark, roster.export_roster(_students(spark, data_dir), Store.scratch(spark)))
-    grade_columns = cells.columns[2:]
-    return cells.selectExpr(
-        "bigint(student_id) AS student_id",
-        "coalesce(name, '') AS student_name",
-        f"{len(grade_columns)} AS grade_columns",
-        f"CAST(array({', '.join(grade_columns)}) AS array<double>) AS grade_cells",
+    headings, rows = read_wide_csv(spark, roster.export_roster(_students(spark, data_dir), Store.scratch(spark)))
+    width = len(headings) - 2
+    padded = f"concat(cells, array_repeat(string(NULL), {len(headings)}))"
+    return rows.selectExpr(
+        "bigint(cells[0]) AS student_id",
+        "coalesce(get(cells, 1), '') AS student_name",
+        f"{width} AS grade_columns",
+        f"CAST(slice({padded}, 3, {width}) AS array<double>) AS grade_cells",
     )
 
 
@@ -70,6 +72,11 @@ def student_grades_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.append_grades(_students(spark, data_dir), _changes(spark, data_dir), Store.scratch(spark))
 
 
+def student_grade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reported grade on a row of its own: appended at its place in the student's list, or refused and why."""
+    return ledger.record_grades(Store.scratch(spark), _changes(spark, data_dir))
+
+
 def student_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's roster line as JSON, and what reading that JSON gives back."""
     return roster.from_json_records(roster.to_json_records(roster.first_lines(_lines(spark, data_dir))))
@@ -107,6 +114,13 @@ def registry_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.stored_records(store)
 
 
+def registry_record_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student, course and enrollment that the feed mentions, fetched from the stored tables or not found."""
+    store, changes = Store.scratch(spark), _changes(spark, data_dir)
+    registry.apply_changes(store, changes)
+    return registry.find_records(store, registry.mentioned_records(changes))
+
+
 def registry_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every change, whether it was applied, missed its record or was refused."""
     history = registry.record_changes(_changes(spark, data_dir)).select(*REQUEST, "flaw").distinct()

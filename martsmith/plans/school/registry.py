@@ -75,7 +75,8 @@ def apply_changes(store: Store, changes: DataFrame) -> None:
     """Apply a batch of the feed to the three stored tables, and keep the rejected changes with their reason.
 
     Batches may come in any order and any number of times, because ``seq`` decides: the batch joins a
-    stored log, and the records that it mentions are worked out again from their logged history.
+    stored log, and the records that it mentions are worked out again from their logged history. Every writer
+    of the three tables keeps that log, and a record that it has no insert for is never touched.
     """
     batch = record_changes(changes)
     has_earlier_changes = store.exists(CHANGE_LOG)
@@ -85,7 +86,10 @@ def apply_changes(store: Store, changes: DataFrame) -> None:
         history = materialize(lookup(store.read(CHANGE_LOG), mentioned, RECORD_KEY, "left_semi"))
 
     def update_tables() -> None:
-        records = materialize(final_records(history, RECORD_KEY, FIELDS))
+        records = final_records(history, RECORD_KEY, FIELDS)
+        if any(store.exists(entity.table) for entity in ENTITIES):
+            records = records.join(history.where("op = 'insert' AND flaw IS NULL"), list(RECORD_KEY), "left_semi")
+        records = materialize(records)
         upserts = (partial(store.upsert, entity.table, _of(records, entity), "NOT is_present") for entity in ENTITIES)
         run_together(store.spark, *upserts)
 
@@ -96,17 +100,28 @@ def apply_changes(store: Store, changes: DataFrame) -> None:
 
 
 def replay_with_constraints(store: Store, changes: DataFrame, max_rows_per_key: int | None = None) -> DataFrame:
-    """Rebuild the three tables from the whole feed as a database with constraints would; return the outcomes.
+    """Rebuild the tables from the logged and the given changes as a database with constraints would.
 
     E-mail addresses must be well-formed and unique among present students, an enrollment needs its
-    student and its course, and neither of those can be deleted while an enrollment names them.
+    student and its course, and neither of those can be deleted while an enrollment names them. The refusals
+    are logged, so later batches build on this state. Returns the outcome of every change.
     """
-    addressed = record_changes(changes).dropDuplicates(["seq"]).withColumn("email", normalized_email("email"))
-    flaw = F.expr(f"coalesce(flaw, CASE WHEN {_SENDS_EMAIL} AND email IS NULL THEN 'bad_email' END)")
-    decided = enforce(addressed.withColumn("flaw", flaw), RECORD_KEY, CONSTRAINTS, max_rows_per_key)
-    records = materialize(surviving_records(decided))
-    run_together(store.spark, *(partial(store.replace, entity.table, _of(records, entity)) for entity in ENTITIES))
-    return outcomes(decided, max_rows_per_key)
+    logged = store.read(CHANGE_LOG).withColumn("flaw", F.expr("if(flaw = 'missing_field', flaw, NULL)"))
+    feed = logged.union(CHANGE_LOG.conform(store.absent(CHANGE_LOG, record_changes(changes).dropDuplicates(["seq"]))))
+    address = normalized_email("email")
+    flaw = F.coalesce("flaw", F.when(F.expr(_SENDS_EMAIL) & address.isNull(), "bad_email"))
+    addressed = feed.withColumns({"flaw": flaw, "email": F.coalesce(address, "email")})
+    with store.edition() as draft:
+        decided = draft.replace(CHANGE_LOG, enforce(addressed, RECORD_KEY, CONSTRAINTS, max_rows_per_key))
+        records, results = run_together(
+            store.spark,
+            lambda: materialize(surviving_records(decided)),
+            lambda: materialize(outcomes(decided, max_rows_per_key)),
+        )
+        tables = {entity.table: _of(records, entity) for entity in ENTITIES}
+        tables[REJECTED_CHANGES] = results.where("outcome != 'applied'")
+        run_together(store.spark, *(partial(draft.replace, table, rows) for table, rows in tables.items()))
+    return results
 
 
 def surviving_records(history: DataFrame) -> DataFrame:
@@ -127,6 +142,19 @@ def stored_records(store: Store) -> DataFrame:
     )
 
 
+def find_records(store: Store, wanted: DataFrame) -> DataFrame:
+    """Look up each distinct ``entity`` and ``record_id``: whether it is ``found``, and its stored fields."""
+    requests = wanted.select(*RECORD_KEY).where(F.col("entity").isin([entity.name for entity in ENTITIES])).dropna()
+    answers = requests.distinct().join(stored_records(store).withColumn("found", F.lit(True)), list(RECORD_KEY), "left")
+    return answers.select(*RECORD_KEY, F.isnotnull("found").alias("found"), *FIELDS)
+
+
+def mentioned_records(changes: DataFrame) -> DataFrame:
+    """The ``entity`` and ``record_id`` that each change is about, and those that an enrollment refers to."""
+    referred = "stack(2, 'student', student_id, 'course', course_id)"
+    return changes.select(*RECORD_KEY).union(_of(changes, ENROLLMENT).selectExpr(referred))
+
+
 def enrollment_details(records: DataFrame) -> DataFrame:
     """Every enrollment with its student and its course, and whether each was found."""
     details = _of(records, ENROLLMENT).selectExpr("record_id AS enrollment_id", *ENROLLMENT.fields)

@@ -1,21 +1,24 @@
 import pyarrow.parquet as pq
 import pytest
 
+from martsmith.operators import claims
 from martsmith.plans.school import batch_insert, queries, registry
-from martsmith.plans.school.schema import CHANGES, STUDENT
+from martsmith.plans.school.schema import CHANGES, COURSE, STUDENT
 from tests.plain_registry import random_feed, replay
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_table
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, write_table
 
 BATCH_INSERTS = [queries.student_batch_insert, queries.course_batch_insert, queries.enrollment_batch_insert]
 
 
 @pytest.mark.parametrize(
-    "query", [
+    "query",
+    [
         *BATCH_INSERTS,
+        queries.registry_record_lookup,
         queries.registry_apply_changes,
         queries.registry_change_outcomes,
         queries.enrollment_details,
-    ]
+    ],
 )
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), query.__name__, data_dir)
@@ -73,3 +76,51 @@ def test_a_second_batch_continues_the_ids_and_respects_stored_addresses(spark, s
     assert second == [(5, "duplicate_email", None), (6, "inserted", 2)]
     assert rows_of(store.read(STUDENT.table)) == [(1, "Ana", "a@x.example", True, 2), (2, "Ed", "A@x.example", True, 6)]
     assert rows_of(store.read(batch_insert.REFUSED_INSERTS), "seq") == [(1,), (3,), (4,), (5,)]
+
+
+def student(seq, op, record_id=None, **fields):
+    """A request about a student. Names and addresses are made up for the tests."""
+    return {"seq": seq, "entity": "student", "op": op, "record_id": record_id, "set_fields": list(fields), **fields}
+
+
+def test_all_entry_points_share_one_history_and_can_be_retried(spark, store):
+    def send(entry_point, *requests):
+        entry_point(store, CHANGES.of(spark, requests))
+        return rows_of(store.read(STUDENT.table), "record_id", "student_name")
+
+    ana, bo, cy = ({"student_name": name, "email": f"{name}@x.example"} for name in ("Ana", "Bo", "Cy"))
+    batch = student(1, "insert", **ana), student(2, "insert", **bo)
+    assert send(batch_insert.insert_students, *batch) == [(1, "Ana"), (2, "Bo")]
+    assert send(
+        registry.apply_changes, student(3, "patch", 1, student_name="Ann"), student(4, "delete", 2)
+    ) == [(1, "Ann")]
+    assert send(registry.replay_with_constraints, student(5, "insert", 9, **ana)) == [(1, "Ann")]
+    renames = (student(seq, "patch", record_id, student_name="Anna") for seq, record_id in ((6, 1), (7, 9)))
+    assert send(registry.apply_changes, *renames) == [(1, "Anna")]
+    assert send(batch_insert.insert_students, *batch, student(8, "insert", **cy)) == [(1, "Anna"), (3, "Cy")]
+    assert rows_of(
+        store.read(registry.REJECTED_CHANGES), "seq", "outcome"
+    ) == [(5, "duplicate_email"), (7, "not_found")]
+    assert rows_of(store.read(batch_insert.REFUSED_INSERTS)) == []
+
+
+def test_a_rejected_change_deletes_nothing_and_lookups_tell_entities_apart(spark, store):
+    store.append(STUDENT.table, STUDENT.table.of(spark, [{"record_id": 1, "student_name": "Ana"}]))
+    store.append(COURSE.table, COURSE.table.of(spark, [{"record_id": 2}]))
+    registry.apply_changes(store, CHANGES.of(spark, [student(1, "patch", 1, student_name="Ann")]))
+    asked = [("student", 1), ("student", 1), ("student", 2), ("course", 2), ("course", None), ("teacher", 1)]
+    answers = registry.find_records(store, frame(spark, "entity string, record_id bigint", asked))
+    assert [row[:4] for row in rows_of(answers)] == [
+        ("course", 2, True, None), ("student", 1, True, "Ana"), ("student", 2, False, None)
+    ]
+
+
+def test_later_passes_decide_only_the_changes_along_a_chain(spark, store, monkeypatch):
+    feed = [student(n, "insert", n, student_name="S", email=f"{n}@x.example") for n in range(2000)]
+    feed += [student(2000 + n, "patch", n, email=f"{n - 1}@x.example") for n in range(1, 6)]
+    sizes, decide = [], claims._verdicts
+    monkeypatch.setattr(claims, "_verdicts", lambda rows, *rest: sizes.append(rows.count()) or decide(rows, *rest))
+    changes = CHANGES.of(spark, feed)
+    expected, _ = replay([row.asDict() for row in changes.collect()], constraints=True)
+    assert rows_of(registry.replay_with_constraints(store, changes)) == expected
+    assert sizes[0] == len(feed) and len(sizes) == 6 and max(sizes[1:]) <= 10

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from martsmith.plans.school import analytics, queries, roster
+from martsmith.plans.school import analytics, ledger, queries, roster
 from martsmith.plans.school.schema import CHANGES
 from tests.support import assert_matches_sql, frame, rows_of
 
@@ -20,6 +20,7 @@ LINES = "line_no bigint, student_id bigint, student_name string, cells array<str
         queries.student_ranking,
         queries.student_search,
         queries.student_grades_append,
+        queries.student_grade_ledger,
     ],
 )
 def test_query_matches_its_sql(spark, data_dir, query):
@@ -84,3 +85,40 @@ def test_grades_are_appended_in_order_and_once(spark, store):
     appended = analytics.append_grades(students, CHANGES.of(spark, changes), store)
     assert rows_of(appended) == [(1, [50.0, 60.0, 70.0, 70.0], 3, 2, 62.5), (2, [], 0, 0, 0.0)]
     assert rows_of(store.read(analytics.REFUSED_GRADES)) == [(20, 1, 1, "101"), (30, 2, 1, None)]
+
+
+def grade_feed(spark, requests):
+    columns = ("seq", "op", "record_id", "grades")
+    return CHANGES.of(spark, [{"entity": "student", **dict(zip(columns, request))} for request in requests])
+
+
+def test_the_ledger_accounts_for_every_cell_and_follows_late_reports(spark, store):
+    early = [(10, "insert", 1, ["50", "x"]), (11, "insert", 1, ["1"]), *[(30, "add_grades", 1, [None, " 70"])] * 2]
+    early += [(31, "add_grades", 2, ["80"]), (32, "add_grades", None, ["x"]), (33, "add_grades", 1, [])]
+    assert rows_of(ledger.record_grades(store, grade_feed(spark, early))) == [
+        (10, 1, 1, "50", "appended", 50.0, 1),
+        (10, 2, 1, "x", "invalid_grade", None, None),
+        (30, 1, 1, None, "invalid_grade", None, None),
+        (30, 2, 1, " 70", "appended", 70.0, 2),
+        (31, 1, 2, "80", "unknown_student", None, None),
+        (32, 1, None, "x", "unknown_student", None, None),
+    ]
+    ledger.record_grades(store, grade_feed(spark, [*early, (20, "add_grades", 1, ["60"]), (21, "insert", 2, None)]))
+    assert rows_of(store.read(ledger.STUDENT_GRADES), "seq", "grade_no") == [(10, 1), (20, 2), (30, 3), (31, 1)]
+    assert rows_of(store.read(ledger.GRADE_REFUSALS), "seq") == [(10,), (30,), (32,)]
+
+
+def test_a_hot_students_grades_are_numbered_in_slices(spark):
+    feed = grade_feed(
+        spark, [(0, "insert", 1, None), *((seq, "add_grades", 1, ["1", "x", "2"]) for seq in range(1, 500))]
+    )
+    numbered = ledger.ledger_entries(feed, max_rows_per_key=40).where("outcome = 'appended'")
+    assert [row[2] for row in rows_of(numbered, "seq", "cell_no", "grade_no")] == list(range(1, 999))
+
+
+def test_a_roster_may_have_any_number_of_grade_columns(spark, store, tmp_path):
+    header = ",".join(f"grade{place}" for place in range(1, 20_501))
+    (tmp_path / "roster.csv").write_text(f"student_id,name,{header}\n1,Ana{',50' * 20_500}\n2,Bo,60\n")
+    exported = roster.export_roster(roster.load_roster(str(tmp_path / "roster.csv"), store), store)
+    students = roster.students(roster.read_lines(spark, exported))
+    assert rows_of(students.selectExpr("student_id", "size(grades)", "average")) == [(1, 20_500, 50.0), (2, 1, 60.0)]
