@@ -1,9 +1,13 @@
 """Keeping source rows that a load can't take, so that they can be looked into and sent again."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from martsmith.functions.numbers import amount, finite
 from martsmith.operators.joins import union_all
 from martsmith.sources.store import Store
 from martsmith.sources.table import Table
@@ -16,13 +20,23 @@ QUARANTINE = Table(
 
 
 def incomplete_rows(table: Table, rows: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The rows that lack a required value, each with its key, what it lacks, and its content as JSON."""
-    lacking = ", ".join(f"nvl2({name}, NULL, '{name}')" for name in required)
-    return rows.where(" OR ".join(f"{name} IS NULL" for name in required)).selectExpr(
-        f"'{table.name}' AS source_table",
-        f"concat_ws('/', {', '.join(table.key)}) AS key_value",
-        f"concat('missing ', concat_ws(', ', {lacking})) AS reason",
-        "to_json(struct(*)) AS record",
+    """The raw rows that lack a usable required value, each with its key, the reason, and its content as JSON.
+
+    A required floating-point column is an amount: missing unless finite, and out of range if money can't hold it.
+    """
+
+    def listed(problem: str, columns: Mapping[str, Column]) -> Column:
+        names = F.concat_ws(", ", *(F.when(has_it, name) for name, has_it in columns.items()))
+        return F.concat(F.lit(f"{problem} "), F.nullif(names, F.lit("")))
+
+    amounts = [name for name in required if table.columns[name] == "double"]
+    missing = {name: F.isnull(finite(name) if name in amounts else name) for name in required}
+    too_large = {name: ~missing[name] & amount(name).isNull() for name in amounts}
+    return rows.where(reduce(or_, [*missing.values(), *too_large.values()])).select(
+        F.lit(table.name).alias("source_table"),
+        F.concat_ws("/", *table.key).alias("key_value"),
+        F.concat_ws("; ", listed("missing", missing), listed("out of range", too_large)).alias("reason"),
+        F.to_json(F.struct("*")).alias("record"),
     )
 
 

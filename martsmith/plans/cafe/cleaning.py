@@ -63,7 +63,8 @@ def typed(raw: DataFrame) -> DataFrame:
 def clean(raw: DataFrame, menu: Mapping[str, float] = MENU) -> DataFrame:
     """Repair what the menu and arithmetic can, drop rows that stay incomplete, and add the season.
 
-    A missing item is recovered only from a price that no other item has. Further columns pass through.
+    A missing item is recovered only from a price that no other item has. Further columns pass through. A
+    quantity too large for an integer keeps its row and becomes null, which the cleaning report shows.
     """
     prices = list(menu.values())
     item_at_price = {price: item for item, price in menu.items() if prices.count(price) == 1}
@@ -75,12 +76,12 @@ def clean(raw: DataFrame, menu: Mapping[str, float] = MENU) -> DataFrame:
     rows = typed(raw)
     for name, repair in repairs:
         rows = rows.withColumn(name, F.coalesce(name, repair))
-    rows = rows.fillna("Unknown", ["payment_method", "sale_location"]).withColumns(
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in ("transaction_date", "item", *_ARITHMETIC))
+    # A plain filter would be pushed below the repairs, each of which would then be evaluated many times.
+    kept = rows.selectExpr("*", f"explode(if({complete}, array(true), NULL)) AS _complete").drop("_complete")
+    return kept.fillna("Unknown", ["payment_method", "sale_location"]).withColumns(
         {
             "quantity": F.expr("try_cast(quantity AS bigint)"),
             "season": F.get(F.lit(list(SEASONS)), F.expr("int(month(transaction_date) % 12 div 3)")),
         }
     )
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in ("transaction_date", "item", *_ARITHMETIC))
-    # A plain filter would be pushed below the repairs, each of which would then be evaluated many times.
-    return rows.selectExpr("*", f"explode(if({complete}, array(true), NULL)) AS _complete").drop("_complete")

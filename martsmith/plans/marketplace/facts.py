@@ -142,7 +142,7 @@ def leads(source: Source, orders: DataFrame | None = None) -> DataFrame:
 
 
 def incomplete_items(items: DataFrame) -> DataFrame:
-    """The typed items that lack price or freight, as quarantine rows."""
+    """The raw items that lack price or freight, as quarantine rows."""
     return incomplete_rows(ORDER_ITEMS, items, ITEM_AMOUNTS)
 
 
@@ -214,7 +214,7 @@ FACT_LOADS: dict[Table, FactLoad] = {
         sales_keys,
         (schema.DIM_DATE, schema.DIM_LOCATION, schema.DIM_CUSTOMER, schema.DIM_SELLER, schema.DIM_PRODUCT),
         follows_purchase_time=True,
-        rejects=lambda source: incomplete_items(source.items()),
+        rejects=lambda source: incomplete_items(source.raw(ORDER_ITEMS)),
     ),
     schema.FACT_FULFILLMENT: FactLoad(
         fulfillment,
@@ -227,7 +227,7 @@ FACT_LOADS: dict[Table, FactLoad] = {
         payment_keys,
         (schema.DIM_PAYMENT_TYPE, schema.DIM_CUSTOMER),
         follows_purchase_time=True,
-        rejects=lambda source: incomplete_rows(PAYMENTS, source.payments(), PAYMENT_AMOUNTS),
+        rejects=lambda source: incomplete_rows(PAYMENTS, source.raw(PAYMENTS), PAYMENT_AMOUNTS),
     ),
     schema.FACT_REVIEWS: FactLoad(
         reviews,
@@ -245,9 +245,14 @@ FACT_LOADS: dict[Table, FactLoad] = {
 }
 
 
+def with_dimension_keys(store: Store, fact: Table, rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The second step, for ``rows`` out of a ``batch``. Only the members that the batch can need are shuffled."""
+    keyed = FACT_LOADS[fact].with_keys(rows, partial(_members_for, batch, store))
+    return keyed.withColumn("source_year", F.year("source_time"))
+
+
 def append_fact(store: Store, fact: Table, rows: DataFrame) -> tuple[int, datetime | None]:
     """Store the first step's rows whose key is new, with dimension keys; return their number and latest time."""
-    keyed = FACT_LOADS[fact].with_keys(store.absent(fact, rows), partial(_members_for, rows, store))
-    keyed = keyed.withColumn("source_year", F.year("source_time"))
+    keyed = with_dimension_keys(store, fact, store.absent(fact, rows), rows)
     _, [inserted, latest] = write_measuring(partial(store.append, fact), keyed, "count(*)", "max(source_time)")
     return inserted, latest

@@ -37,7 +37,13 @@ def revenue_by_lead_origin(marts: Marts) -> DataFrame:
 
 
 def sales_cycle_by_segment(marts: Marts) -> DataFrame:
-    """Per business segment of closed leads, the mean days to close and the mean declared revenue."""
+    """Per business segment of closed leads, the mean days to close and the mean declared revenue.
+
+    Every declared value counts. A mean too large for money is null.
+    """
+    exact = "try_cast(declared_monthly_revenue AS decimal(32,12))"
+    all_fit = F.expr(f"count({exact}) = count(declared_monthly_revenue)")
+    mean = F.when(all_fit, cents(f"avg({exact})")).otherwise(cents("avg(declared_monthly_revenue)"))
     return (
         marts.leads()
         .where("is_closed AND business_segment IS NOT NULL")
@@ -45,6 +51,6 @@ def sales_cycle_by_segment(marts: Marts) -> DataFrame:
         .agg(
             F.expr("count(*) AS closed_leads"),
             rounded_mean("days_to_close", 1).cast("double").alias("avg_days_to_close"),
-            cents("avg(try_cast(declared_monthly_revenue AS decimal(32,12)))").alias("avg_declared_monthly_revenue"),
+            mean.alias("avg_declared_monthly_revenue"),
         )
     )

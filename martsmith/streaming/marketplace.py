@@ -36,11 +36,10 @@ def stream_sales(inbox: Inbox, store: Store, seller_zips: DataFrame, orders: Dat
     """Append arriving order items to the sales fact, each key once. The dimensions must be loaded."""
 
     def load(batch: DataFrame) -> None:
-        items = typed_items(batch)
         run_together(
             store.spark,
-            lambda: facts.append_fact(store, FACT_SALES, _sales(items, seller_zips, orders)),
-            partial(quarantine, store, [facts.incomplete_items(items)]),
+            lambda: facts.append_fact(store, FACT_SALES, _sales(typed_items(batch), seller_zips, orders)),
+            partial(quarantine, store, [facts.incomplete_items(batch)]),
         )
 
     return inbox.apply_batches(ORDER_ITEMS, store, FACT_SALES.name, load)

@@ -33,6 +33,7 @@ REPAIRS = {
     ("Soup", "4", "1,5", "10"): ("Soup", 4, 2.5, 10.0),
     ("Tea", "-2.5", "2", None): ("Tea", -2, 2.0, -5.0),
     ("Tea", "1", "1.5", "99"): ("Tea", 1, 1.5, 99.0),
+    ("Tea", "1e19", "2", None): ("Tea", None, 2.0, 2e19),
     (None, "1", "3", "3"): None,
     (None, "2", None, "4"): None,
     ("coffee", "1", "NaN", None): None,
