@@ -4,13 +4,10 @@ Both operators double the distance that they cover with every pass, so a chain o
 log2(n) passes of joins. Every pass is stored, which keeps plans short and survives lost executors.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.joins import lookup, union_all
-from martsmith.session import run_together
 from martsmith.sources.folders import materialize, materialize_measuring
 
 
@@ -26,13 +23,11 @@ def follow_links(starts: DataFrame, links: DataFrame, max_nodes: int = 0) -> Dat
         # Here ``walks`` holds the first ``span`` nodes of each walk, and a jump leads ``span`` links ahead.
         further = lookup(walks, jumps, "node", "inner").selectExpr("start", "next", f"step + {span}")
         longer = walks.union(further).groupBy("start", "node").agg(F.expr("min(step) AS step"))
-        two_jumps = lookup(jumps.toDF("node", "via"), jumps.toDF("via", "next"), "via", "inner").drop("via")
-        (walks, [last_step]), jumps = run_together(
-            starts.sparkSession, partial(materialize_measuring, longer, "max(step)"), partial(materialize, two_jumps)
-        )
+        walks, [last_step] = materialize_measuring(longer, "max(step)")
         span *= 2
         if last_step != span - 1 or 0 < max_nodes <= span:
             return walks.where(F.col("step") < max_nodes) if max_nodes else walks
+        jumps = materialize(lookup(jumps.toDF("node", "via"), jumps.toDF("via", "next"), "via", "inner").drop("via"))
 
 
 def paths_from_root(nodes: DataFrame) -> DataFrame:

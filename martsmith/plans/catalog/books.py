@@ -28,6 +28,7 @@ BOOKS = Table(
     },
     key=("product_url",),
 )
+REQUESTS = Table("catalog_requests", {"request_id": "bigint", "book_id": "string"}, key=("request_id",))
 
 # The class names by which a card shows its stars.
 RATINGS = {"One": 1, "Two": 2, "Three": 3, "Four": 4, "Five": 5}
@@ -109,8 +110,9 @@ def list_page(books: DataFrame, request: PageRequest) -> DataFrame:
 
 
 def find_books(books: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Look up a batch of ``book_id`` values; ``found`` is false for the unknown ones."""
-    return fetch_by_key(wanted, books, "book_id")
+    """Look up a batch of ``book_id`` values, exactly as they are written; ``found`` is false for the unknown ones."""
+    details = (name for name in BOOKS.columns if name != "book_id")
+    return fetch_by_key(wanted, books, "book_id").select(*wanted.columns, "found", *details)
 
 
 def count_by(books: DataFrame, column: str) -> DataFrame:

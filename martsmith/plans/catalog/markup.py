@@ -4,6 +4,7 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from html import unescape
+from html.entities import html5
 
 # Where a shop page keeps things, as CSS descendant selectors of tags and classes.
 CATEGORY_LINK = "div.side_categories ul li ul li a"
@@ -17,6 +18,13 @@ CARD_AVAILABILITY = "p.instock.availability"
 
 # The HTML elements that have no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# The start tags that end an open paragraph, and the elements that shield a paragraph or list item from that.
+_BLOCKS = frozenset(
+    """address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer form
+    h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul""".split()
+)
+_SCOPES = frozenset("button caption object table td template th".split())
+_SHIELDS = {"p": _SCOPES, "li": _SCOPES | _BLOCKS - {"address", "div", "li", "p"}}
 
 # Scheme, authority, path, query and fragment of a URL, each with its delimiter (RFC 3986, appendix B).
 _URL_PARTS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
@@ -42,7 +50,7 @@ class Page:
     """A page's elements, each known by the place of its start tag among the page's tokens.
 
     An end tag closes the innermost open element of its name and all inside it; a stray one closes
-    nothing. The methods take ``None`` for an element that is missing.
+    nothing. Those of ``p`` and ``li`` may be left out. The methods take ``None`` for a missing element.
     """
 
     def __init__(self, html: str):
@@ -50,23 +58,28 @@ class Page:
         self._starts: dict[str, list[int]] = defaultdict(list)
         self._ends: dict[int, int] = {}
         self._attributes: dict[str, dict[str, str]] = {}
-        open_elements: list[tuple[str, int]] = []
-        open_counts: dict[str, int] = defaultdict(int)
+        open_tags: list[str] = []
+        open_places: dict[str, list[int]] = defaultdict(list)
+
+        def close(tag: str, place: int, shields: frozenset[str] = frozenset()) -> None:
+            if open_places[tag] and not any(open_places[name][-1:] > open_places[tag][-1:] for name in shields):
+                closed = None
+                while closed != tag:
+                    closed = open_tags.pop()
+                    self._ends[open_places[closed].pop()] = place
+
         for place, (_, _, slash, tag, _) in enumerate(self._tokens):
             tag = tag.lower()
             if slash:
-                closed = None
-                while open_counts[tag] and closed != tag:
-                    closed, element = open_elements.pop()
-                    open_counts[closed] -= 1
-                    self._ends[element] = place
-            elif tag in _VOID_TAGS:
-                self._starts[tag].append(place)
-                self._ends[place] = place
+                close(tag, place)
             elif tag:
+                for ended in ("li", "p") if tag == "li" else ("p",) if tag in _BLOCKS else ():
+                    close(ended, place, _SHIELDS[ended])
                 self._starts[tag].append(place)
-                open_elements.append((tag, place))
-                open_counts[tag] += 1
+                open_tags.append(tag)
+                open_places[tag].append(place)
+                if tag in _VOID_TAGS:
+                    close(tag, place)
 
     def select(self, selector: str, within: int = _WHOLE_PAGE) -> list[int]:
         """The matching elements in page order."""
@@ -90,7 +103,7 @@ class Page:
         written = "" if element is None else self._tokens[element][-1]
         if written not in self._attributes:
             pairs = reversed(_ATTRIBUTE.findall(written))
-            self._attributes[written] = {key.lower(): unescape("".join(value)) for key, *value in pairs}
+            self._attributes[written] = {key.lower(): _decode("".join(value)) for key, *value in pairs}
         return self._attributes[written].get(name, "")
 
     def text(self, element: int | None, separator: str = "") -> str:
@@ -102,6 +115,12 @@ class Page:
         return self._ends.get(element, len(self._tokens))
 
 
+def _decode(attribute: str) -> str:
+    """In an attribute, a name without a semicolon is a reference only if it is whole and no '=' follows."""
+    references = r"&(#\w+;?|[A-Za-z0-9]++(?:;|(?!=)))"
+    return re.sub(references, lambda m: unescape(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], attribute)
+
+
 def resolve_url(base: str, link: str) -> str:
     """The absolute form of a link on the page at ``base``, by RFC 3986, section 5.2."""
     base_scheme, base_authority, base_path, base_query, _ = _URL_PARTS.match(base).groups("")

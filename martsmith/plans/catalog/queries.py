@@ -74,6 +74,12 @@ def catalog_books_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(books.BOOKS)
 
 
+def catalog_book_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request for a book by its id, answered once from the stored books, or marked as not found."""
+    requests = Landing(spark, data_dir).read(books.REQUESTS).distinct()
+    return books.find_books(catalog_books_upsert(spark, data_dir), requests)
+
+
 def catalog_list_page(
     spark: SparkSession, data_dir: str, requests: Sequence[PageRequest] = LISTING_REQUESTS
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martsmith.plans.catalog.books import BOOKS, crawl_books, validate_cards
 from martsmith.plans.catalog.crawl import CARD_FIELDS, index_pages, visited_cards
 from martsmith.session import run_together
-from martsmith.sources.folders import materialize
+from martsmith.sources.folders import materialize, materialize_measuring
 from martsmith.sources.store import Store
 from martsmith.sources.table import Table
 
@@ -49,14 +49,20 @@ def scrape(captures: DataFrame, store: Store, max_pages: int = 0) -> DataFrame:
     """Merge each crawl in the captures into the store, oldest first, and return one row of counts per crawl.
 
     New books are added and known ones overwritten; none is deleted. Repeating the last crawl leaves the
-    books as they are. ``max_pages`` caps the pages per category, and 0 means no cap.
+    books as they are. Books and counts are published together, so the total is carried forward and never
+    counted anew. ``max_pages`` caps the pages per category, and 0 means no cap.
     """
     cards = checked_cards(captures, max_pages)
     crawls, _ = run_together(
         store.spark, partial(_cards_met, captures, cards), partial(keep_invalid_cards, store, cards)
     )
-    runs = [crawl | _merge_crawl(store, cards, crawl["crawl_date"]) for crawl in crawls]
-    return store.append(SCRAPE_RUNS, SCRAPE_RUNS.of(store.spark, runs))
+    total = store.read(SCRAPE_RUNS).selectExpr("max(total_books)").first()[0] if store.exists(SCRAPE_RUNS) else None
+    with store.edition() as draft:
+        for crawl in crawls:
+            sent, known = _merge_crawl(draft, cards, crawl["crawl_date"])
+            total = (total or 0) + sent - known
+            crawl |= {"cleaned": sent, "stored": sent, "inserted": sent - known, "updated": known, "total_books": total}
+        return draft.append(SCRAPE_RUNS, SCRAPE_RUNS.of(store.spark, crawls))
 
 
 def _cards_met(captures: DataFrame, cards: DataFrame) -> list[dict]:
@@ -67,20 +73,9 @@ def _cards_met(captures: DataFrame, cards: DataFrame) -> list[dict]:
     return [row.asDict() for row in sorted(rows)]
 
 
-def _merge_crawl(store: Store, cards: DataFrame, crawl_date: date) -> dict:
-    books = crawl_books(cards.where(f"crawl_date = DATE '{crawl_date}'"))
-    sightings = (
-        books.selectExpr("product_url", "true AS sent")
-        .union(store.read(BOOKS).selectExpr("product_url", "false"))
-        .groupBy("product_url")
-        .agg(F.expr("any(sent) AS sent"), F.expr("any(NOT sent) AS known"))
-    )
-    counts = sightings.selectExpr(
-        "count_if(sent) AS cleaned",
-        "count_if(sent) AS stored",
-        "count_if(NOT known) AS inserted",
-        "count_if(sent AND known) AS updated",
-        "count(*) AS total_books",
-    )
-    counted, _ = run_together(store.spark, counts.first, partial(store.upsert, BOOKS, books))
-    return counted.asDict()
+def _merge_crawl(store: Store, cards: DataFrame, crawl_date: date) -> tuple[int, int]:
+    """Upsert a crawl's books; return how many there are, and how many of them were known."""
+    books, [sent] = materialize_measuring(crawl_books(cards.where(f"crawl_date = DATE '{crawl_date}'")), "count(*)")
+    seen_again = store.read(BOOKS).join(books, "product_url", "left_semi")
+    known, _ = run_together(store.spark, seen_again.count, partial(store.upsert, BOOKS, books))
+    return sent, known

@@ -63,6 +63,14 @@ def test_query_matches_a_plain_crawl(spark, data_dir, expected, query):
     assert_same_rows(query(spark, data_dir).collect(), expected[query])
 
 
+def test_every_request_is_answered_once_from_the_stored_books(spark, data_dir, expected):
+    stored = {book_id: (url, *rest) for url, book_id, *rest in expected[queries.catalog_books_upsert]}
+    table = pq.read_table(f"{data_dir}/catalog_requests.parquet")
+    requests = set(zip(table["request_id"].to_pylist(), table["book_id"].to_pylist()))
+    answers = [(number, wanted, wanted in stored, *stored.get(wanted, [None] * 8)) for number, wanted in requests]
+    assert_same_rows(queries.catalog_book_lookup(spark, data_dir).collect(), answers)
+
+
 def test_invalid_cards_are_those_a_plain_crawl_refuses(spark, data_dir, crawler):
     refused = Counter()
     for card in queries.catalog_invalid_cards(spark, data_dir).collect():
@@ -118,6 +126,22 @@ def test_cards_are_read_from_untidy_markup():
     ]
 
 
+def test_omitted_end_tags_are_implied_as_in_a_browser():
+    page = """<div class="side_categories"><ul><li><a href=all>All</a><ul><li><a href=a>A<li><p><a href=b>B</a></ul>
+        <li><a href=top>Top level</a></ul></div><ul><li class="next">none<li><a href=previous>back</a></ul>
+        <article class="product_pod"><h3><a>T</a></h3>
+        <p class="price_color">£5<button><p>0</button><p class="instock availability">3 In stock<div>more</div>"""
+    read = markup.read_page("http://shop.example/", page)
+    assert [link["category"] for link in read["links"]] == ["A", "B"] and read["next_url"] is None
+    assert [(card["price_text"], card["availability"]) for card in read["cards"]] == [("£50", "3 In stock")]
+
+
+def test_query_strings_are_not_mistaken_for_entities():
+    page = '<li class="next"><a href="?sort=a&currency=EUR&reg=uk&amp;x=&#38;&pound;&copy&notit;">'
+    onward = markup.read_page("http://shop.example/", page)["next_url"]
+    assert onward == "http://shop.example/?sort=a&currency=EUR&reg=uk&x=&£©&notit;"
+
+
 def card(product, title="Title", price="£1,051.77", stars="Two"):
     return (
         f'<article class="product_pod"><h3><a href="{product}" title="{title}"></a></h3>'
