@@ -10,7 +10,7 @@ from martsmith.operators.chains import paths_from_root
 from martsmith.operators.dimensions import calendar_days
 from martsmith.operators.joins import lookup
 from martsmith.plans.shop import schema
-from martsmith.plans.shop.source import BRANDS, CATEGORIES, CURRENCIES, PRODUCTS, USERS, ShopSource
+from martsmith.plans.shop.source import BRANDS, CATEGORIES, PRODUCTS, USERS, ShopSource
 
 WEEKEND = ("Friday", "Saturday")
 
@@ -36,7 +36,7 @@ def dates(spark: SparkSession, holidays: Collection[date] = FIXED_HOLIDAYS) -> D
 
 def customers(source: ShopSource) -> DataFrame:
     """Each user with the code of their preferred currency."""
-    currencies = source.read(CURRENCIES).selectExpr(
+    currencies = source.currencies.selectExpr(
         "currency_id AS preferred_currency_id", "currency_code AS preferred_currency_code"
     )
     return lookup(source.read(USERS), currencies, "preferred_currency_id")

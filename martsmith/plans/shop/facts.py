@@ -9,7 +9,7 @@ from martsmith.functions.numbers import cents
 from martsmith.functions.times import date_key
 from martsmith.operators.dedupe import first_per_key
 from martsmith.operators.joins import lookup
-from martsmith.plans.shop.source import CURRENCIES, ORDER_ITEMS, ORDERS, PAYMENTS, ShopSource
+from martsmith.plans.shop.source import ORDER_ITEMS, ORDERS, PAYMENTS, ShopSource
 
 _LOCAL_AMOUNTS = {
     "sales_amount": "quantity * unit_sale_price_local",
@@ -30,7 +30,7 @@ def _quotient(dividend: str, divisor: str) -> Column:
 def rated_orders(source: ShopSource) -> DataFrame:
     """Each order with its date key and its currency's rate, in local units per base unit."""
     orders = source.read(ORDERS).withColumnRenamed("status", "order_status")
-    rates = source.read(CURRENCIES).select("currency_id", "exchange_rate_to_base")
+    rates = source.currencies.select("currency_id", "exchange_rate_to_base")
     return lookup(orders, rates, "currency_id").withColumn("date_key", date_key("order_date"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.times import date_key
 from martsmith.operators.dimensions import Dimension, with_key
 from martsmith.operators.profile import row_counts
-from martsmith.plans.shop import dimensions, facts, refresh, reports, schema
+from martsmith.plans.shop import audit, dimensions, facts, refresh, reports, schema
 from martsmith.plans.shop.source import ORDERS, ShopSource, check_constraints
 from martsmith.sources.store import Store
 from martsmith.sources.table import Landing, Table
@@ -32,6 +32,12 @@ def _with_dimension(spark: SparkSession, data_dir: str, dimension: Dimension, lo
     return store
 
 
+def _refreshed(spark: SparkSession, data_dir: str) -> Store:
+    store = Store.scratch(spark)
+    refresh.refresh_warehouse(_source(spark, data_dir), store, LOAD_TIME)
+    return store
+
+
 def _with_source_ids(store: Store, fact: Table) -> DataFrame:
     """A stored fact with each surrogate key replaced by the source id that it stands for, -1 for none."""
     rows, shown = store.read(fact), list(fact.columns)
@@ -118,3 +124,13 @@ def shop_source_order_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_low_stock_alerts(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
     """The products whose stock is at or below their minimum."""
     return reports.low_stock_alerts(facts.stock_levels(dimensions.products(_source(spark, data_dir)), day))
+
+
+def shop_profit_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and profit by month, branch, customer, category, currency and payment method, from the stored views."""
+    return reports.profit_by_dimension(_refreshed(spark, data_dir))
+
+
+def shop_warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored warehouse's broken references and repeated keys, with the sales that inner joins would drop."""
+    return audit.audit_warehouse(_refreshed(spark, data_dir), Store.scratch(spark))

@@ -1,14 +1,14 @@
 """The full refresh: rebuild every dimension with fresh keys, then every fact against them."""
 
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import time_literal
-from martsmith.operators.dimensions import Dimension, replace_members, with_key
+from martsmith.operators.dimensions import Dimension, insert_members, replace_members, with_key
 from martsmith.plans.shop import dimensions, facts, schema
 from martsmith.plans.shop.reports import dimension_view, register_views
 from martsmith.plans.shop.source import BRANCHES, CURRENCIES, PAYMENT_METHODS, PRODUCTS, ShopSource
@@ -30,23 +30,24 @@ def refresh_warehouse(
 ) -> None:
     """Replace every table but an already filled calendar, and register the views. Any failure is raised.
 
-    Tables are replaced one by one, so facts fit their dimensions again only once a refresh has succeeded.
+    Members are numbered anew, so all tables are published together: a failed refresh leaves the last one whole.
     """
     source = ShopSource(Pinned(source.tables))
-    run_together(
-        store.spark, partial(load_dates, store, holidays), partial(replace_dimensions, source, store, load_time)
-    )
-    run_together(
-        store.spark,
-        partial(replace_sales, source, store),
-        lambda: store.replace(schema.FACT_INVENTORY_SNAPSHOT, _keyed_stock(source, store, load_time.date())),
-    )
+    with store.edition() as draft:
+        run_together(
+            store.spark, partial(load_dates, draft, holidays), partial(replace_dimensions, source, draft, load_time)
+        )
+        run_together(
+            store.spark,
+            partial(replace_sales, source, draft),
+            lambda: draft.replace(schema.FACT_INVENTORY_SNAPSHOT, _keyed_stock(source, draft, load_time.date())),
+        )
     register_views(store)
 
 
 def load_dates(store: Store, holidays: Collection[date] = dimensions.FIXED_HOLIDAYS) -> None:
-    """Write the calendar unless it is stored already."""
-    if not store.exists(schema.DIM_DATE):
+    """Write the calendar unless it is filled already."""
+    if not store.exists(schema.DIM_DATE) or store.read(schema.DIM_DATE).isEmpty():
         store.replace(schema.DIM_DATE, dimensions.dates(store.spark, holidays))
 
 
@@ -56,8 +57,7 @@ def replace_dimensions(
     """Rebuild the given dimensions. Versioned ones get one open version per member, from ``load_time``."""
 
     def replace(dimension: Dimension) -> None:
-        validity = {"effective_start_date": time_literal(load_time), "effective_end_date": F.lit(None)}
-        replace_members(store, dimension, _MEMBERS[dimension](source).withColumns(validity))
+        replace_members(store, dimension, _open_versions(source, dimension, load_time))
 
     run_together(store.spark, *(partial(replace, dimension) for dimension in which))
 
@@ -72,10 +72,20 @@ def replace_sales(source: ShopSource, store: Store) -> None:
 
 
 def take_inventory_snapshot(source: ShopSource, store: Store, day: date) -> None:
-    """Add a day's stock levels between refreshes. Taking the same day again adds nothing."""
+    """Add a day's stock levels between refreshes. Taking the same day again adds nothing.
+
+    Products that are new since the last refresh join the dimension first, so that each has a key of its own.
+    """
+    source, products = ShopSource(Pinned(source.tables)), schema.DIM_PRODUCT
+    insert_members(store, products, _open_versions(source, products, datetime.combine(day, time.min)))
     store.insert_absent(schema.FACT_INVENTORY_SNAPSHOT, _keyed_stock(source, store, day))
 
 
+def _open_versions(source: ShopSource, dimension: Dimension, start: datetime) -> DataFrame:
+    validity = {"effective_start_date": time_literal(start), "effective_end_date": F.lit(None)}
+    return _MEMBERS[dimension](source).withColumns(validity)
+
+
 def _keyed_stock(source: ShopSource, store: Store, day: date) -> DataFrame:
     return _with_current_key(facts.stock_levels(source.read(PRODUCTS), day), store, schema.DIM_PRODUCT)
 

@@ -1,9 +1,11 @@
 """The shop's reports, and the views that analysts query."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martsmith.functions.numbers import money_sum
 from martsmith.operators.dimensions import Dimension
+from martsmith.operators.joins import lookup
 from martsmith.plans.shop import schema
 from martsmith.plans.shop.source import ORDER_ITEMS, ORDERS, ShopSource
 from martsmith.sources.store import Store
@@ -11,18 +13,32 @@ from martsmith.sources.store import Store
 CANCELLED = "cancelled"
 
 _IN_CALENDAR = f"date_key BETWEEN {schema.FIRST_DAY:%Y%m%d} AND {schema.LAST_DAY:%Y%m%d}"
+_COUNTED = f"order_status != '{CANCELLED}' AND {_IN_CALENDAR}"
 _DAY = "make_date(int(date_key div 10000), int(date_key div 100 % 100), date_key % 100)"
 
+# The ways to break the sales down: the dimension, and what names a member of it.
+BREAKDOWNS = {
+    "month": (schema.DIM_DATE, "date_format(full_date, 'yyyy-MM')"),
+    "branch": (schema.DIM_BRANCH, "branch_id"),
+    "customer": (schema.DIM_CUSTOMER, "user_id"),
+    "category": (schema.DIM_PRODUCT, "category_name"),
+    "currency": (schema.DIM_CURRENCY, "currency_code"),
+    "payment_method": (schema.DIM_PAYMENT_METHOD, "method_name"),
+}
+_TOTALS = {
+    "sales_amount_base": "total_sales_base",
+    "cost_amount_base": "total_cost_base",
+    "net_profit_base": "total_net_profit_base",
+}
+
 
 def order_profit(sales: DataFrame) -> DataFrame:
     """Base-currency totals per uncancelled order within the calendar. Tax stays in the order's currency."""
     totals = (
-        sales.where(f"order_status != '{CANCELLED}' AND {_IN_CALENDAR}")
+        sales.where(_COUNTED)
         .groupBy("order_id", "date_key")
         .agg(
-            money_sum("sales_amount_base").alias("total_sales_base"),
-            money_sum("cost_amount_base").alias("total_cost_base"),
-            money_sum("net_profit_base").alias("total_net_profit_base"),
+            *(money_sum(amount).alias(total) for amount, total in _TOTALS.items()),
             money_sum("allocated_tax_amount_local").alias("total_tax_local"),
         )
     )
@@ -67,6 +83,25 @@ def views(store: Store) -> dict[str, DataFrame]:
     }
 
 
+def profit_by_dimension(store: Store) -> DataFrame:
+    """The sales of ``order_profit`` in each of the ``BREAKDOWNS``, from one scan of the stored fact.
+
+    Sales whose key finds no member, or whose member has no name, form a null group, so every breakdown has all.
+    """
+    layer = views(store)
+    sales = layer["vw_fact_sales"].where(_COUNTED)
+    for name, (dimension, member) in BREAKDOWNS.items():
+        members = layer[f"vw_{dimension.name}"] if dimension in schema.VERSIONED_DIMENSIONS else store.read(dimension)
+        key = dimension.surrogate_key
+        sales = lookup(sales, members.selectExpr(key, f"string({member}) AS {name}"), key)
+    lines = sales.unpivot(["order_id", *_TOTALS], list(BREAKDOWNS), "breakdown", "member")
+    return lines.groupBy("breakdown", "member").agg(
+        F.expr("count(DISTINCT order_id) AS order_count"),
+        F.expr("count(*) AS line_count"),
+        *(money_sum(amount).alias(total) for amount, total in _TOTALS.items()),
+    )
+
+
 def register_views(store: Store) -> None:
     """Make the semantic layer available to ``spark.sql`` in this session."""
     for name, rows in views(store).items():

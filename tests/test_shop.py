@@ -3,11 +3,11 @@ from decimal import Decimal
 
 import pytest
 
-from martsmith.plans.shop import queries, refresh, schema
+from martsmith.plans.shop import audit, queries, refresh, reports, schema
 from martsmith.plans.shop.source import SHOP_RECORDS, ShopSource
 from martsmith.sources.store import Store
 from martsmith.sources.table import Landing
-from tests.support import assert_matches_sql, rows_of, write_table
+from tests.support import assert_matches_sql, rows_of, settings, write_table
 
 SURROGATE_KEYS = {
     queries.shop_dim_branch: "branch_key",
@@ -24,6 +24,8 @@ EXACT = [
     queries.shop_order_profit,
     queries.shop_source_order_profit,
     queries.shop_low_stock_alerts,
+    queries.shop_profit_by_dimension,
+    queries.shop_warehouse_audit,
 ]
 
 
@@ -115,3 +117,61 @@ def test_a_missing_source_fails_the_refresh(spark, store, tmp_path):
     with pytest.raises(Exception, match="shop_records"):
         refresh.refresh_warehouse(ShopSource(Landing(spark, str(tmp_path))), store, queries.LOAD_TIME)
     assert not store.exists(schema.FACT_SALES)
+
+
+def test_an_empty_calendar_is_filled(spark, store):
+    store.replace(schema.DIM_DATE, schema.DIM_DATE.of(spark))
+    refresh.load_dates(store)
+    assert store.read(schema.DIM_DATE).count() == 2557
+
+
+def test_products_that_are_new_between_refreshes_get_keys_of_their_own(spark, folder, store, tmp_path):
+    refresh.replace_dimensions(ShopSource(Landing(spark, folder)), store, queries.LOAD_TIME, [schema.DIM_PRODUCT])
+    known = rows_of(store.read(schema.DIM_PRODUCT), "product_id", "product_key")
+    write_table(tmp_path, SHOP_RECORDS, [record("products", n, stock_quantity=n) for n in (1, 2, 3, 4)])
+    refresh.take_inventory_snapshot(ShopSource(Landing(spark, str(tmp_path))), store, date(2026, 1, 2))
+    stock = rows_of(store.read(schema.FACT_INVENTORY_SNAPSHOT), "stock_quantity", "product_key")
+    assert stock == rows_of(store.read(schema.DIM_PRODUCT), "product_id", "product_key")
+    assert stock[:2] == known and len({key for _, key in stock if key > 0}) == 4
+
+
+def test_a_refresh_that_fails_halfway_leaves_the_last_one_whole(spark, warehouse, tmp_path, monkeypatch):
+    before = [rows_of(warehouse.read(table)) for table in (schema.DIM_PRODUCT, *schema.FACTS)]
+    write_table(tmp_path, SHOP_RECORDS, [record("products", 77)])
+    monkeypatch.setattr(refresh, "replace_sales", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        refresh.refresh_warehouse(ShopSource(Landing(spark, str(tmp_path))), warehouse, queries.LOAD_TIME)
+    assert [rows_of(warehouse.read(table)) for table in (schema.DIM_PRODUCT, *schema.FACTS)] == before
+
+
+def test_sales_without_a_member_form_a_null_group(warehouse):
+    sales = Decimal("0.13")
+    assert rows_of(
+        reports.profit_by_dimension(warehouse), "breakdown", "member", "order_count", "total_sales_base"
+    ) == [
+        *[(breakdown, None, 2, sales) for breakdown in ("branch", "category", "currency", "customer")],
+        ("month", "2024-05", 2, sales),
+        ("payment_method", "Unknown / No Payment", 1, None),
+        ("payment_method", "card", 1, sales),
+    ]
+
+
+def test_the_audit_counts_each_broken_row_once_even_against_repeated_keys(warehouse, store):
+    for table in (*schema.DIMENSIONS, *schema.FACTS, schema.DIM_CURRENCY):
+        store.append(table, warehouse.read(table))
+    findings = audit.audit_warehouse(store, store)
+    assert findings.count() == 15
+    assert rows_of(findings.where("violations > 0").drop("rule_name")) == [
+        ("dim_currency", "currency_key", 4, 2, None),
+        *[("fact_sales", name, 3, 3, Decimal("0.13")) for name in ("any", "branch_key")],
+        ("fact_sales", "currency_key", 3, 1, 0),
+        ("fact_sales", "customer_key", 3, 3, Decimal("0.13")),
+        ("fact_sales", "date_key", 3, 1, 0),
+        ("fact_sales", "product_key", 3, 2, 0),
+    ]
+
+
+def test_orders_are_not_shuffled_by_currency(spark, data_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plan = queries.shop_order_profit(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(order_id" in plan and "hashpartitioning(currency_id" not in plan
