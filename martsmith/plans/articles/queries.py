@@ -1,9 +1,11 @@
 """The text jobs as self-contained runs on a folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martsmith.operators.numbering import number_rows
 from martsmith.operators.tasks import spread
-from martsmith.plans.articles import matrix, neighbours, terms
+from martsmith.plans.articles import approximate, matrix, neighbours, terms
 from martsmith.plans.articles.source import DOCUMENTS, read_articles
 from martsmith.plans.marketplace.source import REVIEWS
 from martsmith.sources.csv_files import as_csv_folder
@@ -23,7 +25,7 @@ def article_top_similar(spark: SparkSession, data_dir: str, count: int = 3) -> D
 
 def article_top_similar_approx(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Near-best similar articles for every article, for a corpus too large to compare in full."""
-    return neighbours.top_similar_approx(_articles(spark, data_dir), count)
+    return approximate.top_similar_approx(_articles(spark, data_dir), count)
 
 
 def article_similar_to_one(spark: SparkSession, data_dir: str, doc_id: int | None = None, count: int = 3) -> DataFrame:
@@ -45,6 +47,18 @@ def article_similarity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.row_summaries(store)
 
 
+def article_matrix_row(spark: SparkSession, data_dir: str, doc_id: int | None = None) -> DataFrame:
+    """Store the matrix and read one article's whole row back, by default that of the middle id."""
+    store = Store.scratch(spark)
+    matrix.store_matrix(_articles(spark, data_dir), store)
+    if doc_id is None:
+        ids = store.read(matrix.MATRIX_ARTICLES).select("doc_id")
+        middle = number_rows(ids, ["doc_id"], "place").where(F.col("place") == (ids.count() + 1) // 2)
+        [doc_id] = middle.selectExpr("max(doc_id)").first()
+    row = matrix.matrix_row(store, doc_id).withColumnRenamed("doc_id", "other_doc_id")
+    return row.select(F.lit(doc_id).cast("bigint").alias("doc_id"), "*")
+
+
 def text_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's bag-of-words vector, one row per term."""
     return terms.term_counts(_articles(spark, data_dir))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from martsmith.plain_sql import statement
-from martsmith.plans.articles import kernel, matrix, neighbours, pruning, queries, terms
+from martsmith.plans.articles import approximate, kernel, matrix, neighbours, queries, terms
 from martsmith.plans.articles.source import DOCUMENTS, read_articles
 from martsmith.plans.articles.tiles import Tiling
 from martsmith.sources.table import Landing
@@ -23,6 +23,7 @@ from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of,
         queries.article_similar_to_one,
         queries.article_similar_pairs,
         queries.article_similarity_matrix,
+        queries.article_matrix_row,
         queries.text_term_counts,
         queries.text_vocabulary,
         queries.text_most_common_terms,
@@ -109,29 +110,7 @@ def test_top_similar_is_exact(articles, bags, count, block_texts):
 def test_similar_pairs_misses_none(articles, bags, threshold, block_texts):
     pairs = [(a, b, cosine(bags[a], bags[b])) for a, b in combinations(bags, 2)]
     expected = [pair for pair in pairs if round(pair[2], 9) >= threshold]
-    assert_same_rows(
-        neighbours.similar_pairs(articles, threshold, block_texts, prune_from_blocks=4).collect(), expected
-    )
-
-
-# The mixed text puts only 0.8 of its length on 'le'. That anchors its block at 0.7, but no longer at 0.5.
-@pytest.mark.parametrize(
-    ("threshold", "expected"),
-    [
-        (0.7, {(0, (0,)): 10, (1, (1,)): 9, (1, (0, 1)): 1, (2, (2,)): 10}),
-        (0.5, {(0, (0, 1)): 10, (1, (1,)): 9, (1, (0, 1)): 1, (2, (1, 2)): 10}),
-    ],
-)
-def test_pruning_keeps_unrelated_kinds_of_text_apart(spark, threshold, expected):
-    kinds = ["the the the cat", "der der der hund", "le le le chat"]
-    corpus = [(doc_id, kinds[doc_id % 3]) for doc_id in range(29)] + [(29, "le le le le der der der")]
-    routed = pruning.routes(frame(spark, DOCUMENTS.ddl, corpus), 3, threshold).collect()
-    assert Counter((row.own, tuple(sorted(row.others))) for row in routed) == expected
-
-
-def test_pruning_loses_no_pair_of_the_full_corpus(spark, data_dir):
-    pairs = neighbours.similar_pairs(Landing(spark, data_dir).read(DOCUMENTS), block_texts=100, prune_from_blocks=2)
-    assert_matches_sql(pairs, "article_similar_pairs", data_dir)
+    assert_same_rows(neighbours.similar_pairs(articles, threshold, block_texts).collect(), expected)
 
 
 def test_one_article_gets_its_rows_of_the_full_result(articles, texts, bags):
@@ -147,15 +126,14 @@ def test_the_stored_matrix_gives_whole_rows(spark, store, articles, texts, bags)
     last_with_text = {text: doc_id for doc_id, text in sorted(texts.items())}
     for asked in map(last_with_text.get, [None, "two for tea", "the same old story", random_texts(50, seed=1)[-1]]):
         assert_same_rows(matrix.matrix_row(store, asked).collect(), [(other, cells[asked, other]) for other in bags])
-    with pytest.raises(KeyError):
-        matrix.matrix_row(store, 9999)
+    assert matrix.matrix_row(store, 9999).collect() == matrix.matrix_row(store, None).collect() == []
 
     others = {a: [cells[a, b] for b in bags if b != a] for a in bags}
     summaries = [(a, cells[a, a], sum(value > 0 for value in row), sum(row), max(row)) for a, row in others.items()]
     assert_same_rows(matrix.row_summaries(store).collect(), summaries)
 
 
-@pytest.mark.parametrize("search", [neighbours.top_similar, neighbours.top_similar_approx])
+@pytest.mark.parametrize("search", [neighbours.top_similar, approximate.top_similar_approx])
 def test_tiny_corpora(spark, search):
     assert rows_of(search(frame(spark, DOCUMENTS.ddl, []))) == []
     assert rows_of(search(frame(spark, DOCUMENTS.ddl, [(1, None), (2, "!")]))) == [(1, 1, 2, 0.0), (2, 1, 1, 0.0)]
@@ -174,13 +152,20 @@ def test_approximate_neighbours_are_near_best_true_and_repeatable(spark, data_di
     documents = Landing(spark, data_dir).read(DOCUMENTS)
     counts = {doc_id: bag(text) for doc_id, text in documents.collect()}
     exact = {(doc_id, rank): best for doc_id, rank, _, best in run_sql(statement("article_top_similar"), data_dir)[1]}
-    found = rows_of(neighbours.top_similar_approx(documents, window=100))
+    found = rows_of(queries.article_top_similar_approx(spark, data_dir))
 
     assert [row[:2] for row in found] == sorted(exact)
     assert len({(doc_id, other) for doc_id, _, other, _ in found if other != doc_id}) == len(found)
     assert [row[3] for row in found] == pytest.approx([cosine(counts[row[0]], counts[row[2]]) for row in found])
     assert sum(similarity >= exact[doc_id, rank] - 0.05 for doc_id, rank, _, similarity in found) >= 0.9 * len(found)
-    assert rows_of(neighbours.top_similar_approx(documents.repartition(11), window=100)) == found
+    assert rows_of(approximate.top_similar_approx(documents.repartition(11))) == found
+
+
+def test_the_approximate_search_widens_until_it_is_accurate_enough(articles, bags):
+    flawless = approximate.Accuracy(share=1.0, tolerance=1e-12)
+    found = approximate.top_similar_approx(articles, accuracy=flawless, reach=4, block_texts=20)
+    expected = [(doc_id, rank, best) for doc_id in bags for _, rank, _, best in nearest(bags, doc_id, 3)]
+    assert_same_rows(found.drop("similar_doc_id").collect(), expected)
 
 
 def test_pair_similarity(spark):
