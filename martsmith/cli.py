@@ -9,17 +9,20 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 
 from martsmith.operators.profile import row_counts
-from martsmith.plans.articles import matrix, neighbours
+from martsmith.plans.articles import approximate, matrix, neighbours
 from martsmith.plans.articles.source import read_articles
 from martsmith.plans.cafe.export import CLEANING_REPORT, clean_till_export
 from martsmith.plans.catalog.crawl import CAPTURES
 from martsmith.plans.catalog.scrape import scrape
 from martsmith.plans.marketplace.audit import audit_warehouse, verdicts
+from martsmith.plans.marketplace.backfill import backfill_warehouse
 from martsmith.plans.marketplace.load import load_warehouse
+from martsmith.plans.marketplace.reports.suite import headlines, publish_reports
 from martsmith.plans.marketplace.source import Source
 from martsmith.plans.school import registry
 from martsmith.plans.school.analytics import report_on_class
 from martsmith.plans.school.schema import CHANGES, ENTITIES
+from martsmith.plans.shop import audit as shop_audit
 from martsmith.plans.shop import schema as shop_schema
 from martsmith.plans.shop.refresh import refresh_warehouse
 from martsmith.plans.shop.source import ShopSource
@@ -35,10 +38,20 @@ def _show(summary: DataFrame) -> None:
 
 def load_marketplace(args: argparse.Namespace, store: Store) -> None:
     """Load, update or restart the marketplace warehouse."""
-    load_warehouse(Source(Landing(store.spark, args.source)), store)
+    load_warehouse(Source(Landing(store.spark, args.source)), store, update_orders=args.update_orders)
     _show(store.read(CONTROL))
 
 
+def backfill_marketplace(args: argparse.Namespace, store: Store) -> None:
+    """Load the marketplace's fact rows that the watermarks skipped."""
+    _show(backfill_warehouse(Source(Landing(store.spark, args.source)), store))
+
+
+def report_marketplace(args: argparse.Namespace, store: Store) -> None:
+    """Publish the standard reports from a stored marketplace warehouse."""
+    _show(headlines(publish_reports(Store(store.spark, args.source), store)).groupBy("report_name").count())
+
+
 def audit_marketplace(args: argparse.Namespace, store: Store) -> None:
     """Check the stored marketplace warehouse; exit with status 1 if a check fails."""
     summary = verdicts(audit_warehouse(store, reports=store))
@@ -54,6 +67,11 @@ def refresh_shop(args: argparse.Namespace, store: Store) -> None:
     _show(row_counts(store, shop_schema.DIMENSIONS + shop_schema.FACTS))
 
 
+def audit_shop(args: argparse.Namespace, store: Store) -> None:
+    """Check the references and keys of the stored shop warehouse."""
+    _show(shop_audit.audit_warehouse(store, reports=store))
+
+
 def clean_cafe(args: argparse.Namespace, store: Store) -> None:
     """Clean a till's CSV export."""
     print(clean_till_export(args.source, store))
@@ -63,7 +81,7 @@ def clean_cafe(args: argparse.Namespace, store: Store) -> None:
 def similar_articles(args: argparse.Namespace, store: Store) -> None:
     """Store every article's most similar articles."""
     articles = read_articles(store.spark, args.source)
-    search = neighbours.top_similar_approx if args.approximate else neighbours.top_similar
+    search = approximate.top_similar_approx if args.approximate else neighbours.top_similar
     store.replace(neighbours.NEIGHBOURS, neighbours.with_titles(search(articles, args.count), articles))
     _show(row_counts(store, [neighbours.NEIGHBOURS]))
 
@@ -104,13 +122,16 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     tables, csv = "folder of source tables in Parquet", "CSV file or folder"
-    add(load_marketplace, tables)
+    add(load_marketplace, tables).add_argument("--update-orders", action="store_true", help="follow status changes")
+    add(backfill_marketplace, tables)
+    add(report_marketplace, "folder of the stored warehouse")
     add(audit_marketplace, None)
     add(refresh_shop, tables).add_argument("--load-time", type=datetime.fromisoformat, help="default: now, in UTC")
+    add(audit_shop, None)
     add(clean_cafe, csv)
     similar = add(similar_articles, csv)
     similar.add_argument("--count", type=int, default=3, help="neighbours per article")
-    similar.add_argument("--approximate", action="store_true", help="take linear time and find near-best ones")
+    similar.add_argument("--approximate", action="store_true", help="find near-best ones in far less time")
     add(similarity_matrix, csv)
     catalog = add(scrape_catalog, tables)
     catalog.add_argument("--max-pages", type=int, default=0, help="pages per category; 0 for all")

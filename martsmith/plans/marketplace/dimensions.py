@@ -96,7 +96,7 @@ def with_location_key(rows: DataFrame, locations: DataFrame, role: str) -> DataF
 
 def customers(source: Source) -> DataFrame:
     """One row per person, placed at the greatest zip among their records."""
-    by_person = source.raw(CUSTOMERS).groupBy("customer_unique_id")
+    by_person = source.touched(CUSTOMERS, "customer_unique_id").groupBy("customer_unique_id")
     return by_person.agg(F.expr("max(customer_zip_code_prefix) AS current_zip"))
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,9 @@ from martsmith.operators.quarantine import quarantine
 from martsmith.plans.marketplace import schema
 from martsmith.plans.marketplace.dimensions import LOADERS, incomplete_addresses
 from martsmith.plans.marketplace.facts import FACT_LOADS, append_fact, beyond
-from martsmith.plans.marketplace.source import Source
+from martsmith.plans.marketplace.fulfillment_updates import update_fulfillment
+from martsmith.plans.marketplace.progress import record_resume_points, resume_points
+from martsmith.plans.marketplace.source import REVIEWS, Source
 from martsmith.session import run_together
 from martsmith.sources.folders import materialize, materialize_measuring, scratch_scope
 from martsmith.sources.store import Store
@@ -32,33 +35,51 @@ def load_warehouse(
     store: Store,
     facts: Collection[Table] = schema.FACTS,
     on_rows_stored: Callable[[Table], None] | None = None,
+    update_orders: bool = False,
+    run_no: int | None = None,
 ) -> dict[str, int]:
     """Bring the given facts and their dimensions up to date, and return the rows added to each fact.
 
     Dimensions are merged first. Each fact then takes the source rows beyond its watermark whose key it
     doesn't hold yet, and only then moves its watermark, so a run may stop anywhere and be repeated. Rows
     that arrive with a time at or before the watermark are never loaded; ``order_history.late_orders``
-    lists them. ``on_rows_stored`` is told of each fact between its rows and its watermark.
+    lists them, and ``backfill`` recovers them. ``on_rows_stored`` is told of each fact between its rows and its
+    watermark. A later run starts from what has arrived since the last, and fetches older rows only by key.
+
+    With ``update_orders``, the fulfillment fact follows every new state of an order, whenever it was purchased;
+    see ``update_fulfillment``, which ``run_no`` is for. Otherwise a stored row never changes.
     """
-    source, watermarks = Source(Pinned(source.tables), source.received_before), Watermarks(store)
+    source = Source(Pinned(source.tables), source.received_before, resume_points(store, facts))
     dimensions = {dimension for fact in facts for dimension in FACT_LOADS[fact].dimensions}
+    watermarks = Watermarks(store)
+
+    def store_rows(fact: Table, new_orders: DataFrame | None) -> tuple[int, datetime | None]:
+        if update_orders and fact is schema.FACT_FULFILLMENT:
+            inserted, latest = update_fulfillment(source.whole(), store, run_no)
+            return inserted, latest and max(latest, watermarks.get(fact))
+        return _append_candidates(store, fact, _candidates(source, fact, watermarks.get(fact), new_orders))
 
-    def load_fact(fact: Table, orders: DataFrame) -> int:
+    def load_fact(fact: Table, new_orders: DataFrame | None) -> int:
         try:
-            candidates = beyond(FACT_LOADS[fact].rows(source, orders), watermarks.get(fact))
-            return _load_candidates(store, watermarks, fact, candidates, on_rows_stored)
+            inserted, watermark = store_rows(fact, new_orders)
+            if on_rows_stored:
+                on_rows_stored(fact)
+            watermarks.record_success(fact, watermark, inserted)
         except Exception as error:
             watermarks.record_failure(fact)
             raise LoadError(f"Loading {fact.name} failed: {error}") from error
+        log.info("%s: %d rows inserted, watermark %s", fact.name, inserted, watermarks.get(fact))
+        return inserted
 
     with scratch_scope(store.spark):
-        orders_for, *_ = run_together(
+        new_orders, *_ = run_together(
             store.spark,
-            partial(_orders_by_fact, source, watermarks, facts),
+            partial(_new_orders, source, watermarks, facts),
             partial(load_dimensions, source, store, dimensions),
             partial(set_aside_incomplete, source, store, facts),
         )
-        inserted = run_together(store.spark, *(partial(load_fact, fact, orders_for[fact]) for fact in facts))
+        inserted = run_together(store.spark, *(partial(load_fact, fact, new_orders) for fact in facts))
+    record_resume_points(source, store, facts, watermarks)
     return {fact.name: count for fact, count in zip(facts, inserted)}
 
 
@@ -83,38 +104,31 @@ def set_aside_incomplete(source: Source, store: Store, facts: Collection[Table]
     quarantine(store, [find(source) for find in finders if find])
 
 
-def _orders_by_fact(source: Source, watermarks: Watermarks, facts: Collection[Table]) -> dict[Table, DataFrame]:
-    """The orders that each fact is joined to.
+def _new_orders(source: Source, watermarks: Watermarks, facts: Collection[Table]) -> DataFrame | None:
+    """The orders beyond the watermarks of the facts that follow the purchase time, stored once for all of them.
 
-    The facts that follow the purchase time share one stored set of the orders beyond their watermarks.
     Items and payments meet that set before repeats are dropped or keys looked up, so only the rows of
     new orders go through those steps. Storing it also tells Spark when it is small enough to broadcast.
     """
-    orders = source.customer_orders()
-    by_purchase = [fact for fact in facts if FACT_LOADS[fact].follows_purchase_time]
-    orders_for = dict.fromkeys(facts, orders)
-    if by_purchase:
-        recent = materialize(beyond(orders, min(map(watermarks.get, by_purchase)), "purchase_time"))
-        orders_for.update(dict.fromkeys(by_purchase, recent))
-    return orders_for
+    marks = [watermarks.get(fact) for fact in facts if FACT_LOADS[fact].follows_purchase_time]
+    if not marks:
+        return None
+    among = beyond(source.order_states(), min(marks), "purchase_time") if source.received_since else None
+    return materialize(beyond(source.customer_orders(among), min(marks), "purchase_time"))
 
 
-def _load_candidates(
-    store: Store,
-    watermarks: Watermarks,
-    fact: Table,
-    candidates: DataFrame,
-    on_rows_stored: Callable[[Table], None] | None,
-) -> int:
-    if store.exists(fact):
-        # Candidates that a stopped run has already stored count towards the watermark too.
-        candidates, [watermark] = materialize_measuring(candidates, "max(source_time)")
-        rows_inserted = append_fact(store, fact, candidates)[0] if watermark else 0
-    else:
+def _candidates(source: Source, fact: Table, watermark: datetime, new_orders: DataFrame | None) -> DataFrame:
+    """A new order's items and payments, or a new review's order, may have arrived at any earlier time."""
+    if FACT_LOADS[fact].follows_purchase_time:
+        return beyond(FACT_LOADS[fact].rows(source.whole(), new_orders), watermark)
+    among = source.raw(REVIEWS) if source.received_since and fact is schema.FACT_REVIEWS else None
+    return beyond(FACT_LOADS[fact].rows(source, source.whole().customer_orders(among)), watermark)
+
+
+def _append_candidates(store: Store, fact: Table, candidates: DataFrame) -> tuple[int, datetime | None]:
+    if not store.exists(fact):
         # An empty fact takes every candidate, so the largest load of all is computed and written once.
-        rows_inserted, watermark = append_fact(store, fact, candidates)
-    if on_rows_stored:
-        on_rows_stored(fact)
-    watermarks.record_success(fact, watermark, rows_inserted)
-    log.info("%s: %d rows inserted, watermark %s", fact.name, rows_inserted, watermarks.get(fact))
-    return rows_inserted
+        return append_fact(store, fact, candidates)
+    # Candidates that a stopped run has already stored count towards the watermark too.
+    candidates, [watermark] = materialize_measuring(candidates, "max(source_time)")
+    return append_fact(store, fact, candidates)[0] if watermark else 0, watermark

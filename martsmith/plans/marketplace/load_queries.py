@@ -18,8 +18,11 @@ from martsmith.operators.profile import row_counts
 from martsmith.operators.quality import Unique
 from martsmith.operators.quarantine import QUARANTINE, quarantine
 from martsmith.plans.marketplace import audit, dimensions, order_history, schema
+from martsmith.plans.marketplace.backfill import backfill_warehouse
+from martsmith.plans.marketplace.fulfillment_updates import ORDER_UPDATES
 from martsmith.plans.marketplace.load import LoadError, load_dimensions, load_warehouse, set_aside_incomplete
 from martsmith.plans.marketplace.marts import WarehouseMarts
+from martsmith.plans.marketplace.reports.suite import headlines, publish_reports
 from martsmith.plans.marketplace.source import Source
 from martsmith.session import run_together
 from martsmith.sources.store import Store
@@ -118,6 +121,32 @@ def warehouse_restart_after_stop(
     return _with_watermarks_or_initial(counts, store)
 
 
+def warehouse_fulfillment_update(
+    spark: SparkSession, data_dir: str, earlier: Sequence[date] = EARLIER_LOADS
+) -> DataFrame:
+    """The fulfillment fact after successive loads with order updates on, and the runs that wrote each row."""
+    store = Store.scratch(spark)
+    for run_no, day in enumerate((*earlier, None), start=1):
+        load_warehouse(_source(spark, data_dir, day), store, update_orders=True, run_no=run_no)
+    runs = store.read(ORDER_UPDATES).select("order_id", "inserted_run_no", "written_run_no")
+    return stored_fulfillment(store).join(runs, "order_id")
+
+
+def warehouse_late_row_backfill(
+    spark: SparkSession, data_dir: str, earlier: Sequence[date] = EARLIER_LOADS
+) -> DataFrame:
+    """Load incrementally, then recover what the watermarks skipped; show the rows recovered and surplus per fact."""
+    store = Store.scratch(spark)
+    for day in (*earlier, None):
+        load_warehouse(_source(spark, data_dir, day), store)
+    return backfill_warehouse(_source(spark, data_dir), store)
+
+
+def warehouse_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, publish the eighteen standard reports from it, and list each row's headline figure."""
+    return headlines(publish_reports(_with_facts(spark, data_dir), Store.scratch(spark)))
+
+
 def warehouse_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many source rows a load sets aside, per source table and the values that they lack."""
     store = Store.scratch(spark)
@@ -232,9 +261,9 @@ def fact_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_sales(_with_facts(spark, data_dir, [schema.FACT_SALES]))
 
 
-def fact_fulfillment_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order in fulfillment, with five milestone dates and its delivery measures."""
-    marts = WarehouseMarts(_with_facts(spark, data_dir, [schema.FACT_FULFILLMENT]))
+def stored_fulfillment(store: Store) -> DataFrame:
+    """The stored fulfillment fact with what its dimension keys point to."""
+    marts = WarehouseMarts(store)
     return _readable(
         schema.FACT_FULFILLMENT,
         marts.with_place(marts.with_customer(marts.fulfillment()), "destination"),
@@ -243,6 +272,11 @@ def fact_fulfillment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fact_fulfillment_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order in fulfillment, with five milestone dates and its delivery measures."""
+    return stored_fulfillment(_with_facts(spark, data_dir, [schema.FACT_FULFILLMENT]))
+
+
 def fact_payments_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per payment, with instalments normalised and payments without value flagged."""
     marts = WarehouseMarts(_with_facts(spark, data_dir, [schema.FACT_PAYMENTS]))

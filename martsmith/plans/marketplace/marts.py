@@ -13,6 +13,7 @@ from martsmith.operators.dimensions import Dimension, snapshot_versions
 from martsmith.operators.joins import lookup, lookup_as_of
 from martsmith.plans.marketplace import dimensions, facts, schema
 from martsmith.plans.marketplace.source import Source
+from martsmith.sources.folders import materialize
 from martsmith.sources.store import Store
 
 
@@ -79,6 +80,12 @@ class SourceMarts:
     """Its fact rows still carry their customer, seller and payment type, so those need no join."""
 
     source: Source
+    stored_orders: DataFrame | None = None
+
+    @classmethod
+    def for_two_facts(cls, source: Source) -> "SourceMarts":
+        """For a report that joins two facts: the orders that both need are built and stored once."""
+        return cls(source, materialize(source.customer_orders()))
 
     def sales(self) -> DataFrame:
         return facts.sales(self.source, self._dated_orders())
@@ -90,7 +97,7 @@ class SourceMarts:
         return facts.payments(self.source, self._dated_orders())
 
     def reviews(self) -> DataFrame:
-        return facts.beyond(facts.reviews(self.source, self.source.customer_orders()))
+        return facts.beyond(facts.reviews(self.source, self._orders()))
 
     def leads(self) -> DataFrame:
         return facts.beyond(facts.leads(self.source))
@@ -125,8 +132,11 @@ class SourceMarts:
         placed = lookup(rows, locations.selectExpr(*_place_columns(role)), f"{role}_zip")
         return placed.fillna({f"{role}_{part}": schema.DIM_LOCATION.unknown[part] for part in ("city", "state")})
 
+    def _orders(self) -> DataFrame:
+        return self.source.customer_orders() if self.stored_orders is None else self.stored_orders
+
     def _dated_orders(self) -> DataFrame:
-        return facts.beyond(self.source.customer_orders(), time="purchase_time")
+        return facts.beyond(self._orders(), time="purchase_time")
 
 
 Marts = WarehouseMarts | SourceMarts

@@ -20,6 +20,10 @@ def _marts(spark: SparkSession, data_dir: str) -> SourceMarts:
     return SourceMarts(_source(spark, data_dir))
 
 
+def _joint_marts(spark: SparkSession, data_dir: str) -> SourceMarts:
+    return SourceMarts.for_two_facts(_source(spark, data_dir))
+
+
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and items sold per month, over orders of every status."""
     return sales.monthly_revenue(_marts(spark, data_dir))
@@ -77,7 +81,7 @@ def card_installment_distribution(spark: SparkSession, data_dir: str, payment_ty
 
 def order_payment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each order cost against what was paid for it."""
-    return payments.order_payment_balance(_marts(spark, data_dir))
+    return payments.order_payment_balance(_joint_marts(spark, data_dir))
 
 
 def monthly_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +96,7 @@ def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery speed and punctuality per seller."""
-    return delivery.seller_delivery_performance(_marts(spark, data_dir))
+    return delivery.seller_delivery_performance(_joint_marts(spark, data_dir))
 
 
 def monthly_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,17 +111,17 @@ def review_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_reviewed_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sellers with the lowest mean score, among those with at least five reviewed items."""
-    return reviews.worst_reviewed_sellers(_marts(spark, data_dir))
+    return reviews.worst_reviewed_sellers(_joint_marts(spark, data_dir))
 
 
 def delay_vs_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall as deliveries run late."""
-    return reviews.delay_vs_review_score(_marts(spark, data_dir))
+    return reviews.delay_vs_review_score(_joint_marts(spark, data_dir))
 
 
 def review_score_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much review score a day of delay costs, as a fitted line."""
-    return reviews.review_score_delay_model(_marts(spark, data_dir))
+    return reviews.review_score_delay_model(_joint_marts(spark, data_dir))
 
 
 def lead_conversion_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:

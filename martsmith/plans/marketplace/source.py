@@ -3,8 +3,9 @@
 The sources deliver rows more than once. Rows that agree in a table's key are exact copies.
 """
 
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from martsmith.functions.numbers import amount
 from martsmith.functions.times import parse_time, time_literal
 from martsmith.operators.dedupe import last_per_key
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import lookup, narrowed_to
+from martsmith.sources.folders import materialize
 from martsmith.sources.table import Table, TableReader
 
 # An order's milestones, and the source column that holds each one's time as text.
@@ -162,17 +164,33 @@ def typed_items(items: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Source:
-    """The marketplace's tables, optionally as they stood before a given day."""
+    """The marketplace's tables, optionally as they stood before a given day.
+
+    ``received_since`` hides, per table name, the rows that arrived before a time. Both limits reach the scans.
+    """
 
     tables: TableReader
     received_before: date | None = None
+    received_since: Mapping[str, datetime] = field(default_factory=dict)
 
     def raw(self, table: Table) -> DataFrame:
         """A table's visible rows as delivered, repeats included."""
         rows, arrival = self.tables.read(table), arrival_column(table)
-        if self.received_before is None or arrival is None:
-            return rows
-        return rows.where(F.col(arrival) < time_literal(self.received_before).cast(table.columns[arrival]))
+        if arrival and self.received_before:
+            rows = rows.where(F.col(arrival) < time_literal(self.received_before).cast(table.columns[arrival]))
+        if arrival and (since := self.received_since.get(table.name)):
+            rows = rows.where(F.col(arrival) >= time_literal(since).cast(table.columns[arrival]))
+        return rows
+
+    def whole(self) -> "Source":
+        """The source with its earlier rows too."""
+        return Source(self.tables, self.received_before)
+
+    def touched(self, table: Table, by: str) -> DataFrame:
+        """All rows, the hidden earlier ones too, that share their ``by`` with a visible row."""
+        if table.name not in self.received_since:
+            return self.raw(table)
+        return self.whole().raw(table).join(materialize(self.raw(table).select(by).distinct()), by, "left_semi")
 
     def items(self) -> DataFrame:
         return typed_items(self.raw(ORDER_ITEMS))
@@ -187,19 +205,26 @@ class Source:
         """One row per order: its last received state."""
         return last_per_key(self.order_states(), ["order_id"], "received_at").drop("received_at")
 
-    def customer_orders(self) -> DataFrame:
-        """The orders of known customers, with the buying person and the zip they go to."""
-        buyers = self.raw(CUSTOMERS).selectExpr(
-            "customer_id", "customer_unique_id", "customer_zip_code_prefix AS destination_zip"
-        )
-        return lookup(self.orders(), buyers, "customer_id", "inner")
+    def customer_orders(self, among: DataFrame | None = None) -> DataFrame:
+        """The orders of known customers, with the buying person and the zip they go to.
+
+        With ``among``, only its ``order_id`` values are wanted. If they are few, the other orders and customers
+        are dropped during their scans and never shuffled.
+        """
+        buyers = self.whole().raw(CUSTOMERS)
+        buyers = buyers.selectExpr("customer_id", "customer_unique_id", "customer_zip_code_prefix AS destination_zip")
+        if among is None:
+            return lookup(self.orders(), buyers, "customer_id", "inner")
+        states = self.raw(ORDERS).join(materialize(among.select("order_id")), "order_id", "left_semi")
+        orders = materialize(last_per_key(typed_order_states(states), ["order_id"], "received_at").drop("received_at"))
+        return lookup(orders, narrowed_to(orders, buyers, "customer_id"), "customer_id", "inner")
 
     def seller_zips(self) -> DataFrame:
         return self.raw(SELLERS).selectExpr("seller_id", "seller_zip_code_prefix AS origin_zip")
 
     def closed_leads(self) -> DataFrame:
         """The closed rows of the leads, whether or not they have a qualified row."""
-        return self.raw(LEADS).where("lead_stage = 'closed'").drop("lead_stage", *_QUALIFIED_COLUMNS)
+        return self.touched(LEADS, "seller_id").where("lead_stage = 'closed'").drop("lead_stage", *_QUALIFIED_COLUMNS)
 
     def leads(self) -> DataFrame:
         """One row per qualified lead, with the columns of its closed deal if there is one."""
@@ -210,5 +235,6 @@ class Source:
             for name in LEADS.columns
             if name not in (*LEADS.key, "received_at")
         )
-        combined = self.raw(LEADS).groupBy("mql_id").agg(F.expr("any(lead_stage = 'qualified') AS qualified"), *columns)
+        by_lead = self.touched(LEADS, "mql_id").groupBy("mql_id")
+        combined = by_lead.agg(F.expr("any(lead_stage = 'qualified') AS qualified"), *columns)
         return combined.where("qualified").drop("qualified")

@@ -11,6 +11,9 @@ EXACT = [
     loads.warehouse_initial_load,
     loads.warehouse_incremental_load,
     loads.warehouse_restart_after_stop,
+    loads.warehouse_fulfillment_update,
+    loads.warehouse_late_row_backfill,
+    loads.warehouse_report_suite,
     loads.warehouse_quarantine_summary,
     loads.warehouse_quality_audit,
     loads.warehouse_audit_keys,
@@ -83,3 +86,10 @@ def test_a_report_reads_only_the_columns_it_needs(spark, data_dir):
     plan = final_plan(reports.review_score_distribution(spark, data_dir))
     assert "review_score" in plan
     assert not any(column in plan for column in ("review_comment_message", "order_approved_at", "customer_city"))
+
+
+@pytest.mark.parametrize(
+    "query", [reports.delay_vs_review_score, reports.seller_delivery_performance, reports.worst_reviewed_sellers]
+)
+def test_a_report_on_two_facts_builds_the_orders_only_once_beforehand(spark, data_dir, query):
+    assert not [path for path in query(spark, data_dir).inputFiles() if "mkt_orders" in path or "mkt_customers" in path]
