@@ -45,11 +45,6 @@ def term_text(text: Column | str) -> Column:
     return F.regexp_replace(F.lower(text), f"(?![a-z ])[^{_TERM}{_SPACE}]+", "")
 
 
-def has_terms(text: Column | str) -> Column:
-    """Whether ``terms`` would find any; false for null text."""
-    return F.coalesce(F.regexp_like(text, F.lit(f"[{_TERM}]")), F.lit(False))
-
-
 def terms(text: Column | str) -> Column:
     """The text's terms in order, repeats included; null for null text."""
     return F.array_remove(F.split(term_text(text), f"[{_SPACE}]+"), "")

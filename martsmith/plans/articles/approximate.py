@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.numbering import number_rows
-from martsmith.operators.tasks import spread
 from martsmith.plans.articles import kernel
 from martsmith.plans.articles.neighbours import ranked, require_positive
-from martsmith.plans.articles.tiles import BLOCK_BYTES, BLOCK_TEXTS, score_tiles, term_texts
-from martsmith.sources.folders import materialize, materialize_measuring
+from martsmith.plans.articles.tiles import BLOCK_BYTES, BLOCK_TEXTS, score_tiles, term_vectors
+from martsmith.sources.folders import materialize
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +42,14 @@ class Accuracy:
 
 def _lined_up(texts: DataFrame, size: int) -> DataFrame:
     """Every article's ``place`` from 0 in each ``ordering``."""
+
+    @F.arrow_udf("array<bigint>")
+    def signature(vectors: pa.Array) -> pa.Array:
+        return kernel.signatures(vectors, _LEADING_TERMS, _MIN_HASHES)
+
+    signed = materialize(texts.select("doc_id", signature("vector").alias("signature")))
     sort_keys = ", ".join(f"array({', '.join(f'signature[{place}]' for place in order)})" for order in _ORDERINGS)
-    keyed = texts.selectExpr("doc_id", f"posexplode(array({sort_keys})) AS (ordering, sort_key)")
+    keyed = signed.selectExpr("doc_id", f"posexplode(array({sort_keys})) AS (ordering, sort_key)")
     numbered = number_rows(keyed, ["ordering", "sort_key", "doc_id"], "number", start=0)
     return numbered.selectExpr("doc_id", "ordering", f"number % {size} AS place")
 
@@ -60,17 +65,17 @@ def _within_reach(texts: DataFrame, places: DataFrame, size: int, reach: int, bl
     )
     tile = f"(window * {blocks} + least(own, other)) * {blocks} + greatest(own, other) AS tile"
     paired = texts.join(tiles, "doc_id").selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS other")
-    tiled = paired.selectExpr(tile, "int(sign(own - other)) AS side", "doc_id", "terms")
+    tiled = paired.selectExpr(tile, "int(sign(own - other)) AS side", "doc_id", "vector")
     tasks = max(texts.sparkSession.sparkContext.defaultParallelism, len(_ORDERINGS) * size * blocks // block)
     return score_tiles(tiled, tasks, partial(kernel.best_partners, count=count))
 
 
 def _exact_for_sample(texts: DataFrame, blocks: int, probes: int, count: int) -> DataFrame:
     """The exact neighbours of a sample: it meets every block of the other articles, and itself."""
-    sample = materialize(texts.select("doc_id", "terms").orderBy(F.xxhash64("doc_id")).limit(probes))
+    sample = materialize(texts.select("doc_id", "vector").orderBy(F.xxhash64("doc_id")).limit(probes))
     ids = F.broadcast(sample.select("doc_id"))
     everywhere = sample.selectExpr("*", f"explode(sequence(0, {blocks})) AS tile")
-    rest = texts.join(ids, "doc_id", "left_anti").selectExpr("doc_id", "terms", f"pmod(hash(doc_id), {blocks})", "1")
+    rest = texts.join(ids, "doc_id", "left_anti").selectExpr("doc_id", "vector", f"pmod(hash(doc_id), {blocks})", "1")
     tiled = everywhere.selectExpr("*", f"if(tile = {blocks}, 0, -1) AS side").union(rest)
     candidates = score_tiles(tiled, blocks + 1, partial(kernel.best_partners, count=count))
     return materialize(ranked(candidates.join(ids, "doc_id", "left_semi"), count))
@@ -85,14 +90,8 @@ def top_similar_approx(
 ) -> DataFrame:
     """Every article's ``count`` near-best neighbours with their true similarity, searched from ``reach`` up."""
     require_positive(count)
-
-    @F.arrow_udf("array<bigint>")
-    def signature(terms: pa.Array) -> pa.Array:
-        return kernel.signatures(terms, _LEADING_TERMS, _MIN_HASHES)
-
-    signed = term_texts(spread(articles)).select("doc_id", "terms", signature("terms").alias("signature"))
-    totals = "greatest(count(*), 1)", "greatest(sum(octet_length(terms)), 1)"
-    texts, [size, total_bytes] = materialize_measuring(signed, *totals)
+    texts = term_vectors(articles)
+    size, total_bytes = texts.selectExpr("greatest(count(*), 1)", "greatest(sum(bytes), 1)").first()
     block = max(1, min(block_texts, BLOCK_BYTES * size // total_bytes))
     places = _lined_up(texts, size)
     exact = _exact_for_sample(texts, max(1, size // block), accuracy.probes, count)

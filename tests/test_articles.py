@@ -11,7 +11,7 @@ import pytest
 from martsmith.plain_sql import statement
 from martsmith.plans.articles import approximate, kernel, matrix, neighbours, queries, terms
 from martsmith.plans.articles.source import DOCUMENTS, read_articles
-from martsmith.plans.articles.tiles import Tiling
+from martsmith.plans.articles.tiles import Tiling, term_vectors
 from martsmith.sources.table import Landing
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
 
@@ -87,7 +87,7 @@ def test_the_kernel_agrees_with_a_plain_matrix_product(row_count, longest):
     compared = ~np.eye(1500, dtype=bool) if is_row.all() else is_row[:, None] != is_row
     expected = np.where(compared, vectors @ vectors.T, -1)
 
-    tile, found = kernel.Tile(ids, pa.array(corpus), row_count), np.full((1500, 1500), -1.0)
+    tile, found = kernel.Tile(ids, kernel.vectors(pa.array(corpus)), row_count), np.full((1500, 1500), -1.0)
     for low, high, cosines in kernel.strong_pairs(tile, least=0.0):
         assert (found[low, high] == -1).all()
         found[low, high] = found[high, low] = cosines
@@ -98,6 +98,11 @@ def test_the_kernel_agrees_with_a_plain_matrix_product(row_count, longest):
     assert list(zip(owners, partners)) == [(one, other) for one in ids for other in best[one] if compared[one, other]]
 
 
+def test_the_last_term_does_not_depend_on_what_follows_it_in_memory():
+    before_stray_byte = pa.array([b"a b ", b"\x80"]).view(pa.string())[:1]
+    assert kernel.vectors(before_stray_byte) == kernel.vectors(pa.array(["b a"]))
+
+
 @pytest.mark.parametrize(("count", "block_texts"), [(3, 20), (1, 1000), (200, 30)])
 def test_top_similar_is_exact(articles, bags, count, block_texts):
     expected = [row for doc_id in bags for row in nearest(bags, doc_id, count)]
@@ -143,7 +148,7 @@ def test_tiny_corpora(spark, search):
 def test_an_empty_block_doesnt_repeat_pairs(spark, only_block):
     tiling, copies = Tiling(blocks=2), frame(spark, DOCUMENTS.ddl, [(doc_id, "a b") for doc_id in range(12)])
     texts = copies.where(f"{tiling.block_of('doc_id')} = {only_block}")
-    pairs = tiling.compare_all(texts, partial(kernel.strong_pairs, least=0.9))
+    pairs = tiling.compare_all(term_vectors(texts), partial(kernel.strong_pairs, least=0.9))
     expected = combinations([doc_id for doc_id, _ in rows_of(texts)], 2)
     assert rows_of(pairs, "doc_id", "similar_doc_id") == list(expected)
 

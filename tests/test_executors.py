@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from martsmith.plans.articles import tiles
 from martsmith.plans.catalog import crawl
 
-TILE = tiles.kernel.Tile(np.arange(2), pa.array(["a b", "b"]), row_count=2)
+TILE = tiles.kernel.Tile(np.arange(2), tiles.kernel.vectors(pa.array(["a b", "b"])), row_count=2)
 
 
 @pytest.mark.parametrize(
