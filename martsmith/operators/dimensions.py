@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import date_key, month_name
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import lookup, narrowed_to
 from martsmith.operators.numbering import greatest_number, unique_number
+from martsmith.sources.folders import materialize
 from martsmith.sources.store import Store
 from martsmith.sources.table import Table
 
@@ -64,9 +65,10 @@ def insert_members(store: Store, dimension: Dimension, members: DataFrame) -> No
     if not store.exists(dimension):
         replace_members(store, dimension, members)
         return
-    stored = store.read(dimension)
-    natural_key = f"struct({', '.join(dimension.key)})"
-    new = members.join(stored.selectExpr(f"{natural_key} AS _stored"), F.expr(f"{natural_key} = _stored"), "left_anti")
+    stored, natural_key = store.read(dimension), F.struct(*dimension.key).alias("_natural_key")
+    members = materialize(members).select("*", natural_key)
+    known = narrowed_to(members, stored.select(natural_key), "_natural_key")
+    new = members.join(known, "_natural_key", "left_anti")
     store.append(dimension, _with_keys(dimension, new.withColumn(dimension.surrogate_key, F.lit(None)), stored))
 
 
@@ -78,7 +80,8 @@ def overwrite_members(store: Store, dimension: Dimension, members: DataFrame) ->
     stored = store.read(dimension)
     attributes = f"struct({', '.join(name for name in members.columns if name not in dimension.key)})"
     known = stored.selectExpr(*dimension.key, dimension.surrogate_key, f"{attributes} AS _stored")
-    matched = _without_unknown(dimension, members).join(known, list(dimension.key), "left")
+    members = materialize(_without_unknown(dimension, members))
+    matched = members.join(narrowed_to(members, known, dimension.key[0]), list(dimension.key), "left")
     store.upsert(dimension, _with_keys(dimension, matched.where(f"NOT (_stored <=> {attributes})"), stored))
 
 

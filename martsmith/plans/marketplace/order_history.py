@@ -23,32 +23,41 @@ ORDER_STATUS = Table(
 )
 
 
-def merge_order_states(store: Store, states: DataFrame) -> None:
-    """Fold typed order rows into the stored snapshot, writing only the orders that they mention.
-
-    The status comes from an order's last received row. Each time comes from the last row in which it is
-    readable, so a later row with a gap erases nothing.
-    """
-    known = states.selectExpr(
+def dated_values(states: DataFrame) -> DataFrame:
+    """Typed order rows as rows of the snapshot."""
+    return states.selectExpr(
         "order_id",
         *_TRACKED,
         "received_at AS order_status_as_of",
         *(f"nvl2({milestone}_time, received_at, NULL) AS {milestone}_time_as_of" for milestone in MILESTONES),
     )
-    if store.exists(ORDER_STATUS):
-        mentioned = states.select("order_id").distinct()
-        known = known.unionByName(store.read(ORDER_STATUS).join(mentioned, "order_id", "left_semi"))
-    newest = known.groupBy("order_id").agg(
+
+
+def newest_values(known: DataFrame) -> DataFrame:
+    """One snapshot row per order.
+
+    The status comes from an order's last received row. Each time comes from the last row in which it is
+    readable, so a later row with a gap erases nothing.
+    """
+    return known.groupBy("order_id").agg(
         *(F.expr(f"max_by({name}, {name}_as_of) AS {name}") for name in _TRACKED),
         *(F.expr(f"max({name}_as_of) AS {name}_as_of") for name in _TRACKED),
     )
-    store.upsert(ORDER_STATUS, newest)
 
 
-def fulfillment_status(store: Store) -> DataFrame:
+def merge_order_states(store: Store, states: DataFrame) -> None:
+    """Fold typed order rows into the stored snapshot, writing only the orders that they mention."""
+    known = dated_values(states)
+    if store.exists(ORDER_STATUS):
+        mentioned = states.select("order_id").distinct()
+        known = known.unionByName(store.read(ORDER_STATUS).join(mentioned, "order_id", "left_semi"))
+    store.upsert(ORDER_STATUS, newest_values(known))
+
+
+def fulfillment_status(store: Store, snapshot: Table = ORDER_STATUS) -> DataFrame:
     """Where each order that entered fulfillment stands now."""
     date_keys = (f"{milestone}_date_key" for milestone in MILESTONES)
-    measured = fulfillment_of(store.read(ORDER_STATUS))
+    measured = fulfillment_of(store.read(snapshot))
     return measured.select("order_id", "order_status", *date_keys, "days_late", "is_delivered", "is_on_time")
 
 

@@ -12,6 +12,7 @@ from martsmith.operators.numbering import number_rows
 from martsmith.plans.school import grades
 from martsmith.session import run_together
 from martsmith.sources.csv_files import export_csv
+from martsmith.sources.folders import materialize
 from martsmith.sources.store import Store
 from martsmith.sources.table import Table
 from martsmith.sources.wide_csv import read_wide_csv, write_wide_csv
@@ -84,7 +85,7 @@ def skipped_lines(lines: DataFrame) -> DataFrame:
 
 def load_roster(path: str, store: Store) -> DataFrame:
     """Store the roster at ``path`` and the lines that were skipped; return the stored roster."""
-    lines = read_lines(store.spark, path)
+    lines = materialize(read_lines(store.spark, path))
     stored, _ = run_together(
         store.spark,
         lambda: store.replace(ROSTER, students(lines)),

@@ -72,11 +72,6 @@ class Store:
         overwritten = self._scan(table, upserts, commit="string").selectExpr(*table.key, "commit AS _overwritten_in")
         return lookup(rows, overwritten, table.key, "left_anti", "commit < _overwritten_in").select(*table.columns)
 
-    def read_appended(self, table: Table, after_version: int) -> DataFrame:
-        """The rows appended since the table had the given version."""
-        appends = [commit for commit in self._commits(table.name) if _kind(commit) == APPEND]
-        return self._scan(table, [commit for commit in appends if _number(commit) > after_version])
-
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._scan(table, [self._write(table, table.conform(rows), FULL)])

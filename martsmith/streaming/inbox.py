@@ -46,6 +46,20 @@ class Inbox:
 
         return self.start(self.rows(store.spark, table).writeStream.foreachBatch(apply_and_tidy_up), store, name)
 
+    def apply_updates(
+        self, stateful: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Start a stream with keyed state, and hand ``apply`` the rows that each batch changes, and its number.
+
+        The rows are stored first, because Spark plans nothing adaptively on top of stream state.
+        """
+
+        def store_and_apply(changed: DataFrame, batch_no: int) -> None:
+            with scratch_scope(store.spark):
+                apply(Store.scratch(store.spark).replace(Table(name, dict(changed.dtypes)), changed), batch_no)
+
+        return self.start(stateful.writeStream.outputMode("update").foreachBatch(store_and_apply), store, name)
+
 
 def deliver_in_parts(rows: DataFrame, arrival: Column, parts: int) -> Iterator[Inbox]:
     """Backfill a stream from a table: put its rows into a new inbox, in about equal parts by ``arrival``.

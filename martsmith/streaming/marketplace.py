@@ -1,5 +1,6 @@
-"""The marketplace's streams. They keep their state in stored tables, so no row is ever too late."""
+"""The marketplace's streams. They forget no key, so no row is ever too late."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martsmith.functions.numbers import MONEY
 from martsmith.operators.quarantine import quarantine
 from martsmith.plans.marketplace import facts
-from martsmith.plans.marketplace.order_history import ORDER_STATUS, merge_order_states
+from martsmith.plans.marketplace.order_history import ORDER_STATUS, dated_values, newest_values
 from martsmith.plans.marketplace.reports.sales import daily_revenue
 from martsmith.plans.marketplace.schema import FACT_SALES
 from martsmith.plans.marketplace.source import ORDER_ITEMS, ORDERS, typed_items, typed_order_states
@@ -19,17 +20,14 @@ from martsmith.sources.store import Store
 from martsmith.sources.table import Table
 from martsmith.streaming.inbox import Inbox
 
-COUNTED_ITEMS = Table(
-    "daily_revenue_items",
-    {"order_id": "string", "order_item_id": "bigint", "source_time": "timestamp_ntz", "price": MONEY},
-    key=ORDER_ITEMS.key,
-)
-# ``items_version`` is the version of the counted items that the totals include.
+# ``batch_no`` is the last batch that the totals include.
 DAILY_REVENUE = Table(
     "daily_revenue",
-    {"full_date": "date", "daily_revenue": MONEY, "items_sold": "bigint", "items_version": "bigint"},
+    {"full_date": "date", "daily_revenue": MONEY, "items_sold": "bigint", "batch_no": "bigint"},
     key=("full_date",),
 )
+# The stream's state decides this table's rows, so it is kept apart from the snapshot that batches merge into.
+STREAMED_ORDER_STATUS = replace(ORDER_STATUS, name="streamed_order_status")
 
 
 def stream_sales(inbox: Inbox, store: Store, seller_zips: DataFrame, orders: DataFrame) -> StreamingQuery:
@@ -46,33 +44,31 @@ def stream_sales(inbox: Inbox, store: Store, seller_zips: DataFrame, orders: Dat
 
 
 def stream_daily_revenue(inbox: Inbox, store: Store, seller_zips: DataFrame, orders: DataFrame) -> StreamingQuery:
-    """Keep the stored revenue per purchase day current; a late item corrects its own day."""
-
-    def count(batch: DataFrame) -> None:
-        store.insert_absent(COUNTED_ITEMS, _sales(typed_items(batch), seller_zips, orders))
-        add_new_items_to_totals(store)
+    """Keep the stored revenue per purchase day current; a late item corrects its own day.
 
-    return inbox.apply_batches(ORDER_ITEMS, store, DAILY_REVENUE.name, count)
+    Keyed state knows the items counted so far, so a batch never rereads them. A replayed batch adds nothing.
+    """
 
+    def add_to_totals(new_items: DataFrame, batch_no: int) -> None:
+        totals = store.read(DAILY_REVENUE)
+        if totals.where(F.col("batch_no") >= batch_no).isEmpty():
+            merged = (
+                daily_revenue(_sales(typed_items(new_items), seller_zips, orders))
+                .unionByName(totals.drop("batch_no"))
+                .groupBy("full_date")
+                .agg(F.expr("sum(daily_revenue) AS daily_revenue"), F.expr("sum(items_sold) AS items_sold"))
+            )
+            store.replace(DAILY_REVENUE, merged.withColumn("batch_no", F.lit(batch_no)))
 
-def add_new_items_to_totals(store: Store) -> None:
-    """Add the counted items that the totals don't include yet. A stop at any point loses and doubles nothing."""
-    totals = store.read(DAILY_REVENUE)
-    any_total = totals.first()
-    additions = daily_revenue(store.read_appended(COUNTED_ITEMS, any_total.items_version if any_total else 0))
-    merged = (
-        additions.unionByName(totals.drop("items_version"))
-        .groupBy("full_date")
-        .agg(F.expr("sum(daily_revenue) AS daily_revenue"), F.expr("sum(items_sold) AS items_sold"))
-    )
-    store.replace(DAILY_REVENUE, merged.withColumn("items_version", F.lit(store.version(COUNTED_ITEMS))))
+    first_sightings = inbox.rows(store.spark, ORDER_ITEMS).dropDuplicates(list(ORDER_ITEMS.key))
+    return inbox.apply_updates(first_sightings, store, DAILY_REVENUE.name, add_to_totals)
 
 
 def stream_order_status(inbox: Inbox, store: Store) -> StreamingQuery:
-    """Merge arriving order states into the stored snapshot; an older state never overwrites a newer one."""
-    return inbox.apply_batches(
-        ORDERS, store, ORDER_STATUS.name, lambda batch: merge_order_states(store, typed_order_states(batch))
-    )
+    """Track each order in keyed state and store those that a batch mentions; an older row only fills gaps."""
+    latest = newest_values(dated_values(typed_order_states(inbox.rows(store.spark, ORDERS))))
+    table = STREAMED_ORDER_STATUS
+    return inbox.apply_updates(latest, store, table.name, lambda changed, _: store.upsert(table, changed))
 
 
 def _sales(items: DataFrame, seller_zips: DataFrame, orders: DataFrame) -> DataFrame:

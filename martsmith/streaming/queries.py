@@ -54,7 +54,7 @@ def daily_revenue_stream(spark: SparkSession, data_dir: str, parts: int = PARTS)
     orders = materialize(source.customer_orders())
     for inbox in _deliveries(spark, data_dir, ORDER_ITEMS, parts):
         marketplace.stream_daily_revenue(inbox, store, source.seller_zips(), orders).awaitTermination()
-    return store.read(marketplace.DAILY_REVENUE).drop("items_version")
+    return store.read(marketplace.DAILY_REVENUE).drop("batch_no")
 
 
 def fulfillment_status_stream(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:
@@ -62,7 +62,7 @@ def fulfillment_status_stream(spark: SparkSession, data_dir: str, parts: int = P
     store = Store.scratch(spark)
     for inbox in _deliveries(spark, data_dir, ORDERS, parts):
         marketplace.stream_order_status(inbox, store).awaitTermination()
-    return fulfillment_status(store)
+    return fulfillment_status(store, marketplace.STREAMED_ORDER_STATUS)
 
 
 def registry_change_stream(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:

@@ -32,7 +32,7 @@ def test_a_table_that_was_never_written_is_empty(store):
 def test_insert_absent_keeps_stored_rows(spark, store):
     store.insert_absent(NOTES, notes(spark, (1, "first")))
     added = store.insert_absent(NOTES, notes(spark, (1, "again"), (2, "new")))
-    assert rows_of(added) == rows_of(store.read_appended(NOTES, 1)) == [(2, "new")]
+    assert rows_of(added) == [(2, "new")]
     assert rows_of(store.read(NOTES)) == [(1, "first"), (2, "new")]
 
 

@@ -78,7 +78,10 @@ def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(source, inbox
     source.raw(ORDERS).write.parquet(inbox.folder)
     stream = inbox.apply_batches(ORDERS, store, "plans", lambda batch: plans.append(final_plan(batch.distinct())))
     stream.awaitTermination()
-    assert [plan.startswith("AdaptiveSparkPlan") for plan in plans] == [True]
+    stateful = inbox.rows(store.spark, ORDERS).distinct()
+    stream = inbox.apply_updates(stateful, store, "state", lambda rows, _: plans.append(final_plan(rows.distinct())))
+    stream.awaitTermination()
+    assert [plan.startswith("AdaptiveSparkPlan") for plan in plans] == [True, True]
 
 
 def test_a_polling_stream_takes_files_as_they_land(source, inbox, store):
@@ -93,13 +96,13 @@ def test_a_polling_stream_takes_files_as_they_land(source, inbox, store):
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert rows_of(fulfillment_status(store), "order_id") == [("o1",), ("o2",)]
+    assert rows_of(fulfillment_status(store, marketplace.STREAMED_ORDER_STATUS), "order_id") == [("o1",), ("o2",)]
 
 
 def test_an_older_state_read_later_only_fills_gaps(source, inbox, store):
     for condition in ("received_at >= '2018-01-01'", "received_at < '2018-01-01'"):
         source.raw(ORDERS).where(condition).write.parquet(inbox.folder, mode="append")
         marketplace.stream_order_status(inbox, store).awaitTermination()
-    status = fulfillment_status(store)
+    status = fulfillment_status(store, marketplace.STREAMED_ORDER_STATUS)
     assert_matches_sql(status, "fulfillment_status_merge", source.tables.folder)
     assert rows_of(status.where("order_id = 'o1'"), "order_status", "approved_date_key") == [("delivered", 20170502)]
