@@ -13,6 +13,8 @@ from typing import NamedTuple
 import numpy as np
 
 _LANE_BYTES = 256
+# For fewer lanes than this, a step in plain Python is quicker than one with arrays.
+_FEW_LANES = 16
 
 
 class Automaton(NamedTuple):
@@ -152,11 +154,14 @@ def states_after(automaton: Automaton, data: np.ndarray) -> np.ndarray:
     states = guessed[1:].T.ravel()[: len(data)]
 
     doubtful = np.arange(_LANE_BYTES, len(data), _LANE_BYTES)
-    while len(doubtful):
+    while len(doubtful) > _FEW_LANES:
         true = moves[states[doubtful - 1] * width + classes[doubtful]]
         wrong = doubtful[true != states[doubtful]]
         states[doubtful] = true
         doubtful = wrong[wrong + 1 < len(data)] + 1
+    for place in doubtful.tolist():
+        while place < len(data) and (true := moves[states[place - 1] * width + classes[place]]) != states[place]:
+            states[place], place = true, place + 1
     return states
 
 

@@ -63,6 +63,11 @@ def test_patterns_that_cannot_be_honoured_are_refused(pattern):
         Scanner([SecretRule("odd", pattern)])
 
 
+def test_a_lead_may_be_any_distance_from_its_secret():
+    gap = " " * 1_000_000
+    assert SCANNER.find(pa.array([f"token:{gap}madeup"])) == [[("assign", len(gap) + 6, len(gap) + 12)]]
+
+
 def test_a_match_that_is_too_short_still_uses_up_its_text():
     assert SCANNER.find(pa.array(["token=token: abcdefgh", "token", "=abcdefgh"])) == [[], [], []]
 
