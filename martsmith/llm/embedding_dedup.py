@@ -73,8 +73,11 @@ def _unit_matrix(vectors: pa.Array) -> np.ndarray:
 def _cosine(first: str, second: str) -> Column:
     @F.arrow_udf("double")
     def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
-        values, starts = _unit_values(left)
-        return pa.array(np.add.reduceat(values * _unit_values(right)[0], starts))
+        lengths, cosines = pc.list_value_length(left), []
+        for ours, theirs in zip(slices(left, lengths, _VALUES_AT_ONCE), slices(right, lengths, _VALUES_AT_ONCE)):
+            values, starts = _unit_values(ours)
+            cosines.append(np.add.reduceat(values * _unit_values(theirs)[0], starts))
+        return pa.array(np.concatenate(cosines))
 
     return cosine.asNondeterministic()(first, second)
 
