@@ -5,8 +5,6 @@ the columns of ``documents`` and drop any others. Nulls, empty or very long text
 as each stage's operator says, and an empty table gives an empty result.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +58,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in a folder. Each one's result is written to shared storage and reread."""
-    docs = Landing(spark, sf_dir).read(DOCUMENTS)
-    for _, stage in STAGES:
-        docs = distill(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the ``documents`` in a folder.
+
+    Each stage's result is written to shared storage as Parquet and reread, and removed once the next is written.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return Landing(spark, sf_dir).read(DOCUMENTS)
+        _, stage = STAGES[count - 1]
+        return distill(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
