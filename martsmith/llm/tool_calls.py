@@ -31,17 +31,26 @@ _PLACE = "struct(turn, message, place)"
 _NO_TEXTS = "CAST(array() AS array<string>)"
 
 
-def _entries(rows: DataFrame, json: str = _NO_TEXTS, issues: str = _NO_TEXTS, n_calls: str = "0") -> DataFrame:
-    """What a message contributes to its transcript."""
-    return rows.selectExpr(*_MESSAGE, f"{json} AS json", f"{issues} AS issues", f"{n_calls} AS n_calls")
-
-
-def _calls(messages: DataFrame) -> DataFrame:
-    listed = messages.selectExpr(*_MESSAGE, "role", "text", "posexplode(tool_calls) AS (place, call)")
-    return listed.selectExpr(
-        *_MESSAGE,
-        "place",
-        "if(place = 0, struct(role, text), NULL) AS speech",
+def _entries(
+    rows: DataFrame, json: str = _NO_TEXTS, issues: str = _NO_TEXTS, n_messages: str = "0", n_calls: str = "0"
+) -> DataFrame:
+    """What a message contributes to its transcript. The pieces of ``json`` are later joined by commas."""
+    counts = f"{n_calls} AS n_calls", f"{n_messages} AS n_messages"
+    return rows.selectExpr(*_MESSAGE, *counts, f"{json} AS json", f"{issues} AS issues")
+
+
+def _spoken_entries(speeches: DataFrame) -> DataFrame:
+    """Each message's text and role. An object that has calls is left open, so its text needn't travel with them."""
+    whole = speeches.selectExpr("*", "to_json(named_struct('content', text, 'role', role)) AS object")
+    unclosed = "array_remove(array(left(object, length(object) - 1)), '{')"
+    return _entries(whole, f"if(array_size(tool_calls) > 0, {unclosed}, array(object))", n_messages="1")
+
+
+def _calls(speeches: DataFrame) -> DataFrame:
+    """One row per call. The calls of a message without text or role have to supply its ``opening`` brace."""
+    opening = "if(text IS NULL AND role IS NULL, '{', '') AS opening"
+    return speeches.selectExpr(*_MESSAGE, opening, "posexplode(tool_calls) AS (place, call)").selectExpr(
+        "* EXCEPT (call)",
         "call.id AS call_id",
         "call.name",
         "call.arguments",
@@ -90,23 +99,24 @@ def _topological(calls: Column) -> Column:
 
 
 def _calling_entries(checked: DataFrame) -> DataFrame:
-    """Each message that calls tools, with its calls in order, followed by their results in that order."""
-    call = "struct(place, speech, call_id, name, arguments, depends_on, answer, issues)"
+    """The rest of each message that calls tools: its calls in order, followed by their results in that order."""
+    call = "struct(place, call_id, name, arguments, depends_on, answer, issues)"
     ordered = (
-        checked.groupBy(*_MESSAGE)
+        checked.groupBy(*_MESSAGE, "opening")
         .agg(F.expr(f"sort_array(collect_set({call})) AS listed"))
         .withColumn("placed", _topological(F.col("listed")))
         .selectExpr("*", "filter(listed, c -> NOT array_contains(placed.place, c.place)) AS stuck")
-        .selectExpr("*", "concat(placed, stuck) AS calls", "listed[0].speech AS speech")
+        .selectExpr("*", "concat(placed, stuck) AS calls")
     )
     arguments = "coalesce(try_parse_json(c.arguments), CAST(c.arguments AS variant))"
     requests = f"transform(calls, c -> named_struct('arguments', {arguments}, 'id', c.call_id, 'name', c.name))"
-    message = f"to_json(named_struct('content', speech.text, 'role', speech.role, 'tool_calls', {requests}))"
+    message = f"""concat(opening, '"tool_calls":', to_json({requests}), '}}')"""
     result = "named_struct('content', c.answer.text, 'name', c.name, 'role', 'tool', 'tool_call_id', c.call_id)"
     results = f"transform(filter(calls, c -> c.answer IS NOT NULL), c -> to_json({result}))"
     flaws = "flatten(transform(calls, c -> transform(c.issues, issue -> concat_ws(': ', c.call_id, issue))))"
     cycles = "transform(stuck, c -> concat_ws(': ', c.call_id, 'waits on a cycle'))"
-    return _entries(ordered, f"array_prepend({results}, {message})", f"concat({flaws}, {cycles})", "size(calls)")
+    counts = "size(array_compact(calls.answer))", "size(calls)"
+    return _entries(ordered, f"array_prepend({results}, {message})", f"concat({flaws}, {cycles})", *counts)
 
 
 def _broken_references(calls: DataFrame, results: DataFrame, links: DataFrame) -> DataFrame:
@@ -151,23 +161,20 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_turns: int = 1024)
     results, speeches = rows.where(is_result).withColumnRenamed("tool_call_id", "call_id"), rows.where(~is_result)
     calls = _calls(speeches)
     links = materialize(_links(calls, results))
-    plain = speeches.where("coalesce(array_size(tool_calls), 0) = 0")
     entries = union_all(
         [
-            _entries(plain, json="array(to_json(named_struct('content', text, 'role', role)))"),
+            _spoken_entries(speeches),
             _calling_entries(_checked(calls, links, tools)),
             _broken_references(calls, results, links),
         ]
     )
     parts = _in_parts(entries, rows, part_turns).groupBy("conv_id", "part", "shard")
-    return parts.agg(
-        F.expr("sort_array(collect_set(struct(turn, message, json, issues, n_calls))) AS said")
-    ).selectExpr(
+    in_order = F.sort_array(F.collect_set(F.struct(*entries.drop("conv_id").columns)))
+    return parts.agg(in_order.alias("said")).selectExpr(
         "conv_id",
         "part",
         "shard",
-        "bigint(size(flatten(said.json))) AS n_messages",
-        "aggregate(said.n_calls, 0L, (sum, n) -> sum + n) AS n_calls",
+        *(f"aggregate(said.{count}, 0L, (sum, n) -> sum + n) AS {count}" for count in ("n_messages", "n_calls")),
         "flatten(said.issues) AS issues",
         """concat('{"messages":[', array_join(flatten(said.json), ','), ']}') AS json""",
     )

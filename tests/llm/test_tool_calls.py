@@ -142,3 +142,9 @@ def test_long_and_crowded_conversations_are_split_and_lose_nothing(spark):
 
 def test_no_messages_give_no_rows(spark):
     assert formatted(spark, []).collect() == []
+
+
+def test_calls_in_a_message_without_role_or_text_are_still_valid_json(spark):
+    [row] = formatted(spark, [said(None, None, None, None, call("a"))]).collect()
+    assert json.loads(row.json) == {"messages": [{"tool_calls": [{"arguments": {}, "id": "a", "name": "any"}]}]}
+    assert (row.n_messages, row.issues) == (1, ["a: can't be linked"])
