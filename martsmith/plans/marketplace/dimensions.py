@@ -14,7 +14,7 @@ from martsmith.operators.dimensions import (
     overwrite_members,
     with_key,
 )
-from martsmith.operators.joins import union_all
+from martsmith.operators.joins import lookup, union_all
 from martsmith.operators.numbering import greatest_number, number_rows
 from martsmith.operators.quarantine import incomplete_rows
 from martsmith.plans.marketplace import schema
@@ -94,9 +94,9 @@ def with_location_key(rows: DataFrame, locations: DataFrame, role: str) -> DataF
     return with_key(rows, keys, f"{role}_zip", f"{role}_location_key")
 
 
-def customers(source: Source) -> DataFrame:
-    """One row per person, placed at the greatest zip among their records."""
-    by_person = source.touched(CUSTOMERS, "customer_unique_id").groupBy("customer_unique_id")
+def customers(source: Source, also: DataFrame | None = None) -> DataFrame:
+    """One row per person with a visible record or in ``also``, placed at the greatest zip among all their records."""
+    by_person = source.touched(CUSTOMERS, "customer_unique_id", also).groupBy("customer_unique_id")
     return by_person.agg(F.expr("max(customer_zip_code_prefix) AS current_zip"))
 
 
@@ -169,8 +169,14 @@ def load_review_comments(source: Source, store: Store) -> None:
 
 
 def load_customers(source: Source, store: Store) -> None:
-    """Add new persons and move known ones. Locations must be loaded first."""
-    placed = with_location_key(customers(source), store.read(schema.DIM_LOCATION), "current").drop("current_zip")
+    """Add new persons and move known ones. Locations must be loaded first.
+
+    A person without a new record moves too, when a new address has come to stand for their zip.
+    """
+    locations = store.read(schema.DIM_LOCATION)
+    standing = zip_representatives(locations).selectExpr(f"nullif(location_key, {UNKNOWN_KEY}) AS current_location_key")
+    misplaced = lookup(store.read(schema.DIM_CUSTOMER), standing, "current_location_key", "left_anti")
+    placed = with_location_key(customers(source, misplaced), locations, "current").drop("current_zip")
     overwrite_members(store, schema.DIM_CUSTOMER, placed)
 
 

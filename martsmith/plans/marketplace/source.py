@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.numbers import amount
 from martsmith.functions.times import parse_time, time_literal
 from martsmith.operators.dedupe import last_per_key
-from martsmith.operators.joins import lookup, narrowed_to
+from martsmith.operators.joins import lookup, narrowed_to, union_all
 from martsmith.sources.folders import materialize
 from martsmith.sources.table import Table, TableReader
 
@@ -186,11 +186,12 @@ class Source:
         """The source with its earlier rows too."""
         return Source(self.tables, self.received_before)
 
-    def touched(self, table: Table, by: str) -> DataFrame:
-        """All rows, the hidden earlier ones too, that share their ``by`` with a visible row."""
+    def touched(self, table: Table, by: str, also: DataFrame | None = None) -> DataFrame:
+        """All rows, the hidden earlier ones too, that share their ``by`` with a visible row or with ``also``."""
         if table.name not in self.received_since:
             return self.raw(table)
-        return self.whole().raw(table).join(materialize(self.raw(table).select(by).distinct()), by, "left_semi")
+        keys = union_all(rows.select(by) for rows in (self.raw(table), also) if rows is not None)
+        return self.whole().raw(table).join(materialize(keys.distinct()), by, "left_semi")
 
     def items(self) -> DataFrame:
         return typed_items(self.raw(ORDER_ITEMS))
@@ -223,8 +224,8 @@ class Source:
         return self.raw(SELLERS).selectExpr("seller_id", "seller_zip_code_prefix AS origin_zip")
 
     def closed_leads(self) -> DataFrame:
-        """The closed rows of the leads, whether or not they have a qualified row."""
-        return self.touched(LEADS, "seller_id").where("lead_stage = 'closed'").drop("lead_stage", *_QUALIFIED_COLUMNS)
+        """All closed rows of the leads, however early, whether or not they have a qualified row."""
+        return self.whole().raw(LEADS).where("lead_stage = 'closed'").drop("lead_stage", *_QUALIFIED_COLUMNS)
 
     def leads(self) -> DataFrame:
         """One row per qualified lead, with the columns of its closed deal if there is one."""

@@ -15,6 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A write option: leave the marker of a finished write even on a cluster that has turned it off.
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_made_by_this_run: set[str] = set()
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders made in the current scope")
 
 
@@ -42,11 +43,22 @@ def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> No
         file_system.rename(path, _locate(spark, f"{folder}/{path.getName().removesuffix(old)}{new}")[1])
 
 
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this run has made."""
+def write_own_folder(spark: SparkSession, folder: str, write: Callable[[str], Any]) -> None:
+    """Let ``write`` make a folder that doesn't exist yet, and remember that this run made it."""
     file_system, path = _locate(spark, folder)
-    file_system.delete(path, True)
-    file_system.cancelDeleteOnExit(path)
+    if file_system.exists(path):
+        raise FileExistsError(folder)
+    write(folder)
+    _made_by_this_run.add(folder)
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder if this run made it. Any other is left alone."""
+    if folder in _made_by_this_run:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+        _made_by_this_run.remove(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -69,6 +81,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made_by_this_run.add(folder)
     _made_in_scope.get([]).append(folder)
     return folder
 
@@ -83,7 +96,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            remove_folder(spark, folder)
+            remove_if_own(spark, folder)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

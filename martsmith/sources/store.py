@@ -50,9 +50,10 @@ class Store:
     @contextmanager
     def edition(self) -> Iterator["Store"]:
         """A view of the store whose writes count for others all at once when the block ends, or never if it fails."""
-        token = f"{_EDITION}{uuid.uuid4().hex}"
+        token = self.draft or f"{_EDITION}{uuid.uuid4().hex}"
         yield replace(self, draft=token)
-        mark_finished(self.spark, f"{self.root}/_editions/{token}")
+        if not self.draft:
+            mark_finished(self.spark, f"{self.root}/_editions/{token}")
 
     def exists(self, table: Table) -> bool:
         """Whether a write to the table has ever finished, even one without rows."""

@@ -8,7 +8,7 @@ from martsmith.operators.quarantine import QUARANTINE
 from martsmith.plans.marketplace import schema
 from martsmith.plans.marketplace.backfill import BACKFILL_FINDINGS, backfill_warehouse
 from martsmith.plans.marketplace.fulfillment_updates import ORDER_UPDATES
-from martsmith.plans.marketplace.load import load_warehouse
+from martsmith.plans.marketplace.load import load_dimensions, load_warehouse
 from martsmith.plans.marketplace.progress import resume_points
 from martsmith.plans.marketplace.source import CUSTOMERS, ORDER_ITEMS, ORDERS, SELLERS, SOURCE_TABLES, Source
 from martsmith.sources.table import Landing
@@ -86,3 +86,12 @@ def test_later_loads_skip_old_arrivals_and_a_backfill_recovers_late_rows(spark,
     assert rows_of(store.read(QUARANTINE), "reason") == [("missing freight_value; out of range price",)]
     assert rows_of(backfill_warehouse(Source(tables), store), "rows_recovered") == [(0,)] * 5
     assert [rows_of(store.read(table)) for table in (CONTROL, schema.DIM_CUSTOMER)] == untouched
+
+
+def test_dimensions_kept_up_from_new_arrivals_equal_those_from_the_whole_source(spark, data_dir, store):
+    tables = Landing(spark, data_dir)
+    for day in (date(2018, 3, 1), None):
+        load_warehouse(Source(tables, day), store)
+    resumed = {dimension.name: rows_of(store.read(dimension)) for dimension in schema.DIMENSIONS}
+    load_dimensions(Source(tables), store)
+    assert [table.name for table in schema.DIMENSIONS if rows_of(store.read(table)) != resumed[table.name]] == []
