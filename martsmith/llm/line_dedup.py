@@ -110,4 +110,4 @@ def delete_repeated_runs(
     row = F.col("row").withField(text, F.when(F.isnull("deleted"), whole).otherwise(rest))
     row = row.withField("n_lines_deleted", F.expr("bigint(coalesce(array_size(deleted), 0))"))
     # A caller's filter would be pushed below a plain projection, and every text would be cut several times.
-    return split.select(F.inline(F.array(row)))
+    return split.select(row.alias("row")).select(F.inline(F.array("row")))
