@@ -7,12 +7,14 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive parts starts, and where the last one ends."""
@@ -54,7 +56,12 @@ def per_text(
     """A struct column made by ``kernel``, which turns an array of texts into one array per field of ``result``.
 
     The kernel gets whole texts, with null as the empty text, and never more than one text or ``slice_bytes``.
+    A task holds several copies of an Arrow batch outside the heap, so unless the session has a size for those
+    batches, this gives it a small one.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     @F.arrow_udf(from_arrow_type(result))
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

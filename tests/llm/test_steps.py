@@ -3,9 +3,10 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from martsmith.llm import steps
+from martsmith.llm import batches, steps
 from martsmith.llm.jaccard_join import similarity_groups
 from martsmith.llm.line_dedup import delete_repeated_runs
+from martsmith.llm.quality import assess_quality
 from martsmith.sources.folders import materialize
 from tests.support import final_plan, frame, rows_of, settings
 
@@ -28,6 +29,16 @@ def test_a_failed_job_leaves_the_session_as_it_was(spark):
     assert spark.conf.get(steps._FREE_SHUFFLES) == "false"
 
 
+def test_text_batches_are_small_unless_the_session_chooses_their_size(spark):
+    docs = frame(spark, "text string", [])
+    spark.conf.unset(batches._BATCH_SETTING)
+    assess_quality(docs)
+    assert spark.conf.get(batches._BATCH_SETTING) == str(8 << 20)
+    with settings(spark, {batches._BATCH_SETTING: "32m"}):
+        assess_quality(docs)
+        assert spark.conf.get(batches._BATCH_SETTING) == "32m"
+
+
 @pytest.mark.parametrize("bound", [0, 100])
 def test_nothing_is_broadcast_beyond_the_bound_and_results_are_the_same(spark, monkeypatch, bound):
     monkeypatch.setattr(steps, "_MAX_BROADCAST_ENTRIES", bound)
