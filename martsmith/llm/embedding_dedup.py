@@ -1,7 +1,8 @@
 """Finding near-duplicate embeddings by random-hyperplane hashing (Charikar, 2002).
 
-A table hashes a vector to the sides that it takes of some random hyperplanes. Only ids and hashes are shuffled
-per table; vectors travel just for the candidates. Small buckets give pairs, verified by their exact cosine.
+A table hashes a vector to the sides that it takes of some random hyperplanes. Only ids and hashes are shuffled,
+a few tables at a time, so the shuffle files on disk don't grow with the number of tables. Small buckets give pairs.
+A longer hash, the *sketch*, sorts out those that met by chance, and the rest are verified by their exact cosine.
 Crowded buckets are verified in ``tiles``. There, vectors within half the linking angle of the same anchor form a
 *core*: by the triangle inequality they all link with one another, so they are counted instead of compared.
 """
@@ -9,7 +10,7 @@ Crowded buckets are verified in ``tiles``. There, vectors within half the linkin
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from martsmith.sources.folders import materialize
 
 _VALUES_AT_ONCE = 1 << 16
 _ROUNDING_MARGIN = 1e-9
+_SKETCH_BITS, _SKETCH_SHARE_OF_MISSES = 63, 0.05
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class CosineHashing:
     """Vectors link when their cosine is at least ``threshold``.
 
     A pair right at the threshold is missed with a chance of at most ``miss_rate``, and closer pairs far more
-    rarely, at any number of vectors. ``small_bucket`` and ``block_vectors`` only shape the work.
+    rarely, at any number of vectors. The settings after ``seed`` only shape the work.
     """
 
     threshold: float = 0.95
@@ -42,6 +44,7 @@ class CosineHashing:
     seed: int = 0
     small_bucket: int = 8
     block_vectors: int = 512
+    tables_at_once: int = 16
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1):
@@ -51,7 +54,17 @@ class CosineHashing:
         """Tables and bits for so many vectors: bits to leave most alone in a bucket, tables for the miss rate."""
         bits = count.bit_length() + 4
         collision = (1 - math.acos(self.threshold) / math.pi) ** bits
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-collision)), bits
+        return math.ceil(math.log(self.miss_rate * (1 - _SKETCH_SHARE_OF_MISSES)) / math.log1p(-collision)), bits
+
+    @property
+    def sketch_distance(self) -> int:
+        """The most bits in which the sketches of linked vectors differ, but for their share of the miss rate."""
+        flip, beyond = math.acos(self.threshold) / math.pi, 0.0
+        for distance in range(_SKETCH_BITS, 0, -1):
+            beyond += math.comb(_SKETCH_BITS, distance) * flip**distance * (1 - flip) ** (_SKETCH_BITS - distance)
+            if beyond > self.miss_rate * _SKETCH_SHARE_OF_MISSES:
+                return distance
+        return 0
 
     @property
     def core_cosine(self) -> float:
@@ -82,28 +95,31 @@ def _cosine(first: str, second: str) -> Column:
     return cosine.asNondeterministic()(first, second)
 
 
-def _buckets(vector: str, tables: int, bits: int, seed: int) -> Column:
-    """A vector's bucket in every table: the table's number, followed by one bit per hyperplane."""
+def _buckets(vector: str, tables: range, bits: int, seed: int) -> Column:
+    """A vector's bucket in each of the tables: the table's number, followed by one bit per hyperplane."""
+
+    def hyperplanes(dims: int) -> np.ndarray:
+        draws = (np.random.default_rng([seed, dims, bits, table]) for table in tables)
+        return np.hstack([draw.standard_normal((dims, bits)) for draw in draws])
 
     @F.arrow_udf("array<long>")
     def buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        planes = {}
+        planes, width = cache(hyperplanes), len(tables)
         for batch in batches:
-            for vectors in slices(batch, pc.add(pc.list_value_length(batch), tables), _VALUES_AT_ONCE):
-                lengths, keys = pc.list_value_length(vectors).to_numpy(), np.empty((len(vectors), tables), np.int64)
+            for vectors in slices(batch, pc.add(pc.list_value_length(batch), width), _VALUES_AT_ONCE):
+                lengths, keys = pc.list_value_length(vectors).to_numpy(), np.empty((len(vectors), width), np.int64)
                 for dims in np.unique(lengths).tolist():
-                    if dims not in planes:
-                        planes[dims] = np.random.default_rng([seed, dims]).standard_normal((dims, tables * bits))
-                    sides = _unit_matrix(vectors.filter(lengths == dims)) @ planes[dims] > 0
-                    keys[lengths == dims] = sides.reshape(-1, tables, bits) @ (1 << np.arange(bits))
-                yield list_array((keys + (np.arange(tables) << bits)).ravel(), np.full(len(vectors), tables))
+                    sides = _unit_matrix(vectors.filter(lengths == dims)) @ planes(dims) > 0
+                    keys[lengths == dims] = sides.reshape(-1, width, bits) @ (1 << np.arange(bits))
+                yield list_array((keys + (np.array(tables) << bits)).ravel(), np.full(len(vectors), width))
 
     return buckets(vector)
 
 
-def _shared_buckets(points: DataFrame, hashing: CosineHashing) -> DataFrame:
+def _shared_buckets(points: DataFrame, tables: range, bits: int, hashing: CosineHashing) -> DataFrame:
     """The members of buckets that have several. ``anchor`` is a random member of a crowded one, else null."""
-    entries = points.selectExpr("node", "dims", "explode(buckets) AS bucket")
+    hashed = materialize(points.select("node", "dims", _buckets("vector", tables, bits, hashing.seed).alias("buckets")))
+    entries = hashed.selectExpr("node", "dims", "explode(buckets) AS bucket")
     buckets = entries.groupBy("dims", "bucket").agg(
         F.expr("count(*) AS size"), F.expr("min_by(node, xxhash64(node)) AS drawn")
     )
@@ -111,6 +127,14 @@ def _shared_buckets(points: DataFrame, hashing: CosineHashing) -> DataFrame:
     return lookup(entries, buckets.where("size > 1").selectExpr("dims", "bucket", anchor), ["dims", "bucket"], "inner")
 
 
+def _collisions(points: DataFrame, hashing: CosineHashing) -> DataFrame:
+    """The shared buckets of all tables. Each wave of tables is stored, and frees its working files for the next."""
+    tables, bits = hashing.layout(points.count())
+    waves = [range(tables)[first:][: hashing.tables_at_once] for first in range(0, tables, hashing.tables_at_once)]
+    jobs = (partial(_shared_buckets, points, wave, bits, hashing) for wave in waves)
+    return union_all([distill(points.sparkSession, job) for job in jobs])
+
+
 def _crowd_places(shared: DataFrame, points: DataFrame, hashing: CosineHashing) -> DataFrame:
     """Per vector in a crowd: its ``anchors``, and the one whose ``core`` it joins, if any is close enough."""
     members = shared.where("anchor IS NOT NULL").select("anchor", "node").distinct()
@@ -122,11 +146,16 @@ def _crowd_places(shared: DataFrame, points: DataFrame, hashing: CosineHashing)
     )
 
 
-def _small_bucket_links(shared: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
-    """The links of pairs that share a small bucket and no crowd, in both directions."""
-    small = shared.where("anchor IS NULL")
-    met = small.withColumnRenamed("node", "a").join(small.withColumnRenamed("node", "b"), ["dims", "bucket"])
-    pairs = met.where("a < b").select("a", "b").distinct()
+def _small_bucket_pairs(shared: DataFrame, points: DataFrame, hashing: CosineHashing) -> DataFrame:
+    """The pairs that share a small bucket and have close sketches."""
+    small = lookup(shared.where("anchor IS NULL"), points.select("node", "sketch"), "node", "inner")
+    met = small.alias("x").join(small.alias("y"), ["dims", "bucket"])
+    close = met.where(f"x.node < y.node AND bit_count(x.sketch ^ y.sketch) <= {hashing.sketch_distance}")
+    return close.selectExpr("x.node AS a", "y.node AS b").distinct()
+
+
+def _pair_links(pairs: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
+    """The links, in both directions, of those pairs that share no crowd."""
     for side in "ab":
         whole = placed.selectExpr(f"node AS {side}", f"vector AS {side}_vector", f"anchors AS {side}_anchors")
         pairs = lookup(pairs, whole, side, "inner")
@@ -185,13 +214,13 @@ def near_duplicate_vectors(
     usable = "node IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)"
 
     def verdicts() -> DataFrame:
-        buckets = _buckets("vector", *hashing.layout(vectors.count()), hashing.seed)
+        sketch = _buckets("vector", range(1), _SKETCH_BITS, hashing.seed)[0]
         distinct = first_per_key(vectors.where(usable), ["node"], "xxhash64(vector)")
-        points = materialize(distinct.withColumns({"dims": F.size("vector"), "buckets": buckets}))
-        shared = materialize(_shared_buckets(points, hashing))
+        points = materialize(distinct.withColumns({"dims": F.size("vector"), "sketch": sketch}))
+        shared = _collisions(points, hashing)
         places = materialize(_crowd_places(shared, points, hashing))
         placed = lookup(points.select("node", "vector"), places, "node")
-        paired = _small_bucket_links(shared, placed, hashing.threshold)
+        paired = _pair_links(_small_bucket_pairs(shared, points, hashing), placed, hashing.threshold)
         links = materialize(union_all([paired, _core_links(places), _crowd_links(places, placed, hashing)]))
         degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
         return lookup(lookup(vectors, degrees, "node"), connected_components(links), "node").select(

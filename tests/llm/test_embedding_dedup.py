@@ -63,3 +63,17 @@ def test_odd_vectors_link_with_nothing(spark):
 def test_the_miss_rate_holds_at_every_size(count):
     tables, bits = CosineHashing().layout(count)
     assert (1 - (1 - math.acos(0.95) / math.pi) ** bits) ** tables <= 1e-4 and tables << bits < 2**63
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.95, 0.999])
+@pytest.mark.parametrize("count", [0, 10**3, 10**11])
+def test_tables_and_sketch_together_stay_within_the_miss_rate(count, threshold):
+    hashing, flip = CosineHashing(threshold), math.acos(threshold) / math.pi
+    tables, bits = hashing.layout(count)
+    distances = np.polynomial.polynomial.polypow([1 - flip, flip], 63, maxpower=63)
+    assert (1 - (1 - flip) ** bits) ** tables + distances[hashing.sketch_distance + 1 :].sum() <= 1e-4
+
+
+def test_the_sketch_sorts_out_nearly_all_unrelated_pairs():
+    passing = sum(math.comb(63, distance) for distance in range(CosineHashing().sketch_distance + 1))
+    assert passing / 2**63 < 0.01
