@@ -1,92 +1,213 @@
-"""Checking JSON values against JSON schemas that are data too, as one column expression over variants."""
+"""Checking JSON values against JSON schemas that are data too, as one column expression over variants.
+
+Expressions can't recurse, so the check goes down level by level, each a list of values with the schemas that they
+have to meet. What is found under an option of ``anyOf``, ``oneOf`` or ``not`` belongs to that *branch*. At the end
+those choices are settled, innermost first, by counting their branches without findings.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_OBJECT, _ARRAY, _EXACT = "map<string, variant>", "array<variant>", "decimal(38, 18)"
 _RULES = (
-    "struct<type: variant, enum: array<variant>, required: array<string>, properties: map<string, variant>,"
-    " additionalProperties: variant, items: variant, minimum: double, maximum: double,"
-    " minLength: long, maxLength: long, minItems: long, maxItems: long>"
+    f"struct<type: variant, enum: {_ARRAY}, const: variant, `$ref`: string,"
+    f" allOf: {_ARRAY}, anyOf: {_ARRAY}, oneOf: {_ARRAY}, `not`: variant,"
+    f" properties: {_OBJECT}, additionalProperties: variant, minProperties: long, maxProperties: long,"
+    " required: array<string>, dependentRequired: map<string, array<string>>,"
+    f" items: variant, prefixItems: {_ARRAY}, minItems: long, maxItems: long, uniqueItems: boolean,"
+    " minimum: double, maximum: double, exclusiveMinimum: double, exclusiveMaximum: double, multipleOf: double,"
+    " minLength: long, maxLength: long>"
 )
+_FINDINGS = "array<struct<branch: string, message: string>>"
+_CHOICES = f"array<struct<failure: {_FINDINGS}, branches: array<string>, least: int, most: int>>"
+_TRUNK = ""
 # Keywords that constrain a value but aren't checked here. They are reported, so that nothing passes unchecked.
+# Patterns are among them because Spark would fail the whole job on a malformed one.
 _UNSUPPORTED = (
-    "$ref allOf anyOf oneOf not if const pattern multipleOf exclusiveMinimum exclusiveMaximum"
-    " uniqueItems contains prefixItems patternProperties propertyNames minProperties maxProperties dependentRequired"
+    "pattern patternProperties propertyNames if contains dependencies dependentSchemas additionalItems"
+    " unevaluatedItems unevaluatedProperties $dynamicRef"
 ).split()
+# The least and the most options that a value may meet.
+_OPTIONS_MET = {"anyOf": (1, 2**31 - 1), "oneOf": (1, 1), "not": (0, 0)}
 # JSON types by the first character of a value; all others begin a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def _or_empty(values: Column) -> Column:
-    return F.coalesce(values, F.array())
+def _joined(*lists: Column) -> Column:
+    """The lists end to end; a null one counts as empty."""
+    return F.flatten(F.array_compact(F.array(*lists)))
+
+
+def _demand(path: Column, value: Column, schema: Column, branch: Column, followed: Column | None = None) -> Column:
+    """A value and a schema that it has to meet. ``followed`` lists the references taken since entering the value."""
+    followed = F.array().cast("array<string>") if followed is None else followed
+    fields = {"path": path, "value": value, "schema": schema, "branch": branch, "followed": followed}
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    """A value at a path with the schema that it has to meet, both taken apart once."""
-    types = F.create_map(*(F.lit(part) for pair in _TYPES.items() for part in pair))
+def _node(demand: Column, name: Column) -> Column:
+    """A demand with a unique name, its value and its schema taken apart once."""
+    types, value = F.create_map(*(F.lit(part) for pair in _TYPES.items() for part in pair)), demand["value"]
     return F.struct(
-        path.alias("path"),
-        value.alias("value"),
+        *(demand[field].alias(field) for field in ("path", "value", "schema", "branch", "followed")),
+        name.alias("name"),
         F.coalesce(types[F.left(F.to_json(value), F.lit(1))], F.lit("number")).alias("type"),
-        value.try_cast("map<string, variant>").alias("members"),
-        value.try_cast("array<variant>").alias("elements"),
-        schema.alias("schema"),
-        schema.try_cast(_RULES).alias("rules"),
+        value.try_cast(_OBJECT).alias("members"),
+        value.try_cast(_ARRAY).alias("elements"),
+        demand["schema"].try_cast(_RULES).alias("rules"),
     )
 
 
-def _own_violations(node: Column) -> Column:
+def _finding(node: Column, message: Column, branch: Column) -> Column:
+    return F.struct(branch.alias("branch"), F.concat(node["path"], F.lit(": "), message).alias("message"))
+
+
+def _referenced(node: Column, root: Column) -> Column:
+    """The part of the root schema that ``$ref`` points to; null if there is none, or if the references circle."""
+
+    def step(schema: Column, token: Column) -> Column:
+        key = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        return F.coalesce(schema.try_cast(_OBJECT)[key], F.get(schema.try_cast(_ARRAY), token.try_cast("int")))
+
+    pointer = node["rules"]["$ref"]
+    target = F.aggregate(F.regexp_extract_all(pointer, F.lit("/([^/]*)")), root, step)
+    return F.when(pointer.rlike("^#(/|$)") & ~F.array_contains(node["followed"], pointer), target)
+
+
+def _broken_rules(node: Column) -> Column:
     value, kind, rules = node["value"], node["type"], node["rules"]
     number = F.when(kind == "number", value.try_cast("double"))
     length = F.when(kind == "string", F.length(value.try_cast("string")))
-    items = F.array_size(node["elements"])
+    items, keys, step = F.array_size(node["elements"]), F.map_keys(node["members"]), rules["multipleOf"]
     allowed = F.coalesce(rules["type"].try_cast("array<string>"), F.array(rules["type"].try_cast("string")))
+    distinct_items = F.array_size(F.array_distinct(F.transform(node["elements"], lambda item: F.to_json(item))))
+    remainder = F.coalesce(F.try_mod(value.try_cast(_EXACT), step.try_cast(_EXACT)), F.try_mod(number, step))
+
+    def outside(measure: Column, least: str, most: str) -> Column:
+        return (rules[least] > measure) | (rules[most] < measure)
+
+    on_open_end = (rules["exclusiveMinimum"] >= number) | (rules["exclusiveMaximum"] <= number)
     broken = {
-        "not allowed": F.to_json(node["schema"]) == "false",
+        "not allowed": rules.isNull() & (F.to_json(node["schema"]) == "false"),
         "wrong type": ~F.arrays_overlap(allowed, F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))),
         "not in enum": ~F.exists(rules["enum"], lambda option: F.to_json(option) == F.to_json(value)),
-        "out of range": (number < rules["minimum"]) | (number > rules["maximum"]),
-        "wrong length": (length < rules["minLength"]) | (length > rules["maxLength"]),
-        "wrong item count": (items < rules["minItems"]) | (items > rules["maxItems"]),
+        "not the constant": F.to_json(rules["const"]) != F.to_json(value),
+        "out of range": outside(number, "minimum", "maximum") | on_open_end,
+        "not a multiple": step.isNotNull() & number.isNotNull() & (remainder != 0),
+        "wrong length": outside(length, "minLength", "maxLength"),
+        "wrong item count": outside(items, "minItems", "maxItems"),
+        "repeats an item": F.when(rules["uniqueItems"], distinct_items < items),
+        "wrong property count": outside(F.array_size(keys), "minProperties", "maxProperties"),
     }
-    missing = F.array_except(rules["required"], F.map_keys(node["members"]))
-    unsupported = F.array_intersect(F.map_keys(node["schema"].try_cast("map<string, variant>")), F.lit(_UNSUPPORTED))
-    found = F.concat(
+    dependent = F.map_filter(rules["dependentRequired"], lambda key, _: F.array_contains(keys, key))
+    missing = F.array_except(_joined(rules["required"], F.flatten(F.map_values(dependent))), keys)
+    messages = _joined(
         F.array_compact(F.array(*(F.when(is_broken, message) for message, is_broken in broken.items()))),
-        F.transform(_or_empty(missing), lambda name: F.concat(F.lit("lacks "), name)),
-        F.transform(_or_empty(unsupported), lambda name: F.concat(F.lit("can't check "), name)),
+        F.transform(missing, lambda name: F.concat(F.lit("lacks "), name)),
+    )
+    return F.transform(messages, lambda message: _finding(node, message, node["branch"]))
+
+
+def _unchecked_rules(node: Column, root: Column) -> Column:
+    """These are reported from any branch, since they leave open whether it is met."""
+    keywords = _joined(
+        F.filter(F.map_keys(node["schema"].try_cast(_OBJECT)), lambda keyword: keyword.isin(_UNSUPPORTED)),
+        F.when(node["rules"]["$ref"].isNotNull() & _referenced(node, root).isNull(), F.lit(["$ref"])),
     )
-    return F.transform(found, lambda message: F.concat(node["path"], F.lit(": "), message))
+    return F.transform(keywords, lambda name: _finding(node, F.concat(F.lit("can't check "), name), F.lit(_TRUNK)))
+
+
+def _options(node: Column, keyword: str) -> Column:
+    """The demands that a choice offers, each in a branch of its own; null if the schema has no such choice."""
+
+    def option(schema: Column, place: Column) -> Column:
+        branch = F.concat_ws(" ", node["name"], F.lit(keyword), place.cast("string"))
+        return _demand(node["path"], node["value"], schema, branch, node["followed"])
+
+    stated = node["rules"][keyword]
+    return F.transform(F.when(stated.isNotNull(), F.array(stated)) if keyword == "not" else stated, option)
+
 
+def _choices(node: Column) -> Column:
+    def choice(keyword: str, least: int, most: int) -> Column:
+        failure = F.array(_finding(node, F.lit(f"fails {keyword}"), node["branch"]))
+        described = F.struct(failure, _options(node, keyword)["branch"], F.lit(least), F.lit(most))
+        return F.when(node["rules"][keyword].isNotNull(), described)
 
-def _children(node: Column) -> Column:
-    path, rules = node["path"], node["rules"]
+    return F.array_compact(F.array(*(choice(keyword, *met) for keyword, met in _OPTIONS_MET.items()))).cast(_CHOICES)
+
+
+def _children(node: Column, root: Column) -> Column:
+    """The next level: the value's members and elements, and the value itself under further schemas."""
+    path, rules, branch = node["path"], node["rules"], node["branch"]
 
     def member(entry: Column) -> Column:
         schema = F.coalesce(rules["properties"][entry["key"]], rules["additionalProperties"])
-        return _node(F.concat(path, F.lit("."), entry["key"]), entry["value"], schema)
+        return _demand(F.concat(path, F.lit("."), entry["key"]), entry["value"], schema, branch)
 
     def element(value: Column, place: Column) -> Column:
-        return _node(F.format_string("%s[%d]", path, place), value, rules["items"])
+        schema = F.coalesce(F.get(rules["prefixItems"], place), rules["items"])
+        return _demand(F.concat(path, F.lit("["), place.cast("string"), F.lit("]")), value, schema, branch)
+
+    followed = F.array_append(node["followed"], rules["$ref"])
+    referenced = _demand(path, node["value"], _referenced(node, root), branch, followed)
+    demands = _joined(
+        F.transform(F.map_entries(node["members"]), member),
+        F.transform(node["elements"], element),
+        F.when(rules["$ref"].isNotNull(), F.array(referenced)),
+        F.transform(rules["allOf"], lambda schema: _demand(path, node["value"], schema, branch, node["followed"])),
+        *(_options(node, keyword) for keyword in _OPTIONS_MET),
+    )
+    stated = F.filter(demands, lambda demand: demand["schema"].isNotNull())
+    return F.transform(stated, lambda demand, n: _node(demand, F.concat_ws(".", node["name"], n.cast("string"))))
 
-    members, elements = F.transform(F.map_entries(node["members"]), member), F.transform(node["elements"], element)
-    return F.filter(F.concat(_or_empty(members), _or_empty(elements)), lambda child: child["schema"].isNotNull())
+
+def _settle(state: Column) -> Column:
+    def decide(found: Column, choice: Column) -> Column:
+        met = F.size(F.array_except(choice["branches"], found["branch"]))
+        return F.when(met.between(choice["least"], choice["most"]), found).otherwise(F.concat(found, choice["failure"]))
+
+    found = F.aggregate(F.reverse(state["choices"]), state["found"], decide)
+    return F.filter(found, lambda finding: finding["branch"] == _TRUNK)["message"]
 
 
 def schema_violations(value: Column, schema: Column) -> Column:
     """Messages like ``$.city: wrong type`` for all that a variant breaks of a variant schema, level by level.
 
-    It knows ``type``, ``enum``, ``required``, ``properties``, ``additionalProperties``, ``items``, ``minimum``,
-    ``maximum``, ``minLength``, ``maxLength``, ``minItems`` and ``maxItems``, nested to any depth. A number beyond
-    the range of a double counts as the string that it is written as, ``"Infinity"``.
+    It follows JSON Schema 2020-12 to any depth: types, ``enum`` and ``const``, bounds on numbers, lengths and
+    counts, the rules for properties and items, ``allOf``, ``anyOf``, ``oneOf``, ``not``, and ``$ref`` within the
+    schema, recursive or not. Any other constraint, or a reference that leads nowhere or in a circle, is reported as
+    ``can't check``. A number beyond the range of a double counts as the string ``"Infinity"``.
     """
 
     def descend(state: Column, _: Column) -> Column:
-        found = F.concat(state["found"], F.flatten(F.transform(state["level"], _own_violations)))
-        return F.struct(F.flatten(F.transform(state["level"], _children)).alias("level"), found.alias("found"))
-
-    # A schema has no more levels below its root than it has opening braces.
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    root = F.array(_node(F.lit("$"), value, schema))
-    start = F.struct(root.alias("level"), F.array().cast("array<string>").alias("found"))
-    return F.aggregate(levels, start, descend, lambda state: state["found"])
+        def gather(of_node: Callable[[Column], Column]) -> Column:
+            return F.flatten(F.transform(state["level"], of_node))
+
+        found = gather(lambda node: _joined(_broken_rules(node), _unchecked_rules(node, state["root"])))
+        below = F.struct(
+            state["root"].alias("root"),
+            gather(lambda node: _children(node, state["root"])).alias("level"),
+            F.concat(state["found"], found).alias("found"),
+            F.concat(state["choices"], gather(_choices)).alias("choices"),
+        )
+        return F.when(F.size(state["level"]) > 0, below).otherwise(state)
+
+    def steps(variant: Column, opening: str) -> Column:
+        return F.sequence(F.lit(0), F.regexp_count(F.to_json(variant), F.lit(opening)))
+
+    # Each depth of the value takes at most as many levels as the schema has objects.
+    def pass_through_schema(state: Column, _: Column) -> Column:
+        passed = F.aggregate(steps(state["root"], r"\{"), state, descend)
+        return F.when(F.size(state["level"]) > 0, passed).otherwise(state)
+
+    whole = F.array(_demand(F.lit("$"), value, schema, F.lit(_TRUNK)))
+    start = F.struct(
+        schema.alias("root"),
+        F.transform(whole, lambda demand: _node(demand, F.lit("0"))).alias("level"),
+        F.array().cast(_FINDINGS).alias("found"),
+        F.array().cast(_CHOICES).alias("choices"),
+    )
+    return F.aggregate(steps(value, r"[{\[]"), start, pass_through_schema, _settle)
