@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from martsmith.operators.joins import lookup
 from martsmith.sources.folders import MARK_FINISHED, finished_subfolders, mark_finished, scratch_folder
 from martsmith.sources.table import Table
 
-FULL, APPEND, UPSERT = "full", "append", "upsert"
+FULL, APPEND, MERGED, UPSERT = "full", "append", "merged", "upsert"
 _EDITION = "edition"
 
 
@@ -29,17 +30,23 @@ def _kind(commit: str) -> str:
     return commit.split("-")[1]
 
 
+def _last_appends(commits: list[str]) -> list[str]:
+    return list(takewhile(lambda commit: _kind(commit) == APPEND, reversed(commits)))
+
+
 @dataclass(frozen=True)
 class Store:
     """The tables under one root folder.
 
     An upsert writes only the rows that it is given, and readers lay them over the older rows; after
-    ``max_upserts`` of those, the next one first folds them into a new full copy.
+    ``max_upserts`` of those, the next one first folds them into a new full copy. After ``max_appends`` appends
+    in a row, the next one first merges just those into a few files, so no appended row is merged twice.
     """
 
     spark: SparkSession
     root: str
     max_upserts: int = 16
+    max_appends: int = 64
     draft: str | None = None
 
     @classmethod
@@ -79,6 +86,9 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, even beside rows of the same key, and return them as stored."""
+        appends = _last_appends(self._commits(table.name))
+        if len(appends) >= self.max_appends:
+            self._write(table, self._scan(table, appends).hint("rebalance", *table.partition_by), MERGED)
         return self._scan(table, [self._write(table, table.conform(rows), APPEND)])
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -138,9 +148,11 @@ class Store:
         return [commit for commit, token in tokens.items() if token not in hidden]
 
     def _live_commits(self, name: str) -> list[str]:
-        commits = self._commits(name)
-        last_full = max((place for place, commit in enumerate(commits) if _kind(commit) == FULL), default=0)
-        return commits[last_full:]
+        live: list[str] = []
+        for commit in self._commits(name):
+            superseded = {FULL: live, MERGED: _last_appends(live)}.get(_kind(commit), [])
+            live[len(live) - len(superseded) :] = [commit]
+        return live
 
     def _next_commit(self, name: str, kind: str) -> str:
         number = max(map(_number, self._commits(name)), default=0) + 1

@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -29,6 +30,33 @@ def test_a_table_that_was_never_written_is_empty(store):
     assert rows_of(store.read(NOTES)) == []
 
 
+@pytest.mark.parametrize("partition_by", [(), ("note",)])
+def test_runs_of_appends_are_merged_once_and_keep_their_place_among_upserts(spark, tmp_path, partition_by):
+    store, table = Store(spark, str(tmp_path), max_appends=3), replace(NOTES, partition_by=partition_by)
+    for number in range(4):
+        store.append(table, notes(spark, (number, "old")))
+    read_before = store.read(table)
+    store.upsert(table, notes(spark, (0, "changed"), (1, "gone")), delete_if="note = 'gone'")
+    for number in (0, 5, 6, 7, 8, 9, 10):
+        assert rows_of(store.append(table, notes(spark, (number, "new")))) == [(number, "new")]
+
+    new = [(number, "new") for number in range(5, 11)]
+    assert rows_of(store.read(table)) == [(0, "changed"), (0, "new"), (2, "old"), (3, "old"), *new]
+    assert rows_of(read_before) == [(number, "old") for number in range(4)]
+    assert sum("-merged-" in file for file in store.read(table).inputFiles()) == 3
+    assert ["-append-" in folder for folder in store.superseded_folders(table.name)] == [True] * 9
+
+
+def test_an_append_that_fails_after_a_merge_loses_and_doubles_nothing(spark, tmp_path):
+    store = Store(spark, str(tmp_path), max_appends=2)
+    for number in range(2):
+        store.append(NOTES, notes(spark, (number, "kept")))
+    with pytest.raises(Exception, match="power cut"):
+        store.append(NOTES, spark.range(1).selectExpr("id", "raise_error('power cut') AS note"))
+    store.append(NOTES, notes(spark, (2, "kept")))
+    assert rows_of(store.read(NOTES)) == [(number, "kept") for number in range(3)]
+
+
 def test_insert_absent_keeps_stored_rows(spark, store):
     store.insert_absent(NOTES, notes(spark, (1, "first")))
     added = store.insert_absent(NOTES, notes(spark, (1, "again"), (2, "new")))
