@@ -126,7 +126,8 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, text: str = "t
     """Add to every row these columns, replacing any of the same names.
 
     - ``token_ids`` and ``n_tokens``, without begin or end marks. Text that spells such a mark is ordinary text.
-    - ``parity``: whether the ``sentencepiece`` library gives the same ids for every word.
+    - ``parity``: whether the ``sentencepiece`` library gives the same ids for every word. It may not where two
+      ways to cut a word tie under a unigram model; both decode to the same text.
     - ``round_trip``: whether the ids decode to the very text. They don't if the model's normaliser changes it,
       or if it holds the model's own space marker, U+2581.
 

@@ -1,7 +1,7 @@
 """Reading a SentencePiece model file, and rebuilding it as a tokenizer of the ``tokenizers`` library."""
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -11,7 +11,7 @@ MARKER = "▁"
 
 # Values of the enumerations in the model file's protocol buffer.
 UNIGRAM, BPE = 1, 2
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 
 
 class Piece(NamedTuple):
@@ -36,6 +36,11 @@ class PieceModel:
     def unknown_id(self) -> int:
         return next(place for place, piece in enumerate(self.pieces) if piece.kind == UNKNOWN)
 
+    @property
+    def symbols(self) -> list[str]:
+        """The user-defined pieces, such as chat marks, which stay whole wherever a text spells them."""
+        return [piece.text for piece in self.pieces if piece.kind == USER_DEFINED]
+
 
 def _varint(message: bytes, place: int) -> tuple[int, int]:
     value = 0
@@ -84,8 +89,11 @@ def parse_model(serialized: bytes) -> PieceModel:
     marker_follows_words, marks_spaces = trainer.get(24, False), normalizer.get(5, True)
     if model.algorithm not in (UNIGRAM, BPE) or marker_follows_words or not marks_spaces:
         raise ValueError("Only unigram and BPE models that put a marker before words are supported")
-    if not pieces or any(piece.kind not in (NORMAL, UNKNOWN, CONTROL, BYTE) for piece in pieces):
-        raise ValueError("A model must have pieces, and none that are user-defined or unused")
+    if not pieces or any(piece.kind not in (NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE) for piece in pieces):
+        raise ValueError("A model must have pieces, and none that are unused")
+    mapped = normalizers.Precompiled(model.character_map).normalize_str if model.character_map else str
+    if any(" " in symbol or mapped(symbol) != symbol for symbol in model.symbols):
+        raise ValueError("User-defined pieces that the normaliser would change are not supported")
     return model
 
 
@@ -107,11 +115,12 @@ def _unigram(model: PieceModel) -> Tokenizer:
     """Text that spells a special piece must not match it.
 
     So control pieces get a space, which normalised text never has. Byte pieces are looked up by their names,
-    so text that spells one is cut apart instead.
+    so text that spells one is cut apart instead. A user-defined piece outscores all others, the more the longer.
     """
     worst = min(piece.score for piece in model.pieces if piece.kind == NORMAL)
+    bonus = {symbol: 0.1 * (len(symbol.encode()) - 1) for symbol in model.symbols}
     scores = [
-        (text if kind in (NORMAL, BYTE) else f" {text}", score if kind == NORMAL else worst)
+        (f" {text}" if kind in (UNKNOWN, CONTROL) else text, score if kind == NORMAL else bonus.get(text, worst))
         for text, score, kind in model.pieces
     ]
     tokenizer = Tokenizer(models.Unigram(scores, model.unknown_id, model.byte_fallback))
@@ -120,23 +129,50 @@ def _unigram(model: PieceModel) -> Tokenizer:
     return tokenizer
 
 
-def _byte_pairs(model: PieceModel) -> Tokenizer:
+def _byte_pairs(model: PieceModel, hidden: Container[str] = ()) -> Tokenizer:
     """The file lists no merges: any two pieces that spell a third merge, the best-scoring third first.
 
-    Equal scores merge from the left, which ranking the longer left half first reproduces.
+    Equal scores merge from the left, which ranking the longer left half first reproduces. The ``hidden`` pieces
+    get a space, so that no text matches them.
     """
-    scores = {piece.text: piece.score for piece in model.pieces if piece.kind == NORMAL}
+    scores = {piece.text: piece.score for piece in model.pieces if piece.kind == NORMAL and piece.text not in hidden}
     halves = ((text[:cut], text[cut:]) for text in scores for cut in range(1, len(text)))
     merges = [(left, right) for left, right in halves if left in scores and right in scores]
     merges.sort(key=lambda pair: (-scores[pair[0] + pair[1]], -len(pair[0])))
-    ids = {piece.text: place for place, piece in enumerate(model.pieces)}
-    unknown = model.pieces[model.unknown_id].text
+    names = [f" {piece.text}" if piece.text in hidden else piece.text for piece in model.pieces]
+    ids, unknown = {name: place for place, name in enumerate(names)}, names[model.unknown_id]
     return Tokenizer(models.BPE(ids, merges, unk_token=unknown, fuse_unk=True, byte_fallback=model.byte_fallback))
 
 
+def _byte_pairs_around_symbols(model: PieceModel) -> Tokenizer:
+    """Cut out the user-defined pieces, longest first, and look each part up whole before merging it.
+
+    That lookup must find nothing that merging wouldn't, so all other pieces that no merges lead to are hidden.
+    """
+    merging = _byte_pairs(model)
+    if not model.symbols:
+        return merging
+    hidden = {
+        text
+        for place, (text, _, kind) in enumerate(model.pieces)
+        if kind in (UNKNOWN, CONTROL) or (kind == NORMAL and merging.encode(text).ids != [place])
+    }
+    longest_first = sorted(model.symbols, key=len, reverse=True)
+    any_symbol = "|".join("".join(rf"\x{{{ord(letter):X}}}" for letter in symbol) for symbol in longest_first)
+    tokenizer = _byte_pairs(model, hidden)
+    tokenizer.model.ignore_merges = True
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+        [
+            pre_tokenizers.Split(Regex(any_symbol), "isolated"),
+            pre_tokenizers.Split(Regex(r"\A<(?=0x[0-9A-F]{2}>\z)"), "merged_with_previous"),
+        ]
+    )
+    return tokenizer
+
+
 def build_tokenizer(model: PieceModel) -> Tokenizer:
     """A tokenizer that gives the model's ids. It adds no begin or end marks."""
-    tokenizer = _unigram(model) if model.algorithm == UNIGRAM else _byte_pairs(model)
+    tokenizer = _unigram(model) if model.algorithm == UNIGRAM else _byte_pairs_around_symbols(model)
     tokenizer.normalizer = _normalizer(model)
     return tokenizer
 

@@ -7,13 +7,14 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from martsmith.llm.piece_encoding import PieceCodec, decode_pieces, encode_pieces, read_model
-from martsmith.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, parse_model
+from martsmith.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, parse_model
 from martsmith.llm.queries import document_tokens
 from tests.llm.plain import records
 from tests.support import final_plan, frame, rows_of
 
 FRAGMENTS = [*"ab c\n\té😀▁ぁ\x00ﬁ１", "the", "aaa", "  ", " " * 15, "<s>", "<0x41>", "<unk>", "1234", "\u00a0"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=5)
+SYMBOLS = ["[mask]", "[mask]2", "<|turn|>", "😀😀"]
 
 
 def field(number, value):
@@ -66,6 +67,33 @@ def test_ids_and_decoded_texts_equal_those_of_the_original_library_on_whole_text
     assert encoded["round_trip"].to_pylist() == [back == text for back, text in zip(decoded, texts)]
 
 
+@pytest.fixture(scope="module", params=[BPE, UNIGRAM])
+def both_with_symbols(request, spark):
+    model_file = read_model(spark) if request.param == BPE else unigram_model(True, field(4, False))
+    model_file += b"".join(field(1, field(1, symbol.encode()) + field(3, USER_DEFINED)) for symbol in SYMBOLS)
+    return request.param, PieceCodec(spark, model_file), SentencePieceProcessor(model_proto=model_file)
+
+
+@settings(max_examples=400, deadline=None, derandomize=True)
+@given(text=st.lists(st.sampled_from(SYMBOLS) | st.sampled_from([*FRAGMENTS, "[mask", "2"]), max_size=12).map("".join))
+def test_user_defined_pieces_stay_whole_as_in_the_original_library(both_with_symbols, text):
+    algorithm, codec, original = both_with_symbols
+    encoded, expected = codec.encode(pa.array([text])), original.encode(text)
+    [ids] = encoded["token_ids"].to_pylist()
+    two_cuts_tie = algorithm == UNIGRAM and "😀😀😀" in text
+    assert sorted(ids) == sorted(expected) if two_cuts_tie else ids == expected
+    assert list(encoded["parity"]) == [ids == expected]
+    assert pa.concat_arrays(codec.decode(encoded["token_ids"])).to_pylist() == [original.decode(expected)]
+
+
+def test_user_defined_pieces_reach_the_tasks(spark, both_with_symbols, tmp_path):
+    *_, original = both_with_symbols
+    (tmp_path / "symbols.model").write_bytes(original.serialized_model_proto())
+    text = "the[mask]<s>[mask]<0x41>[mask]2 <|turn|>"
+    encoded = encode_pieces(frame(spark, "text string", [(text,)]), str(tmp_path / "symbols.model"))
+    assert rows_of(encoded, "token_ids", "round_trip") == [(original.encode(text), True)]
+
+
 def test_a_disagreement_is_flagged_on_the_texts_that_hold_the_word(spark):
     codec = PieceCodec(spark, read_model(spark))
     codec._encoders.value[0].add_tokens(["zebra"])
@@ -75,8 +103,8 @@ def test_a_disagreement_is_flagged_on_the_texts_that_hold_the_word(spark):
 def test_the_model_file_is_parsed_and_others_are_refused(spark):
     model = parse_model(read_model(spark))
     assert (len(model.pieces), model.algorithm, model.byte_fallback, model.unknown_id) == (32_000, BPE, True, 0)
-    user_defined = field(1, field(1, b"[mask]") + field(3, 4))
-    for broken in (b"", read_model(spark)[:-3], unigram_model(True, b"") + user_defined):
+    unused, spaced = field(1, field(1, b"[mask]") + field(3, 5)), field(1, field(1, b"a b") + field(3, USER_DEFINED))
+    for broken in (b"", read_model(spark)[:-3], unigram_model(True, b"") + unused, unigram_model(True, b"") + spaced):
         with pytest.raises(ValueError):
             parse_model(broken)
 
