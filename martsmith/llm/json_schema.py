@@ -1,11 +1,12 @@
 """Checking JSON values against JSON schemas that are data too, as one column expression over variants.
 
 Expressions can't recurse, so the check goes down level by level, each a list of values with the schemas that they
-have to meet. What is found under an option of ``anyOf``, ``oneOf`` or ``not`` belongs to that *branch*. At the end
-those choices are settled, innermost first, by counting their branches without findings.
+have to meet. What is found under an option of ``anyOf``, ``oneOf``, ``not``, ``if`` or ``contains`` belongs to that
+*branch*. At the end those choices are settled, innermost first, by counting their branches without findings.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,24 +14,29 @@ from pyspark.sql import functions as F
 _OBJECT, _ARRAY, _EXACT = "map<string, variant>", "array<variant>", "decimal(38, 18)"
 _RULES = (
     f"struct<type: variant, enum: {_ARRAY}, const: variant, `$ref`: string,"
-    f" allOf: {_ARRAY}, anyOf: {_ARRAY}, oneOf: {_ARRAY}, `not`: variant,"
-    f" properties: {_OBJECT}, additionalProperties: variant, minProperties: long, maxProperties: long,"
-    " required: array<string>, dependentRequired: map<string, array<string>>,"
+    f" allOf: {_ARRAY}, anyOf: {_ARRAY}, oneOf: {_ARRAY}, `not`: variant, `if`: variant, `then`: variant,"
+    f" `else`: variant, properties: {_OBJECT}, patternProperties: {_OBJECT}, additionalProperties: variant,"
+    " propertyNames: variant, minProperties: long, maxProperties: long, required: array<string>,"
+    f" dependentRequired: map<string, array<string>>, dependentSchemas: {_OBJECT},"
     f" items: variant, prefixItems: {_ARRAY}, minItems: long, maxItems: long, uniqueItems: boolean,"
+    " contains: variant, minContains: int, maxContains: int,"
     " minimum: double, maximum: double, exclusiveMinimum: double, exclusiveMaximum: double, multipleOf: double,"
-    " minLength: long, maxLength: long>"
+    " minLength: long, maxLength: long, pattern: string>"
 )
 _FINDINGS = "array<struct<branch: string, message: string>>"
-_CHOICES = f"array<struct<failure: {_FINDINGS}, branches: array<string>, least: int, most: int>>"
+# A choice is waived if the branch ``only_if`` fails, or if the branch ``unless`` holds.
+_CHOICE = (
+    f"struct<failure: {_FINDINGS}, branches: array<string>, least: int, most: int, only_if: string, unless: string>"
+)
 _TRUNK = ""
 # Keywords that constrain a value but aren't checked here. They are reported, so that nothing passes unchecked.
-# Patterns are among them because Spark would fail the whole job on a malformed one.
-_UNSUPPORTED = (
-    "pattern patternProperties propertyNames if contains dependencies dependentSchemas additionalItems"
-    " unevaluatedItems unevaluatedProperties $dynamicRef"
-).split()
+_UNSUPPORTED = ["dependencies", "additionalItems", "unevaluatedItems", "unevaluatedProperties", "$dynamicRef"]
 # The least and the most options that a value may meet.
-_OPTIONS_MET = {"anyOf": (1, 2**31 - 1), "oneOf": (1, 1), "not": (0, 0)}
+_ANY = 2**31 - 1
+_OPTIONS_MET = {"anyOf": (1, _ANY), "oneOf": (1, 1), "not": (0, 0)}
+_BRANCHING = (*_OPTIONS_MET, "if", "then", "else", "contains")
+# Java takes stack space for every repetition of a group, and a long text would overflow it.
+_REPEATED_GROUP, _MAX_TEXT_FOR_REPEATED_GROUP = r"\)[*+{]", 1000
 # JSON types by the first character of a value; all others begin a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
@@ -76,10 +82,20 @@ def _referenced(node: Column, root: Column) -> Column:
     return F.when(pointer.rlike("^#(/|$)") & ~F.array_contains(node["followed"], pointer), target)
 
 
+def _matches(text: Column, pattern: Column) -> Column:
+    """Whether the pattern occurs in the text; null if it is malformed, or if trying it could fail the task."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    is_safe = (F.length(text) <= _MAX_TEXT_FOR_REPEATED_GROUP) | ~pattern.rlike(_REPEATED_GROUP)
+    return F.when(pattern.isNotNull() & is_safe, F.regexp_like(text, compiled))
+
+
+def _text(node: Column) -> Column:
+    return F.when(node["type"] == "string", node["value"].try_cast("string"))
+
+
 def _broken_rules(node: Column) -> Column:
     value, kind, rules = node["value"], node["type"], node["rules"]
     number = F.when(kind == "number", value.try_cast("double"))
-    length = F.when(kind == "string", F.length(value.try_cast("string")))
     items, keys, step = F.array_size(node["elements"]), F.map_keys(node["members"]), rules["multipleOf"]
     allowed = F.coalesce(rules["type"].try_cast("array<string>"), F.array(rules["type"].try_cast("string")))
     distinct_items = F.array_size(F.array_distinct(F.transform(node["elements"], lambda item: F.to_json(item))))
@@ -96,7 +112,8 @@ def _broken_rules(node: Column) -> Column:
         "not the constant": F.to_json(rules["const"]) != F.to_json(value),
         "out of range": outside(number, "minimum", "maximum") | on_open_end,
         "not a multiple": step.isNotNull() & number.isNotNull() & (remainder != 0),
-        "wrong length": outside(length, "minLength", "maxLength"),
+        "wrong length": outside(F.length(_text(node)), "minLength", "maxLength"),
+        "doesn't match the pattern": ~_matches(_text(node), rules["pattern"]),
         "wrong item count": outside(items, "minItems", "maxItems"),
         "repeats an item": F.when(rules["uniqueItems"], distinct_items < items),
         "wrong property count": outside(F.array_size(keys), "minProperties", "maxProperties"),
@@ -112,40 +129,69 @@ def _broken_rules(node: Column) -> Column:
 
 def _unchecked_rules(node: Column, root: Column) -> Column:
     """These are reported from any branch, since they leave open whether it is met."""
+    rules = node["rules"]
+
+    def fails_on_a_name(pattern: Column) -> Column:
+        return F.exists(F.map_keys(node["members"]), lambda name: _matches(name, pattern).isNull())
+
+    has_pattern = rules["pattern"].isNotNull() & (node["type"] == "string")
     keywords = _joined(
         F.filter(F.map_keys(node["schema"].try_cast(_OBJECT)), lambda keyword: keyword.isin(_UNSUPPORTED)),
-        F.when(node["rules"]["$ref"].isNotNull() & _referenced(node, root).isNull(), F.lit(["$ref"])),
+        F.when(rules["$ref"].isNotNull() & _referenced(node, root).isNull(), F.lit(["$ref"])),
+        F.when(has_pattern & _matches(_text(node), rules["pattern"]).isNull(), F.lit(["pattern"])),
+        F.when(F.exists(F.map_keys(rules["patternProperties"]), fails_on_a_name), F.lit(["patternProperties"])),
     )
     return F.transform(keywords, lambda name: _finding(node, F.concat(F.lit("can't check "), name), F.lit(_TRUNK)))
 
 
 def _options(node: Column, keyword: str) -> Column:
-    """The demands that a choice offers, each in a branch of its own; null if the schema has no such choice."""
+    """The demands that a choice offers, each in a branch of its own; null if the value faces no such choice."""
+    stated = node["rules"][keyword]
+
+    def branch(place: Column) -> Column:
+        return F.concat_ws(" ", node["name"], F.lit(keyword), place.cast("string"))
 
     def option(schema: Column, place: Column) -> Column:
-        branch = F.concat_ws(" ", node["name"], F.lit(keyword), place.cast("string"))
-        return _demand(node["path"], node["value"], schema, branch, node["followed"])
+        return _demand(node["path"], node["value"], schema, branch(place), node["followed"])
 
-    stated = node["rules"][keyword]
-    return F.transform(F.when(stated.isNotNull(), F.array(stated)) if keyword == "not" else stated, option)
+    if keyword == "contains":
+        options = F.transform(node["elements"], lambda item, place: _demand(node["path"], item, stated, branch(place)))
+    else:
+        options = F.transform(stated if keyword in ("anyOf", "oneOf") else F.array(stated), option)
+    return F.when(stated.isNotNull(), options)
 
 
 def _choices(node: Column) -> Column:
-    def choice(keyword: str, least: int, most: int) -> Column:
+    rules, condition = node["rules"], F.get(_options(node, "if")["branch"], 0)
+
+    def choice(keyword: str, least: Column | int, most: Column | int, only_if=None, unless=None) -> Column:
         failure = F.array(_finding(node, F.lit(f"fails {keyword}"), node["branch"]))
-        described = F.struct(failure, _options(node, keyword)["branch"], F.lit(least), F.lit(most))
-        return F.when(node["rules"][keyword].isNotNull(), described)
+        branches = _options(node, keyword)["branch"]
+        return F.when(branches.isNotNull(), F.struct(failure, branches, *map(F.lit, (least, most, only_if, unless))))
 
-    return F.array_compact(F.array(*(choice(keyword, *met) for keyword, met in _OPTIONS_MET.items()))).cast(_CHOICES)
+    choices = [
+        *(choice(keyword, *met) for keyword, met in _OPTIONS_MET.items()),
+        F.when(condition.isNotNull(), choice("then", 1, 1, only_if=condition)),
+        F.when(condition.isNotNull(), choice("else", 1, 1, unless=condition)),
+        choice("contains", F.coalesce(rules["minContains"], F.lit(1)), F.coalesce(rules["maxContains"], F.lit(_ANY))),
+    ]
+    return F.array_compact(F.array(*(described.cast(_CHOICE) for described in choices)))
 
 
 def _children(node: Column, root: Column) -> Column:
-    """The next level: the value's members and elements, and the value itself under further schemas."""
+    """The next level: the value's members, their names and its elements, and the value under further schemas."""
     path, rules, branch = node["path"], node["rules"], node["branch"]
 
     def member(entry: Column) -> Column:
-        schema = F.coalesce(rules["properties"][entry["key"]], rules["additionalProperties"])
-        return _demand(F.concat(path, F.lit("."), entry["key"]), entry["value"], schema, branch)
+        name, inner = entry["key"], F.concat(path, F.lit("."), entry["key"])
+        by_pattern = F.map_values(F.map_filter(rules["patternProperties"], lambda pattern, _: _matches(name, pattern)))
+        otherwise = F.when(F.get(by_pattern, 0).isNull(), rules["additionalProperties"])
+        schemas = _joined(F.array(F.coalesce(rules["properties"][name], otherwise)), by_pattern)
+        of_name = _demand(F.concat(inner, F.lit(" (name)")), name.cast("variant"), rules["propertyNames"], branch)
+        return _joined(
+            F.transform(schemas, lambda schema: _demand(inner, entry["value"], schema, branch)),
+            F.when(rules["propertyNames"].isNotNull(), F.array(of_name)),
+        )
 
     def element(value: Column, place: Column) -> Column:
         schema = F.coalesce(F.get(rules["prefixItems"], place), rules["items"])
@@ -153,12 +199,14 @@ def _children(node: Column, root: Column) -> Column:
 
     followed = F.array_append(node["followed"], rules["$ref"])
     referenced = _demand(path, node["value"], _referenced(node, root), branch, followed)
+    dependent = F.map_filter(rules["dependentSchemas"], lambda name, _: F.map_contains_key(node["members"], name))
+    further = _joined(rules["allOf"], F.map_values(dependent))
     demands = _joined(
-        F.transform(F.map_entries(node["members"]), member),
+        F.flatten(F.transform(F.map_entries(node["members"]), member)),
         F.transform(node["elements"], element),
         F.when(rules["$ref"].isNotNull(), F.array(referenced)),
-        F.transform(rules["allOf"], lambda schema: _demand(path, node["value"], schema, branch, node["followed"])),
-        *(_options(node, keyword) for keyword in _OPTIONS_MET),
+        F.transform(further, lambda schema: _demand(path, node["value"], schema, branch, node["followed"])),
+        *(_options(node, keyword) for keyword in _BRANCHING),
     )
     stated = F.filter(demands, lambda demand: demand["schema"].isNotNull())
     return F.transform(stated, lambda demand, n: _node(demand, F.concat_ws(".", node["name"], n.cast("string"))))
@@ -167,7 +215,10 @@ def _children(node: Column, root: Column) -> Column:
 def _settle(state: Column) -> Column:
     def decide(found: Column, choice: Column) -> Column:
         met = F.size(F.array_except(choice["branches"], found["branch"]))
-        return F.when(met.between(choice["least"], choice["most"]), found).otherwise(F.concat(found, choice["failure"]))
+        has_failed = partial(F.array_contains, found["branch"])
+        is_waived = has_failed(choice["only_if"]) | ~has_failed(choice["unless"])
+        holds = met.between(choice["least"], choice["most"]) | is_waived
+        return F.when(holds, found).otherwise(F.concat(found, choice["failure"]))
 
     found = F.aggregate(F.reverse(state["choices"]), state["found"], decide)
     return F.filter(found, lambda finding: finding["branch"] == _TRUNK)["message"]
@@ -177,9 +228,12 @@ def schema_violations(value: Column, schema: Column) -> Column:
     """Messages like ``$.city: wrong type`` for all that a variant breaks of a variant schema, level by level.
 
     It follows JSON Schema 2020-12 to any depth: types, ``enum`` and ``const``, bounds on numbers, lengths and
-    counts, the rules for properties and items, ``allOf``, ``anyOf``, ``oneOf``, ``not``, and ``$ref`` within the
-    schema, recursive or not. Any other constraint, or a reference that leads nowhere or in a circle, is reported as
-    ``can't check``. A number beyond the range of a double counts as the string ``"Infinity"``.
+    counts, patterns in Java's dialect, the rules for properties and items, ``allOf``, ``anyOf``, ``oneOf``, ``not``,
+    ``if``, dependent schemas, and ``$ref`` within the schema, recursive or not. A number beyond the range of a double
+    counts as the string ``"Infinity"``.
+
+    These are reported as ``can't check``: any other constraint, a reference that leads nowhere or in a circle, a
+    malformed pattern, and a pattern that repeats a group if the text has over 1,000 characters.
     """
 
     def descend(state: Column, _: Column) -> Column:
@@ -208,6 +262,6 @@ def schema_violations(value: Column, schema: Column) -> Column:
         schema.alias("root"),
         F.transform(whole, lambda demand: _node(demand, F.lit("0"))).alias("level"),
         F.array().cast(_FINDINGS).alias("found"),
-        F.array().cast(_CHOICES).alias("choices"),
+        F.array().cast(f"array<{_CHOICE}>").alias("choices"),
     )
     return F.aggregate(steps(value, r"[{\[]"), start, pass_through_schema, _settle)

@@ -1,5 +1,6 @@
 import json
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,8 @@ OPTIONAL_PLACE = {
     "$defs": {"a/place": {"type": "object", "required": ["city"]}},
     "properties": {"to": {"anyOf": [{"$ref": "#/$defs/a~1place"}, {"type": "null"}]}},
 }
+NAMED_BY_PATTERN = {"patternProperties": {"^n_": {"type": "integer"}}, "additionalProperties": False}
+CONDITIONAL = {"if": {"type": "string"}, "then": {"minLength": 2}, "else": {"minimum": 2}}
 TREE = {"type": ["array", "integer"], "items": {"$ref": "#"}}
 
 
@@ -37,6 +40,20 @@ def test_each_keyword_names_its_fault(spark):
         ({"$ref": "#/$defs/absent"}, 1, ["$: can't check $ref"]),
         ({"$ref": "other.json#/a", "a": {}}, 1, ["$: can't check $ref"]),
         ({"anyOf": [{"pattern": "("}]}, "a", ["$: can't check pattern"]),
+        ({"items": {"pattern": r"^\d{2}"}}, ["12x", 1, "x12"], ["$[2]: doesn't match the pattern"]),
+        ({"pattern": "^[ab]*$"}, "ab" * 100_000 + "c", ["$: doesn't match the pattern"]),
+        ({"items": {"pattern": "^(a|b)*$"}}, ["ab" * 500, "ab" * 100_000], ["$[1]: can't check pattern"]),
+        (NAMED_BY_PATTERN, {"n_a": 1, "n_b": "1", "x": 1}, ["$.n_b: wrong type", "$.x: not allowed"]),
+        ({"patternProperties": {"[": False}}, {"a": 1}, ["$: can't check patternProperties"]),
+        ({"propertyNames": {"maxLength": 1}}, {"a": 1, "bc": 2}, ["$.bc (name): wrong length"]),
+        ({"dependentSchemas": {"a": {"required": ["b"]}, "c": False}}, {"a": None}, ["$: lacks b"]),
+        ({"items": CONDITIONAL}, ["ab", 2, "a"], ["$[2]: fails then"]),
+        (CONDITIONAL, 1, ["$: fails else"]),
+        ({"then": False, "else": False}, 1, []),
+        ({"items": {"contains": {"const": 1}, "maxContains": 1}}, [[1, 2], "x", [1, 1]], ["$[2]: fails contains"]),
+        ({"contains": True}, [], ["$: fails contains"]),
+        ({"contains": False, "minContains": 0}, [1], []),
+        ({"unevaluatedItems": False}, [1], ["$: can't check unevaluatedItems"]),
     ]
     assert violations(spark, cases) == [expected for _, _, expected in cases]
 
@@ -58,8 +75,12 @@ def is_valid(value, schema, root):
         "oneOf": lambda rule: sum(is_valid(value, option, root) for option in rule) == 1,
         "not": lambda rule: not is_valid(value, rule, root),
         "$ref": lambda _: is_valid(value, root, root),
+        "pattern": lambda rule: kind != "string" or re.search(rule, value),
+        "contains": lambda rule: kind != "array" or any(is_valid(item, rule, root) for item in value),
+        "propertyNames": lambda rule: kind != "object" or all(is_valid(name, rule, root) for name in value),
+        "if": lambda rule: is_valid(value, schema["then" if is_valid(value, rule, root) else "else"], root),
     }
-    return all(holds[keyword](rule) for keyword, rule in schema.items())
+    return all(holds[keyword](rule) for keyword, rule in schema.items() if keyword not in ("then", "else"))
 
 
 def random_value(chance, depth):
@@ -71,12 +92,14 @@ def random_value(chance, depth):
 
 def random_schema(chance, depth):
     rules = {"type": chance.choice(["object", "array", "integer"]), "const": random_value(chance, 0)}
-    rules |= {"exclusiveMinimum": 0, "required": ["a"]}
+    rules |= {"exclusiveMinimum": 0, "required": ["a"], "pattern": "^b"}
     if depth:
         rules |= {name: [random_schema(chance, depth - 1) for _ in "ab"] for name in ("allOf", "anyOf", "oneOf")}
         inner = chance.choice([{"$ref": "#"}, random_schema(chance, depth - 1)])
         rules |= {"not": random_schema(chance, depth - 1), "items": inner, "properties": {"a": inner, "b": False}}
-    return dict(chance.sample(list(rules.items()), chance.choice([1, 1, 2])))
+        rules |= {"contains": inner, "propertyNames": inner, "if": rules["not"]}
+    schema = dict(chance.sample(list(rules.items()), chance.choice([1, 1, 2])))
+    return schema | dict(zip(("then", "else"), rules["anyOf"])) if "if" in schema else schema
 
 
 def test_nested_choices_and_recursive_references_agree_with_plain_recursion(spark):

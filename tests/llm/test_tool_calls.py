@@ -58,7 +58,7 @@ def test_arguments_are_checked_at_every_depth(spark):
             "$.stops[1].at: wrong type",
             "$.stops[2].at: wrong type",
         ],
-        '{"city": "Oslo", "code": "b"}': ["$.code: can't check pattern"],
+        '{"city": "Oslo", "code": "b"}': ["$.code: doesn't match the pattern"],
         "[1]": ["$: wrong type"],
     }
     values = frame(spark, "value string", [(value,) for value in expected])
