@@ -7,8 +7,9 @@ overlap. A larger m means longer prefixes to join, but far fewer pairs to verify
 1. Equal sets are collapsed. A first pass, in hash order and with a large m, sets aside those whose prefix has
    too few shingles that occur in any other prefix.
 2. The rest are ordered rarest shingle first, and each picks the m with the least estimated cost.
-3. Short posting lists are joined, and a pair is verified only if it meets in enough of them.
-4. Long lists are never joined: they are verified against one member, and what that leaves open in ``tiles``.
+3. A set leaves the posting lists in which even the most promising member couldn't be its partner.
+4. Short lists are joined, and a pair is verified only if it meets in enough of them.
+5. Long lists are never joined: they are verified against one member, and what that leaves open in ``tiles``.
 
 Every filter is lossless. Shingles are compared by their 64-bit hashes.
 """
@@ -139,15 +140,27 @@ def _adaptive_prefixes(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
 
 
 def _postings(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The prefix shingles that meet another. ``anchor`` names the most central set of a long list, else is null."""
-    counted = sets.selectExpr("*", "size(shingles) AS shared")
-    entries = counted.selectExpr("node", "size", "matches", "shared", "posexplode(prefix) AS (place, shingle)")
+    """The prefix shingles that may meet a partner. ``anchor`` names the most central set of a long list, else is null.
+
+    From one of its first m matches on, a set can share only so many shingles. Its ``surplus`` is how far that
+    exceeds what a partner of its own size would need, and two sets link only if their surpluses add up to 0 or
+    more. So pages that fill in one template, each too much to link, leave their lists without being compared.
+    """
+    above, below = jaccard.ratio
+    surplus = f"{above + below}L * least(shared - place + matches - 1, shared) - {2 * above}L * size AS surplus"
+    entries = (
+        sets.selectExpr("*", "size(shingles) AS shared")
+        .selectExpr("node", "size", "matches", "shared", "posexplode(prefix) AS (place, shingle)")
+        .selectExpr("*", surplus)
+    )
     lists = entries.groupBy("shingle").agg(
-        F.expr("count(*) AS length"), F.expr("max(struct(shared / size, xxhash64(node), node)).node AS central")
+        F.expr("count(*) AS length"),
+        F.expr("max(surplus) AS best_surplus"),
+        F.expr("max(struct(shared / size, xxhash64(node), node)).node AS central"),
     )
+    met = lookup(entries, lists.where("length > 1"), "shingle", "inner", where="surplus + best_surplus >= 0")
     anchor = f"if(length > {jaccard.short_list}, central, NULL) AS anchor"
-    met = lookup(entries, lists.where("length > 1").selectExpr("shingle", anchor), "shingle", "inner")
-    return met.selectExpr("shingle", "anchor", "node", "size", "matches", "bigint(shared - place) AS rest")
+    return met.selectExpr("shingle", anchor, "node", "size", "matches", "bigint(shared - place) AS rest")
 
 
 def _index(texts: DataFrame, jaccard: Jaccard) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -99,3 +99,20 @@ def test_different_texts_under_one_id_are_one_document(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(frame(spark, DOCS, [])).collect() == []
+
+
+def filled_templates(fills):
+    return [(doc_id, f"{prose('form', 200)} {prose(f'own{doc_id}', count)}") for doc_id, count in enumerate(fills)]
+
+
+def test_pages_that_fill_in_a_template_too_much_to_link_are_never_compared(spark):
+    docs = frame(spark, DOCS, filled_templates([15] * 2000))
+    _, sets, postings = jaccard_join._index(jaccard_join._texts(docs, "doc_id", "text"), Jaccard(3, 0.9))
+    assert sets.count() > 100 and postings.count() == 0
+
+
+def test_pages_of_a_template_on_both_sides_of_the_threshold_keep_every_link(spark):
+    rows = filled_templates(list(range(6, 26)) * 3)
+    links = jaccard_links({doc_id: shingles(text, 3) for doc_id, text in rows}, 90)
+    found = similar_pairs(frame(spark, DOCS, rows), Jaccard(3, 0.9)).pairs
+    assert min(links.values()) == 0.9 and {(a, b): value for a, b, value in found.collect()} == links
