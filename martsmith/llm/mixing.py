@@ -2,7 +2,8 @@
 
 A source's target is met by whole passes over it and a part of one more. For that part, documents are counted by
 exact length, a knapsack decides how many to take of each length, and a seeded draw decides which. Only a source's
-histogram of lengths ever meets in one task, never its documents.
+histogram of lengths ever meets in one task, never its documents. Rows equal in id, source and text, *twins*, have
+one draw; they are counted first and drawn together, so any number of them weighs on a task like one row.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.llm.knapsack import fit_budget
-from martsmith.llm.steps import distill
+from martsmith.llm.steps import broadcast_if_few, distill
 from martsmith.llm.words import word_count
 from martsmith.operators.joins import lookup
 from martsmith.operators.numbering import number_rows
@@ -50,7 +51,9 @@ def _origin(source: str) -> Column:
 
 
 def _draw(mix: Mix) -> Column:
-    return F.xxhash64(F.lit(mix.seed), mix.doc_id, mix.source, mix.size or mix.text).alias("draw")
+    identity = [mix.doc_id, mix.source, mix.size or mix.text]
+    # The hash skips nulls, so it is also told which of the values they are.
+    return F.xxhash64(F.lit(mix.seed), *identity, *map(F.isnull, identity)).alias("draw")
 
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
@@ -98,31 +101,52 @@ def _quotas(histogram: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
 
 
 def _drawn(sized: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Mark exactly each cell's quota as ``drawn``.
+    """Per cell and draw, its ``twins`` and how many of them are ``drawn``, which adds up to exactly the cell's quota.
 
     A cell of n documents is hashed into sqrt(n) lanes, which are ranked apart and laid end to end. So even a
     cell that holds much of the corpus puts only some sqrt(n) rows into any window.
     """
     lane = [*_CELL, "lane"]
     lane_of = "if(quota IS NULL, draw, pmod(draw, ceil(sqrt(count)))) AS lane"
-    dealt = lookup(sized, quotas, _CELL).selectExpr("* EXCEPT (count)", lane_of)
-    ahead = "sum(count) OVER (PARTITION BY origin, size ORDER BY lane) - count AS ahead"
-    lanes = dealt.where("quota IS NOT NULL").groupBy(*lane).count().selectExpr(*lane, ahead)
-    rank = "ahead + row_number() OVER (PARTITION BY origin, size, lane ORDER BY draw, id)"
-    return dealt.join(lanes, lane, "left").selectExpr(*sized.columns, f"({rank} <= quota) IS TRUE AS drawn")
+    draws = sized.groupBy(*_CELL, "draw").agg(F.expr("count(*) AS twins"))
+    dealt = lookup(draws, quotas, _CELL).selectExpr("* EXCEPT (count)", lane_of)
+    lanes = dealt.where("quota IS NOT NULL").groupBy(*lane).agg(F.expr("sum(twins) AS count"))
+    starts = lanes.selectExpr(*lane, "sum(count) OVER (PARTITION BY origin, size ORDER BY lane) - count AS start")
+    ahead = "start + sum(twins) OVER (PARTITION BY origin, size, lane ORDER BY draw) - twins"
+    drawn = f"least(twins, greatest(quota - ({ahead}), 0)) AS drawn"
+    return dealt.join(starts, lane, "left").selectExpr(*draws.columns, drawn)
 
 
-def _plan(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+def _sized(docs: DataFrame, mix: Mix) -> DataFrame:
     size = F.greatest(F.col(mix.size).cast("long"), F.lit(0)) if mix.size else word_count(F.col(mix.text))
-    sized = materialize(docs.select(F.col(mix.doc_id).alias("id"), _origin(mix.source), size.alias("size"), _draw(mix)))
+    return materialize(docs.select(F.col(mix.doc_id).alias("id"), _origin(mix.source), size.alias("size"), _draw(mix)))
+
+
+def _shares(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+    """Per cell and draw: its source's size and target, its ``twins``, and the copies that they have to ``share``."""
     histogram = materialize(sized.groupBy(*_CELL).count())
     # Decimal weights add up to the same sum in any order, so reruns agree to the last bit.
     stated = weights.groupBy(_origin("source")).agg(F.expr("max(CAST(weight AS decimal(28, 12))) AS stated"))
     sources = histogram.groupBy("origin").agg(F.expr("sum(size * count) AS source_size")).join(stated, "origin", "left")
     targets = _targets(materialize(sources.withColumn("weight", F.expr("greatest(stated, 0)"))), mix)
     drawn = _drawn(sized, materialize(_quotas(histogram, targets, mix.seed)))
-    copies = "if(size = 0, 0, wanted div source_size + int(drawn)) AS copies"
-    return lookup(drawn, targets, "origin", "inner").selectExpr(*sized.columns, "source_size", "target", copies)
+    share = "if(size = 0, 0, twins * (wanted div source_size) + drawn) AS share"
+    return lookup(drawn, targets, "origin", "inner").selectExpr(*_CELL, "draw", "source_size", "target", "twins", share)
+
+
+def _with_copies(rows: DataFrame, shares: DataFrame, key: Sequence[str], tie_break: str) -> DataFrame:
+    """The rows that have a share, each with its ``copies`` of it.
+
+    Only where a quota ends among twins do they get unequal parts. Those few groups are numbered by a distributed
+    sort, in the order of the SQL ``tie_break``; consecutive numbers then leave every remainder once.
+    """
+    even, uneven = shares.where("share % twins = 0"), shares.where("share % twins > 0")
+    dealt = lookup(rows, even, key, "inner").withColumn("place", F.lit(0))
+    if not uneven.isEmpty():
+        parted = materialize(lookup(rows, uneven, key, "inner").withColumn("serial", F.monotonically_increasing_id()))
+        order = [F.expr(sql) for sql in (*key, tie_break, "serial")]
+        dealt = dealt.unionByName(number_rows(parted, order, "place").drop("serial"))
+    return dealt.withColumn("copies", F.expr("(share + place % twins) div twins"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -134,20 +158,27 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     are never taken. Every row is a document, whether its id is null or repeated. The same rows and seed give the
     same plan, in any order or partitioning. Other columns are ignored.
     """
-    return distill(docs.sparkSession, partial(_plan, docs, weights, mix)).select(
+
+    def plan() -> DataFrame:
+        sized = _sized(docs, mix)
+        return _with_copies(sized, materialize(_shares(sized, weights, mix)), [*_CELL, "draw"], "id")
+
+    return distill(docs.sparkSession, plan).select(
         F.col("id").alias(mix.doc_id),
         *map(F.expr, ["size", "source_size", "target", "size * copies AS taken", "copies", "origin[0] AS source"]),
     )
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The mixed corpus: every row, unchanged, as many times as ``plan_mix`` takes it."""
+    """The mixed corpus: every row, unchanged, as many times as ``plan_mix`` takes it.
+
+    Where only some twins are taken once more, a hash of their other columns decides which.
+    """
 
     def shares() -> DataFrame:
-        by_draw = _plan(docs, weights, mix).groupBy("draw")
-        return by_draw.agg(F.expr("sum(copies) AS copies"), F.expr("count(*) AS twins")).where("copies > 0")
+        by_draw = _shares(_sized(docs, mix), weights, mix).groupBy("draw")
+        return by_draw.agg(F.expr("sum(share) AS share"), F.expr("sum(twins) AS twins")).where("share > 0")
 
-    rows = docs.select(F.struct("*").alias("row"), _draw(mix)).join(distill(docs.sparkSession, shares), "draw")
-    # Rows that are equal in id, source and text have one draw, and divide its copies among them.
-    own = "(copies + twins - row_number() OVER (PARTITION BY draw ORDER BY draw)) div twins AS own"
-    return rows.selectExpr("row", own).selectExpr("row", "explode(array_repeat(true, int(own)))").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), _draw(mix))
+    taken = _with_copies(rows, broadcast_if_few(distill(docs.sparkSession, shares)), ["draw"], "xxhash64(to_json(row))")
+    return taken.selectExpr("row", "explode(array_repeat(true, int(copies)))").select("row.*")

@@ -11,7 +11,7 @@ from martsmith.llm.knapsack import fit_budget, nearest_subset_sum
 from martsmith.llm.mixing import Mix, mix_sources, plan_mix, repeating_weights
 from martsmith.llm.queries import source_mix
 from tests.llm.plain import prose, records, words
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 
 DOCS, WEIGHTS = "doc_id long, text string, source string", "source string, weight double"
 
@@ -95,3 +95,19 @@ def test_the_mixed_corpus_repeats_whole_rows_and_skips_sources_without_weight(sp
     assert rows_of(mix_sources(docs, weights, Mix(max_repeats=3))) == [(1, "x y", "a", "mine", "too")] * 7
     assert mix_sources(docs, weights, Mix(budget=9, max_repeats=3)).count() == 12
     assert mix_sources(docs.limit(0), weights).collect() == []
+
+
+def test_a_quota_may_end_among_thousands_of_twins_which_no_window_gathers(spark):
+    docs = spark.range(6000).selectExpr("bigint(NULL) AS doc_id", "'x y z' AS text", "'hot' AS source", "id AS page")
+    weights, mix = frame(spark, WEIGHTS, [("hot", 1.0)]), Mix(budget=1.25, max_repeats=2)
+    assert rows_of(plan_mix(docs, weights, mix).groupBy("copies").count()) == [(1, 4500), (2, 1500)]
+    mixed = mix_sources(docs, weights, mix)
+    assert Counter(Counter(rows_of(mixed, "page")).values()) == {1: 4500, 2: 1500}
+    assert rows_of(mixed) == rows_of(mix_sources(docs.repartition(5), weights, mix))
+    assert "windowspecdefinition(draw" not in final_plan(mixed)
+
+
+def test_a_row_without_text_is_no_twin_of_one_without_source(spark):
+    docs = frame(spark, DOCS, [(1, None, "a"), (1, "a", None)])
+    mixed = mix_sources(docs, repeating_weights(docs, [1]), Mix(budget=2, max_repeats=2))
+    assert rows_of(mixed) == [(1, "a", None)] * 2
