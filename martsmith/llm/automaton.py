@@ -1,14 +1,16 @@
-"""Compiling regular expressions into one minimal deterministic automaton over bytes.
+r"""Compiling regular expressions into one minimal deterministic automaton over bytes.
 
-Patterns may use ASCII literals and classes, groups, alternatives, greedy repeats and the ``i`` flag.
+Patterns may use ASCII literals, classes, groups, alternatives, greedy repeats and the flags ``i`` and ``s``.
+``\d``, ``\s`` and ``\w`` hold ASCII only. The dot and negated classes also read any other character, whole, in UTF-8.
 """
 
 import re
+import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from re import _constants as syntax
 from re import _parser
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 
@@ -16,6 +18,27 @@ _LANE_BYTES = 256
 # For fewer lanes than this, a step in plain Python is quicker than one with arrays.
 _FEW_LANES = 16
 
+# In a set of characters, one code stands for all those beyond ASCII.
+_BEYOND_ASCII = 128
+_EVERY_CHARACTER = frozenset(range(_BEYOND_ASCII + 1))
+_DIGIT, _SPACE = frozenset(string.digits.encode()), frozenset(string.whitespace.encode())
+_WORD = _DIGIT.union(f"{string.ascii_letters}_".encode())
+_CATEGORIES = {
+    "CATEGORY_DIGIT": _DIGIT,
+    "CATEGORY_SPACE": _SPACE,
+    "CATEGORY_WORD": _WORD,
+    "CATEGORY_NOT_DIGIT": _EVERY_CHARACTER - _DIGIT,
+    "CATEGORY_NOT_SPACE": _EVERY_CHARACTER - _SPACE,
+    "CATEGORY_NOT_WORD": _EVERY_CHARACTER - _WORD,
+}
+# The bytes of UTF-8 characters that take two, three and four of them.
+_TRAILING = range(0x80, 0xC0)
+_MULTIBYTE = (
+    (range(0xC0, 0xE0), _TRAILING),
+    (range(0xE0, 0xF0), _TRAILING, _TRAILING),
+    (range(0xF0, 0xF8), _TRAILING, _TRAILING, _TRAILING),
+)
+
 
 class Automaton(NamedTuple):
     """``moves[state, classes[byte]]`` is the next state, from state 0 on.
@@ -48,11 +71,7 @@ class _Nondeterministic:
     def add(self, state: int, items: Sequence, flags: int) -> int:
         """Attach a parsed pattern to ``state``, and return the state in which it has matched."""
         for kind, value in reversed(items) if self.backwards else items:
-            if kind in (syntax.LITERAL, syntax.IN):
-                allowed = _byte_set(value if kind is syntax.IN else [(kind, value)], flags)
-                self.reading[state].append((allowed, target := self.after()))
-                state = target
-            elif kind is syntax.SUBPATTERN:
+            if kind is syntax.SUBPATTERN:
                 _, flags_on, flags_off, body = value
                 state = self.add(state, body, (flags | flags_on) & ~flags_off)
             elif kind is syntax.BRANCH:
@@ -60,9 +79,19 @@ class _Nondeterministic:
             elif kind is syntax.MAX_REPEAT:
                 state = self._repeat(state, *value, flags)
             else:
-                raise ValueError(f"An automaton can't be built from {kind}")
+                state = self._character(state, _characters(kind, value, flags))
         return state
 
+    def _character(self, start: int, codes: frozenset[int]) -> int:
+        ends = []
+        for spelling in [[codes - {_BEYOND_ASCII}], *(_MULTIBYTE if _BEYOND_ASCII in codes else ())]:
+            state = start
+            for allowed in reversed(spelling) if self.backwards else spelling:
+                self.reading[state].append((frozenset(allowed), target := self.after()))
+                state = target
+            ends.append(state)
+        return self.after(*ends)
+
     def _repeat(self, state: int, least: int, most: int, body: Sequence, flags: int) -> int:
         for _ in range(least):
             state = self.add(state, body, flags)
@@ -85,16 +114,27 @@ class _Nondeterministic:
         return frozenset(reached)
 
 
-def _byte_set(members: Sequence, flags: int) -> frozenset[int]:
-    codes: list[int] = []
-    for kind, value in members:
-        if kind not in (syntax.LITERAL, syntax.RANGE):
-            raise ValueError(f"An automaton can't be built from {kind}; list the characters")
-        codes += [value] if kind is syntax.LITERAL else range(value[0], value[1] + 1)
-    if max(codes) > 127:
-        raise ValueError("An automaton can't be built from characters outside ASCII")
-    listed = bytes(codes)
-    return frozenset(listed + listed.swapcase() if flags & re.IGNORECASE else listed)
+def _characters(kind: int, value: Any, flags: int) -> frozenset[int]:
+    """The characters that one item of a parsed pattern allows."""
+    match kind:
+        case syntax.ANY:
+            return _EVERY_CHARACTER if flags & re.DOTALL else _EVERY_CHARACTER - {ord("\n")}
+        case syntax.CATEGORY:
+            return _CATEGORIES[value.name]
+        case syntax.LITERAL:
+            return _characters(syntax.RANGE, (value, value), flags)
+        case syntax.NOT_LITERAL:
+            return _EVERY_CHARACTER - _characters(syntax.LITERAL, value, flags)
+        case syntax.IN if value[0][0] is syntax.NEGATE:
+            return _EVERY_CHARACTER - _characters(kind, value[1:], flags)
+        case syntax.IN:
+            return frozenset().union(*(_characters(*member, flags) for member in value))
+        case syntax.RANGE if value[1] < _BEYOND_ASCII:
+            listed = bytes(range(value[0], value[1] + 1))
+            return frozenset(listed + listed.swapcase() if flags & re.IGNORECASE else listed)
+        case syntax.RANGE:
+            raise ValueError("A pattern can't name characters outside ASCII")
+    raise ValueError(f"An automaton can't be built from {kind}")
 
 
 def _equal_rows(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

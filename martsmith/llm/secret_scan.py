@@ -23,15 +23,17 @@ _NEVER_IN_UTF8 = 0xFF
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A pattern for a secret, which must follow the pattern ``lead`` and have ``min_length`` characters.
+    """A pattern for a secret of ``min_length`` characters or more, between the patterns ``lead`` and ``trail``.
 
     A rule's matches are leftmost, longest and don't overlap. One that is too short is dropped after that.
+    The trail is only looked at, so the next match may begin in it.
     """
 
     kind: str
     secret: str
     min_length: int = 1
     lead: str = ""
+    trail: str = ""
 
 
 # Assigned passwords and keys, cloud access key ids, and long hexadecimal strings.
@@ -47,7 +49,7 @@ FORMAT_RULES = (
     SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*(-----END [A-Z ]*KEY-----)?"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*", 30),
     SecretRule("bearer", r"[A-Za-z0-9+/_.=-]+", 16, lead=r"(?i:authorization: *(bearer|basic) +)"),
-    SecretRule("url_password", r"[A-Za-z0-9%+_.=!$*-]+@", 4, lead=r"://[A-Za-z0-9_.-]+:"),
+    SecretRule("url_password", r"""[^\s/?#"'<>]+""", 3, lead=r"://[\w%.+-]*:", trail="@"),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]+", 40),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9_-]+", 20),
     SecretRule("google", r"AIza[A-Za-z0-9_-]+", 39),
@@ -56,40 +58,57 @@ FORMAT_RULES = (
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
 
+class _Delimiter:
+    """Reads forwards from where a rule's match is known to begin."""
+
+    def __init__(self, rule: SecretRule):
+        self.rule = rule
+        self._lead, self._secret, self._trail = (compile_patterns([p]) for p in (rule.lead, rule.secret, rule.trail))
+        if self._secret.accepts[0, 0]:
+            raise ValueError("A secret's pattern must not match the empty text")
+
+    def secret(self, data: memoryview, begin: int) -> tuple[int, int]:
+        """The start and end, in bytes, of the secret that reaches furthest."""
+        end, start = max(
+            (end, start)
+            for start in match_ends(self._lead, data, begin)
+            for end in match_ends(self._secret, data, start)
+            if not self.rule.trail or any(match_ends(self._trail, data, end))
+        )
+        return start, end
+
+
 class Scanner:
     """Rules compiled into transition arrays, once, to be sent along with the tasks."""
 
     def __init__(self, rules: Sequence[SecretRule]):
-        self._rules = [(rule, compile_patterns([rule.lead]), compile_patterns([rule.secret])) for rule in rules]
-        whole = [f"(?:{rule.lead})(?:{rule.secret})" for rule in rules]
+        self._delimiters = [_Delimiter(rule) for rule in rules]
+        whole = [f"(?:{rule.lead})(?:{rule.secret})(?:{rule.trail})" for rule in rules]
         self._combined = compile_patterns(whole, anywhere=True, backwards=True)
-        if any(secret.accepts[0, 0] for _, _, secret in self._rules):
-            raise ValueError("A secret's pattern must not match the empty text")
 
     def find(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         """Per non-null text, the kind, start and end of its secrets in code points, by start and then by rule."""
         data, bounds = text_bytes(texts)
         data, firsts = np.insert(data, bounds[1:], _NEVER_IN_UTF8), bounds + np.arange(len(bounds))
-        spans = np.array(sorted(self._byte_spans(data)), np.int64).reshape(-1, 3)
-        owners = np.searchsorted(firsts, spans[:, 0], "right") - 1
+        starts, numbers, ends = np.array(sorted(self._byte_spans(data)), np.int64).reshape(-1, 3).T
+        owners = np.searchsorted(firsts, starts, "right") - 1
         trailing = np.flatnonzero((data & 0xC0) == 0x80)
-        shifts = firsts[owners] + np.searchsorted(trailing, spans[:, 0]) - np.searchsorted(trailing, firsts[owners])
+        origins, starts, ends = (at - np.searchsorted(trailing, at) for at in (firsts[owners], starts, ends))
         found: list[list[tuple[str, int, int]]] = [[] for _ in range(len(texts))]
-        for owner, shift, (start, number, end) in zip(owners.tolist(), shifts.tolist(), spans.tolist()):
-            found[owner].append((self._rules[number][0].kind, start - shift, end - shift))
+        for owner, number, start, end in np.column_stack([owners, numbers, starts - origins, ends - origins]).tolist():
+            found[owner].append((self._delimiters[number].rule.kind, start, end))
         return found
 
     def _byte_spans(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
         states = states_after(self._combined, data[::-1])[::-1]
-        starts = np.flatnonzero(self._combined.accepts.any(1)[states])
-        for number, (rule, lead, secret) in enumerate(self._rules):
+        begins = np.flatnonzero(self._combined.accepts.any(1)[states])
+        for number, delimiter in enumerate(self._delimiters):
             end = 0
-            for start in starts[self._combined.accepts[states[starts], number]].tolist():
-                if start >= end:
-                    splits = match_ends(lead, data.data, start)
-                    end, split = max((stop, split) for split in splits for stop in match_ends(secret, data.data, split))
-                    if end - split >= rule.min_length:
-                        yield split, number, end
+            for begin in begins[self._combined.accepts[states[begins], number]].tolist():
+                if begin >= end:
+                    start, end = delimiter.secret(data.data, begin)
+                    if len(str(data.data[start:end], "utf-8", "replace")) >= delimiter.rule.min_length:
+                        yield start, number, end
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, text: str = "text") -> DataFrame:

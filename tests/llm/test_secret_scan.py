@@ -46,6 +46,23 @@ def test_compiled_patterns_accept_the_same_prefixes(pattern, text):
     assert list(match_ends(compile_patterns([pattern]), memoryview(text.encode()), 0)) == expected
 
 
+@pytest.fixture(
+    scope="module",
+    params=[('"', '[^"]+', '"'), ("=", r"\S+", ""), ("", r"\w\W.", ""), ("a", r"(?si:[^b\d].)+", r"\s|\D\d")],
+)
+def wide_rule(request):
+    lead, secret, trail = request.param
+    return Scanner([SecretRule("wide", secret, 3, lead, trail)]), re.compile(f"{lead}({secret})(?={trail})", re.ASCII)
+
+
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(st.text('aB1"= \né€😀', max_size=30), min_size=1, max_size=30))
+def test_negated_classes_and_trails_find_what_a_backtracking_engine_finds(wide_rule, texts):
+    scanner, pattern = wide_rule
+    expected = [[("wide", *match.span(1)) for match in pattern.finditer(text) if len(match[1]) >= 3] for text in texts]
+    assert scanner.find(pa.array(texts)) == expected
+
+
 def test_the_automaton_is_minimal():
     assert len(compile_patterns(["(a|b)*abb"]).moves) == 5
     assert len(compile_patterns(["(aa)*|a(aa)*"]).moves) == len(compile_patterns(["a*"]).moves) == 2
@@ -57,7 +74,7 @@ def test_a_state_is_carried_across_many_lanes():
     assert list(np.flatnonzero(automaton.accepts[states_after(automaton, np.frombuffer(text, np.uint8)), 0])) == [4001]
 
 
-@pytest.mark.parametrize("pattern", [r"a(?=b)", r"(a)\1", "a*?", "[^a]", "é", "a*"])
+@pytest.mark.parametrize("pattern", [r"a(?=b)", r"(a)\1", "a*?", r"\ba", "é", "[^é]", "a*"])
 def test_patterns_that_cannot_be_honoured_are_refused(pattern):
     with pytest.raises(ValueError):
         Scanner([SecretRule("odd", pattern)])
@@ -87,7 +104,9 @@ def test_known_formats_and_overlapping_secrets_are_masked(spark):
         f"é token = '{'0a' * 16}' end": "é token = '#' end",
         f"use ghp_{'Zz' * 18}, or AKIA{'Z' * 16}.": "use #, or #.",
         "-----BEGIN RSA PRIVATE KEY-----\nZZZZ\n-----END RSA PRIVATE KEY----- ok": "# ok",
-        "postgres://admin:madeup@db.example/x": "postgres://admin:#db.example/x",
+        "postgres://admin:madeup@db.example/x": "postgres://admin:#@db.example/x",
+        "redis://:mädé@up&😀@cache.example é": "redis://:#@cache.example é",
+        "http://a.example:8080/to/me@b.example": "http://a.example:8080/to/me@b.example",
         f"Authorization: Bearer {'z' * 20}": "Authorization: Bearer #",
         "": "",
         None: None,
