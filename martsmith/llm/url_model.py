@@ -7,7 +7,7 @@ never collected, so they may be of any size.
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm.words import ascii_lower
@@ -77,6 +77,19 @@ class UrlModel:
         scored = lookup(grams, materialize(ratios.selectExpr("gram", difference)), "gram", "inner")
         return scored.groupBy("url_hash").agg(F.expr(f"sum(difference) / count(*) / {_UNITS} AS score"))
 
+    def save(self, folder: str) -> None:
+        """Write the model into a new folder. The settings come last, so that a half-written model can't be loaded."""
+        settings = (F.lit(getattr(self, name)).alias(name) for name in ("order", "cutoff", "slope"))
+        self.endings.write.parquet(f"{folder}/endings")
+        self.contexts.write.parquet(f"{folder}/contexts")
+        self.endings.sparkSession.range(1).select(*settings).write.parquet(f"{folder}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "UrlModel":
+        """A saved model, with which later crawls are judged by the same standard."""
+        settings = spark.read.parquet(f"{folder}/settings").first().asDict()
+        return cls(spark.read.parquet(f"{folder}/endings"), spark.read.parquet(f"{folder}/contexts"), **settings)
+
 
 def _count(examples: DataFrame, training: Training) -> UrlModel:
     grams = _grams(examples, training.order, "accepted").groupBy("gram")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martsmith.llm.queries import URL_RULES, url_verdicts
 from martsmith.llm.url_filter import judge_urls
-from martsmith.llm.url_model import Training, train_url_model
+from martsmith.llm.url_model import Training, UrlModel, train_url_model
 from tests.llm.plain import records
 from tests.support import final_plan, frame, rows_of
 
@@ -77,6 +77,14 @@ def test_unseen_urls_are_classified_and_their_probabilities_are_calibrated(spark
     assert sum((row.p_accept - row.accepted) ** 2 for row in judged) <= 0.03 * len(judged)
 
 
+def test_a_saved_model_judges_as_the_trained_one_does(spark, tmp_path):
+    examples = frame(spark, "url string, accepted boolean", labelled_urls(4, 200))
+    model = train_url_model(examples, Training(order=2))
+    model.save(str(tmp_path))
+    loaded = UrlModel.load(spark, str(tmp_path))
+    assert rows_of(judge_urls(examples, {}, loaded)) == rows_of(judge_urls(examples, {}, model))
+
+
 def test_all_pages_are_judged_without_python_and_rules_overrule_the_model(spark, data_dir):
     result = url_verdicts(spark, data_dir)
     rows = sorted(result.collect())
