@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from martsmith.llm.warc_streams import create_archive, open_archive, read_chunks, write_record
+from martsmith.llm.warc_streams import create_archive, read_file, write_record
 from martsmith.operators.joins import lookup
 from martsmith.sources.folders import materialize
 
@@ -97,13 +97,12 @@ def write_archives(heads: DataFrame, chunks: DataFrame, folder: str, archiving:
 def _read_files(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        with open_archive(path) as archive:
-            for chunk in read_chunks(archive, chunk_bytes):
-                pending.append(chunk)
-                size += len(chunk.chunk) + _BYTES_PER_ROW
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_struct_array(pa.array(pending, _CHUNK))
-                    pending, size = [], 0
+        for chunk in read_file(path, chunk_bytes):
+            pending.append(chunk)
+            size += len(chunk.chunk) + _BYTES_PER_ROW
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(pending, _CHUNK))
+                pending, size = [], 0
     yield pa.RecordBatch.from_struct_array(pa.array(pending, _CHUNK))
 
 
@@ -112,7 +111,7 @@ def read_archives(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
 
     Each row has ``record_id``, ``chunk_no`` from 0, ``is_last``, the ``chunk``, the payload's ``bytes_so_far`` and
     hexadecimal SHA-1 ``digest_so_far``, the record's ``headers`` by lower-case name, and the ``http_head`` that
-    preceded the payload. A record that is cut short or contradicts its digest fails the job.
+    preceded the payload. A record that is cut short or contradicts its digest fails the job, which names the file.
     """
     paths = files.select("path").dropna().distinct()
     dealt = paths.repartitionByRange(max(1, paths.count()), "path")

@@ -110,3 +110,13 @@ def read_chunks(archive: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
             if end == size:
                 _check_digest(headers, digest.digest())
             yield Chunk(record_id, number, end == size, chunk, end, digest.hexdigest(), headers, http_head)
+
+
+def read_file(path: str, chunk_bytes: int) -> Iterator[Chunk]:
+    """``read_chunks`` of the file at a path, which any error in reading it then names."""
+    try:
+        with open_archive(path) as archive:
+            yield from read_chunks(archive, chunk_bytes)
+    except (DamagedArchive, OSError) as error:
+        error.add_note(f"The archive is {path}")
+        raise

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from martsmith.llm.queries import archived_pages
 from martsmith.llm.warc import Archiving, archive_pages, page_index, read_archives
@@ -117,6 +118,13 @@ def test_damage_is_an_error(archive):
         list(read_chunks(io.BytesIO(archive), 3))
 
 
+def test_the_error_names_the_file_that_was_cut_short(spark, tmp_path):
+    # This archive is damaged on purpose.
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record(b"body"))[:-20])
+    with pytest.raises(PythonException, match="The archive is .*cut.warc.gz"):
+        read_archives(frame(spark, "path string", [(f"{tmp_path}/cut.warc.gz",)])).collect()
+
+
 def test_a_missing_chunk_fails_the_write():
     with pytest.raises(DamagedArchive):
         write_record(io.BytesIO(), b"head", [b"abc"], 4, 1)
