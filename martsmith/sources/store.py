@@ -129,6 +129,10 @@ class Store:
         """Where to write the next edition of an export. Once written, it supersedes the earlier ones."""
         return f"{self.root}/{name}/{self._next_commit(name, FULL)}"
 
+    def has_export(self, name: str) -> bool:
+        """Whether an edition of the export has been finished."""
+        return bool(self._commits(name))
+
     def export_folder(self, name: str) -> str:
         """The folder with the latest finished edition of an export."""
         commits = self._commits(name)

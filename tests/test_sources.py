@@ -154,7 +154,9 @@ def test_csv_keeps_awkward_text(spark):
 
 
 def test_a_new_export_supersedes_the_last(spark, store):
+    assert not store.has_export("notes")
     first = write_csv(notes(spark, (1, "old")), store.new_export_folder("notes"))
+    assert store.has_export("notes")
     write_csv(notes(spark, (2, "new")), store.new_export_folder("notes"))
     assert rows_of(read_csv(spark, store.export_folder("notes"))) == [("2", "new")]
     assert store.superseded_folders("notes") == [first]
