@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns of ``documents`` and drop any others. Nulls, empty or very long texts, ties and repeated rows are treated
 as each stage's operator says, and an empty table gives an empty result.
+
+From a shell: ``python corpus_pipeline.py <folder with documents.parquet> <store>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,9 @@ from martsmith.llm.quality import keep_good_documents
 from martsmith.llm.queries import DOCUMENTS, MIX, SOURCE_WEIGHTS
 from martsmith.llm.steps import distill
 from martsmith.llm.words import WORD
+from martsmith.session import build_session
+from martsmith.sources.folders import MARK_FINISHED, scratch_scope
+from martsmith.sources.store import Store
 from martsmith.sources.table import Landing
 
 
@@ -70,3 +77,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return distill(spark, lambda: stage(spark, after(count - 1), sf_dir))
 
     return after(len(STAGES))
+
+
+def build(store: Store, sf_dir: str) -> dict[str, DataFrame]:
+    """Apply the stages like ``run``, but keep each one's result as an export of the store, and return them by name.
+
+    Started again after a failure, it goes on after the last stage that finished. A store holds one corpus, so
+    other documents need a new one.
+    """
+    spark, results = store.spark, {}
+    docs = Landing(spark, sf_dir).read(DOCUMENTS)
+    for name, stage in STAGES:
+        if not store.has_export(name):
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.options(**MARK_FINISHED).parquet(store.new_export_folder(name))
+        docs = results[name] = spark.read.parquet(store.export_folder(name))
+    return results
+
+
+def main() -> None:
+    """Turn documents into training tokens, or go on with a run that stopped, and print the rows after each stage."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="folder that holds documents.parquet")
+    parser.add_argument("store", help="folder for the results of the stages")
+    args = parser.parse_args()
+    store = Store(build_session(), args.store)
+    for name, rows in build(store, args.source).items():
+        print(f"{name}: {rows.count()} rows in {store.export_folder(name)}")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,12 +1,14 @@
 from collections import Counter
 
+import pytest
+from pyspark.errors import SparkRuntimeException
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from martsmith.llm.piece_encoding import read_model
 from martsmith.llm.queries import DOCUMENTS
 from tests.llm.plain import prose, words
-from tests.support import frame, write_table
+from tests.support import frame, rows_of, write_table
 
 
 def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
@@ -55,3 +57,18 @@ def test_a_run_over_the_corpus_gives_checked_tokens_of_distinct_texts(spark, dat
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     write_table(tmp_path, DOCUMENTS)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_build_that_failed_in_a_write_goes_on_with_that_stage(store, tmp_path, monkeypatch):
+    write_table(tmp_path, DOCUMENTS, [{"doc_id": 1, "text": prose("a", 60)}, {"doc_id": 2, "text": "too short"}])
+    (first, filter_quality), *_, (last, encode_tokens) = corpus_pipeline.STAGES
+
+    def failing(spark, docs, sf_dir):
+        return docs.selectExpr("string(raise_error('stopped')) AS text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, filter_quality), (last, failing)])
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        corpus_pipeline.build(store, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, failing), (last, encode_tokens)])
+    results = corpus_pipeline.build(store, str(tmp_path))
+    assert rows_of(results[first], "doc_id") == [(1,)] and rows_of(results[last], "doc_id", "round_trip") == [(1, True)]
