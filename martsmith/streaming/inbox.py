@@ -18,17 +18,21 @@ class Inbox:
 
     With ``poll_every``, such as '1 minute', a stream keeps running. Without it, the stream stops once it
     has read what is there, and the next start goes on from that point.
+
+    Spark remembers the name of every file read until it is ``max_file_age`` older than the newest, and from then
+    on skips any file that old. By default nothing is forgotten or skipped. Where files are known to land within,
+    say, '7d' of being written, that age keeps the remembered names from growing for as long as the stream runs.
     """
 
     folder: str
     poll_every: str | None = None
     max_files_per_batch: int = 10_000
+    max_file_age: str = "36500d"
 
     def rows(self, spark: SparkSession, table: Table) -> DataFrame:
         """The arriving rows, with the table's declared schema."""
         reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", self.max_files_per_batch)
-        # Spark would otherwise skip a file that was made over a week before the newest one it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(self.folder)
+        return reader.option("maxFileAge", self.max_file_age).parquet(self.folder)
 
     def start(self, writer: DataStreamWriter, store: Store, name: str) -> StreamingQuery:
         """Start a stream that records its progress beside the tables that it writes."""
