@@ -5,7 +5,7 @@ are. It reads backwards, which makes it accept exactly where a match starts. Onl
 read forwards to delimit the secret. Texts are scanned where they are read; nothing is shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -79,9 +79,13 @@ class _Delimiter:
 
 
 class Scanner:
-    """Rules compiled into transition arrays, once, to be sent along with the tasks."""
+    """Rules compiled into transition arrays, once, to be sent along with the tasks.
 
-    def __init__(self, rules: Sequence[SecretRule]):
+    The spans of the kinds in ``with_lead`` start where their lead does.
+    """
+
+    def __init__(self, rules: Sequence[SecretRule], with_lead: Collection[str] = ()):
+        self._with_lead = frozenset(with_lead)
         self._delimiters = [_Delimiter(rule) for rule in rules]
         whole = [f"(?:{rule.lead})(?:{rule.secret})(?:{rule.trail})" for rule in rules]
         self._combined = compile_patterns(whole, anywhere=True, backwards=True)
@@ -108,16 +112,19 @@ class Scanner:
                 if begin >= end:
                     start, end = delimiter.secret(data.data, begin)
                     if len(str(data.data[start:end], "utf-8", "replace")) >= delimiter.rule.min_length:
-                        yield start, number, end
+                        yield begin if delimiter.rule.kind in self._with_lead else start, number, end
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, text: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, text: str = "text", with_lead: Collection[str] = ()
+) -> DataFrame:
     """Add or replace ``secrets``: each one's ``kind``, ``start`` and exclusive ``end``, in code points from 0.
 
     Secrets are ordered by start, then as the rules are; those of different rules may overlap. Every row is
-    scanned alone and whole, however long. A null or empty text gives an empty list.
+    scanned alone and whole, however long. A null or empty text gives an empty list. For the kinds in
+    ``with_lead``, the span is the whole match, such as ``token = "value``, and not just the value.
     """
-    scanner = Scanner(rules)
+    scanner = Scanner(rules, with_lead)
 
     def scan(texts: pa.Array) -> dict[str, Any]:
         return {"secrets": pa.array(scanner.find(texts), _SECRETS)}

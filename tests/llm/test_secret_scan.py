@@ -8,10 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from martsmith.llm.automaton import compile_patterns, match_ends, states_after
-from martsmith.llm.queries import document_secrets
+from martsmith.llm.queries import DOCUMENTS, document_secrets
 from martsmith.llm.secret_scan import BASE_RULES, Scanner, SecretRule, find_secrets, mask_secrets
 from tests.llm.plain import records
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, write_table
 
 # Every credential in this file is made up for the tests.
 PLAIN_RULES = [
@@ -23,9 +23,9 @@ FRAGMENTS = ["token", "PassWd", "api_key", "apiKey", "ſecret", "AKIA", "ABCDEFG
 SCANNER = Scanner(BASE_RULES)
 
 
-def plain_secrets(text):
+def plain_secrets(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -92,13 +92,25 @@ def test_a_match_that_is_too_short_still_uses_up_its_text():
 def test_the_corpus_matches_regular_expressions(spark, data_dir):
     expected = []
     for doc in records(data_dir, "documents"):
-        found = plain_secrets(doc["text"])
+        found = plain_secrets(doc["text"], whole_matches=True)
         spans = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         counts = [sum(secret[0] == rule[0] for secret in found) for rule in PLAIN_RULES]
         expected.append((doc["doc_id"], *counts, hashlib.sha256(spans.encode()).hexdigest(), spans))
     assert rows_of(document_secrets(spark, data_dir)) == sorted(expected)
 
 
+def test_a_reported_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    spans = {
+        f"é😀 Token = '{'0a' * 12}'": "assign:3:36,hex:12:36",
+        f"{'f' * 23}api_key:madeup": "hex:0:24,assign:23:37",
+        "password = short": "",
+    }
+    write_table(tmp_path, DOCUMENTS, [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(spans)])
+    assert rows_of(document_secrets(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == [
+        (doc_id, listed, hashlib.sha256(listed.encode()).hexdigest()) for doc_id, listed in enumerate(spans.values())
+    ]
+
+
 def test_known_formats_and_overlapping_secrets_are_masked(spark):
     masked = {
         f"é token = '{'0a' * 16}' end": "é token = '#' end",
