@@ -13,7 +13,7 @@ from martsmith.plans.articles import approximate, kernel, matrix, neighbours, qu
 from martsmith.plans.articles.source import DOCUMENTS, read_articles
 from martsmith.plans.articles.tiles import Tiling, term_vectors
 from martsmith.sources.table import Landing
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, frame, rows_of, run_sql
 
 
 @pytest.mark.parametrize(
@@ -153,6 +153,14 @@ def test_an_empty_block_doesnt_repeat_pairs(spark, only_block):
     assert rows_of(pairs, "doc_id", "similar_doc_id") == list(expected)
 
 
+@pytest.mark.parametrize("blocks", [4, 7])
+def test_every_pair_is_met_once_without_shuffling_a_vector_per_tile(spark, blocks):
+    vectors = term_vectors(frame(spark, DOCUMENTS.ddl, [(doc_id, "a b") for doc_id in range(30)]))
+    pairs = Tiling(blocks).compare_all(vectors, partial(kernel.strong_pairs, least=0.9))
+    assert "Exchange" not in final_plan(pairs)
+    assert rows_of(pairs, "doc_id", "similar_doc_id") == list(combinations(range(30), 2))
+
+
 def test_approximate_neighbours_are_near_best_true_and_repeatable(spark, data_dir):
     documents = Landing(spark, data_dir).read(DOCUMENTS)
     counts = {doc_id: bag(text) for doc_id, text in documents.collect()}
