@@ -3,9 +3,11 @@ import random
 from collections import Counter
 from functools import partial
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from martsmith.plain_sql import statement
@@ -138,6 +140,14 @@ def test_the_stored_matrix_gives_whole_rows(spark, store, articles, texts, bags)
     assert_same_rows(matrix.row_summaries(store).collect(), summaries)
 
 
+def test_a_matrix_of_short_texts_takes_under_a_byte_per_pair(spark, store):
+    matrix.store_matrix(frame(spark, DOCUMENTS.ddl, enumerate(random_texts(3000, seed=5))), store)
+    files = list(Path(store.root, matrix.MATRIX_STRIPS.name).rglob("*.parquet"))
+    distinct = store.read(matrix.MATRIX_ARTICLES).where("doc_id = text_id").count()
+    codecs = {meta.row_group(0).column(0).compression for meta in map(pq.read_metadata, files) if meta.num_rows}
+    assert codecs == {"ZSTD"} and sum(file.stat().st_size for file in files) < math.comb(distinct, 2)
+
+
 @pytest.mark.parametrize("search", [neighbours.top_similar, approximate.top_similar_approx])
 def test_tiny_corpora(spark, search):
     assert rows_of(search(frame(spark, DOCUMENTS.ddl, []))) == []
