@@ -124,6 +124,10 @@ def test_top_similar_doesnt_copy_vectors_for_each_block(articles):
     assert "Generate" not in final_plan(neighbours.top_similar(articles, block_texts=20))
 
 
+def test_similar_pairs_doesnt_copy_vectors_for_each_block(articles):
+    assert "Generate" not in final_plan(neighbours.similar_pairs(articles, block_texts=20))
+
+
 def test_one_article_gets_its_rows_of_the_full_result(articles, texts, bags):
     for doc_id in (doc_id for doc_id, text in texts.items() if text in (None, "two for tea")):
         assert_same_rows(neighbours.similar_to(articles, doc_id).collect(), nearest(bags, doc_id, 3))
