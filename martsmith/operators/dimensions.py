@@ -88,8 +88,8 @@ def overwrite_members(store: Store, dimension: Dimension, members: DataFrame) ->
 def snapshot_versions(snapshots: DataFrame, member_id: str, first_day: date) -> DataFrame:
     """Turn dated snapshots into versions with ``effective_from_date``, ``effective_to_date`` and ``is_current``.
 
-    ``snapshots`` has the member's id, ``snapshot_date`` and the tracked attributes, once per id and date;
-    columns that start with an underscore are carried along untracked. A member's first version starts on
+    ``snapshots`` has the member's id, ``snapshot_date`` and the tracked attributes; rows of one id and date are copies.
+    Columns that start with an underscore are carried along untracked. A member's first version starts on
     ``first_day``. A snapshot that differs from the one before starts a new version on its date and ends
     the old one the day before. Each window holds one member's snapshots, at most one per day.
     """

@@ -3,9 +3,11 @@
 The articles are lined up in three orders that bring related ones together: frequent terms group language and
 subject, and MinHash groups near copies. Each article is compared with those within some reach in every order.
 A sample of articles gets its exact neighbours too, and the reach grows until the search does well enough on them.
+One scan tries every reach on the sample, so a corpus with unique ids is shuffled for a single search.
 """
 
 import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martsmith.operators.joins import union_all
 from martsmith.operators.numbering import number_rows
+from martsmith.operators.tasks import limit_arrow_batches
 from martsmith.plans.articles import kernel
 from martsmith.plans.articles.neighbours import ranked, require_positive
 from martsmith.plans.articles.tiles import BLOCK_BYTES, BLOCK_TEXTS, score_tiles, term_vectors
@@ -40,6 +44,26 @@ class Accuracy:
     probes: int = 500
 
 
+@dataclass(frozen=True)
+class _Cut:
+    """An order of ``size`` articles, cut into equal windows of at least ``reach``."""
+
+    size: int
+    reach: int
+
+    @property
+    def windows(self) -> int:
+        return max(1, self.size // self.reach)
+
+    def window_of(self, place: str) -> str:
+        """SQL for the window that holds a place."""
+        return f"({place})::decimal(19,0) * {self.windows} div {self.size}"
+
+    def start_of(self, window: str) -> str:
+        """SQL for a window's first place."""
+        return f"(({window})::decimal(19,0) * {self.size} + {self.windows - 1}) div {self.windows}"
+
+
 def _lined_up(texts: DataFrame, size: int) -> DataFrame:
     """Every article's ``place`` from 0 in each ``ordering``."""
 
@@ -54,20 +78,70 @@ def _lined_up(texts: DataFrame, size: int) -> DataFrame:
     return numbered.selectExpr("doc_id", "ordering", f"number % {size} AS place")
 
 
-def _within_reach(texts: DataFrame, places: DataFrame, size: int, reach: int, block: int, count: int) -> DataFrame:
-    """Cut each order into windows of at least ``reach`` articles, and compare every two blocks of a window."""
-    windows = max(1, size // reach)
-    blocks = max(1, size // windows // block)
-    tiles = places.selectExpr(
-        "doc_id",
-        f"ordering * {windows} + place::decimal(19,0) * {windows} div {size} AS window",
-        f"place % {blocks} AS own",
+def _within_reach(placed: DataFrame, cuts: Sequence[_Cut], block: int, count: int) -> DataFrame:
+    """Compare every two blocks of each window of the cuts, unless the window lies inside one of a wider cut."""
+    parts, first_tile, tasks = [], 0, 0
+    for level, cut in enumerate(cuts):
+        blocks = max(1, cut.size // cut.windows // block)
+        members = placed.selectExpr("*", f"{cut.window_of('place')} AS window", f"place % {blocks} AS own")
+        first, last = cut.start_of("window"), f"{cut.start_of('window + 1')} - 1"
+        for wider in cuts[level + 1 :]:
+            members = members.where(f"{wider.window_of(first)} != {wider.window_of(last)}")
+        paired = members.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS other")
+        window = f"(ordering * {cut.windows}L + window)"
+        tile = f"{first_tile} + ({window} * {blocks} + least(own, other)) * {blocks} + greatest(own, other) AS tile"
+        parts.append(paired.selectExpr(tile, "int(sign(own - other)) AS side", "doc_id", "vector"))
+        first_tile += len(_ORDERINGS) * cut.windows * blocks**2
+        tasks = max(placed.sparkSession.sparkContext.defaultParallelism, len(_ORDERINGS) * cut.size * blocks // block)
+    return score_tiles(union_all(parts), tasks, partial(kernel.best_partners, count=count))
+
+
+def _near_best_shares(
+    placed: DataFrame, cuts: Sequence[_Cut], block: int, count: int, accuracy: Accuracy
+) -> dict[int, float]:
+    """By number of a cut, the share of a sample's neighbours that are near-best in a search up to that cut.
+
+    The last cut has a single window, so it gives the exact neighbours. The sample is sent along with the tasks.
+    """
+    windows = ", ".join(cut.window_of(f"places[{ordering}]") for cut in cuts for ordering in range(len(_ORDERINGS)))
+    texts = placed.selectExpr("doc_id", "vector", f"array({windows}) AS windows")
+    sample = texts.orderBy(F.xxhash64("doc_id")).limit(accuracy.probes).toArrow()
+    shape = (-1, len(cuts), len(_ORDERINGS))
+
+    def meet_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), block):
+                both = pa.concat_tables([sample.cast(batch.schema), pa.table(batch.slice(start, block))])
+                held_by = both["windows"].combine_chunks().flatten().to_numpy().reshape(shape).transpose(1, 2, 0).copy()
+                for columns in kernel.best_within_windows(kernel.tile_of(both, len(sample)), held_by, count):
+                    yield pa.record_batch(columns, names=["doc_id", "cut", "similarity"])
+
+    limit_arrow_batches(placed.sparkSession)
+    best = (
+        texts.mapInArrow(meet_sample, "doc_id bigint, cut bigint, similarity double")
+        .selectExpr("*", "row_number() OVER (PARTITION BY doc_id, cut ORDER BY similarity DESC) AS rank_no")
+        .where(F.col("rank_no") <= count)
+        .selectExpr("*", "max(similarity) OVER (PARTITION BY doc_id, rank_no) AS exact")
     )
-    tile = f"(window * {blocks} + least(own, other)) * {blocks} + greatest(own, other) AS tile"
-    paired = texts.join(tiles, "doc_id").selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS other")
-    tiled = paired.selectExpr(tile, "int(sign(own - other)) AS side", "doc_id", "vector")
-    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, len(_ORDERINGS) * size * blocks // block)
-    return score_tiles(tiled, tasks, partial(kernel.best_partners, count=count))
+    is_near_best = F.col("similarity") >= F.col("exact") - accuracy.tolerance
+    return dict(best.groupBy("cut").agg(F.avg(is_near_best.cast("int"))).collect())
+
+
+def _search_once(
+    texts: DataFrame, places: DataFrame, cuts: Sequence[_Cut], block: int, count: int, accuracy: Accuracy
+) -> DataFrame:
+    """Find the reach that the sample needs, and then search the corpus. Every text has an id of its own."""
+    in_each = ", ".join(f"min(if(ordering = {ordering}, place, NULL))" for ordering in range(len(_ORDERINGS)))
+    by_article = places.groupBy("doc_id").agg(F.expr(f"array({in_each}) AS places"))
+    # Hashing the narrow side spares sorting the vectors.
+    placed = materialize(texts.select("doc_id", "vector").join(by_article.hint("shuffle_hash"), "doc_id"))
+    shares = _near_best_shares(placed, cuts, block, count, accuracy)
+    for level, cut in enumerate(cuts):
+        if _suffices(cut, shares.get(level, 1.0), accuracy):
+            break
+    members = placed.selectExpr("doc_id", "vector", "posexplode(places) AS (ordering, place)")
+    candidates = _within_reach(members, cuts[: level + 1], block, count)
+    return materialize(ranked(candidates.repartition("doc_id").distinct(), count))
 
 
 def _exact_for_sample(texts: DataFrame, blocks: int, probes: int, count: int) -> DataFrame:
@@ -81,6 +155,32 @@ def _exact_for_sample(texts: DataFrame, blocks: int, probes: int, count: int) ->
     return materialize(ranked(candidates.join(ids, "doc_id", "left_semi"), count))
 
 
+def _search_in_steps(
+    texts: DataFrame, places: DataFrame, cuts: Sequence[_Cut], block: int, count: int, accuracy: Accuracy
+) -> DataFrame:
+    """Search the corpus at one reach after another, and measure each result.
+
+    Rows that share an id crowd others out of a tile's best, so their result can't be foreseen from the sample.
+    """
+    exact = _exact_for_sample(texts, max(1, cuts[0].size // block), accuracy.probes, count)
+    goals = exact.select("doc_id", "rank_no", (F.col("similarity") - accuracy.tolerance).alias("goal"))
+    found = None
+    for cut in cuts:
+        candidates = _within_reach(texts.join(places, "doc_id"), [cut], block, count)
+        if found is not None:
+            candidates = candidates.union(found.drop("rank_no"))
+        found = materialize(ranked(candidates.repartition("doc_id").distinct(), count))
+        sampled = found.join(goals, ["doc_id", "rank_no"])
+        if _suffices(cut, sampled.selectExpr("coalesce(avg(int(similarity >= goal)), 1)").first()[0], accuracy):
+            break
+    return found
+
+
+def _suffices(cut: _Cut, share: float, accuracy: Accuracy) -> bool:
+    log.info("With a reach of %d, %.1f%% of the sampled neighbours are near-best", cut.reach, 100 * share)
+    return share >= accuracy.share
+
+
 def top_similar_approx(
     articles: DataFrame,
     count: int = 3,
@@ -91,22 +191,11 @@ def top_similar_approx(
     """Every article's ``count`` near-best neighbours with their true similarity, searched from ``reach`` up."""
     require_positive(count)
     texts = term_vectors(articles)
-    size, total_bytes = texts.selectExpr("greatest(count(*), 1)", "greatest(sum(bytes), 1)").first()
+    measures = ("greatest(count(*), 1)", "greatest(sum(bytes), 1)", "count(DISTINCT doc_id) = count(*)")
+    size, total_bytes, has_unique_ids = texts.selectExpr(*measures).first()
     block = max(1, min(block_texts, BLOCK_BYTES * size // total_bytes))
-    places = _lined_up(texts, size)
-    exact = _exact_for_sample(texts, max(1, size // block), accuracy.probes, count)
-    goals = exact.select("doc_id", "rank_no", (F.col("similarity") - accuracy.tolerance).alias("goal"))
-
-    found, reach = None, max(reach, count + 1)
-    while True:
-        candidates = _within_reach(texts, places, size, reach, block, count)
-        if found is not None:
-            candidates = candidates.union(found.drop("rank_no"))
-        found = materialize(ranked(candidates.repartition("doc_id").distinct(), count))
-        [share] = found.join(goals, ["doc_id", "rank_no"]).selectExpr(
-            "coalesce(avg(int(similarity >= goal)), 1)"
-        ).first()
-        log.info("With a reach of %d, %.1f%% of the sampled neighbours are near-best", reach, 100 * share)
-        if share >= accuracy.share or reach >= size:
-            return found
-        reach *= _GROWTH
+    cuts = [_Cut(size, max(reach, count + 1))]
+    while cuts[-1].windows > 1:
+        cuts.append(_Cut(size, cuts[-1].reach * _GROWTH))
+    search = _search_once if has_unique_ids else _search_in_steps
+    return search(texts, _lined_up(texts, size), cuts, block, count, accuracy)

@@ -1,5 +1,7 @@
 """From captured pages to the cards that a crawl of every category meets. Nothing is fetched here."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from martsmith.operators.chains import follow_links
 from martsmith.operators.joins import lookup
-from martsmith.operators.tasks import ship_with_tasks, spread
+from martsmith.operators.tasks import limit_arrow_batches, ship_with_tasks, spread
 from martsmith.plans.catalog import markup
 from martsmith.sources.folders import materialize
 from martsmith.sources.table import Table
@@ -29,18 +31,25 @@ _CONTENT = pa.struct(
         "next_url": pa.string(),
     }
 )
+# Parsed pages take several times more memory as Python objects than in Arrow, so only this many are kept so.
+_PAGES_AT_ONCE = 128
 
 
 def parse_pages(captures: DataFrame) -> DataFrame:
     """One row per fetched page with its ``links``, ``cards`` and ``next_url``.
 
     Pages are parsed where they are read, and repeats dropped afterwards, so the HTML isn't shuffled.
+    A task holds a few megabytes of them at a time, however many it reads.
     """
 
     @F.arrow_udf(from_arrow_type(_CONTENT))
-    def content(urls: pa.Array, pages: pa.Array) -> pa.Array:
-        return pa.array([markup.read_page(url.as_py(), html.as_py()) for url, html in zip(urls, pages)], _CONTENT)
+    def content(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for urls, pages in batches:
+            for start in range(0, len(urls), _PAGES_AT_ONCE):
+                some = zip(urls.slice(start, _PAGES_AT_ONCE), pages.slice(start, _PAGES_AT_ONCE))
+                yield pa.array([markup.read_page(url.as_py(), html.as_py()) for url, html in some], _CONTENT)
 
+    limit_arrow_batches(captures.sparkSession)
     fetched = spread(captures.where("html IS NOT NULL"))
     parsed = fetched.select(*CAPTURES.key, "fetched_at", "is_home", content("url", "html").alias("content"))
     return parsed.dropDuplicates(list(CAPTURES.key)).selectExpr("* EXCEPT (content)", "content.*")

@@ -193,7 +193,7 @@ def load_leads(source: Source, store: Store) -> None:
 
 def load_products(source: Source, store: Store) -> None:
     """Extend the product history by the snapshots that it lacks."""
-    merge_snapshots(store, schema.DIM_PRODUCT, product_snapshots(source).distinct(), schema.FIRST_DAY)
+    merge_snapshots(store, schema.DIM_PRODUCT, product_snapshots(source), schema.FIRST_DAY)
 
 
 def assign_customer_keys(source: Source, store: Store, load_no: int) -> None:

@@ -2,6 +2,8 @@
 
 The first step picks the rows and works out their measures. It keeps natural identifiers, needs no
 warehouse, and gives each row its ``source_time``. The second swaps the identifiers for dimension keys.
+
+Items, payments and reviews are shuffled by order once: they meet their order and lose their repeats in the same task.
 """
 
 from collections.abc import Callable
@@ -20,7 +22,7 @@ from martsmith.operators.quarantine import incomplete_rows
 from martsmith.plans.marketplace import schema
 from martsmith.plans.marketplace.dimensions import with_location_key
 from martsmith.plans.marketplace.source import MILESTONES, ORDER_ITEMS, PAYMENTS, REVIEWS, Source
-from martsmith.sources.folders import write_measuring
+from martsmith.sources.folders import materialize, write_measuring
 from martsmith.sources.store import Store
 from martsmith.sources.table import Table
 from martsmith.sources.watermarks import INITIAL_WATERMARK
@@ -46,14 +48,19 @@ def _filled(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
+def _buyer(orders: DataFrame) -> str:
+    """The column that names an order's person: their key if the orders come from ``with_customer_keys``."""
+    return "customer_key" if "customer_key" in orders.columns else "customer_unique_id"
+
+
 def sales_of(items: DataFrame, seller_zips: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per priced item of a known seller and one of the given customer orders."""
-    ordered = lookup(_filled(items, ITEM_AMOUNTS), orders, "order_id", "inner")
-    sold = lookup(ordered, seller_zips, "seller_id", "inner").selectExpr(
+    offered = lookup(_filled(items, ITEM_AMOUNTS), seller_zips, "seller_id", "inner")
+    sold = offered.join(orders, "order_id").selectExpr(
         *ORDER_ITEMS.key,
         "purchase_time AS source_time",
         "customer_id AS order_customer_id",
-        "customer_unique_id",
+        _buyer(orders),
         "seller_id",
         "product_id",
         "origin_zip",
@@ -93,10 +100,10 @@ def fulfillment(source: Source, orders: DataFrame) -> DataFrame:
 
 def payments(source: Source, orders: DataFrame) -> DataFrame:
     """One row per complete payment of one of the given customer orders. 0 instalments mean one."""
-    paid = lookup(_filled(source.payments(), PAYMENT_AMOUNTS), orders, "order_id", "inner").selectExpr(
+    paid = _filled(source.payments(), PAYMENT_AMOUNTS).join(orders, "order_id").selectExpr(
         *PAYMENTS.key,
         "purchase_time AS source_time",
-        "customer_unique_id",
+        _buyer(orders),
         f"coalesce(payment_type, '{schema.UNKNOWN_CODE}') AS payment_type_code",
         "if(payment_installments = 0, 1, payment_installments) AS payment_installments",
         "payment_value",
@@ -114,9 +121,9 @@ def reviews(source: Source, orders: DataFrame) -> DataFrame:
         parse_time("review_answer_timestamp").alias("answer_time"),
         F.expr(f"{_COMMENT_DIGEST} AS comment_digest"),
     )
+    reviewed = scored.join(orders.select("order_id", _buyer(orders)), "order_id")
     # Copies agree in their time too. Naming it lets a watermark filter apply before the shuffle.
-    once = scored.dropDuplicates([*REVIEWS.key, "source_time"])
-    return lookup(once, orders.select("order_id", "customer_unique_id"), "order_id", "inner").withColumns(
+    return reviewed.dropDuplicates([*REVIEWS.key, "source_time"]).withColumns(
         {"review_creation_date_key": date_key("source_time"), "review_answer_date_key": date_key("answer_time")}
     )
 
@@ -148,7 +155,8 @@ def incomplete_items(items: DataFrame) -> DataFrame:
 
 def _with_keys(rows: DataFrame, members: Members, *dimensions: Dimension) -> DataFrame:
     for dimension in dimensions:
-        rows = with_key(rows, members(dimension), _matched_on(dimension), dimension.surrogate_key)
+        if dimension.surrogate_key not in rows.columns:
+            rows = with_key(rows, members(dimension), _matched_on(dimension), dimension.surrogate_key)
     return rows
 
 
@@ -191,10 +199,10 @@ def _matched_on(dimension: Dimension) -> str:
 
 
 def _members_for(batch: DataFrame, store: Store, dimension: Dimension) -> DataFrame:
-    members, on = store.read(dimension), _matched_on(dimension)
+    on = _matched_on(dimension)
     if dimension is schema.DIM_REVIEW_COMMENT:
-        members = members.withColumn(on, F.expr(_COMMENT_DIGEST))
-    return narrowed_to(batch, members, on) if on in batch.columns else members
+        return narrowed_to(batch, store.read(dimension).withColumn(on, F.expr(_COMMENT_DIGEST)), on)
+    return store.read(dimension, partial(narrowed_to, batch, on=on)) if on in batch.columns else store.read(dimension)
 
 
 @dataclass(frozen=True)
@@ -245,6 +253,12 @@ FACT_LOADS: dict[Table, FactLoad] = {
 }
 
 
+def with_customer_keys(store: Store, orders: DataFrame) -> DataFrame:
+    """The customer orders, stored with their ``customer_key``, so that no fact is shuffled to look it up again."""
+    keyed = _with_keys(orders, partial(_members_for, orders, store), schema.DIM_CUSTOMER)
+    return materialize(keyed.drop("customer_unique_id"))
+
+
 def with_dimension_keys(store: Store, fact: Table, rows: DataFrame, batch: DataFrame) -> DataFrame:
     """The second step, for ``rows`` out of a ``batch``. Only the members that the batch can need are shuffled."""
     keyed = FACT_LOADS[fact].with_keys(rows, partial(_members_for, batch, store))

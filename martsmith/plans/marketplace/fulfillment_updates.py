@@ -2,9 +2,11 @@
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import time_literal
+from martsmith.operators.joins import sifted_to
 from martsmith.plans.marketplace.facts import beyond, fulfillment_of, with_dimension_keys
 from martsmith.plans.marketplace.schema import FACT_FULFILLMENT
 from martsmith.plans.marketplace.source import ORDERS, Source
@@ -43,11 +45,16 @@ def update_fulfillment(source: Source, store: Store, run_no: int | None = None)
     if not count:
         return 0, None
 
+    def of_moved(table: Table) -> DataFrame:
+        return store.read(table, lambda scan: sifted_to(moved, scan, "order_id"))
+
     current = materialize(beyond(fulfillment_of(source.customer_orders(among=moved))))
-    stored = store.read(FACT_FULFILLMENT).selectExpr("order_id", "true AS was_stored")
-    changes = moved.join(with_dimension_keys(store, FACT_FULFILLMENT, current, current), "order_id", "left")
-    for before in (stored, updates.select("order_id", "inserted_run_no")):
-        changes = changes.join(before.join(moved, "order_id", "left_semi"), "order_id", "left")
+    keyed = with_dimension_keys(store, FACT_FULFILLMENT, current, current).select(*FACT_FULFILLMENT.columns)
+    changes = (
+        moved.join(keyed, "order_id", "left")
+        .join(of_moved(FACT_FULFILLMENT).selectExpr("order_id", "true AS was_stored"), "order_id", "left")
+        .join(of_moved(ORDER_UPDATES).select("order_id", "inserted_run_no"), "order_id", "left")
+    )
     is_new = "source_time IS NOT NULL AND was_stored IS NULL"
     changes, [inserted, latest] = materialize_measuring(changes, f"count_if({is_new})", "max(source_time)")
 

@@ -11,7 +11,7 @@ from martsmith.operators.dimensions import Dimension
 from martsmith.operators.quarantine import quarantine
 from martsmith.plans.marketplace import schema
 from martsmith.plans.marketplace.dimensions import LOADERS, incomplete_addresses
-from martsmith.plans.marketplace.facts import FACT_LOADS, append_fact, beyond
+from martsmith.plans.marketplace.facts import FACT_LOADS, append_fact, beyond, with_customer_keys
 from martsmith.plans.marketplace.fulfillment_updates import update_fulfillment
 from martsmith.plans.marketplace.progress import record_resume_points, resume_points
 from martsmith.plans.marketplace.source import REVIEWS, Source
@@ -71,13 +71,15 @@ def load_warehouse(
         log.info("%s: %d rows inserted, watermark %s", fact.name, inserted, watermarks.get(fact))
         return inserted
 
-    with scratch_scope(store.spark):
+    with scratch_scope(store.spark, schema.FACT_CODEC):
         new_orders, *_ = run_together(
             store.spark,
             partial(_new_orders, source, watermarks, facts),
             partial(load_dimensions, source, store, dimensions),
             partial(set_aside_incomplete, source, store, facts),
         )
+        if new_orders is not None:
+            new_orders = with_customer_keys(store, new_orders)
         inserted = run_together(store.spark, *(partial(load_fact, fact, new_orders) for fact in facts))
     record_resume_points(source, store, facts, watermarks)
     return {fact.name: count for fact, count in zip(facts, inserted)}
@@ -120,7 +122,8 @@ def _new_orders(source: Source, watermarks: Watermarks, facts: Collection[Table]
 def _candidates(source: Source, fact: Table, watermark: datetime, new_orders: DataFrame | None) -> DataFrame:
     """A new order's items and payments, or a new review's order, may have arrived at any earlier time."""
     if FACT_LOADS[fact].follows_purchase_time:
-        return beyond(FACT_LOADS[fact].rows(source.whole(), new_orders), watermark)
+        whole = source.whole().for_orders(new_orders) if source.received_since else source
+        return beyond(FACT_LOADS[fact].rows(whole, new_orders), watermark)
     among = source.raw(REVIEWS) if source.received_since and fact is schema.FACT_REVIEWS else None
     return beyond(FACT_LOADS[fact].rows(source, source.whole().customer_orders(among)), watermark)
 

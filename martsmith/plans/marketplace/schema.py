@@ -125,10 +125,13 @@ CUSTOMER_KEYS = Table(
     key=("customer_unique_id",),
 )
 
+# Fact rows are mostly random identifiers, which the default codec hardly shrinks.
+FACT_CODEC = "zstd"
+
 
 def _fact(name: str, key: dict[str, str], columns: dict[str, str]) -> Table:
     timing = {"source_time": "timestamp_ntz", "source_year": "int"}
-    return Table(name, {**key, **columns, **timing}, key=tuple(key), partition_by=("source_year",))
+    return Table(name, {**key, **columns, **timing}, tuple(key), ("source_year",), {"compression": FACT_CODEC})
 
 
 FACT_SALES = _fact(

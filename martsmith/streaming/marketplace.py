@@ -31,7 +31,10 @@ STREAMED_ORDER_STATUS = replace(ORDER_STATUS, name="streamed_order_status")
 
 
 def stream_sales(inbox: Inbox, store: Store, seller_zips: DataFrame, orders: DataFrame) -> StreamingQuery:
-    """Append arriving order items to the sales fact, each key once. The dimensions must be loaded."""
+    """Append arriving order items to the sales fact, each key once. The dimensions must be loaded.
+
+    Orders from ``facts.with_customer_keys`` spare every batch a shuffle.
+    """
 
     def load(batch: DataFrame) -> None:
         run_together(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.plans.cafe.cleaning import TRANSACTIONS
-from martsmith.plans.marketplace.facts import FACT_LOADS
+from martsmith.plans.marketplace.facts import FACT_LOADS, with_customer_keys
 from martsmith.plans.marketplace.load import load_dimensions
 from martsmith.plans.marketplace.load_queries import stored_sales
 from martsmith.plans.marketplace.order_history import fulfillment_status
@@ -43,6 +43,7 @@ def fact_sales_stream(spark: SparkSession, data_dir: str, parts: int = PARTS) ->
         lambda: materialize(source.customer_orders()),
         lambda: load_dimensions(source, store, FACT_LOADS[FACT_SALES].dimensions),
     )
+    orders = with_customer_keys(store, orders)
     for inbox in _deliveries(spark, data_dir, ORDER_ITEMS, parts):
         marketplace.stream_sales(inbox, store, source.seller_zips(), orders).awaitTermination()
     return stored_sales(store)

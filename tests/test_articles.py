@@ -4,6 +4,7 @@ from collections import Counter
 from functools import partial
 from itertools import combinations
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -199,6 +200,21 @@ def test_the_approximate_search_widens_until_it_is_accurate_enough(articles, bag
     assert_same_rows(found.drop("similar_doc_id").collect(), expected)
 
 
+def test_a_wide_approximate_search_shuffles_the_corpus_into_tiles_once(articles, bags):
+    with patch.object(approximate, "score_tiles", wraps=approximate.score_tiles) as searches:
+        found = approximate.top_similar_approx(articles, accuracy=approximate.Accuracy(share=1.0), reach=4)
+    assert searches.call_count == 1
+    exact = {(doc_id, rank): best for doc_id in bags for _, rank, _, best in nearest(bags, doc_id, 3)}
+    assert {row[:2] for row in rows_of(found) if row[3] >= exact[row[:2]] - 0.05} == set(exact)
+
+
+def test_one_search_finds_what_widening_in_steps_finds(articles):
+    search = partial(approximate.top_similar_approx, articles, accuracy=approximate.Accuracy(share=0.85), reach=4)
+    with patch.object(approximate, "_search_once", approximate._search_in_steps):
+        in_steps = rows_of(search())
+    assert rows_of(search()) == in_steps
+
+
 def test_pair_similarity(spark):
     pairs = [("a a b", "B, a!"), ("a", "b"), ("", "a"), (None, "12"), ("x " * 50_000, "x y")]
     scored = terms.with_pair_similarity(frame(spark, "one string, other string", pairs), "one", "other")

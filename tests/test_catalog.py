@@ -1,6 +1,7 @@
 from collections import Counter
 from datetime import date, datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from martsmith.plans.catalog import books, markup, queries, scrape
 from martsmith.plans.catalog.books import BOOKS, PageRequest
-from martsmith.plans.catalog.crawl import CAPTURES
+from martsmith.plans.catalog.crawl import CAPTURES, parse_pages
 from tests.plain_crawler import PlainCrawler, parse_tree, with_classes
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -172,6 +173,21 @@ SITE = [
 ]
 
 
+def test_a_task_gets_its_pages_a_few_megabytes_at_a_time(spark):
+    session = spark.newSession()
+    captures = session.range(1500, numPartitions=1).selectExpr(
+        "'http://shop.example/' || id AS url",
+        "DATE '2025-01-01' AS crawl_date",
+        "localtimestamp() AS fetched_at",
+        "false AS is_home",
+        "repeat(' ', 16000) || '<li class=next><a href=' || id || '-next>' AS html",
+    )
+    parsed = rows_of(parse_pages(captures), "url", "next_url")
+    assert len(parsed) == 1500 and all(onward == f"{url}-next" for url, onward in parsed)
+    sizes = captures.mapInArrow(lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n long")
+    assert max(rows_of(sizes)) < (10 << 20,)
+
+
 def test_loops_repeats_and_failed_fetches(spark, store):
     captures = frame(spark, CAPTURES.ddl, SITE)
     _, runs, stored = PlainCrawler([dict(zip(CAPTURES.columns, row)) for row in SITE]).run()

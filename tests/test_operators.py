@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martsmith.operators.chains import follow_links, paths_from_root
 from martsmith.operators.dedupe import first_per_key, last_per_key
 from martsmith.operators.dimensions import Dimension, insert_members, merge_snapshots, overwrite_members
-from martsmith.operators.joins import lookup, lookup_as_of, narrowed_to
+from martsmith.operators.joins import lookup, lookup_as_of, narrowed_to, sifted_to
 from martsmith.operators.numbering import number_rows, unique_number
 from martsmith.operators.paging import page_of
 from martsmith.operators.quality import Expected, Reference, Rule, Unique, duplicate_keys, required, run_checks
@@ -54,6 +54,15 @@ def test_only_a_small_batch_narrows_only_a_large_target(spark):
     assert narrowed_to(large, large, "id") is large and narrowed_to(small, small, "id") is small
 
 
+def test_a_large_batch_sifts_a_target_without_losing_a_match(spark):
+    batch, target = spark.range(0, 50_000, 10).selectExpr("int(id) AS id"), spark.range(50_000)
+    with settings(spark, AS_IF_LARGE):
+        sifted = sifted_to(batch, target, "id")
+        assert "hashpartitioning(id" not in final_plan(sifted)
+        kept = rows_of(sifted)
+    assert set(kept) >= set(rows_of(batch)) and len(set(kept)) == len(kept) < 5500
+
+
 def test_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError):
         lookup(frame(spark, "k int", []), frame(spark, "k bigint", []), "k")

@@ -1,6 +1,7 @@
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -29,6 +30,13 @@ def test_a_drained_stream_equals_the_batch_result(spark, data_dir, query, name):
     assert_matches_sql(query(spark, data_dir), name, data_dir)
 
 
+def test_no_batch_of_sales_has_to_look_its_customers_up(spark, tmp_path):
+    folder = write_marketplace(tmp_path)
+    with patch.object(marketplace.facts, "append_fact", wraps=marketplace.facts.append_fact) as appends:
+        assert_matches_sql(queries.fact_sales_stream(spark, folder, parts=2), "fact_sales_load", folder)
+    assert ["customer_key" in call.args[2].columns for call in appends.call_args_list] == [True, True]
+
+
 def test_sales_are_the_same_when_dimensions_are_too_large_to_broadcast(spark, data_root):
     folder = str(data_root / "sf0.001")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
