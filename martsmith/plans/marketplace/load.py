@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from martsmith.operators.dimensions import Dimension
+from martsmith.operators.joins import union_all
 from martsmith.operators.quarantine import quarantine
 from martsmith.plans.marketplace import schema
 from martsmith.plans.marketplace.dimensions import LOADERS, incomplete_addresses
@@ -53,15 +54,15 @@ def load_warehouse(
     dimensions = {dimension for fact in facts for dimension in FACT_LOADS[fact].dimensions}
     watermarks = Watermarks(store)
 
-    def store_rows(fact: Table, new_orders: DataFrame | None) -> tuple[int, datetime | None]:
+    def store_rows(fact: Table, orders: DataFrame | None) -> tuple[int, datetime | None]:
         if update_orders and fact is schema.FACT_FULFILLMENT:
             inserted, latest = update_fulfillment(source.whole(), store, run_no)
             return inserted, latest and max(latest, watermarks.get(fact))
-        return _append_candidates(store, fact, _candidates(source, fact, watermarks.get(fact), new_orders))
+        return _append_candidates(store, fact, _candidates(source, fact, watermarks.get(fact), orders))
 
-    def load_fact(fact: Table, new_orders: DataFrame | None) -> int:
+    def load_fact(fact: Table, orders: DataFrame | None) -> int:
         try:
-            inserted, watermark = store_rows(fact, new_orders)
+            inserted, watermark = store_rows(fact, orders)
             if on_rows_stored:
                 on_rows_stored(fact)
             watermarks.record_success(fact, watermark, inserted)
@@ -72,15 +73,15 @@ def load_warehouse(
         return inserted
 
     with scratch_scope(store.spark, schema.FACT_CODEC):
-        new_orders, *_ = run_together(
+        orders, *_ = run_together(
             store.spark,
-            partial(_new_orders, source, watermarks, facts),
+            partial(_needed_orders, source, watermarks, facts),
             partial(load_dimensions, source, store, dimensions),
             partial(set_aside_incomplete, source, store, facts),
         )
-        if new_orders is not None:
-            new_orders = with_customer_keys(store, new_orders)
-        inserted = run_together(store.spark, *(partial(load_fact, fact, new_orders) for fact in facts))
+        if orders is not None:
+            orders = with_customer_keys(store, orders)
+        inserted = run_together(store.spark, *(partial(load_fact, fact, orders) for fact in facts))
     record_resume_points(source, store, facts, watermarks)
     return {fact.name: count for fact, count in zip(facts, inserted)}
 
@@ -106,26 +107,26 @@ def set_aside_incomplete(source: Source, store: Store, facts: Collection[Table]
     quarantine(store, [find(source) for find in finders if find])
 
 
-def _new_orders(source: Source, watermarks: Watermarks, facts: Collection[Table]) -> DataFrame | None:
-    """The orders beyond the watermarks of the facts that follow the purchase time, stored once for all of them.
+def _needed_orders(source: Source, watermarks: Watermarks, facts: Collection[Table]) -> DataFrame | None:
+    """The customer orders that are beyond a watermark or have a new review, stored once for all facts.
 
     Items and payments meet that set before repeats are dropped or keys looked up, so only the rows of
     new orders go through those steps. Storing it also tells Spark when it is small enough to broadcast.
     """
     marks = [watermarks.get(fact) for fact in facts if FACT_LOADS[fact].follows_purchase_time]
-    if not marks:
+    recent = [beyond(source.order_states(), min(marks), "purchase_time")] if marks else []
+    of_any_age = [source.raw(REVIEWS)] if schema.FACT_REVIEWS in facts else []
+    if not recent and not of_any_age:
         return None
-    among = beyond(source.order_states(), min(marks), "purchase_time") if source.received_since else None
-    return materialize(beyond(source.customer_orders(among), min(marks), "purchase_time"))
+    among = union_all(rows.select("order_id") for rows in recent + of_any_age) if source.received_since else None
+    return materialize((source.whole() if of_any_age else source).customer_orders(among))
 
 
-def _candidates(source: Source, fact: Table, watermark: datetime, new_orders: DataFrame | None) -> DataFrame:
-    """A new order's items and payments, or a new review's order, may have arrived at any earlier time."""
-    if FACT_LOADS[fact].follows_purchase_time:
-        whole = source.whole().for_orders(new_orders) if source.received_since else source
-        return beyond(FACT_LOADS[fact].rows(whole, new_orders), watermark)
-    among = source.raw(REVIEWS) if source.received_since and fact is schema.FACT_REVIEWS else None
-    return beyond(FACT_LOADS[fact].rows(source, source.whole().customer_orders(among)), watermark)
+def _candidates(source: Source, fact: Table, watermark: datetime, orders: DataFrame | None) -> DataFrame:
+    """A new order's items and payments may have arrived at any earlier time."""
+    if FACT_LOADS[fact].follows_purchase_time and source.received_since:
+        source = source.whole().for_orders(orders)
+    return beyond(FACT_LOADS[fact].rows(source, orders), watermark)
 
 
 def _append_candidates(store: Store, fact: Table, candidates: DataFrame) -> tuple[int, datetime | None]:

@@ -157,3 +157,10 @@ def test_sales_get_their_customer_key_from_their_order(spark, tables, store):
         assert "customer_unique_id" not in final_plan(keyed)
     ana = rows_of(store.read(schema.DIM_CUSTOMER).where("customer_unique_id = 'ana'"), "customer_key")
     assert rows_of(keyed, "customer_key") == ana * 3
+
+
+def test_all_facts_of_a_load_share_one_search_for_their_orders(tables, store):
+    with patch.object(Source, "customer_orders", autospec=True, side_effect=Source.customer_orders) as searches:
+        for day in RUN_DAYS[1:]:
+            load_warehouse(Source(tables, day), store, [schema.FACT_PAYMENTS, schema.FACT_REVIEWS])
+    assert searches.call_count == 2
