@@ -125,7 +125,7 @@ def _needed_orders(source: Source, watermarks: Watermarks, facts: Collection[Tab
 def _candidates(source: Source, fact: Table, watermark: datetime, orders: DataFrame | None) -> DataFrame:
     """A new order's items and payments may have arrived at any earlier time."""
     if FACT_LOADS[fact].follows_purchase_time and source.received_since:
-        source = source.whole().for_orders(orders)
+        source = source.whole().for_orders(beyond(orders, watermark, "purchase_time"))
     return beyond(FACT_LOADS[fact].rows(source, orders), watermark)
 
 
