@@ -27,20 +27,28 @@ ORDER_UPDATES = Table(
 )
 
 
-def update_fulfillment(source: Source, store: Store, run_no: int | None = None) -> tuple[int, datetime | None]:
+def unseen_arrivals(source: Source, store: Store) -> DataFrame:
+    """The keys of the source's order rows that no updating run has seen yet."""
+    updates, arrivals = store.read(ORDER_UPDATES), source.raw(ORDERS).select(*ORDERS.key)
+    [seen_until] = updates.selectExpr("max(received_at)").first()
+    if not seen_until:
+        return arrivals
+    since = F.col("received_at") >= time_literal(seen_until)
+    return arrivals.where(since).join(updates.where(since), list(ORDERS.key), "left_anti")
+
+
+def update_fulfillment(
+    source: Source, store: Store, run_no: int | None = None, orders: DataFrame | None = None
+) -> tuple[int, datetime | None]:
     """Rewrite the fact row of every order that has a new source row; return the rows added and the latest purchase.
 
     An order that no longer belongs in the fact, such as a canceled one, is removed. The fact and the record of
     what was seen are published together, and a run that finds nothing new writes nothing. ``run_no`` labels the
-    run; by default it follows the last one that wrote.
+    run; by default it follows the last one that wrote. Stored customer ``orders`` that include those of all
+    ``unseen_arrivals`` spare fetching them again.
     """
-    updates, arrivals = store.read(ORDER_UPDATES), source.raw(ORDERS).select(*ORDERS.key)
-    seen_until, last_run_no = updates.selectExpr("max(received_at)", "coalesce(max(seen_run_no), 0)").first()
-    if seen_until:
-        since = F.col("received_at") >= time_literal(seen_until)
-        arrivals = arrivals.where(since).join(updates.where(since), list(ORDERS.key), "left_anti")
     moved, [count] = materialize_measuring(
-        arrivals.groupBy("order_id").agg(F.expr("max(received_at) AS received_at")), "count(*)"
+        unseen_arrivals(source, store).groupBy("order_id").agg(F.expr("max(received_at) AS received_at")), "count(*)"
     )
     if not count:
         return 0, None
@@ -48,7 +56,9 @@ def update_fulfillment(source: Source, store: Store, run_no: int | None = None)
     def of_moved(table: Table) -> DataFrame:
         return store.read(table, lambda scan: sifted_to(moved, scan, "order_id"))
 
-    current = materialize(beyond(fulfillment_of(source.customer_orders(among=moved))))
+    if orders is None:
+        orders = materialize(source.customer_orders(among=moved))
+    current = beyond(fulfillment_of(orders))
     keyed = with_dimension_keys(store, FACT_FULFILLMENT, current, current).select(*FACT_FULFILLMENT.columns)
     changes = (
         moved.join(keyed, "order_id", "left")
@@ -58,7 +68,7 @@ def update_fulfillment(source: Source, store: Store, run_no: int | None = None)
     is_new = "source_time IS NOT NULL AND was_stored IS NULL"
     changes, [inserted, latest] = materialize_measuring(changes, f"count_if({is_new})", "max(source_time)")
 
-    run_no = run_no or last_run_no + 1
+    run_no = run_no or store.read(ORDER_UPDATES).selectExpr("coalesce(max(seen_run_no), 0) + 1").first()[0]
     runs = {
         "seen_run_no": F.lit(run_no),
         "inserted_run_no": F.expr(f"if({is_new}, {run_no}, inserted_run_no)"),

@@ -13,7 +13,7 @@ from martsmith.operators.quarantine import quarantine
 from martsmith.plans.marketplace import schema
 from martsmith.plans.marketplace.dimensions import LOADERS, incomplete_addresses
 from martsmith.plans.marketplace.facts import FACT_LOADS, append_fact, beyond, with_customer_keys
-from martsmith.plans.marketplace.fulfillment_updates import update_fulfillment
+from martsmith.plans.marketplace.fulfillment_updates import unseen_arrivals, update_fulfillment
 from martsmith.plans.marketplace.progress import record_resume_points, resume_points
 from martsmith.plans.marketplace.source import REVIEWS, Source
 from martsmith.session import run_together
@@ -53,10 +53,11 @@ def load_warehouse(
     source = Source(Pinned(source.tables), source.received_before, resume_points(store, facts))
     dimensions = {dimension for fact in facts for dimension in FACT_LOADS[fact].dimensions}
     watermarks = Watermarks(store)
+    moved = unseen_arrivals(source.whole(), store) if update_orders and schema.FACT_FULFILLMENT in facts else None
 
     def store_rows(fact: Table, orders: DataFrame | None) -> tuple[int, datetime | None]:
         if update_orders and fact is schema.FACT_FULFILLMENT:
-            inserted, latest = update_fulfillment(source.whole(), store, run_no)
+            inserted, latest = update_fulfillment(source.whole(), store, run_no, orders)
             return inserted, latest and max(latest, watermarks.get(fact))
         return _append_candidates(store, fact, _candidates(source, fact, watermarks.get(fact), orders))
 
@@ -75,7 +76,7 @@ def load_warehouse(
     with scratch_scope(store.spark, schema.FACT_CODEC):
         orders, *_ = run_together(
             store.spark,
-            partial(_needed_orders, source, watermarks, facts),
+            partial(_needed_orders, source, watermarks, facts, moved),
             partial(load_dimensions, source, store, dimensions),
             partial(set_aside_incomplete, source, store, facts),
         )
@@ -107,8 +108,10 @@ def set_aside_incomplete(source: Source, store: Store, facts: Collection[Table]
     quarantine(store, [find(source) for find in finders if find])
 
 
-def _needed_orders(source: Source, watermarks: Watermarks, facts: Collection[Table]) -> DataFrame | None:
-    """The customer orders that are beyond a watermark or have a new review, stored once for all facts.
+def _needed_orders(
+    source: Source, watermarks: Watermarks, facts: Collection[Table], moved: DataFrame | None
+) -> DataFrame | None:
+    """The customer orders that are beyond a watermark, have a new review or have ``moved``, stored once for all facts.
 
     Items and payments meet that set before repeats are dropped or keys looked up, so only the rows of
     new orders go through those steps. Storing it also tells Spark when it is small enough to broadcast.
@@ -116,6 +119,7 @@ def _needed_orders(source: Source, watermarks: Watermarks, facts: Collection[Tab
     marks = [watermarks.get(fact) for fact in facts if FACT_LOADS[fact].follows_purchase_time]
     recent = [beyond(source.order_states(), min(marks), "purchase_time")] if marks else []
     of_any_age = [source.raw(REVIEWS)] if schema.FACT_REVIEWS in facts else []
+    of_any_age += [] if moved is None else [moved]
     if not recent and not of_any_age:
         return None
     among = union_all(rows.select("order_id") for rows in recent + of_any_age) if source.received_since else None

@@ -178,3 +178,12 @@ def test_a_restart_fetches_no_items_for_a_sales_fact_that_had_finished(tables, s
     with patch.object(Source, "items", autospec=True, side_effect=Source.items) as reads:
         assert load_warehouse(Source(tables), store, facts)[schema.FACT_SALES.name] == 0
     assert rows_of(reads.call_args.args[0].items()) == []
+
+
+def test_updates_take_their_orders_from_the_search_of_the_load(tables, store):
+    facts = [schema.FACT_FULFILLMENT]
+    with patch.object(Source, "customer_orders", autospec=True, side_effect=Source.customer_orders) as searches:
+        for day in RUN_DAYS[:2]:
+            load_warehouse(Source(tables, day), store, facts, update_orders=True)
+    assert searches.call_count == 2
+    assert rows_of(store.read(ORDER_UPDATES).where("written_run_no = 2"), "order_id") == [("late",), ("moves on",)]
