@@ -166,7 +166,7 @@ def test_all_facts_of_a_load_share_one_search_for_their_orders(tables, store):
     assert searches.call_count == 2
 
 
-def test_a_restart_fetches_no_items_for_a_sales_fact_that_had_finished(tables, store):
+def test_a_restart_fetches_no_items_for_a_sales_fact_that_had_finished(spark, tables, store):
     def stop(fact):
         if fact is schema.FACT_PAYMENTS:
             raise InterruptedError
@@ -175,9 +175,15 @@ def test_a_restart_fetches_no_items_for_a_sales_fact_that_had_finished(tables, s
     load_warehouse(Source(tables, RUN_DAYS[0]), store, facts)
     with pytest.raises(LoadError):
         load_warehouse(Source(tables), store, facts, on_rows_stored=stop)
-    with patch.object(Source, "items", autospec=True, side_effect=Source.items) as reads:
+    fetched, items = [], Source.items
+
+    def watched_items(source):
+        fetched.append(rows_of(items(source)))
+        return items(source)
+
+    with settings(spark, NO_BROADCAST), patch.object(Source, "items", watched_items):
         assert load_warehouse(Source(tables), store, facts)[schema.FACT_SALES.name] == 0
-    assert rows_of(reads.call_args.args[0].items()) == []
+    assert fetched == [[]]
 
 
 def test_updates_take_their_orders_from_the_search_of_the_load(tables, store):
