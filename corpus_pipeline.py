@@ -18,8 +18,8 @@ from martsmith.llm.mixing import mix_sources, repeating_weights
 from martsmith.llm.piece_encoding import encode_pieces
 from martsmith.llm.quality import keep_good_documents
 from martsmith.llm.queries import DOCUMENTS, MIX, SOURCE_WEIGHTS
-from martsmith.llm.steps import distill
 from martsmith.llm.words import WORD
+from martsmith.operators.steps import distill
 from martsmith.session import build_session
 from martsmith.sources.folders import MARK_FINISHED, scratch_scope
 from martsmith.sources.store import Store

@@ -2,6 +2,9 @@
 
 import sys
 
+from martsmith.operators import steps
 from martsmith.operators.tasks import ship_with_tasks
 
+__all__ = ["steps"]
+
 ship_with_tasks(sys.modules[__name__])

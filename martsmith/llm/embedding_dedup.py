@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from martsmith.llm.batches import list_array, offsets_of, slices
 from martsmith.llm.components import connected_components
-from martsmith.llm.steps import distill
 from martsmith.llm.tiles import LINK_SUMMARY, Tile, link_summary, map_tiles, shared_counts
 from martsmith.operators.dedupe import first_per_key
 from martsmith.operators.joins import lookup, union_all
+from martsmith.operators.steps import distill
 from martsmith.sources.folders import materialize
 
 _VALUES_AT_ONCE = 1 << 16

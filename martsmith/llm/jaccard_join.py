@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from martsmith.llm.components import connected_components
 from martsmith.llm.shingles import shingle_set
-from martsmith.llm.steps import broadcast_if_few, distill
 from martsmith.llm.tiles import LINK_SUMMARY, Tile, link_summary, map_tiles, shared_counts
 from martsmith.operators.dedupe import first_per_key
 from martsmith.operators.joins import lookup
+from martsmith.operators.steps import broadcast_if_few, distill
 from martsmith.sources.folders import materialize
 
 # The cost model, in units of one joined posting: verifying one shingle, and the chance that a dissimilar

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.llm.steps import broadcast_if_few, distill
 from martsmith.llm.words import WHITE_SPACE, word_count
 from martsmith.operators.joins import lookup
+from martsmith.operators.steps import broadcast_if_few, distill
 from martsmith.sources.folders import materialize
 
 _DOCUMENT = ["rank", "text_hash"]

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.llm.knapsack import fit_budget
-from martsmith.llm.steps import broadcast_if_few, distill
 from martsmith.llm.words import word_count
 from martsmith.operators.joins import lookup
 from martsmith.operators.numbering import number_rows
+from martsmith.operators.steps import broadcast_if_few, distill
 from martsmith.sources.folders import materialize
 
 _CELL = ["origin", "size"]

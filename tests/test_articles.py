@@ -125,6 +125,19 @@ def test_top_similar_doesnt_copy_vectors_for_each_block(articles):
     assert "Generate" not in final_plan(neighbours.top_similar(articles, block_texts=20))
 
 
+def test_top_similar_ranks_many_blocks_in_waves(articles, bags):
+    with patch.object(neighbours, "ranked", wraps=neighbours.ranked) as rankings:
+        found = neighbours.top_similar(articles, block_texts=3)
+    assert rankings.call_count > 1
+    assert_same_rows(found.collect(), [row for doc_id in bags for row in nearest(bags, doc_id, 3)])
+
+
+def test_top_similar_leaves_only_its_result_on_disk(articles, tmp_path):
+    with patch("martsmith.sources.folders._shared_folder", return_value=str(tmp_path)):
+        neighbours.top_similar(articles)
+    assert [folder.name.split("-")[1] for folder in tmp_path.iterdir()] == ["result"]
+
+
 def test_similar_pairs_doesnt_copy_vectors_for_each_block(articles):
     assert "Generate" not in final_plan(neighbours.similar_pairs(articles, block_texts=20))
 
