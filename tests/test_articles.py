@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 from functools import partial
 from itertools import combinations
@@ -16,7 +17,7 @@ from martsmith.plans.articles import approximate, kernel, matrix, neighbours, qu
 from martsmith.plans.articles.source import DOCUMENTS, read_articles
 from martsmith.plans.articles.tiles import Tiling, term_vectors
 from martsmith.sources.table import Landing
-from tests.support import assert_matches_sql, assert_same_rows, final_plan, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, frame, rows_of, run_sql, settings
 
 
 @pytest.mark.parametrize(
@@ -142,6 +143,19 @@ def test_similar_pairs_doesnt_copy_vectors_for_each_block(articles):
     assert "Generate" not in final_plan(neighbours.similar_pairs(articles, block_texts=20))
 
 
+def test_pairs_go_from_their_tile_to_the_result_without_a_shuffle(spark, articles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(neighbours.similar_pairs(articles, block_texts=30))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["copy_a"]
+
+
+def test_similar_pairs_are_the_same_with_too_many_copies_to_broadcast(spark, articles):
+    expected = rows_of(neighbours.similar_pairs(articles, 0.5))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with patch("martsmith.operators.steps._MAX_BROADCAST_ENTRIES", 0):
+            assert rows_of(neighbours.similar_pairs(articles, 0.5)) == expected
+
+
 def test_one_article_gets_its_rows_of_the_full_result(articles, texts, bags):
     for doc_id in (doc_id for doc_id, text in texts.items() if text in (None, "two for tea")):
         assert_same_rows(neighbours.similar_to(articles, doc_id).collect(), nearest(bags, doc_id, 3))
