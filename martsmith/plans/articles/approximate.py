@@ -4,6 +4,7 @@ The articles are lined up in three orders that bring related ones together: freq
 subject, and MinHash groups near copies. Each article is compared with those within some reach in every order.
 A sample of articles gets its exact neighbours too, and the reach grows until the search does well enough on them.
 One scan tries every reach on the sample, so a corpus with unique ids is shuffled for a single search.
+That still moves each vector once per order, so vectors travel with short codes for their common terms.
 """
 
 import logging
@@ -11,16 +12,18 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.joins import union_all
 from martsmith.operators.numbering import number_rows
+from martsmith.operators.steps import distill
 from martsmith.operators.tasks import limit_arrow_batches
 from martsmith.plans.articles import kernel
 from martsmith.plans.articles.neighbours import ranked, require_positive
-from martsmith.plans.articles.tiles import BLOCK_BYTES, BLOCK_TEXTS, score_tiles, term_vectors
+from martsmith.plans.articles.tiles import BLOCK_BYTES, BLOCK_TEXTS, VECTOR_CODEC, score_tiles, term_vectors
 from martsmith.sources.folders import materialize
 
 log = logging.getLogger(__name__)
@@ -78,7 +81,19 @@ def _lined_up(texts: DataFrame, size: int) -> DataFrame:
     return numbered.selectExpr("doc_id", "ordering", f"number % {size} AS place")
 
 
-def _within_reach(placed: DataFrame, cuts: Sequence[_Cut], block: int, count: int) -> DataFrame:
+def _shortened(texts: DataFrame, size: int, block: int) -> tuple[DataFrame, np.ndarray]:
+    """The texts with ``kernel.shortened`` vectors, and the common terms, which a sample of about one block gives."""
+    sample = texts.select("vector").sample(min(1.0, block / size), seed=0).toArrow()
+    common = kernel.common_terms(sample["vector"].combine_chunks())
+
+    @F.arrow_udf("struct<coded: binary, rest: binary>")
+    def shorten(vectors: pa.Array) -> pa.Array:
+        return kernel.shortened(vectors, common)
+
+    return texts.select("doc_id", shorten("vector").alias("vector")), common
+
+
+def _within_reach(placed: DataFrame, common: np.ndarray, cuts: Sequence[_Cut], block: int, count: int) -> DataFrame:
     """Compare every two blocks of each window of the cuts, unless the window lies inside one of a wider cut."""
     parts, first_tile, tasks = [], 0, 0
     for level, cut in enumerate(cuts):
@@ -93,11 +108,11 @@ def _within_reach(placed: DataFrame, cuts: Sequence[_Cut], block: int, count: in
         parts.append(paired.selectExpr(tile, "int(sign(own - other)) AS side", "doc_id", "vector"))
         first_tile += len(_ORDERINGS) * cut.windows * blocks**2
         tasks = max(placed.sparkSession.sparkContext.defaultParallelism, len(_ORDERINGS) * cut.size * blocks // block)
-    return score_tiles(union_all(parts), tasks, partial(kernel.best_partners, count=count))
+    return score_tiles(union_all(parts), tasks, lambda tile: kernel.best_partners(kernel.restored(tile, common), count))
 
 
 def _near_best_shares(
-    placed: DataFrame, cuts: Sequence[_Cut], block: int, count: int, accuracy: Accuracy
+    placed: DataFrame, common: np.ndarray, cuts: Sequence[_Cut], block: int, count: int, accuracy: Accuracy
 ) -> dict[int, float]:
     """By number of a cut, the share of a sample's neighbours that are near-best in a search up to that cut.
 
@@ -113,10 +128,10 @@ def _near_best_shares(
             for start in range(0, len(batch), block):
                 both = pa.concat_tables([sample.cast(batch.schema), pa.table(batch.slice(start, block))])
                 held_by = both["windows"].combine_chunks().flatten().to_numpy().reshape(shape).transpose(1, 2, 0).copy()
-                for columns in kernel.best_within_windows(kernel.tile_of(both, len(sample)), held_by, count):
+                tile = kernel.restored(kernel.tile_of(both, len(sample)), common)
+                for columns in kernel.best_within_windows(tile, held_by, count):
                     yield pa.record_batch(columns, names=["doc_id", "cut", "similarity"])
 
-    limit_arrow_batches(placed.sparkSession)
     best = (
         texts.mapInArrow(meet_sample, "doc_id bigint, cut bigint, similarity double")
         .selectExpr("*", "row_number() OVER (PARTITION BY doc_id, cut ORDER BY similarity DESC) AS rank_no")
@@ -133,14 +148,15 @@ def _search_once(
     """Find the reach that the sample needs, and then search the corpus. Every text has an id of its own."""
     in_each = ", ".join(f"min(if(ordering = {ordering}, place, NULL))" for ordering in range(len(_ORDERINGS)))
     by_article = places.groupBy("doc_id").agg(F.expr(f"array({in_each}) AS places"))
+    short, common = _shortened(texts, cuts[0].size, block)
     # Hashing the narrow side spares sorting the vectors.
-    placed = materialize(texts.select("doc_id", "vector").join(by_article.hint("shuffle_hash"), "doc_id"))
-    shares = _near_best_shares(placed, cuts, block, count, accuracy)
+    placed = materialize(short.join(by_article.hint("shuffle_hash"), "doc_id"))
+    shares = _near_best_shares(placed, common, cuts, block, count, accuracy)
     for level, cut in enumerate(cuts):
         if _suffices(cut, shares.get(level, 1.0), accuracy):
             break
     members = placed.selectExpr("doc_id", "vector", "posexplode(places) AS (ordering, place)")
-    candidates = _within_reach(members, cuts[: level + 1], block, count)
+    candidates = _within_reach(members, common, cuts[: level + 1], block, count)
     return materialize(ranked(candidates.repartition("doc_id").distinct(), count))
 
 
@@ -164,9 +180,10 @@ def _search_in_steps(
     """
     exact = _exact_for_sample(texts, max(1, cuts[0].size // block), accuracy.probes, count)
     goals = exact.select("doc_id", "rank_no", (F.col("similarity") - accuracy.tolerance).alias("goal"))
+    short, common = _shortened(texts, cuts[0].size, block)
     found = None
     for cut in cuts:
-        candidates = _within_reach(texts.join(places, "doc_id"), [cut], block, count)
+        candidates = _within_reach(short.join(places, "doc_id"), common, [cut], block, count)
         if found is not None:
             candidates = candidates.union(found.drop("rank_no"))
         found = materialize(ranked(candidates.repartition("doc_id").distinct(), count))
@@ -190,6 +207,11 @@ def top_similar_approx(
 ) -> DataFrame:
     """Every article's ``count`` near-best neighbours with their true similarity, searched from ``reach`` up."""
     require_positive(count)
+    limit_arrow_batches(articles.sparkSession)
+    return distill(articles.sparkSession, partial(_search, articles, count, accuracy, reach, block_texts), VECTOR_CODEC)
+
+
+def _search(articles: DataFrame, count: int, accuracy: Accuracy, reach: int, block_texts: int) -> DataFrame:
     texts = term_vectors(articles)
     measures = ("greatest(count(*), 1)", "greatest(sum(bytes), 1)", "count(DISTINCT doc_id) = count(*)")
     size, total_bytes, has_unique_ids = texts.selectExpr(*measures).first()

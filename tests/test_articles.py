@@ -242,6 +242,26 @@ def test_one_search_finds_what_widening_in_steps_finds(articles):
     assert rows_of(search()) == in_steps
 
 
+@pytest.mark.parametrize("sampled", [0, 10, 200])
+def test_shortened_vectors_give_the_same_cosines(sampled):
+    vectors = kernel.vectors(pa.array(["aa " * 255, "aa " * 256 + "ab", *random_texts(198, seed=6)]))
+    common, whole = kernel.common_terms(vectors[:sampled]), kernel.Tile(np.arange(200), vectors, 200)
+    restored = kernel.restored(whole._replace(vectors=kernel.shortened(vectors, common)), common)
+    np.testing.assert_array_equal(*(list(kernel.strong_pairs(tile, least=0.0)) for tile in (whole, restored)))
+
+
+def test_the_approximate_search_shuffles_three_bytes_for_a_common_term(articles, bags):
+    sizes, score_tiles = {}, approximate.score_tiles
+
+    def measuring(tiled, *arguments):
+        sizes.update((doc_id, sum(map(len, vector))) for doc_id, vector in tiled.select("doc_id", "vector").collect())
+        return score_tiles(tiled, *arguments)
+
+    with patch.object(approximate, "score_tiles", measuring):
+        approximate.top_similar_approx(articles)
+    assert sizes == {doc_id: 3 * len(counts) for doc_id, counts in bags.items()}
+
+
 def test_pair_similarity(spark):
     pairs = [("a a b", "B, a!"), ("a", "b"), ("", "a"), (None, "12"), ("x " * 50_000, "x y")]
     scored = terms.with_pair_similarity(frame(spark, "one string, other string", pairs), "one", "other")
