@@ -1,26 +1,21 @@
 """Running a job of several stored steps with little disk space and shuffling."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martsmith.session import changed_setting
 from martsmith.sources.folders import scratch_folder, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_BROADCAST_ENTRIES = 1_000_000
 
 
-@contextmanager
-def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+def freed_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark frees a query's shuffle files as soon as that query ends."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+    return changed_setting(spark, _FREE_SHUFFLES, "true")
 
 
 def distill(spark: SparkSession, job: Callable[[], DataFrame], compression: str | None = None) -> DataFrame:

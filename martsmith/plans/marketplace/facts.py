@@ -48,9 +48,13 @@ def _filled(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
+def key_or_id(rows: DataFrame, key: str, identifier: str) -> str:
+    """The column that names a member: its dimension key if the rows have that already, or else its identifier."""
+    return key if key in rows.columns else identifier
+
+
 def _buyer(orders: DataFrame) -> str:
-    """The column that names an order's person: their key if the orders come from ``with_customer_keys``."""
-    return "customer_key" if "customer_key" in orders.columns else "customer_unique_id"
+    return key_or_id(orders, "customer_key", "customer_unique_id")
 
 
 def sales_of(items: DataFrame, seller_zips: DataFrame, orders: DataFrame) -> DataFrame:
@@ -61,10 +65,10 @@ def sales_of(items: DataFrame, seller_zips: DataFrame, orders: DataFrame) -> Dat
         "purchase_time AS source_time",
         "customer_id AS order_customer_id",
         _buyer(orders),
-        "seller_id",
+        key_or_id(seller_zips, "seller_key", "seller_id"),
         "product_id",
-        "origin_zip",
-        "destination_zip",
+        key_or_id(seller_zips, "origin_location_key", "origin_zip"),
+        key_or_id(orders, "destination_location_key", "destination_zip"),
         *ITEM_AMOUNTS,
     )
     measures = {"purchase_date_key": date_key("source_time"), **{name: cents(name) for name in ITEM_AMOUNTS}}
@@ -160,6 +164,13 @@ def _with_keys(rows: DataFrame, members: Members, *dimensions: Dimension) -> Dat
     return rows
 
 
+def _with_place_keys(rows: DataFrame, members: Members, *roles: str) -> DataFrame:
+    for role in roles:
+        if f"{role}_location_key" not in rows.columns:
+            rows = with_location_key(rows, members(schema.DIM_LOCATION), role).drop(f"{role}_zip")
+    return rows
+
+
 def sales_keys(rows: DataFrame, members: Members) -> DataFrame:
     """A sale points to the product version of its purchase day, and to where it came from and went."""
     versions = (
@@ -168,14 +179,13 @@ def sales_keys(rows: DataFrame, members: Members) -> DataFrame:
         .select("product_id", "effective_from_date", "effective_to_date", "product_key")
     )
     rows = lookup_as_of(rows, versions, "product_id", "to_date(source_time)").fillna({"product_key": UNKNOWN_KEY})
-    for role in ("origin", "destination"):
-        rows = with_location_key(rows, members(schema.DIM_LOCATION), role)
+    rows = _with_place_keys(rows, members, "origin", "destination")
     return _with_keys(rows, members, schema.DIM_SELLER, schema.DIM_CUSTOMER)
 
 
 def fulfillment_keys(rows: DataFrame, members: Members) -> DataFrame:
     """An order points to its customer and its destination."""
-    placed = with_location_key(rows, members(schema.DIM_LOCATION), "destination")
+    placed = _with_place_keys(rows, members, "destination")
     return _with_keys(placed, members, schema.DIM_CUSTOMER)
 
 
@@ -253,10 +263,17 @@ FACT_LOADS: dict[Table, FactLoad] = {
 }
 
 
-def with_customer_keys(store: Store, orders: DataFrame) -> DataFrame:
-    """The customer orders, stored with their ``customer_key``, so that no fact is shuffled to look it up again."""
-    keyed = _with_keys(orders, partial(_members_for, orders, store), schema.DIM_CUSTOMER)
-    return materialize(keyed.drop("customer_unique_id"))
+def with_customer_keys(store: Store, buyers: DataFrame) -> DataFrame:
+    """Customers or their orders, stored with the keys of person and destination, so no fact is shuffled for those."""
+    members = partial(_members_for, buyers, store)
+    keyed = _with_keys(buyers, members, schema.DIM_CUSTOMER).drop("customer_unique_id")
+    return materialize(_with_place_keys(keyed, members, "destination"))
+
+
+def with_seller_keys(store: Store, seller_zips: DataFrame) -> DataFrame:
+    """The sellers, stored with their own key and that of their origin, so that no sale is shuffled for those."""
+    members = partial(_members_for, seller_zips, store)
+    return materialize(_with_place_keys(_with_keys(seller_zips, members, schema.DIM_SELLER), members, "origin"))
 
 
 def with_dimension_keys(store: Store, fact: Table, rows: DataFrame, batch: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -12,7 +13,7 @@ from martsmith.operators.joins import union_all
 from martsmith.operators.quarantine import quarantine
 from martsmith.plans.marketplace import schema
 from martsmith.plans.marketplace.dimensions import LOADERS, incomplete_addresses
-from martsmith.plans.marketplace.facts import FACT_LOADS, append_fact, beyond, with_customer_keys
+from martsmith.plans.marketplace.facts import FACT_LOADS, append_fact, beyond, with_customer_keys, with_seller_keys
 from martsmith.plans.marketplace.fulfillment_updates import unseen_arrivals, update_fulfillment
 from martsmith.plans.marketplace.progress import record_resume_points, resume_points
 from martsmith.plans.marketplace.source import REVIEWS, Source
@@ -74,14 +75,17 @@ def load_warehouse(
         return inserted
 
     with scratch_scope(store.spark, schema.FACT_CODEC):
-        orders, *_ = run_together(
+        run_together(
             store.spark,
-            partial(_needed_orders, source, watermarks, facts, moved),
             partial(load_dimensions, source, store, dimensions),
             partial(set_aside_incomplete, source, store, facts),
         )
-        if orders is not None:
-            orders = with_customer_keys(store, orders)
+        orders, sellers = run_together(
+            store.spark,
+            partial(_needed_orders, source, store, watermarks, facts, moved),
+            lambda: with_seller_keys(store, source.seller_zips()) if schema.FACT_SALES in facts else None,
+        )
+        source = replace(source, keyed_sellers=sellers)
         inserted = run_together(store.spark, *(partial(load_fact, fact, orders) for fact in facts))
     record_resume_points(source, store, facts, watermarks)
     return {fact.name: count for fact, count in zip(facts, inserted)}
@@ -109,7 +113,7 @@ def set_aside_incomplete(source: Source, store: Store, facts: Collection[Table]
 
 
 def _needed_orders(
-    source: Source, watermarks: Watermarks, facts: Collection[Table], moved: DataFrame | None
+    source: Source, store: Store, watermarks: Watermarks, facts: Collection[Table], moved: DataFrame | None
 ) -> DataFrame | None:
     """The customer orders that are beyond a watermark, have a new review or have ``moved``, stored once for all facts.
 
@@ -123,7 +127,8 @@ def _needed_orders(
     if not recent and not of_any_age:
         return None
     among = union_all(rows.select("order_id") for rows in recent + of_any_age) if source.received_since else None
-    return materialize((source.whole() if of_any_age else source).customer_orders(among))
+    source = source.whole() if of_any_age else source
+    return materialize(source.customer_orders(among, partial(with_customer_keys, store)))
 
 
 def _candidates(source: Source, fact: Table, watermark: datetime, orders: DataFrame | None) -> DataFrame:

@@ -3,7 +3,7 @@
 The sources deliver rows more than once. Rows that agree in a table's key are exact copies.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
@@ -167,12 +167,14 @@ class Source:
     """The marketplace's tables, optionally as they stood before a given day.
 
     ``received_since`` hides, per table name, the rows that arrived before a time. Both limits reach the scans.
+    ``keyed_sellers`` stand in for ``seller_zips`` once a load has looked up their dimension keys.
     """
 
     tables: TableReader
     received_before: date | None = None
     received_since: Mapping[str, datetime] = field(default_factory=dict)
     wanted_orders: DataFrame | None = None
+    keyed_sellers: DataFrame | None = None
 
     def raw(self, table: Table) -> DataFrame:
         """A table's visible rows as delivered, repeats included."""
@@ -191,7 +193,7 @@ class Source:
 
     def whole(self) -> "Source":
         """The source with its earlier rows too."""
-        return Source(self.tables, self.received_before)
+        return replace(self, received_since={}, wanted_orders=None)
 
     def touched(self, table: Table, by: str, also: DataFrame | None = None) -> DataFrame:
         """All rows, the hidden earlier ones too, that share their ``by`` with a visible row or with ``also``."""
@@ -213,21 +215,26 @@ class Source:
         """One row per order: its last received state."""
         return last_per_key(self.order_states(), ["order_id"], "received_at").drop("received_at")
 
-    def customer_orders(self, among: DataFrame | None = None) -> DataFrame:
+    def customer_orders(
+        self, among: DataFrame | None = None, keyed: Callable[[DataFrame], DataFrame] = lambda buyers: buyers
+    ) -> DataFrame:
         """The orders of known customers, with the buying person and the zip they go to.
 
         With ``among``, only its ``order_id`` values are wanted. Most other orders and customers
-        are dropped during their scans and never shuffled.
+        are dropped during their scans and never shuffled. ``keyed`` may swap person and zip for dimension keys
+        among the customers, whose rows are much narrower than those of their orders.
         """
         buyers = self.whole().raw(CUSTOMERS)
         buyers = buyers.selectExpr("customer_id", "customer_unique_id", "customer_zip_code_prefix AS destination_zip")
         if among is None:
-            return lookup(self.orders(), buyers, "customer_id", "inner")
+            return lookup(self.orders(), keyed(buyers), "customer_id", "inner")
         wanted = materialize(among.select("order_id").distinct())
         orders = materialize(self.for_orders(wanted).orders().join(wanted, "order_id"))
-        return lookup(orders, sifted_to(orders, buyers, "customer_id"), "customer_id", "inner")
+        return lookup(orders, keyed(materialize(sifted_to(orders, buyers, "customer_id"))), "customer_id", "inner")
 
     def seller_zips(self) -> DataFrame:
+        if self.keyed_sellers is not None:
+            return self.keyed_sellers
         return self.raw(SELLERS).selectExpr("seller_id", "seller_zip_code_prefix AS origin_zip")
 
     def closed_leads(self) -> DataFrame:
