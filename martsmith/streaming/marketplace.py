@@ -12,10 +12,10 @@ from martsmith.operators.quarantine import quarantine
 from martsmith.plans.marketplace import facts
 from martsmith.plans.marketplace.order_history import ORDER_STATUS, dated_values, newest_values
 from martsmith.plans.marketplace.reports.sales import daily_revenue
-from martsmith.plans.marketplace.schema import FACT_SALES
+from martsmith.plans.marketplace.schema import FACT_CODEC, FACT_SALES
 from martsmith.plans.marketplace.source import ORDER_ITEMS, ORDERS, typed_items, typed_order_states
 from martsmith.session import run_together
-from martsmith.sources.folders import materialize
+from martsmith.sources.folders import compressed_scratch, materialize
 from martsmith.sources.store import Store
 from martsmith.sources.table import Table
 from martsmith.streaming.inbox import Inbox
@@ -33,7 +33,7 @@ STREAMED_ORDER_STATUS = replace(ORDER_STATUS, name="streamed_order_status")
 def stream_sales(inbox: Inbox, store: Store, seller_zips: DataFrame, orders: DataFrame) -> StreamingQuery:
     """Append arriving order items to the sales fact, each key once. The dimensions must be loaded.
 
-    Orders from ``facts.with_customer_keys`` spare every batch a shuffle.
+    Orders from ``facts.with_customer_keys`` and sellers from ``facts.with_seller_keys`` spare each batch four lookups.
     """
 
     def load(batch: DataFrame) -> None:
@@ -75,4 +75,5 @@ def stream_order_status(inbox: Inbox, store: Store) -> StreamingQuery:
 
 
 def _sales(items: DataFrame, seller_zips: DataFrame, orders: DataFrame) -> DataFrame:
-    return materialize(facts.beyond(facts.sales_of(items, seller_zips, orders)))
+    with compressed_scratch(FACT_CODEC):
+        return materialize(facts.beyond(facts.sales_of(items, seller_zips, orders)))

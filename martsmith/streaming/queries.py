@@ -5,21 +5,22 @@ drain and stop, so all but the first start resume from stored state. It returns
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.plans.cafe.cleaning import TRANSACTIONS
-from martsmith.plans.marketplace.facts import FACT_LOADS, with_customer_keys
+from martsmith.plans.marketplace.facts import FACT_LOADS, with_customer_keys, with_seller_keys
 from martsmith.plans.marketplace.load import load_dimensions
 from martsmith.plans.marketplace.load_queries import stored_sales
 from martsmith.plans.marketplace.order_history import fulfillment_status
-from martsmith.plans.marketplace.schema import FACT_SALES
+from martsmith.plans.marketplace.schema import FACT_CODEC, FACT_SALES
 from martsmith.plans.marketplace.source import ORDER_ITEMS, ORDERS, Source
 from martsmith.plans.school.registry import stored_records
 from martsmith.plans.school.schema import CHANGES
 from martsmith.session import run_together
-from martsmith.sources.folders import materialize
+from martsmith.sources.folders import materialize, scratch_scope
 from martsmith.sources.store import Store
 from martsmith.sources.table import Landing, Table
 from martsmith.streaming import cafe, marketplace, school
@@ -38,14 +39,16 @@ def _deliveries(spark: SparkSession, data_dir: str, table: Table, parts: int) ->
 def fact_sales_stream(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:
     """The sales fact as loaded from a stream of order items; it equals that of a batch load."""
     source, store = Source(Landing(spark, data_dir)), Store.scratch(spark)
-    orders, _ = run_together(
-        spark,
-        lambda: materialize(source.customer_orders()),
-        lambda: load_dimensions(source, store, FACT_LOADS[FACT_SALES].dimensions),
-    )
-    orders = with_customer_keys(store, orders)
-    for inbox in _deliveries(spark, data_dir, ORDER_ITEMS, parts):
-        marketplace.stream_sales(inbox, store, source.seller_zips(), orders).awaitTermination()
+    needed = ("order_id", "customer_id", "purchase_time", "customer_key", "destination_location_key")
+    with scratch_scope(spark, FACT_CODEC):
+        load_dimensions(source, store, FACT_LOADS[FACT_SALES].dimensions)
+        orders, sellers = run_together(
+            spark,
+            lambda: materialize(source.customer_orders(keyed=partial(with_customer_keys, store)).select(*needed)),
+            partial(with_seller_keys, store, source.seller_zips()),
+        )
+        for inbox in _deliveries(spark, data_dir, ORDER_ITEMS, parts):
+            marketplace.stream_sales(inbox, store, sellers, orders).awaitTermination()
     return stored_sales(store)
 
 

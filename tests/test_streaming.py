@@ -37,6 +37,12 @@ def test_no_batch_of_sales_has_to_look_its_customers_up(spark, tmp_path):
     assert ["customer_key" in call.args[2].columns for call in appends.call_args_list] == [True, True]
 
 
+def test_no_batch_of_sales_has_to_look_its_sellers_or_places_up(spark, tmp_path):
+    with patch.object(marketplace.facts, "append_fact", wraps=marketplace.facts.append_fact) as appends:
+        queries.fact_sales_stream(spark, write_marketplace(tmp_path), parts=1)
+    assert {"seller_key", "origin_location_key", "destination_location_key"} < set(appends.call_args.args[2].columns)
+
+
 def test_sales_are_the_same_when_dimensions_are_too_large_to_broadcast(spark, data_root):
     folder = str(data_root / "sf0.001")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
