@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.numbers import cents, money_sum, percentage, rounded_mean
 from martsmith.operators.joins import lookup
+from martsmith.plans.marketplace.facts import key_or_id
 from martsmith.plans.marketplace.marts import Marts
 
 
@@ -24,7 +25,9 @@ def lead_conversion_by_origin(marts: Marts) -> DataFrame:
 
 def revenue_by_lead_origin(marts: Marts) -> DataFrame:
     """A seller's whole revenue counts once for every closed lead that won them."""
-    revenue = marts.with_seller(marts.sales()).groupBy("seller_id").agg(money_sum("price").alias("revenue"))
+    sales = marts.sales()
+    sums = sales.groupBy(key_or_id(sales, "seller_key", "seller_id")).agg(money_sum("price").alias("revenue"))
+    revenue = marts.with_seller(sums).select("seller_id", "revenue")
     closed = marts.with_seller(marts.leads().where("is_closed"))
     return (
         lookup(closed, revenue, "seller_id", "inner")

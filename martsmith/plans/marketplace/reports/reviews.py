@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.numbers import percentage, rounded_mean, rounded_ratio
 from martsmith.operators.joins import lookup
+from martsmith.plans.marketplace.facts import key_or_id
 from martsmith.plans.marketplace.marts import Marts
 from martsmith.plans.marketplace.reports.delivery import deliveries
 from martsmith.plans.marketplace.reports.periods import by_month
@@ -39,22 +40,24 @@ def worst_reviewed_sellers(marts: Marts, top: int = 10, min_reviews: int = 5) ->
 
     Items and reviews are counted per order first and the counts multiplied, so their pairs never exist.
     """
-    supplied = marts.with_seller(marts.sales()).groupBy("order_id", "seller_id").agg(F.expr("count(*) AS items"))
+    sales = marts.sales()
+    seller = key_or_id(sales, "seller_key", "seller_id")
+    supplied = sales.groupBy("order_id", seller).agg(F.expr("count(*) AS items"))
     reviewed = (
         marts.reviews().groupBy("order_id").agg(F.expr("count(*) AS reviews"), F.expr("sum(review_score) AS points"))
     )
-    return (
+    scored = (
         lookup(supplied, reviewed, "order_id", "inner")
-        .groupBy("seller_id")
+        .groupBy(seller)
         .agg(
             F.expr("sum(items * reviews) AS review_count"),
             rounded_ratio("sum(items * points)", "sum(items * reviews)").cast("double").alias("avg_score"),
             F.expr("count(*) AS orders_fulfilled"),
         )
         .where(F.col("review_count") >= min_reviews)
-        .orderBy("avg_score", "seller_id")
-        .limit(top)
     )
+    named = marts.with_seller(scored).select("seller_id", *scored.columns[1:])
+    return named.orderBy("avg_score", "seller_id").limit(top)
 
 
 def delay_vs_review_score(marts: Marts) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.numbers import money_sum, percentage, rounded_mean
+from martsmith.plans.marketplace.facts import key_or_id
 from martsmith.plans.marketplace.marts import Marts
 from martsmith.plans.marketplace.reports.periods import by_month, in_calendar
 
@@ -51,18 +52,20 @@ def daily_revenue_moving_average(marts: Marts) -> DataFrame:
     )
 
 
+def _values_by_customer(sales: DataFrame) -> DataFrame:
+    """Sales are summed up under the key that they carry, so only the sums have to meet the dimension."""
+    return sales.groupBy(key_or_id(sales, "customer_key", "customer_unique_id")).agg(
+        F.expr("count(DISTINCT order_id) AS order_count"),
+        money_sum("price + freight_value").alias("lifetime_value"),
+        money_sum("price").alias("total_product_spend"),
+        rounded_mean("price + freight_value").alias("avg_order_value"),
+    )
+
+
 def customer_values(marts: Marts) -> DataFrame:
     """One row per customer with sales. ``avg_order_value`` is a mean over items, freight included."""
-    return (
-        marts.with_customer(marts.sales())
-        .groupBy("customer_unique_id")
-        .agg(
-            F.expr("count(DISTINCT order_id) AS order_count"),
-            money_sum("price + freight_value").alias("lifetime_value"),
-            money_sum("price").alias("total_product_spend"),
-            rounded_mean("price + freight_value").alias("avg_order_value"),
-        )
-    )
+    values = _values_by_customer(marts.sales())
+    return marts.with_customer(values).select("customer_unique_id", *values.columns[1:])
 
 
 def top_customers_by_value(marts: Marts, top: int = 10) -> DataFrame:
@@ -87,7 +90,7 @@ def customer_frequency_segments(marts: Marts) -> DataFrame:
     orders = F.col("order_count")
     segment = F.when(orders == 1, "One-time").when(orders <= 5, "Repeat (2-5)").otherwise("Loyal (6+)")
     return (
-        customer_values(marts)
+        _values_by_customer(marts.sales())
         .groupBy(segment.alias("order_count_bucket"))
         .agg(F.expr("count(*) AS customer_count"), money_sum("lifetime_value").alias("total_revenue_in_bucket"))
     )
@@ -119,12 +122,19 @@ def top_categories_by_revenue(marts: Marts, top: int = 10) -> DataFrame:
     )
 
 
+def _summed_per_version(sales: DataFrame) -> DataFrame:
+    """The sales with their number of ``items``: one row per product version if they point to one already."""
+    if "product_key" not in sales.columns:
+        return sales.withColumn("items", F.lit(1))
+    return sales.groupBy("product_key").agg(F.expr("count(*) AS items"), F.expr("sum(price) AS price"))
+
+
 def top_products_by_revenue(marts: Marts, top: int = 10) -> DataFrame:
     """The products with the most revenue. A product sold under two categories competes once for each."""
     return (
-        marts.with_product(marts.sales())
+        marts.with_product(_summed_per_version(marts.sales()))
         .groupBy("product_id", "category")
-        .agg(F.expr("count(*) AS items_sold"), money_sum("price").alias("revenue"))
+        .agg(F.expr("sum(items) AS items_sold"), money_sum("price").alias("revenue"))
         .orderBy(F.desc("revenue"), "product_id", "category")
         .limit(top)
     )

@@ -3,10 +3,13 @@
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
+from martsmith.plans.marketplace import schema
 from martsmith.plans.marketplace.load import load_warehouse
+from martsmith.plans.marketplace.marts import WarehouseMarts
 from martsmith.plans.marketplace.reports import leads, payments, reviews, sales
 from martsmith.plans.marketplace.reports.suite import REPORTS, headlines, publish_reports
 from martsmith.plans.marketplace.source import Source
@@ -103,6 +106,22 @@ def test_ties_for_tenth_place_go_by_code_point(spark, report):
     assert sorted(row[0] for row in report(marts_of(rows)).collect()) == list("Zabcdefghi")
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        sales.top_customers_by_value,
+        sales.customer_frequency_segments,
+        sales.top_products_by_revenue,
+        reviews.worst_reviewed_sellers,
+        leads.revenue_by_lead_origin,
+    ],
+)
+def test_stored_sales_are_summed_up_before_they_meet_a_dimension(store, report):
+    with patch.object(WarehouseMarts, "_attach", autospec=True, side_effect=WarehouseMarts._attach) as lookups:
+        report(WarehouseMarts(store))
+    assert not any(set(schema.FACT_SALES.key) <= set(call.args[1].columns) for call in lookups.call_args_list)
+
+
 def test_halves_round_away_from_zero(spark):
     paid = [("o", "up", count, Decimal(value)) for count, value in [(1, "0.02"), (1, 0), (1, 0), (2, 0)]]
     paid += [("o", "down", 1, Decimal(value)) for value in ("-0.01", 0)]
