@@ -31,8 +31,6 @@ _CONTENT = pa.struct(
         "next_url": pa.string(),
     }
 )
-# Parsed pages take several times more memory as Python objects than in Arrow, so only this many are kept so.
-_PAGES_AT_ONCE = 128
 
 
 def parse_pages(captures: DataFrame) -> DataFrame:
@@ -45,9 +43,8 @@ def parse_pages(captures: DataFrame) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_CONTENT))
     def content(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for urls, pages in batches:
-            for start in range(0, len(urls), _PAGES_AT_ONCE):
-                some = zip(urls.slice(start, _PAGES_AT_ONCE), pages.slice(start, _PAGES_AT_ONCE))
-                yield pa.array([markup.read_page(url.as_py(), html.as_py()) for url, html in some], _CONTENT)
+            for some in markup.read_pages((url.as_py(), html.as_py()) for url, html in zip(urls, pages)):
+                yield pa.array(some, _CONTENT)
 
     limit_arrow_batches(captures.sparkSession)
     fetched = spread(captures.where("html IS NOT NULL"))

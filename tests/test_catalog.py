@@ -11,7 +11,7 @@ from martsmith.plans.catalog import books, markup, queries, scrape
 from martsmith.plans.catalog.books import BOOKS, PageRequest
 from martsmith.plans.catalog.crawl import CAPTURES, parse_pages
 from tests.plain_crawler import PlainCrawler, parse_tree, with_classes
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, write_table
 
 
 @pytest.fixture(scope="module")
@@ -188,6 +188,39 @@ def test_a_task_gets_its_pages_a_few_megabytes_at_a_time(spark):
     assert max(rows_of(sizes)) < (10 << 20,)
 
 
+SHELVES = [f"shelf-{number:02}/" for number in range(10)]
+SHELVED_BOOKS = [f"http://shop.example/{shelf}book" for shelf in SHELVES]
+
+
+@pytest.fixture
+def long_pages(tmp_path, monkeypatch):
+    """A landing folder with one long page per shelf. A task fails if it keeps more than two of them parsed."""
+    read_page = markup.read_page
+
+    class CountedPage(dict):
+        kept = 0
+
+        def __init__(self, url, html):
+            super().__init__(read_page(url, html))
+            CountedPage.kept += bool(self["cards"])
+            if CountedPage.kept > 2:
+                raise MemoryError("Too many long pages are kept parsed")
+
+        def __del__(self):
+            CountedPage.kept -= bool(self["cards"])
+
+    monkeypatch.setattr(markup, "read_page", CountedPage)
+    shelves = [capture(1, shelf, card("book") + " " * 600_000) for shelf in SHELVES]
+    site = [home(1, *(("Poems", shelf) for shelf in SHELVES)), *shelves]
+    write_table(tmp_path, CAPTURES, (dict(zip(CAPTURES.columns, row)) for row in site))
+    return str(tmp_path)
+
+
+def test_cards_are_extracted_without_long_pages_piling_up(spark, long_pages):
+    extracted = queries.catalog_card_extract(spark, long_pages)
+    assert rows_of(extracted, "product_url", "card_no") == [(url, 1) for url in SHELVED_BOOKS]
+
+
 def test_loops_repeats_and_failed_fetches(spark, store):
     captures = frame(spark, CAPTURES.ddl, SITE)
     _, runs, stored = PlainCrawler([dict(zip(CAPTURES.columns, row)) for row in SITE]).run()
