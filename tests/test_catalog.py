@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import date, datetime
+from hashlib import sha1
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -221,6 +222,13 @@ def test_cards_are_extracted_without_long_pages_piling_up(spark, long_pages):
     assert rows_of(extracted, "product_url", "card_no") == [(url, 1) for url in SHELVED_BOOKS]
 
 
+def test_books_are_looked_up_without_long_pages_piling_up(spark, long_pages):
+    wanted = [sha1(url.encode()).hexdigest()[:16] for url in SHELVED_BOOKS]
+    write_table(long_pages, books.REQUESTS, (dict(zip(books.REQUESTS.columns, row)) for row in enumerate(wanted)))
+    answers = queries.catalog_book_lookup(spark, long_pages)
+    assert rows_of(answers, "request_id", "product_url") == list(enumerate(SHELVED_BOOKS))
+
+
 def test_loops_repeats_and_failed_fetches(spark, store):
     captures = frame(spark, CAPTURES.ddl, SITE)
     _, runs, stored = PlainCrawler([dict(zip(CAPTURES.columns, row)) for row in SITE]).run()
