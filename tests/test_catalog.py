@@ -229,6 +229,11 @@ def test_books_are_looked_up_without_long_pages_piling_up(spark, long_pages):
     assert rows_of(answers, "request_id", "product_url") == list(enumerate(SHELVED_BOOKS))
 
 
+def test_books_are_cleaned_without_long_pages_piling_up(spark, long_pages):
+    cleaned = queries.catalog_clean_books(spark, long_pages)
+    assert rows_of(cleaned, "product_url", "price", "category") == [(url, 1051.77, "Poems") for url in SHELVED_BOOKS]
+
+
 def test_loops_repeats_and_failed_fetches(spark, store):
     captures = frame(spark, CAPTURES.ddl, SITE)
     _, runs, stored = PlainCrawler([dict(zip(CAPTURES.columns, row)) for row in SITE]).run()
