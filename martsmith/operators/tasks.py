@@ -1,10 +1,13 @@
 """Sizing work, and getting compute-heavy work onto all executors."""
 
+from contextlib import AbstractContextManager
 from types import ModuleType
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from martsmith.session import changed_setting
+
 _LEAST_BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 64 << 10, 128 << 20
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
@@ -28,6 +31,11 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def small_arrow_batches(spark: SparkSession, most_bytes: int) -> AbstractContextManager[None]:
+    """Within the block, an Arrow batch ends once it has ``most_bytes``, even if the session allows more."""
+    return changed_setting(spark, _BATCH_SETTING, str(min(most_bytes, spark._jconf.arrowMaxBytesPerBatch())))
+
+
 def ship_with_tasks(module: ModuleType) -> None:
     """Send a module's functions along with the tasks that use them, so executors needn't install it."""
     cloudpickle.register_pickle_by_value(module)

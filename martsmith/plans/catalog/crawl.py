@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from martsmith.operators.chains import follow_links
 from martsmith.operators.joins import lookup
-from martsmith.operators.tasks import limit_arrow_batches, ship_with_tasks, spread
+from martsmith.operators.tasks import limit_arrow_batches, ship_with_tasks, small_arrow_batches, spread
 from martsmith.plans.catalog import markup
 from martsmith.sources.folders import materialize
 from martsmith.sources.table import Table
@@ -32,6 +32,9 @@ _CONTENT = pa.struct(
     }
 )
 
+# Parsing this much HTML takes far longer than handing it over, so larger batches would only take more memory.
+_HTML_BYTES_AT_ONCE = 1 << 20
+
 
 def parse_pages(captures: DataFrame) -> DataFrame:
     """One row per fetched page with its ``links``, ``cards`` and ``next_url``.
@@ -65,8 +68,13 @@ def cards(pages: DataFrame, *carried: str) -> DataFrame:
 
 
 def index_pages(captures: DataFrame) -> DataFrame:
-    """The parsed pages, stored with a ``page_id`` so that following links shuffles numbers, not URLs."""
-    return materialize(parse_pages(captures).withColumn("page_id", F.monotonically_increasing_id()))
+    """The parsed pages, stored with a ``page_id`` so that following links shuffles numbers, not URLs.
+
+    Pages reach Python whole, about a megabyte at a time, however large the session's Arrow batches are.
+    """
+    pages = parse_pages(captures).withColumn("page_id", F.monotonically_increasing_id())
+    with small_arrow_batches(captures.sparkSession, _HTML_BYTES_AT_ONCE):
+        return materialize(pages)
 
 
 def visits(pages: DataFrame, max_pages: int = 0) -> DataFrame:

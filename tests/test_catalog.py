@@ -234,6 +234,35 @@ def test_books_are_cleaned_without_long_pages_piling_up(spark, long_pages):
     assert rows_of(cleaned, "product_url", "price", "category") == [(url, 1051.77, "Poems") for url in SHELVED_BOOKS]
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture(params=["8m", "64m"])
+def large_batches(request, spark, monkeypatch):
+    """A session with large Arrow batches. A task fails if it is handed over 2 MB of pages at once."""
+    read_pages = markup.read_pages
+
+    def read_few_pages(pages):
+        pages = list(pages)
+        if sum(len(html) for _, html in pages) > 2 << 20:
+            raise MemoryError("Too many pages are handed over at once")
+        return read_pages(pages)
+
+    monkeypatch.setattr(markup, "read_pages", read_few_pages)
+    session = spark.newSession()
+    session.conf.set(BATCH_SETTING, request.param)
+    return session
+
+
+def test_lookups_parse_small_batches_whatever_the_session_allows(large_batches, long_pages):
+    allowed = large_batches.conf.get(BATCH_SETTING)
+    wanted = [sha1(url.encode()).hexdigest()[:16] for url in SHELVED_BOOKS]
+    write_table(long_pages, books.REQUESTS, (dict(zip(books.REQUESTS.columns, row)) for row in enumerate(wanted)))
+    answers = queries.catalog_book_lookup(large_batches, long_pages)
+    assert rows_of(answers, "request_id", "product_url") == list(enumerate(SHELVED_BOOKS))
+    assert large_batches.conf.get(BATCH_SETTING) == allowed
+
+
 def test_loops_repeats_and_failed_fetches(spark, store):
     captures = frame(spark, CAPTURES.ddl, SITE)
     _, runs, stored = PlainCrawler([dict(zip(CAPTURES.columns, row)) for row in SITE]).run()
