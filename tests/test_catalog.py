@@ -263,6 +263,13 @@ def test_lookups_parse_small_batches_whatever_the_session_allows(large_batches,
     assert large_batches.conf.get(BATCH_SETTING) == allowed
 
 
+def test_cleaning_parses_small_batches_whatever_the_session_allows(large_batches, long_pages):
+    allowed = large_batches.conf.get(BATCH_SETTING)
+    cleaned = queries.catalog_clean_books(large_batches, long_pages)
+    assert rows_of(cleaned, "product_url", "price", "category") == [(url, 1051.77, "Poems") for url in SHELVED_BOOKS]
+    assert large_batches.conf.get(BATCH_SETTING) == allowed
+
+
 def test_loops_repeats_and_failed_fetches(spark, store):
     captures = frame(spark, CAPTURES.ddl, SITE)
     _, runs, stored = PlainCrawler([dict(zip(CAPTURES.columns, row)) for row in SITE]).run()
